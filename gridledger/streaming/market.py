@@ -1,0 +1,83 @@
+"""Valuing generation live, by joining the generation and price streams."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridledger.functions.numeric import zero_if_null
+from gridledger.functions.times import hours_between, utc_day
+from gridledger.models.facts import price_fact
+from gridledger.models.staging import stage_prices
+from gridledger.models.views import Views
+from gridledger.sinks.store import Store
+from gridledger.sinks.table import StoredTable
+from gridledger.sources.tables import stream_table
+from gridledger.streaming.runner import Pace, run_batches
+
+# A reading and a price belong together if they were loaded at most this far apart.
+MAX_LOAD_GAP_HOURS = 48
+
+
+def value_readings(readings: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each raw reading with each raw price of its zone and instant that was loaded near it."""
+    load_gap = F.abs(hours_between("ingested_at", "price_ingested_at"))
+    belong_together = [
+        F.col("datetime") == F.col("prices_datetime_utc"),
+        F.col("bidding_zone") == F.col("bidding_zone_id"),
+        load_gap <= MAX_LOAD_GAP_HOURS,
+    ]
+    output = zero_if_null("actual_generation_mw")
+    return readings.join(price_fact(stage_prices(prices), rates), belong_together).select(
+        "datetime",
+        "bidding_zone",
+        "production_type",
+        output.alias("actual_generation_mw"),
+        F.col("price_sek_mwh").alias("price_sek_per_mwh"),
+        (output * F.col("price_sek_mwh")).alias("estimated_revenue_sek"),
+        F.col("ingested_at").alias("generation_ingested_at"),
+        "price_ingested_at",
+    )
+
+
+def new_matches(earlier: DataFrame, new: DataFrame, rates: DataFrame) -> DataFrame:
+    """The matches with a new row on either side. `is_price` tells the two kinds of row apart."""
+    is_price = F.col("is_price")
+    all_prices = earlier.unionByName(new).where(is_price)
+    return value_readings(earlier.where(~is_price), new.where(is_price), rates).union(
+        value_readings(new.where(~is_price), all_prices, rates)
+    )
+
+
+def join_batch(
+    output: StoredTable, history: StoredTable, rates: DataFrame, rows: DataFrame, batch: int
+) -> None:
+    """Append a batch's matches, and only then remember its rows.
+
+    In that order a stop between the two commits leaves the history as the matches assumed it.
+    """
+    if not output.has_batch(batch):
+        earlier = history.read(history.days_of(rows))
+        output.append(new_matches(earlier, rows, rates), batch=batch)
+    if not history.has_batch(batch):
+        history.append(rows, batch=batch)
+
+
+def stream_market_join(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Append each reading's revenue in SEK as soon as both it and its price have landed."""
+    readings, prices = (
+        stream_table(spark, data_dir, name, pace.files_per_batch).withColumn(
+            "is_price", F.lit(name == "prices_raw")
+        )
+        for name in ("generation_raw", "prices_raw")
+    )
+    both = readings.unionByName(prices, allowMissingColumns=True)
+    views, store, day = Views(spark, data_dir), Store(spark, out_dir), utc_day("datetime")
+    history = store.table("live", "market_inputs", schema=both.schema, day=day)
+    columns = value_readings(readings, prices, views.staged_rates()).schema
+    output = store.table("live", "market", schema=columns)
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        join_batch(output, history, views.staged_rates(), rows, batch)
+
+    return run_batches(both, output, handle, pace)
