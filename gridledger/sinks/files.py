@@ -13,7 +13,7 @@ class Location:
     """A file or folder, addressed by a path or URI as Spark's readers and writers take it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -42,15 +42,14 @@ class Location:
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(f"another writer has created {self._path.toString()}")
+            raise FileExistsError(f"another writer has created {self.path}")
 
 
 class TemporaryFolder(Location):
     """A new, uniquely named folder that is removed when the application ends, if not sooner."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/{unique_name('scratch')}"
-        super().__init__(spark, self.path)
+        super().__init__(spark, f"{parent}/{unique_name('scratch')}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
