@@ -25,6 +25,7 @@ OPTION_FORMATS: dict[Any, dict[str, Any]] = {
     str | None: {},
     int: {"type": int},
     bool: {"action": "store_true"},
+    date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
     datetime: {"type": instant},
     datetime | None: {"type": instant},

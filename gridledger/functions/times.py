@@ -1,5 +1,7 @@
 """Calendar arithmetic on instants that gives the same answer in every session time zone."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +45,12 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
 
 
+def utc_hour_starts(day: Column | str) -> Column:
+    """An array of the 24 instants at which the hours of a UTC day start."""
+    midnight = utc_midnight(day)
+    return F.sequence(midnight, add_hours(midnight, 23), F.expr("interval 1 hour"))
+
+
 def local_day(instant: Column | str) -> Column:
     """The date that the market's clocks show."""
     return utc_day(F.from_utc_timestamp(instant, MARKET_TIME_ZONE))
@@ -77,6 +85,20 @@ def days_between(first: Column | str, last: Column | str) -> Column:
     return F.sequence(first, last, F.expr("interval 1 day"))
 
 
+def is_among(day: Column | str, days: Collection[str]) -> Column:
+    """Whether a date is one of the given ISO dates."""
+    return F.to_date(day).cast("string").isin(sorted(days))
+
+
+def is_on_utc_days(instant: str, days: Collection[str]) -> Column:
+    """Whether an instant lies on one of the ISO dates, with bounds that reach the scan."""
+    if not days:
+        return F.lit(False)
+    first, last = (F.lit(day).cast("date") for day in (min(days), max(days)))
+    in_range = F.col(instant).between(utc_midnight(first), utc_midnight(F.date_add(last, 1)))
+    return in_range & is_among(utc_day(instant), days)
+
+
 def month_number(day: Column | str) -> Column:
     """A count of calendar months, in which neighbouring months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1

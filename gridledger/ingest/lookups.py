@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gridledger.session import side_by_side
 from gridledger.sinks.store import Store
 from gridledger.sources.schemas import LOOKUPS
-from gridledger.sources.tables import read_table
 
 # CSV as spreadsheets write it: quotes are doubled, and outer spaces belong to the value.
 CSV_DIALECT = {
@@ -20,16 +19,6 @@ CSV_DIALECT = {
 }
 
 
-def export_lookup(lookup: DataFrame, path: str) -> None:
-    """Write a lookup as CSV for editing, with booleans as True and False."""
-    flags = {
-        name: F.initcap(F.col(name).cast("string"))
-        for name, kind in lookup.dtypes
-        if kind == "boolean"
-    }
-    lookup.withColumns(flags).write.csv(path, quoteAll=True, **CSV_DIALECT)
-
-
 def read_lookup_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read a lookup's CSV file or folder. Empty text is null, and records need a code.
 
@@ -66,15 +55,3 @@ def import_lookup_files(
     store = Store(spark, out_dir)
     imports = [partial(import_lookup, store, name, f"{data_dir}/{name}.csv") for name in LOOKUPS]
     return list_records(dict(zip(LOOKUPS, side_by_side(spark, imports))))
-
-
-def load_lookup_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the three lookups to CSV files, then load the lookup tables from those files."""
-    store = Store(spark, out_dir)
-    csv_dir = store.new_folder("landing", "lookups")
-    exports = [
-        partial(export_lookup, read_table(spark, data_dir, name), f"{csv_dir}/{name}.csv")
-        for name in LOOKUPS
-    ]
-    side_by_side(spark, exports)
-    return import_lookup_files(spark, csv_dir, store.root)

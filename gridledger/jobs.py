@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from gridledger.ingest import fx, ipi, lookups, market, sensor
 from gridledger.learning import anomalies, day_ahead, imputation, price_regimes, price_shapes
 from gridledger.plans import end_to_end, incremental, single_models, warehouse
-from gridledger.quality import completeness, gates, history, idempotency, index_audits, volumes
+from gridledger.quality import (
+    completeness,
+    gates,
+    history,
+    idempotency,
+    index_audits,
+    repairs,
+    volumes,
+)
 from gridledger.reports import (
     coupling,
     currency,
@@ -29,13 +37,13 @@ JOBS: dict[str, Job] = {
     job.__name__: job
     for job in (
         fx_feed.fx_decode,
-        ipi_feed.ipi_decode,
+        ipi_feed.decode_index_files,
         market_feed.generation_wide_to_long,
+        market_feed.price_series_to_long,
         fx.fx_daily_ingest,
         fx.fx_backfill,
         ipi.ipi_ingest,
         lookups.import_lookup_files,
-        lookups.load_lookup_files,
         market.ingest_generation,
         market.ingest_prices,
         market.reload_answered_zones,
@@ -48,6 +56,8 @@ JOBS: dict[str, Job] = {
         single_models.stg_generation,
         single_models.stg_prices,
         single_models.stg_fx_rates,
+        single_models.stg_ipi,
+        single_models.stg_nace_codes,
         single_models.dim_nace_codes,
         single_models.fct_generation,
         single_models.fct_prices,
@@ -65,6 +75,8 @@ JOBS: dict[str, Job] = {
         history.generation_history,
         history.feed_header_drift,
         idempotency.reload_idempotency_check,
+        repairs.backfill_plan,
+        repairs.reload_losses,
         index_audits.ipi_unloaded_periods,
         index_audits.ipi_revisions,
         index_audits.ipi_growth_check,
@@ -78,6 +90,7 @@ JOBS: dict[str, Job] = {
         energy.market_hourly_energy,
         energy.capture_price,
         energy.renewable_share_daily,
+        energy.price_by_renewable_share,
         energy.peak_price_moments,
         industry.ipi_latest_months,
         industry.price_vs_ipi_trend,
@@ -90,9 +103,11 @@ JOBS: dict[str, Job] = {
         overview.zone_price_spread,
         overview.generation_mix,
         overview.market_star_rollup,
+        overview.weekly_market_summary,
         peak_shifting.saving_by_zone,
         peak_shifting.cost_waterfall,
         peak_shifting.cost_series_long,
+        peak_shifting.corrected_cost_simulation,
         peak_shifting.approx_cost_simulation,
         peak_shifting.load_shift_scenarios,
         peak_shifting.cheapest_run_window,
@@ -112,6 +127,7 @@ JOBS: dict[str, Job] = {
         anomalies.generation_anomalies,
         day_ahead.price_forecast,
         day_ahead.cheap_hour_classifier,
+        day_ahead.load_shift_backtest,
         imputation.generation_imputation,
         price_regimes.price_regimes,
         price_shapes.price_shape_clusters,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.numeric import array_mean, zero_if_null
 from gridledger.functions.times import add_hours, is_weekend, utc_midnight
-from gridledger.models.current import HOURS_OF_DAY, daily_curves
+from gridledger.models.current import COMPARED_DECIMALS, HOURS_OF_DAY, daily_curves
 from gridledger.models.views import Views
 from gridledger.sinks.scratch import materialize
 from gridledger.sinks.store import Store
@@ -49,7 +49,7 @@ def hours_with_history(curves: DataFrame) -> DataFrame:
     usual = F.array(*(F.avg(F.col("prices")[hour]).over(recent) for hour in HOURS_OF_DAY))
     follows_on = F.lag("utc_day").over(by_day) == F.date_sub("utc_day", 1)
     departures = F.array_compact(F.zip_with("yesterday", "usual", lambda seen, norm: seen - norm))
-    ranked = F.sort_array(F.transform("prices", lambda price, hour: _price_then_hour(price, hour)))
+    ranked = F.sort_array(F.transform("prices", _price_then_hour))
     known = curves.withColumns(
         {"usual": usual, "yesterday": F.when(follows_on, F.lag("prices").over(by_day))}
     ).withColumns(
@@ -147,23 +147,59 @@ def price_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return forecast
 
 
-def cheap_hour_classifier(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Score a day ahead how likely each held-out hour is to be among its day's seven cheapest."""
+def _score_held_out_hours(store: Store, data_dir: str) -> DataFrame:
+    """Fit and store the cheap-hour model, and score the hours of the complete test days."""
     is_cheap = _price_then_hour(F.col("actual_eur"), F.col("hour")) <= F.col("last_cheap")
-    hours = _featured_hours(spark, data_dir).where("is_complete").withColumn("is_cheap", is_cheap)
+    hours = _featured_hours(store.spark, data_dir).where("is_complete")
     regression = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4)
-    model = regression.fit(_training_set(hours.where("not is_test"), F.col("is_cheap"), [0.0, 1.0]))
+    model = regression.fit(_training_set(hours.where("not is_test"), is_cheap, [0.0, 1.0]))
 
     scored = model.transform(hours.where("is_test")).select(
         "bidding_zone",
+        "utc_day",
         "hour_start",
-        "is_cheap",
+        "actual_eur",
+        is_cheap.alias("is_cheap"),
         vector_to_array("probability")[1].alias("cheap_score"),
     )
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="cheap_score", numBins=0)
     area = evaluator.evaluate(scored.withColumn("label", F.col("is_cheap").cast("double")))
-    scores = spark.range(1, numPartitions=1).select(F.lit(area).alias("area_under_roc"))
-    _save(Store(spark, out_dir), "cheap_hour_classifier", model, scores)
+    scores = store.spark.range(1, numPartitions=1).select(F.lit(area).alias("area_under_roc"))
+    _save(store, "cheap_hour_classifier", model, scores)
     return scored
+
+
+def cheap_hour_classifier(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Score a day ahead how likely each held-out hour is to be among its day's seven cheapest."""
+    return _score_held_out_hours(Store(spark, out_dir), data_dir).drop("utc_day", "actual_eur")
+
+
+def load_shift_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """What flexible load would really have paid, had it run in the hours predicted to be cheap.
+
+    The cost mart picks cheap hours in hindsight. `captured_pct` is the share of the saving from
+    hindsight that a plan made the day before achieved on the held-out days.
+    """
+    likeliest_first = Window.partitionBy("bidding_zone", "utc_day").orderBy(
+        F.desc("cheap_score"), "hour_start"
+    )
+    price = F.col("actual_eur")
+    flat = F.avg(price)
+    planned, hindsight = (F.avg(F.when(F.col(flag), price)) for flag in ("is_planned", "is_cheap"))
+    possible_saving = F.round(flat - hindsight, COMPARED_DECIMALS)
+    return (
+        _score_held_out_hours(Store(spark, out_dir), data_dir)
+        .withColumn("is_planned", F.row_number().over(likeliest_first) <= CHEAP_HOURS)
+        .groupBy("bidding_zone")
+        .agg(
+            F.count("*").alias("hour_count"),
+            flat.alias("flat_price_eur"),
+            planned.alias("planned_price_eur"),
+            hindsight.alias("hindsight_price_eur"),
+            percent(flat - planned, possible_saving).alias("captured_pct"),
+        )
+    )

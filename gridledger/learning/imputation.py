@@ -5,9 +5,11 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridledger.functions.times import SECONDS_PER_DAY, utc_day, utc_hour_of_day, utc_month
+from gridledger.functions.times import SECONDS_PER_DAY, utc_day, utc_hour_of_day
 from gridledger.models.views import Views
-from gridledger.operators.ordered import rows_before
+from gridledger.operators.joins import join_large
+from gridledger.operators.ordered import in_overlapping_months, rows_before
+from gridledger.sinks.scratch import materialize
 from gridledger.sinks.store import Store
 from gridledger.sources.schemas import READING_KEY, SERIES_KEY
 
@@ -17,6 +19,9 @@ log = logging.getLogger(__name__)
 HIDDEN_HOURS = (10, 12)
 HIDDEN_DAY_STEP = 5
 
+# Known readings are looked for this far into a neighbouring month.
+MARGIN_HOURS = 24
+
 
 def _interpolated(field: str) -> Column:
     """A field on the straight line between the readings `before` and `after`, or the one known."""
@@ -26,20 +31,17 @@ def _interpolated(field: str) -> Column:
     return F.coalesce(line, before[field], after[field])
 
 
-def estimate_missing(readings: DataFrame, known: str) -> DataFrame:
-    """The readings whose `known` value is null, with `estimated_mw` and their `series_mean_mw`.
+def _with_surroundings(readings: DataFrame, value: Column) -> DataFrame:
+    """Add the `usual` value at each time of day, and the known readings `before` and `after`.
 
-    The estimate is what the series does at that time on the month's other days, shifted by how
-    far the nearest known readings lie from their own usual values. Lacking that, it is the line
-    between those readings, then the series' mean, then 0. A task sees one month of a series.
+    A task sees one month of a series. The last row that it sees also gets the month's `totals`.
     """
-    value, series_month = F.col(known), ["month", *SERIES_KEY]
-    placed = readings.withColumns(
-        {
-            "month": utc_month("datetime"),
-            "time_of_day": F.pmod(F.unix_seconds("datetime"), F.lit(SECONDS_PER_DAY)),
-        }
-    ).repartition(*series_month)
+    series_month = ["month", *SERIES_KEY]
+    placed = (
+        in_overlapping_months(readings, "datetime", MARGIN_HOURS)
+        .withColumn("time_of_day", F.pmod(F.unix_seconds("datetime"), F.lit(SECONDS_PER_DAY)))
+        .repartition(*series_month)
+    )
     same_time = Window.partitionBy(*series_month, "time_of_day")
     usual = F.try_divide(
         F.sum(value).over(same_time) - F.zeroifnull(value),
@@ -57,16 +59,36 @@ def estimate_missing(readings: DataFrame, known: str) -> DataFrame:
         F.last(anchor, ignorenulls=True).over(rows_before(series_month, [direction("datetime")]))
         for direction in (F.asc, F.desc)
     )
-    means = readings.groupBy(*SERIES_KEY).agg(F.avg(value).alias("series_mean_mw"))
+    so_far = Window.partitionBy(*series_month).orderBy("datetime")
+    own = F.when(~F.col("is_margin"), value)
+    totals = F.when(
+        F.lead("datetime").over(so_far).isNull(),
+        F.struct(F.sum(own).over(so_far).alias("mw"), F.count(own).over(so_far).alias("readings")),
+    )
+    return placed.withColumn("usual", usual).withColumns(
+        {"before": before, "totals": totals, "after": after}
+    )
+
+
+def estimate_missing(readings: DataFrame, known: str) -> DataFrame:
+    """The readings whose `known` value is null, with `estimated_mw` and their `series_mean_mw`.
+
+    The estimate is what the series does at that time on the month's other days, shifted by how
+    far the nearest known readings lie from their own usual values. Lacking that, it is the line
+    between those readings, then the series' mean, then 0.
+    """
+    is_missing = F.col(known).isNull() & ~F.col("is_margin")
+    needed = materialize(
+        _with_surroundings(readings, F.col(known)).where(is_missing | F.col("totals").isNotNull())
+    )
+    means = needed.groupBy(*SERIES_KEY).agg(
+        F.try_divide(F.sum("totals.mw"), F.sum("totals.readings")).alias("series_mean_mw")
+    )
     estimate = F.coalesce(
         F.col("usual") + _interpolated("shift"), _interpolated("mw"), "series_mean_mw", F.lit(0.0)
     )
-    return (
-        placed.withColumn("usual", usual)
-        .withColumns({"before": before, "after": after})
-        .where(value.isNull())
-        .join(means, list(SERIES_KEY), "left")
-        .select(*readings.columns, estimate.alias("estimated_mw"), "series_mean_mw")
+    return join_large(needed.where(is_missing), means, SERIES_KEY).select(
+        *readings.columns, estimate.alias("estimated_mw"), "series_mean_mw"
     )
 
 
@@ -91,9 +113,8 @@ def generation_imputation(
         )
     )
     store = Store(spark, out_dir)
-    estimates = store.publish(
-        "models", "generation_estimates", estimate_missing(readings, "visible_mw").drop("visible_mw")
-    )
+    estimates = estimate_missing(readings, "visible_mw").drop("visible_mw")
+    estimates = store.publish("models", "generation_estimates", estimates)
     errors = estimates.where(F.col("is_hidden") & F.col("series_mean_mw").isNotNull()).agg(
         F.count("*").alias("hidden_readings"),
         F.avg(F.abs(F.col("estimated_mw") - F.col("actual_mw"))).alias("model_error_mw"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridledger.functions.text import is_period, period_start
 from gridledger.functions.times import utc_day, utc_hour_of_day, utc_hour_start
 from gridledger.operators.latest import latest_per_key
-from gridledger.sources.schemas import INDEX_KEY, INDEX_MEASURES, PRICE_KEY, READING_KEY
+from gridledger.sources.schemas import INDEX_KEY, INDEX_MEASURES, PRICE_KEY, RATE_KEY, READING_KEY
 
 # Means are rounded to this many decimals before they are compared, so that the order in which
 # their terms were added up can't decide a tie.
@@ -26,6 +26,11 @@ def current_prices(prices_raw: DataFrame) -> DataFrame:
     return latest.where(F.col("price_eur_mwh").isNotNull())
 
 
+def current_rates(fx_rates_raw: DataFrame) -> DataFrame:
+    """Each currency pair's rate of a day as last loaded."""
+    return latest_per_key(fx_rates_raw, RATE_KEY, ["ingested_at", "rate"])
+
+
 def current_index(ipi_raw: DataFrame) -> DataFrame:
     """The last loaded index row of each sector and valid period, with that period's `month`."""
     usable = ipi_raw.where(F.col("nace_code").isNotNull() & is_period(F.col("period")))

@@ -1,13 +1,14 @@
 """The facts: staged rows joined to their lookups, to exchange rates and to each other.
 
-No join here forces a broadcast. Spark broadcasts a lookup while its files are below the session's
-threshold, and otherwise shuffles it and splits any skewed partition.
+No join here forces a broadcast. Spark broadcasts a lookup or the rates while their files are below
+the session's threshold, and otherwise shuffles them. Readings and prices are always shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.times import utc_clock_text, utc_day, utc_month
+from gridledger.operators.joins import join_large
 
 # The currency that the market trades in, the one that reports use, and the rate between them on
 # days that have none.
@@ -65,7 +66,7 @@ def market_fact(generation: DataFrame, prices: DataFrame) -> DataFrame:
         "bidding_zone_id",
         F.col("price_sek_mwh").alias("price_sek_per_mwh"),
     )
-    return generation.join(priced, [instant, "bidding_zone_id"]).select(
+    return join_large(generation, priced, [instant, "bidding_zone_id"]).select(
         instant,
         utc_day(instant).cast("string").alias("date_day"),
         utc_clock_text(instant).alias("hourly_timestamp"),
@@ -89,7 +90,7 @@ def condense_market_fact(market: DataFrame) -> DataFrame:
 def condensed_market(generation: DataFrame, prices: DataFrame) -> DataFrame:
     """Rows that add up to `condense_market_fact(market_fact(...))` without building that fact.
 
-    Both sides are totalled before they meet, so repeats multiply counts instead of rows.
+    Both sides are totalled per `instant` before they meet, so repeats multiply counts, not rows.
     """
     output = generation.groupBy(
         F.col("generation_datetime_utc").alias("instant"), "bidding_zone_id"
@@ -99,7 +100,8 @@ def condensed_market(generation: DataFrame, prices: DataFrame) -> DataFrame:
         "bidding_zone_id",
         F.col("price_sek_mwh").alias("price_sek"),
     ).agg(F.count("*").alias("copies"))
-    return output.join(quotes, ["instant", "bidding_zone_id"]).select(
+    return join_large(output, quotes, ["instant", "bidding_zone_id"]).select(
+        "instant",
         utc_month("instant").alias("month"),
         "bidding_zone_id",
         "price_sek",

@@ -34,7 +34,7 @@ def is_costed() -> Column:
 def cost_mart(market: DataFrame, min_rows: int = MIN_MARKET_ROWS) -> DataFrame:
     """What a GWh costs per month and zone at the mean and at the off-peak price."""
     groups = aggregate_with_percentiles(
-        market.where(is_costed()).drop("generation_mw"),
+        market.where(is_costed()).select("month", "bidding_zone_id", "price_sek", "market_rows"),
         keys=["month", "bidding_zone_id"],
         value="price_sek",
         weight="market_rows",
@@ -52,7 +52,7 @@ def cost_mart(market: DataFrame, min_rows: int = MIN_MARKET_ROWS) -> DataFrame:
 
 
 def monthly_market(market: DataFrame) -> DataFrame:
-    """Each month's output, mean price and revenue over all zones."""
+    """Each month's output, mean price and revenue over all zones: a row per calendar month."""
     return market.groupBy(F.col("month").alias("observation_month")).agg(
         F.sum("generation_mw").alias("total_generation_mw"),
         mean_price().alias("avg_price_sek"),
@@ -67,4 +67,4 @@ def industry_mart(market: DataFrame, index: DataFrame) -> DataFrame:
         "nace_code",
         F.col("calendar_adjusted_ipi").alias("ipi_index"),
     )
-    return sectors.join(monthly_market(market), "observation_month")
+    return sectors.join(F.broadcast(monthly_market(market)), "observation_month")

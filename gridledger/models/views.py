@@ -51,6 +51,10 @@ class Views:
     def sek_prices(self) -> DataFrame:
         return facts.price_fact(self.staged_prices(), self.staged_rates())
 
+    def current_sek_prices(self) -> DataFrame:
+        rates = staging.stage_rates(current.current_rates(self.table("fx_rates_raw")))
+        return facts.price_fact(staging.stage_prices(self.current_prices()), rates)
+
     def market(self) -> DataFrame:
         return facts.market_fact(self.staged_generation(), self.sek_prices())
 

@@ -20,16 +20,19 @@ def names() -> set[str]:
     return set(_files())
 
 
-def _used_by(name: str) -> list[str]:
-    """All statements that this one builds on, each after those that it needs itself."""
-    first_line = _files()[name].read_text().partition("\n")[0]
-    if not first_line.startswith(USES):
-        return []
-    direct = first_line.removeprefix(USES).replace(",", " ").split()
-    return list(dict.fromkeys(each for used in direct for each in [*_used_by(used), used]))
+def _with_used(path: Path) -> list[Path]:
+    """A statement's file, after those of all statements that it builds on."""
+    first_line = path.read_text().partition("\n")[0]
+    used = first_line.removeprefix(USES).split(",") if first_line.startswith(USES) else []
+    earlier = [each for name in used for each in _with_used(_files()[name.strip()])]
+    return list(dict.fromkeys([*earlier, path]))
+
+
+def statement_in(path: Path) -> str:
+    """The statement in a file as one self-contained query over the input tables."""
+    parts = [f"{part.stem} AS (\n{part.read_text()})" for part in _with_used(path)]
+    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {path.stem}"
 
 
 def statement(name: str) -> str:
-    """One self-contained query over the input tables."""
-    parts = [f"{part} AS (\n{_files()[part].read_text()})" for part in [*_used_by(name), name]]
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    return statement_in(_files()[name])

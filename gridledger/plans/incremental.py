@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.functions.times import utc_day
+from gridledger.functions.times import is_among, is_on_utc_days, utc_day
 from gridledger.ingest.loads import REPLACING_LOADS
 from gridledger.models import facts, marts, staging
 from gridledger.models.views import Views
-from gridledger.operators.replace import replace_keys
+from gridledger.operators.joins import join_large
+from gridledger.plans.batches import Batch, pending_batches
 from gridledger.session import side_by_side
 from gridledger.sinks.store import Store
 from gridledger.sinks.table import StoredTable, distinct_days
@@ -26,37 +27,20 @@ GENERATION_FACT_KEY = ("generation_datetime_utc", "production_type", "bidding_zo
 COST_MART_KEY = ("month", "bidding_zone_id")
 
 
-def batch_number(loaded_at: str, cuts: Sequence[datetime]) -> Column:
-    """The batch that a load time falls in, counting from 1."""
-    return sum(((F.col(loaded_at) >= cut).cast("int") for cut in cuts), F.lit(1))
-
-
-def arrived_by(loaded_at: str, cuts: Sequence[datetime], batch: int) -> Column:
-    """Whether a row is in this batch or an earlier one, as a filter that reaches the scan."""
-    if 1 <= batch <= len(cuts):
-        return F.col(loaded_at) < cuts[batch - 1]
-    return F.lit(batch > len(cuts))
-
-
-def in_batch(loaded_at: str, cuts: Sequence[datetime], batch: int) -> Column:
-    return arrived_by(loaded_at, cuts, batch) & ~arrived_by(loaded_at, cuts, batch - 1)
-
-
 def merge_generation(
-    fact: StoredTable, new_raw: DataFrame, zones: DataFrame, types: DataFrame, batch: int
+    fact: StoredTable, raw: DataFrame, zones: DataFrame, types: DataFrame, batch: Batch
 ) -> None:
     """Replace the fact's rows for the keys in a batch, which is newer than all before it."""
-    if fact.has_batch(batch):
+    if fact.has_batch(batch.number):
         return
+    new_raw = raw.where(batch.holds("ingested_at"))
     staged = staging.stage_generation(new_raw)
-    rows = facts.generation_fact(staged, zones, types).withColumn("last_batch", F.lit(batch))
-    fact.rewrite(
-        distinct_days(new_raw, utc_day("datetime")),
-        lambda stored: replace_keys(stored, staged.select(*GENERATION_FACT_KEY), rows).select(
-            *rows.columns
-        ),
-        batch=batch,
-    )
+    rows = facts.generation_fact(staged, zones, types).withColumn("last_batch", F.lit(batch.number))
+
+    def replace_keys(stored: DataFrame) -> DataFrame:
+        return rows.unionByName(join_large(stored, staged, GENERATION_FACT_KEY, "left_anti"))
+
+    fact.rewrite(distinct_days(new_raw, utc_day("datetime")), replace_keys, **batch.notes)
 
 
 def fct_generation_incremental(
@@ -65,7 +49,7 @@ def fct_generation_incremental(
     out_dir: str | None = None,
     cuts: Sequence[datetime] = BATCH_CUTS,
 ) -> DataFrame:
-    """Build the generation fact batch by batch, going on from the first unfinished batch."""
+    """Merge the raw rows loaded since the last finished batch into the generation fact."""
     views = Views(spark, data_dir)
     raw, zones, types = map(views.table, ("generation_raw", "bidding_zones", "production_types"))
     columns = facts.generation_fact(views.staged_generation(), zones, types).schema
@@ -75,33 +59,29 @@ def fct_generation_incremental(
         schema=columns.add("last_batch", "integer"),
         day=utc_day("generation_datetime_utc"),
     )
-    for batch in range(1, len(cuts) + 2):
-        merge_generation(fact, raw.where(in_batch("ingested_at", cuts, batch)), zones, types, batch)
+    for batch in pending_batches(fact, raw, cuts):
+        merge_generation(fact, raw, zones, types, batch)
+    fact.create_if_absent()
     return fact.read()
 
 
-def restate_prices(
-    fact: StoredTable, prices: DataFrame, rates: DataFrame, cuts: Sequence[datetime], batch: int
-) -> None:
+def restate_prices(fact: StoredTable, prices: DataFrame, rates: DataFrame, batch: Batch) -> None:
     """Convert anew the days for which a batch brings a staged price or rate."""
-    if fact.has_batch(batch):
+    if fact.has_batch(batch.number):
         return
-    is_new = in_batch("price_ingested_at", cuts, batch)
-    is_known = arrived_by("price_ingested_at", cuts, batch)
-    price_day = utc_day("prices_datetime_utc")
+    is_new, is_known = batch.holds("price_ingested_at"), batch.has_arrived("price_ingested_at")
     new_rate_days = facts.conversion_rates(rates.where(is_new)).select("rate_date")
-    days = distinct_days(new_rate_days.union(prices.where(is_new).select(price_day)), "rate_date")
+    new_price_days = prices.where(is_new).select(utc_day("prices_datetime_utc"))
+    days = distinct_days(new_rate_days.union(new_price_days), "rate_date")
 
-    is_touched = price_day.cast("string").isin(sorted(days))
-    last_batch = F.greatest(
-        batch_number("price_ingested_at", cuts), batch_number("rate_ingested_at", cuts)
-    )
+    is_touched = is_on_utc_days("prices_datetime_utc", days)
+    last_load = F.greatest("price_ingested_at", "rate_ingested_at")
     restated = (
         facts.convert_prices(prices.where(is_known & is_touched), rates.where(is_known))
-        .withColumn("last_batch", last_batch)
+        .withColumn("last_batch", batch.number_of(last_load))
         .drop("rate_ingested_at")
     )
-    fact.rewrite(days, lambda stored: stored.where(~is_touched).unionByName(restated), batch=batch)
+    fact.rewrite(days, lambda old: old.where(~is_touched).unionByName(restated), **batch.notes)
 
 
 def fct_prices_incremental(
@@ -110,7 +90,7 @@ def fct_prices_incremental(
     out_dir: str | None = None,
     cuts: Sequence[datetime] = BATCH_CUTS,
 ) -> DataFrame:
-    """Build the price fact batch by batch, restating stored days when their rate comes late."""
+    """Bring new prices and rates into the price fact, restating days whose rate comes late."""
     views = Views(spark, data_dir)
     prices, rates = views.staged_prices(), views.staged_rates()
     fact = Store(spark, out_dir).table(
@@ -119,8 +99,10 @@ def fct_prices_incremental(
         schema=facts.price_fact(prices, rates).schema.add("last_batch", "integer"),
         day=utc_day("prices_datetime_utc"),
     )
-    for batch in range(1, len(cuts) + 2):
-        restate_prices(fact, prices, rates, cuts, batch)
+    loads = prices.select("price_ingested_at").union(rates.select("price_ingested_at"))
+    for batch in pending_batches(fact, loads.toDF("ingested_at"), cuts):
+        restate_prices(fact, prices, rates, batch)
+    fact.create_if_absent()
     return fact.read()
 
 
@@ -140,7 +122,7 @@ def refresh_cost_mart(
     )
     market = facts.condensed_market(staging.stage_generation(generation.read(months)), sek_prices)
     first_days = sorted(f"{month}-01" for month in months)
-    is_touched = F.col("month").cast("string").isin(first_days)
+    is_touched = is_among("month", first_days)
     rebuilt = marts.cost_mart(market.where(is_touched))
     mart.rewrite(
         first_days,

@@ -27,6 +27,16 @@ def stg_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Views(spark, data_dir).staged_rates()
 
 
+def stg_ipi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged production index: every raw row with a valid period, which becomes a date."""
+    return Views(spark, data_dir).staged_index()
+
+
+def stg_nace_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged sectors: each distinct label, split into its code and its description."""
+    return Views(spark, data_dir).sectors()
+
+
 def dim_nace_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the sector dimension: each distinct label's code and description."""
     sectors = Views(spark, data_dir).sectors()

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.text import HEADER_SEPARATOR
 from gridledger.functions.times import (
-    SECONDS_PER_DAY,
     days_between,
     epoch_hour,
     hours_between,
     local_day,
     local_day_hours,
+    utc_day,
     utc_month,
 )
 from gridledger.operators.percentiles import aggregate_with_percentiles
@@ -24,40 +24,45 @@ LATE_AFTER_HOURS = 72
 LOOKUP_OF_FIELD = {"bidding_zone": "bidding_zones", "production_type": "production_types"}
 
 
-def neighbouring_instants(generation_raw: DataFrame) -> DataFrame:
+def instants_by_day(generation_raw: DataFrame) -> DataFrame:
+    """Each series' distinct epoch `seconds` of a day in order, so at most 86,400 to a row."""
+    second = F.unix_seconds("datetime")
+    return generation_raw.groupBy(utc_day("datetime").alias("day"), *SERIES_KEY).agg(
+        F.sort_array(F.collect_set(second)).alias("seconds"),
+        F.min(second).alias("first"),
+        F.max(second).alias("last"),
+    )
+
+
+def neighbouring_instants(days: DataFrame, *carried: str) -> DataFrame:
     """Each series' pairs of consecutive instants, as the epoch seconds `before` and `after`.
 
-    Instants are gathered per day, which holds at most 86,400 of them. Only each day's first and
-    last go through the window that pairs them across days.
+    Only each day's first and last instant go through the window that pairs them across days.
     """
-    second = F.unix_seconds("datetime")
-    days = materialize(
-        generation_raw.groupBy(F.floor(second / SECONDS_PER_DAY).alias("day"), *SERIES_KEY).agg(
-            F.sort_array(F.collect_set(second)).alias("seconds"),
-            F.min(second).alias("first"),
-            F.max(second).alias("last"),
-        )
-    )
     within_days = days.select("*", F.posexplode("seconds").alias("position", "after")).select(
-        *SERIES_KEY, F.get("seconds", F.col("position") - 1).alias("before"), "after"
+        *SERIES_KEY, *carried, F.get("seconds", F.col("position") - 1).alias("before"), "after"
     )
     day_before = F.lag("last").over(Window.partitionBy(*SERIES_KEY).orderBy("day"))
-    across_days = days.select(*SERIES_KEY, day_before, "first")
-    return within_days.union(across_days).where(F.col("before").isNotNull())
+    across_days = days.select(*SERIES_KEY, *carried, day_before, "first")
+    return (
+        within_days.union(across_days)
+        .where(F.col("before").isNotNull())
+        .withColumn("distance", F.col("after") - F.col("before"))
+    )
 
 
 def generation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which a series skips readings, judged by its own usual step."""
-    pairs = neighbouring_instants(read_table(spark, data_dir, "generation_raw"))
-    pairs = pairs.withColumn("distance", F.col("after") - F.col("before"))
-    steps = (
-        pairs.groupBy(*SERIES_KEY, "distance")
+    days = materialize(instants_by_day(read_table(spark, data_dir, "generation_raw")))
+    steps = materialize(
+        neighbouring_instants(days)
+        .groupBy(*SERIES_KEY, "distance")
         .count()
         .groupBy(*SERIES_KEY)
         .agg(F.min_by("distance", F.struct(-F.col("count"), "distance")).alias("step_seconds"))
     )
     return (
-        pairs.join(steps, list(SERIES_KEY))
+        neighbouring_instants(days.join(steps, list(SERIES_KEY)), "step_seconds")
         .where(F.col("distance") > F.col("step_seconds"))
         .select(
             *SERIES_KEY,

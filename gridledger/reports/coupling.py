@@ -70,13 +70,15 @@ def tiles(prices: DataFrame, members: DataFrame, zones: DataFrame, block_size: i
 
 def _comparisons(tile: pd.DataFrame) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
     """Each zone with its later partners in the tile, its prices, and theirs at those instants."""
+    is_one_block = tile["first_block"].iat[0] == tile["second_block"].iat[0]
+    # Leaving out the instants of a single zone keeps one finely priced zone from widening all rows.
+    tile = tile[tile["instant"].duplicated(keep=False)]
     rows, zones = pd.factorize(tile["bidding_zone"], sort=True)
     columns, instants = pd.factorize(tile["instant"])
     matrix = np.full((len(zones), len(instants)), np.nan)
     matrix[rows, columns] = tile["price_eur_mwh"]
     blocks = np.empty(len(zones), dtype=np.int64)
     blocks[rows] = tile["block"]
-    is_one_block = tile["first_block"].iat[0] == tile["second_block"].iat[0]
 
     for row, zone in enumerate(zones):
         later = np.arange(row + 1, len(zones))

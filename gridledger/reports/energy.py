@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.numeric import percent
 from gridledger.functions.times import utc_day, utc_month
-from gridledger.models.current import current_readings
+from gridledger.models.current import COMPARED_DECIMALS, current_readings
 from gridledger.models.views import Views
+from gridledger.operators.joins import join_large
 from gridledger.sinks.scratch import materialize
 from gridledger.sources.schemas import PRICE_KEY, SERIES_KEY
 
 HOUR_KEY = ["hour_start", "bidding_zone"]
 PEAKS_PER_YEAR = 10
+SHARE_BAND_PCT = 10
 
 # Ratios over less energy than this would only show noise.
 MIN_ENERGY_MWH = 0.001
@@ -21,8 +23,7 @@ def market_hourly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' energy per hour, with that hour's price and revenue where it has one."""
     views = Views(spark, data_dir)
     return (
-        views.hourly_energy()
-        .join(views.hourly_prices(), HOUR_KEY, "left")
+        join_large(views.hourly_energy(), views.hourly_prices(), HOUR_KEY, "left")
         .select(*SERIES_KEY, "hour_start", "reading_count", "energy_mwh", "price_eur_mwh")
         .withColumn("revenue_eur", F.col("energy_mwh") * F.col("price_eur_mwh"))
     )
@@ -35,8 +36,7 @@ def capture_price(spark: SparkSession, data_dir: str) -> DataFrame:
     baseload = F.avg("price_eur_mwh").over(Window.partitionBy("bidding_zone", "month"))
     energy, revenue = F.sum("energy_mwh"), F.sum(F.col("energy_mwh") * F.col("price_eur_mwh"))
     return (
-        views.hourly_energy()
-        .join(prices.withColumn("baseload", baseload), HOUR_KEY)
+        join_large(views.hourly_energy(), prices.withColumn("baseload", baseload), HOUR_KEY)
         .groupBy(*SERIES_KEY, "month")
         .agg(
             energy.alias("energy_mwh"),
@@ -74,7 +74,39 @@ def renewable_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.avg("price_eur_mwh").alias("avg_price_eur"))
     )
     return energy.withColumn("renewable_pct", share).join(
-        prices, ["bidding_zone", "utc_day"], "left"
+        prices.hint("merge"), ["bidding_zone", "utc_day"], "left"
+    )
+
+
+def price_by_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a zone's price falls, and how often it turns negative, as its renewable share grows.
+
+    Hours are sorted into bands of that share. Storage that draws power can push the share out of
+    its range; such hours count towards the nearest band.
+    """
+    views = Views(spark, data_dir)
+    energy, price = F.col("energy_mwh"), F.col("price_eur_mwh")
+    hours = (
+        views.hourly_energy()
+        .join(views.table("production_types"), "production_type", "left")
+        .groupBy(*HOUR_KEY)
+        .agg(
+            F.sum(F.when(F.col("is_renewable"), energy).otherwise(0.0)).alias("renewable_mwh"),
+            F.sum(energy).alias("energy_mwh"),
+        )
+        .where(energy > MIN_ENERGY_MWH)
+    )
+    share = F.round(percent(F.col("renewable_mwh"), energy), COMPARED_DECIMALS)
+    in_range = F.greatest(F.lit(0), F.least(share, F.lit(100 - SHARE_BAND_PCT)))
+    band = (F.floor(in_range / SHARE_BAND_PCT) * SHARE_BAND_PCT).cast("int")
+    return (
+        hours.join(views.hourly_prices().hint("merge"), HOUR_KEY)
+        .groupBy("bidding_zone", band.alias("renewable_pct_from"))
+        .agg(
+            F.count("*").alias("hour_count"),
+            F.count_if(price < 0).alias("negative_hours"),
+            F.avg(price).alias("avg_price_eur"),
+        )
     )
 
 

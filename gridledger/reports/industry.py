@@ -1,4 +1,7 @@
-"""How industrial output moves with the price of electricity."""
+"""How industrial output moves with the price of electricity.
+
+Prices meet the index as monthly means. The calendar bounds those, so they are broadcast.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -41,7 +44,7 @@ def ipi_latest_months(
     )
     return (
         index.where(F.col("nace_code").isin(*sectors))
-        .join(newest, "period")
+        .join(F.broadcast(newest), "period")
         .select(*INDEX_KEY, (F.col("position") + 1).alias("recency"), *INDEX_MEASURES)
     )
 
@@ -80,9 +83,8 @@ def sector_price_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("nace_code", "observation_month")
         .agg(F.max("ipi_index").alias("ipi_index"), F.max("avg_price_sek").alias("avg_price_sek"))
     )
-    labels = (
-        views.sectors().groupBy("nace_code").agg(F.min("nace_description").alias("nace_description"))
-    )
+    first_wording = F.min("nace_description").alias("nace_description")
+    labels = views.sectors().groupBy("nace_code").agg(first_wording)
     return dots.join(labels, "nace_code", "left").select(
         "nace_code",
         "observation_month",
@@ -104,7 +106,7 @@ def ipi_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         views.current_index()
         .where(F.col("calendar_adj").isNotNull())
-        .join(lagged_prices, "month")
+        .join(F.broadcast(lagged_prices), "month")
         .groupBy("nace_code", "lag_months")
         .agg(
             F.count("*").alias("month_count"),
@@ -146,7 +148,7 @@ def ipi_price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = (
         views.current_index()
         .where(F.col("season_adj").isNotNull())
-        .join(prices, "month")
+        .join(F.broadcast(prices), "month")
         .withColumn("time", month_number("month") - month_number(F.lit(INDEX_BASE_MONTH)))
         .groupBy("nace_code")
         .agg(

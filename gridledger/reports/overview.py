@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.numeric import percent
-from gridledger.functions.times import month_number, utc_midnight, utc_month
+from gridledger.functions.times import month_number, utc_day, utc_midnight, utc_month
 from gridledger.models.current import COMPARED_DECIMALS
-from gridledger.models.marts import FIRST_REPORTED_DAY, total_revenue
+from gridledger.models.dates import calendar_spanning
+from gridledger.models.marts import FIRST_REPORTED_DAY, mean_price, total_revenue
 from gridledger.models.views import Views
 from gridledger.operators.ordered import with_rank
 from gridledger.sinks.scratch import materialize
@@ -138,3 +139,29 @@ def market_star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(level.alias("level"), *(F.sum(name).alias(name) for name in totals))
         .select("level", *path, *totals)
     )
+
+
+def weekly_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's output, revenue and SEK price per ISO week, weekdays apart from weekends."""
+    days = materialize(
+        Views(spark, data_dir)
+        .condensed_market()
+        .groupBy("bidding_zone_id", utc_day("instant").alias("date_day"))
+        .agg(
+            F.sum("market_rows").alias("market_rows"),
+            F.sum("generation_mw").alias("generation_mw"),
+            total_revenue().alias("revenue_sek"),
+            mean_price().alias("price_sek"),
+        )
+    )
+    week = ("iso_year", "iso_week_of_year", "iso_week_start_date")
+    return (
+        days.join(F.broadcast(calendar_spanning(days, "date_day")), "date_day")
+        .groupBy("bidding_zone_id", *week, "is_weekend")
+        .agg(
+            F.count("*").alias("day_count"),
+            F.sum("generation_mw").alias("total_generation_mw"),
+            F.sum("revenue_sek").alias("total_revenue_sek"),
+            mean_price().alias("avg_price_sek"),
+        )
+    )

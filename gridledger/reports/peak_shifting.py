@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from gridledger.functions.numeric import percent, zero_if_null
 from gridledger.functions.times import add_hours, local_day, utc_hour_start, utc_month
 from gridledger.models.current import COMPARED_DECIMALS
-from gridledger.models.marts import MIN_MARKET_ROWS, MWH_PER_GWH, OFF_PEAK_SHARE, is_costed
+from gridledger.models.facts import condensed_market
+from gridledger.models.marts import (
+    MIN_MARKET_ROWS,
+    MWH_PER_GWH,
+    OFF_PEAK_SHARE,
+    cost_mart,
+    is_costed,
+)
 from gridledger.models.views import Views
 from gridledger.operators.ordered import rows_before
 from gridledger.reports.overview import reported_prices
@@ -67,6 +74,12 @@ def cost_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def corrected_cost_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost mart with each price and rate once, as last loaded, so that repeats don't weigh."""
+    views = Views(spark, data_dir)
+    return cost_mart(condensed_market(views.staged_generation(), views.current_sek_prices()))
+
+
 def approx_cost_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost mart in a single pass, with the off-peak price taken from a fixed-size sketch."""
     off_peak = F.percentile_approx("price_sek", OFF_PEAK_SHARE, OFF_PEAK_ACCURACY)

@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridledger.session import is_single_machine
 from gridledger.sinks.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gridledger-"))
     return context.getCheckpointDir()

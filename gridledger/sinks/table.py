@@ -125,6 +125,21 @@ class StoredTable:
         commits = map(self._read_commit, range(version + 1, self.version + 1))
         return {day for commit in commits for day in commit.changed_days}
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier versions or stopped writes refer to.
+
+        They can be expired once nothing is reading an earlier version or writing a new one.
+        """
+        used = {*self._head.folders, *self._head.journal_folders}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        unused = []
+        for name in Location(self.spark, self.path).children():
+            if name in partly_used:
+                unused += [folder for folder in self._partitions_in(name) if folder not in used]
+            elif name.startswith(("rows-", "journal-")) and name not in used:
+                unused.append(name)
+        return [f"{self.path}/{folder}" for folder in unused]
+
     def create_if_absent(self) -> None:
         if not self.version:
             self.overwrite(self.read())
@@ -146,10 +161,11 @@ class StoredTable:
         journal: DataFrame | None = None,
         **notes: Any,
     ) -> None:
-        """Replace the partitions holding `days` with `change(their rows)`; keep the others."""
-        rows = change(self.read(days))
-        if self._initial is not None:
-            rows = self._conform(rows).unionByName(self._initial.where(~self._holds(days)))
+        """Replace the partitions holding `days` with `change(their rows)`; keep the others.
+
+        `change` also gets rows of other days, and must pass them on as they are.
+        """
+        rows = change(self.read(days) if self._initial is None else self._initial)
         replaced = set(self._folders_holding(days))
         kept = [folder for folder in self._head.folders if folder not in replaced]
         self._commit(rows, kept, notes, journal, days)
@@ -186,7 +202,10 @@ class StoredTable:
         labelled.hint("rebalance", PARTITION_COLUMN).write.parquet(
             target, partitionBy=PARTITION_COLUMN
         )
-        written = Location(self.spark, target).children()
+        return self._partitions_in(folder)
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        written = Location(self.spark, f"{self.path}/{folder}").children()
         return [f"{folder}/{name}" for name in written if name.startswith(f"{PARTITION_COLUMN}=")]
 
     def _write_journal(self, journal: DataFrame | None) -> list[str]:

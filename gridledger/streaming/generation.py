@@ -1,14 +1,18 @@
 """Streams over generation responses and readings."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridledger.functions.numeric import zero_if_null
 from gridledger.functions.times import utc_day
 from gridledger.ingest.market import GENERATION, replace_windows
 from gridledger.ingest.raw_tables import raw_table
 from gridledger.models.current import current_readings
+from gridledger.operators.joins import join_large
 from gridledger.sinks.store import Store
 from gridledger.sinks.table import StoredTable
 from gridledger.sources.schemas import READING_KEY
@@ -17,6 +21,7 @@ from gridledger.streaming.runner import Pace, run_batches, run_writer
 
 # The daily runs fetch a reading again for two days after they first saw it.
 RELOAD_HORIZON = "3 days"
+VALUE_KEY = [*READING_KEY, "actual_generation_mw"]
 
 
 def stream_generation_ingest(
@@ -41,7 +46,7 @@ def append_unseen(table: StoredTable, readings: DataFrame, batch: int) -> None:
     if table.has_batch(batch):
         return
     seen = table.read(table.days_of(readings))
-    unseen = current_readings(readings).join(seen, list(READING_KEY), "left_anti")
+    unseen = join_large(current_readings(readings), seen, READING_KEY, "left_anti")
     table.append(_missing_as_zero(unseen), batch=batch)
 
 
@@ -56,6 +61,15 @@ def stream_generation_dedupe(
     return run_batches(readings, table, partial(append_unseen, table), pace)
 
 
+def _first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Collapse the copies within each batch of rows, which a stream's shuffle doesn't do itself."""
+    for batch in batches:
+        values = pa.table(batch).group_by(VALUE_KEY, use_threads=False)
+        firsts = values.aggregate([("ingested_at", "min")])
+        named = firsts.rename_columns({"ingested_at_min": "ingested_at"})
+        yield from named.select(batch.schema.names).to_batches()
+
+
 def stream_reload_filter(
     spark: SparkSession,
     data_dir: str,
@@ -65,13 +79,16 @@ def stream_reload_filter(
 ) -> DataFrame:
     """Pass on new readings and corrections, but not the copies that overlapping reloads bring.
 
-    A value is remembered for `horizon` of load time, so the state stays small and no batch reads
-    the output. In return, files must land in load order give or take the horizon: Spark discards
-    rows whose load time is further behind the newest that it has seen.
+    A value is remembered for `horizon` after it arrives, so the state stays small and no batch
+    reads the output. As time is that of arrival no row is late; an older copy is passed on again.
     """
     readings = stream_table(spark, data_dir, "generation_raw", pace.files_per_batch)
-    news = readings.withWatermark("ingested_at", horizon).dropDuplicatesWithinWatermark(
-        [*READING_KEY, "actual_generation_mw"]
+    news = (
+        readings.mapInArrow(_first_deliveries, readings.schema)
+        .withColumn("arrived_at", F.current_timestamp())
+        .withWatermark("arrived_at", horizon)
+        .dropDuplicatesWithinWatermark(VALUE_KEY)
+        .drop("arrived_at")
     )
     path = Store(spark, out_dir).path("live", "reading_news")
     run_writer(news.writeStream.format("parquet").option("path", path), f"{path}/_stream", pace)

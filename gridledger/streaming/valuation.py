@@ -8,8 +8,10 @@ from gridledger.functions.times import hours_between, utc_day
 from gridledger.models.facts import price_fact
 from gridledger.models.staging import stage_prices
 from gridledger.models.views import Views
+from gridledger.operators.joins import join_large
 from gridledger.sinks.store import Store
 from gridledger.sinks.table import StoredTable
+from gridledger.sources.schemas import PRICE_KEY
 from gridledger.sources.tables import stream_table
 from gridledger.streaming.runner import Pace, run_batches
 
@@ -19,14 +21,13 @@ MAX_LOAD_GAP_HOURS = 48
 
 def value_readings(readings: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
     """Each raw reading with each raw price of its zone and instant that was loaded near it."""
+    priced = price_fact(stage_prices(prices), rates).withColumnsRenamed(
+        {"prices_datetime_utc": "datetime", "bidding_zone_id": "bidding_zone"}
+    )
     load_gap = F.abs(hours_between("ingested_at", "price_ingested_at"))
-    belong_together = [
-        F.col("datetime") == F.col("prices_datetime_utc"),
-        F.col("bidding_zone") == F.col("bidding_zone_id"),
-        load_gap <= MAX_LOAD_GAP_HOURS,
-    ]
+    matches = join_large(readings, priced, PRICE_KEY).where(load_gap <= MAX_LOAD_GAP_HOURS)
     output = zero_if_null("actual_generation_mw")
-    return readings.join(price_fact(stage_prices(prices), rates), belong_together).select(
+    return matches.select(
         "datetime",
         "bidding_zone",
         "production_type",
