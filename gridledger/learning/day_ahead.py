@@ -15,7 +15,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridledger.functions.numeric import array_mean, zero_if_null
+from gridledger.functions.numeric import array_mean, percent, zero_if_null
 from gridledger.functions.times import add_hours, is_weekend, utc_midnight
 from gridledger.models.current import COMPARED_DECIMALS, HOURS_OF_DAY, daily_curves
 from gridledger.models.views import Views

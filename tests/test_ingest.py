@@ -1,5 +1,6 @@
 """The loads equal a run-by-run replay, also when they are stopped or fed in parts."""
 
+import json
 import logging
 from datetime import date
 
@@ -9,8 +10,9 @@ from gridledger.ingest import fx, lookups, market, sensor
 from gridledger.jobs import JOBS
 from gridledger.quality.idempotency import reload_idempotency_check
 from gridledger.sinks.store import Store
-from gridledger.sources.ipi_feed import ipi_decode
-from tests.compare import assert_same_table, bag, records, sql_result
+from gridledger.sources.ipi_feed import decode_index_files
+from gridledger.sources.schemas import LOOKUPS
+from tests.compare import assert_same_table, bag, sql_result
 from tests.odd_data import odd_tables
 from tests.replay import REPLAYS, market_load, run_order
 from tests.stops import stopped_at
@@ -107,7 +109,7 @@ def test_history_is_loaded_only_once(spark, odd_dir, out_dir, caplog):
     with caplog.at_level(logging.INFO, "gridledger"):
         fx.fx_backfill(spark, odd_dir, out_dir)
     assert "EUR/SEK backfill skipped" in caplog.text
-    assert "EUR/SEK backfilled from 2020-01-01" in caplog.text
+    assert "EUR/NEW backfilled from 2020-01-01" in caplog.text
     assert_same_table(fx.fx_backfill(spark, odd_dir, out_dir), sql_result(odd_dir, "fx_backfill"))
 
 
@@ -132,23 +134,40 @@ def test_the_sensor_goes_on_from_its_cursor(spark, tmp_path, odd_dir, out_dir):
     assert_same_table(outcomes, sql_result(odd_dir, "ipi_new_period_sensor"))
 
 
-def test_unreadable_index_bodies_are_quarantined(spark, tmp_path, out_dir):
-    # The cut-off body is made up for the test.
-    bodies = ['{"data": [{"key": ["28", "2024M01"]}', None, '{"comments": []}']
-    feed = [(n, at("2024-02-01"), at("2024-02-01"), body) for n, body in enumerate(bodies)]
-    assert ipi_decode(spark, write_tables(tmp_path, ipi_feed=feed), out_dir).isEmpty()
+def test_landed_index_files_are_decoded_or_quarantined(spark, tmp_path, out_dir):
+    # The bodies, one of them cut off, are made up for the test.
+    whole = json.dumps({"data": [{"key": ["28"], "values": [" 1e2 ", "..", "101,4", None]}]})
+    bodies = [whole[:-2], None, '{"comments": []}', whole]
+    lines = [json.dumps({"response_id": n, "body": body}) for n, body in enumerate(bodies)]
+    (tmp_path / "responses.json").write_text("\n".join(lines))
+
+    assert sorted(decode_index_files(spark, str(tmp_path), out_dir).collect()) == [
+        (3, 1, "28", None, "calendar_adj", 100.0, "ok"),
+        (3, 1, "28", None, "mom_pct", None, "absent"),
+        (3, 1, "28", None, "not_adj", None, "missing"),
+        (3, 1, "28", None, "season_adj", None, "invalid"),
+        (3, 1, "28", None, "trend", None, "absent"),
+        (3, 1, "28", None, "yoy_pct", None, "absent"),
+    ]
     quarantined = Store(spark, out_dir).read("quarantine", "ipi_unreadable_bodies")
     assert sorted(quarantined.collect()) == [(0, bodies[0]), (1, None)]
 
 
-def test_a_lookup_saved_by_a_spreadsheet_replaces_the_stored_one(spark, tmp_path, odd_dir, out_dir):
-    lookups.load_lookup_files(spark, odd_dir, out_dir)
-    csv = tmp_path / "types.csv"
-    lines = ["production_type,display_name,is_renewable", '007,"Wind, ""sea""",True', ",Lost,"]
-    csv.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
-    loaded = lookups.import_lookup(Store(spark, out_dir), "production_types", str(csv))
-    assert records(loaded) == [
-        {"production_type": "007", "display_name": 'Wind, "sea"', "is_renewable": True}
+def test_lookups_saved_by_a_spreadsheet_replace_the_stored_ones(spark, tmp_path, out_dir):
+    def save(name, *lines):
+        header = ",".join(LOOKUPS[name].names)
+        (tmp_path / f"{name}.csv").write_bytes("\r\n".join([header, *lines]).encode("utf-8-sig"))
+
+    save("bidding_zones", 'N1, Norr ,Nordia,"two\nlines"')
+    save("nace_descriptions", "28 Machines", "28 Machines")
+    save("production_types", "Old,Old,False")
+    lookups.import_lookup_files(spark, str(tmp_path), out_dir)
+    save("production_types", '007,"Wind, ""sea""",True', ",Lost,")
+
+    assert sorted(lookups.import_lookup_files(spark, str(tmp_path), out_dir).collect()) == [
+        ("bidding_zones", "N1", " Norr ", "Nordia", "two\nlines", None),
+        *[("nace_descriptions", "28 Machines", None, None, None, None)] * 2,
+        ("production_types", "007", 'Wind, "sea"', None, None, True),
     ]
 
 

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -8,21 +10,43 @@ from gridledger.jobs import JOBS
 from tests.compare import assert_same_table, sql_result
 
 STATED = sorted(plain_sql.names() & JOBS.keys())
-NEED_OTHER_INPUT = {"import_lookup_files", "warehouse_test"}
+NEED_OTHER_INPUT = {"decode_index_files", "import_lookup_files", "warehouse_test"}
+UNSTATED = sorted(JOBS.keys() - set(STATED) - NEED_OTHER_INPUT)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future results of the selected cases, by job and folder.
+
+    On small inputs a job mostly waits for its plans, so several of them run at a time.
+    """
+
+    def run(job, data_dir):
+        return JOBS[job](spark, data_dir).toArrow()
+
+    cases = [
+        test.callspec.params for test in request.session.items if "results" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["job"], folder): pool.submit(run, case["job"], request.getfixturevalue(folder))
+        for case in cases
+        for folder in ([case["folder"]] if "folder" in case else ["empty_dir", "odd_dir"])
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir", "empty_dir"])
 @pytest.mark.parametrize("job", STATED)
-def test_job_matches_its_sql(spark, request, job, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = sql_result(data_dir, job)
+def test_job_matches_its_sql(results, request, job, folder):
+    expected = sql_result(request.getfixturevalue(folder), job)
     assert expected.num_rows or folder == "empty_dir"
-    assert_same_table(JOBS[job](spark, data_dir), expected)
+    assert_same_table(results[job, folder].result(), expected)
 
 
-@pytest.mark.parametrize("job", sorted(JOBS.keys() - set(STATED) - NEED_OTHER_INPUT))
-def test_other_jobs_keep_their_columns_on_empty_and_odd_input(spark, empty_dir, odd_dir, job):
-    empty, odd = (JOBS[job](spark, folder).toArrow() for folder in (empty_dir, odd_dir))
+@pytest.mark.parametrize("job", UNSTATED)
+def test_other_jobs_keep_their_columns_on_empty_and_odd_input(results, job):
+    empty, odd = (results[job, folder].result() for folder in ("empty_dir", "odd_dir"))
     assert (empty.column_names, empty.schema.types) == (odd.column_names, odd.schema.types)
 
 

@@ -17,8 +17,6 @@ from tests.replay import REPLAYS
 from tests.stops import stopped_at
 from tests.tables import write_tables
 
-SAME_ROWS_AS = {"stg_ipi": "fct_ipi", "stg_nace_codes": "dim_nace_codes"}
-
 
 def test_every_model_is_built_in_its_layer(spark, odd_dir, out_dir):
     inventory = {row.model: row for row in warehouse_build(spark, odd_dir, out_dir).collect()}
@@ -27,7 +25,7 @@ def test_every_model_is_built_in_its_layer(spark, odd_dir, out_dir):
     warehouse = Warehouse(spark, odd_dir, out_dir)
     warehouse.register_views()
     for name in MODELS.keys() - {"dim_date"}:
-        expected, listed = sql_result(odd_dir, SAME_ROWS_AS.get(name, name)), inventory[name]
+        expected, listed = sql_result(odd_dir, name), inventory[name]
         assert_same_table(spark.sql(f"SELECT * FROM {name}"), expected)
         assert listed.row_count == expected.num_rows
         assert Path(out_dir, listed.layer, name).exists() == (listed.stored_as == "table")
@@ -55,8 +53,7 @@ def test_a_source_with_other_columns_stops_the_build(spark, tmp_path):
 
 def test_the_whole_flow_resumes_without_repeating_loads(spark, tmp_path, odd_dir, out_dir):
     tables = odd_tables()
-    backfilled = records(sql_result(odd_dir, "fx_backfill"))
-    tables["fx_rates_raw"] = [row for row in backfilled if row.pop("scenario") == "stored"]
+    tables["fx_rates_raw"] = records(sql_result(odd_dir, "fx_backfill"))
     for table, feed, replay in REPLAYS.values():
         tables[table] = replay(tables[table], tables[feed])
     loaded_dir = write_tables(tmp_path, **tables)
