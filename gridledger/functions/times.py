@@ -9,6 +9,7 @@ MARKET_TIME_ZONE = "Europe/Stockholm"
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = 3_600_000_000
+HOURS_OF_DAY = range(24)
 
 
 def epoch_hour(instant: Column | str) -> Column:
@@ -24,6 +25,10 @@ def utc_hour_of_day(instant: Column | str) -> Column:
     return F.pmod(epoch_hour(instant), F.lit(24))
 
 
+def micros_past_hour(instant: Column | str) -> Column:
+    return F.pmod(F.unix_micros(instant), F.lit(MICROS_PER_HOUR))
+
+
 def utc_clock_text(instant: Column | str) -> Column:
     """The UTC hour and minute, such as `17:45`."""
     minute = F.floor(F.pmod(F.unix_seconds(instant), F.lit(SECONDS_PER_HOUR)) / 60)
@@ -85,18 +90,26 @@ def days_between(first: Column | str, last: Column | str) -> Column:
     return F.sequence(first, last, F.expr("interval 1 day"))
 
 
-def is_among(day: Column | str, days: Collection[str]) -> Column:
-    """Whether a date is one of the given ISO dates."""
-    return F.to_date(day).cast("string").isin(sorted(days))
+def date_key(day: Column | str) -> Column:
+    """A date as a number such as 20241027, and null as 0. Sets of days are passed around so."""
+    return F.zeroifnull(F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day))
+
+
+def _date_of(key: int) -> Column:
+    return F.make_date(F.lit(key // 10_000), F.lit(key // 100 % 100), F.lit(key % 100))
+
+
+def is_among(day: Column | str, days: Collection[int]) -> Column:
+    """Whether a date has one of the given date keys."""
+    return date_key(day).isin(sorted(days))
 
 
-def is_on_utc_days(instant: str, days: Collection[str]) -> Column:
-    """Whether an instant lies on one of the ISO dates, with bounds that reach the scan."""
+def is_on_utc_days(instant: str, days: Collection[int]) -> Column:
+    """Whether an instant's day has one of the date keys, with bounds that reach the scan."""
     if not days:
         return F.lit(False)
-    first, last = (F.lit(day).cast("date") for day in (min(days), max(days)))
-    in_range = F.col(instant).between(utc_midnight(first), utc_midnight(F.date_add(last, 1)))
-    return in_range & is_among(utc_day(instant), days)
+    start, end = utc_midnight(_date_of(min(days))), utc_midnight(F.date_add(_date_of(max(days)), 1))
+    return F.col(instant).between(start, end) & is_among(utc_day(instant), days)
 
 
 def month_number(day: Column | str) -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.numeric import array_mean, percent, zero_if_null
-from gridledger.functions.times import add_hours, is_weekend, utc_midnight
-from gridledger.models.current import COMPARED_DECIMALS, HOURS_OF_DAY, daily_curves
+from gridledger.functions.times import HOURS_OF_DAY, add_hours, date_key, is_weekend, utc_midnight
+from gridledger.models.current import COMPARED_DECIMALS, daily_curves
 from gridledger.models.views import Views
 from gridledger.sinks.scratch import materialize
 from gridledger.sinks.store import Store
@@ -42,7 +42,7 @@ RIDGE_PENALTY = 1e-4
 def hours_with_history(curves: DataFrame) -> DataFrame:
     """One row per priced hour with what earlier days tell about it, and whether `is_test`."""
     days = sorted(distinct_days(curves, "utc_day"))
-    first_test_day = days[-math.ceil(len(days) / DAYS_PER_TEST_DAY)] if days else None
+    first_test_day = days[-math.ceil(len(days) / DAYS_PER_TEST_DAY)] if days else 0
 
     by_day = Window.partitionBy("bidding_zone").orderBy("utc_day")
     recent = by_day.rowsBetween(-HISTORY_DAYS, -1)
@@ -59,7 +59,7 @@ def hours_with_history(curves: DataFrame) -> DataFrame:
             "day_departure": array_mean(departures),
             "night_departure": F.try_element_at(departures, F.lit(-1)),
             "last_cheap": ranked[CHEAP_HOURS - 1],
-            "is_test": F.col("utc_day") >= F.lit(first_test_day).cast("date"),
+            "is_test": date_key("utc_day") >= first_test_day,
         }
     )
     return (

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.numeric import array_mean, array_sum
-from gridledger.models.current import HOURS_OF_DAY, daily_curves
+from gridledger.functions.times import HOURS_OF_DAY
+from gridledger.models.current import daily_curves
 from gridledger.models.views import Views
 from gridledger.sinks.scratch import materialize
 from gridledger.sinks.store import Store

@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.text import is_period, period_start
-from gridledger.functions.times import utc_day, utc_hour_of_day, utc_hour_start
-from gridledger.operators.latest import latest_per_key
-from gridledger.sources.schemas import INDEX_KEY, INDEX_MEASURES, PRICE_KEY, RATE_KEY, READING_KEY
+from gridledger.functions.times import HOURS_OF_DAY, utc_day, utc_hour_of_day
+from gridledger.operators.latest import hourly_mean_of_latest, latest_per_key
+from gridledger.sources.schemas import (
+    INDEX_KEY,
+    INDEX_MEASURES,
+    PRICE_KEY,
+    RATE_KEY,
+    READING_KEY,
+    SERIES_KEY,
+)
 
 # Means are rounded to this many decimals before they are compared, so that the order in which
 # their terms were added up can't decide a tie.
 COMPARED_DECIMALS = 6
 
-HOURS_OF_DAY = range(24)
-
 
 def current_readings(generation_raw: DataFrame) -> DataFrame:
     """Each reading as last loaded; of rival values in one load, the greatest."""
@@ -38,13 +43,13 @@ def current_index(ipi_raw: DataFrame) -> DataFrame:
     return latest.withColumn("month", period_start(F.col("period")))
 
 
-def hourly_prices(prices: DataFrame) -> DataFrame:
+def hourly_prices(prices_raw: DataFrame) -> DataFrame:
     """The mean current price per zone and UTC hour.
 
     From here on the calendar bounds a zone's rows, however often it reports.
     """
-    return prices.groupBy(utc_hour_start("datetime").alias("hour_start"), "bidding_zone").agg(
-        F.round(F.avg("price_eur_mwh"), COMPARED_DECIMALS).alias("price_eur_mwh")
+    return hourly_mean_of_latest(prices_raw, ["bidding_zone"], "price_eur_mwh").select(
+        "hour_start", "bidding_zone", F.round("mean", COMPARED_DECIMALS).alias("price_eur_mwh")
     )
 
 
@@ -61,13 +66,11 @@ def daily_curves(hourly: DataFrame) -> DataFrame:
     )
 
 
-def hourly_energy(readings: DataFrame) -> DataFrame:
+def hourly_energy(generation_raw: DataFrame) -> DataFrame:
     """MWh per zone, production type and UTC hour: the mean of the current MW readings."""
-    return (
-        readings.where(F.col("actual_generation_mw").isNotNull())
-        .groupBy(utc_hour_start("datetime").alias("hour_start"), "bidding_zone", "production_type")
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.round(F.avg("actual_generation_mw"), COMPARED_DECIMALS).alias("energy_mwh"),
-        )
+    return hourly_mean_of_latest(generation_raw, SERIES_KEY, "actual_generation_mw").select(
+        "hour_start",
+        *SERIES_KEY,
+        F.col("count").alias("reading_count"),
+        F.round("mean", COMPARED_DECIMALS).alias("energy_mwh"),
     )

@@ -7,7 +7,7 @@ the session's threshold, and otherwise shuffles them. Readings and prices are al
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions.times import utc_clock_text, utc_day, utc_month
+from gridledger.functions.times import utc_clock_text, utc_day
 from gridledger.operators.joins import join_large
 
 # The currency that the market trades in, the one that reports use, and the rate between them on
@@ -76,35 +76,3 @@ def market_fact(generation: DataFrame, prices: DataFrame) -> DataFrame:
         "price_sek_per_mwh",
         (F.col("actual_generation_mw") * F.col("price_sek_per_mwh")).alias("estimated_revenue_sek"),
     )
-
-
-def condense_market_fact(market: DataFrame) -> DataFrame:
-    """The market fact per month, zone and SEK price, which is all that the marts need of it."""
-    return market.groupBy(
-        utc_month("generation_datetime_utc").alias("month"),
-        "bidding_zone_id",
-        F.col("price_sek_per_mwh").alias("price_sek"),
-    ).agg(F.count("*").alias("market_rows"), F.sum("actual_generation_mw").alias("generation_mw"))
-
-
-def condensed_market(generation: DataFrame, prices: DataFrame) -> DataFrame:
-    """Rows that add up to `condense_market_fact(market_fact(...))` without building that fact.
-
-    Both sides are totalled per `instant` before they meet, so repeats multiply counts, not rows.
-    """
-    output = generation.groupBy(
-        F.col("generation_datetime_utc").alias("instant"), "bidding_zone_id"
-    ).agg(F.count("*").alias("readings"), F.sum("actual_generation_mw").alias("mw"))
-    quotes = prices.groupBy(
-        F.col("prices_datetime_utc").alias("instant"),
-        "bidding_zone_id",
-        F.col("price_sek_mwh").alias("price_sek"),
-    ).agg(F.count("*").alias("copies"))
-    return join_large(output, quotes, ["instant", "bidding_zone_id"]).select(
-        "instant",
-        utc_month("instant").alias("month"),
-        "bidding_zone_id",
-        "price_sek",
-        (F.col("readings") * F.col("copies")).alias("market_rows"),
-        (F.col("mw") * F.col("copies")).alias("generation_mw"),
-    )

@@ -1,4 +1,4 @@
-"""The two business marts. Both read the market fact in its condensed form."""
+"""The two business marts. Both read the market fact as weighted rows."""
 
 from datetime import date
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.numeric import percent
+from gridledger.models.weighted import mean_price, total_revenue
 from gridledger.operators.percentiles import aggregate_with_percentiles
 
 # Reports start on this day. Off-peak hours cost what this share of a month's prices stays below.
@@ -17,24 +18,15 @@ MIN_MARKET_ROWS = 100
 MWH_PER_GWH = 1_000
 
 
-def mean_price() -> Column:
-    """Aggregate: the mean SEK price over the market rows that condensed rows stand for."""
-    return F.sum(F.col("price_sek") * F.col("market_rows")) / F.sum("market_rows")
-
-
-def total_revenue() -> Column:
-    return F.sum(F.col("price_sek") * F.col("generation_mw"))
-
-
 def is_costed() -> Column:
     """Whether a row counts towards costs. A price of 0 may be a missing one, so it doesn't."""
     return (F.col("month") >= FIRST_REPORTED_DAY) & (F.col("price_sek") != 0)
 
 
-def cost_mart(market: DataFrame, min_rows: int = MIN_MARKET_ROWS) -> DataFrame:
+def cost_mart(prices: DataFrame, min_rows: int = MIN_MARKET_ROWS) -> DataFrame:
     """What a GWh costs per month and zone at the mean and at the off-peak price."""
     groups = aggregate_with_percentiles(
-        market.where(is_costed()).select("month", "bidding_zone_id", "price_sek", "market_rows"),
+        prices.where(is_costed()),
         keys=["month", "bidding_zone_id"],
         value="price_sek",
         weight="market_rows",
@@ -51,20 +43,31 @@ def cost_mart(market: DataFrame, min_rows: int = MIN_MARKET_ROWS) -> DataFrame:
     )
 
 
-def monthly_market(market: DataFrame) -> DataFrame:
-    """Each month's output, mean price and revenue over all zones: a row per calendar month."""
-    return market.groupBy(F.col("month").alias("observation_month")).agg(
+def monthly_market(readings: DataFrame) -> DataFrame:
+    """Each month's output, mean price and revenue over all zones."""
+    return readings.groupBy(F.col("month").alias("observation_month")).agg(
         F.sum("generation_mw").alias("total_generation_mw"),
         mean_price().alias("avg_price_sek"),
         total_revenue().alias("total_revenue_sek"),
     )
 
 
-def industry_mart(market: DataFrame, index: DataFrame) -> DataFrame:
-    """Each row of the production index beside the market's figures for its month."""
+def monthly_price(prices: DataFrame) -> DataFrame:
+    """Only the mean price of `monthly_market`, which is much cheaper to get."""
+    by_month = prices.groupBy(F.col("month").alias("observation_month"))
+    return by_month.agg(mean_price().alias("avg_price_sek"))
+
+
+def beside_index(months: DataFrame, index: DataFrame) -> DataFrame:
+    """Each row of the production index with the figures of `months`, one row per calendar month."""
     sectors = index.select(
         F.col("period_ipi").alias("observation_month"),
         "nace_code",
         F.col("calendar_adjusted_ipi").alias("ipi_index"),
     )
-    return sectors.join(F.broadcast(monthly_market(market)), "observation_month")
+    return sectors.join(F.broadcast(months), "observation_month")
+
+
+def industry_mart(readings: DataFrame, index: DataFrame) -> DataFrame:
+    """Each row of the production index beside the market's figures for its month."""
+    return beside_index(monthly_market(readings), index)

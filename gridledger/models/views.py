@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.models import current, facts, marts, staging
+from gridledger.models import current, facts, marts, staging, weighted
 from gridledger.sources.tables import read_table
 
 
@@ -28,10 +28,10 @@ class Views:
         return current.current_index(self.table("ipi_raw"))
 
     def hourly_prices(self) -> DataFrame:
-        return current.hourly_prices(self.current_prices())
+        return current.hourly_prices(self.table("prices_raw"))
 
     def hourly_energy(self) -> DataFrame:
-        return current.hourly_energy(self.current_readings())
+        return current.hourly_energy(self.table("generation_raw"))
 
     def staged_generation(self) -> DataFrame:
         return staging.stage_generation(self.table("generation_raw"))
@@ -58,11 +58,17 @@ class Views:
     def market(self) -> DataFrame:
         return facts.market_fact(self.staged_generation(), self.sek_prices())
 
-    def condensed_market(self) -> DataFrame:
-        return facts.condensed_market(self.staged_generation(), self.sek_prices())
+    def weighted_prices(self) -> DataFrame:
+        return weighted.weighted_prices(self.table("generation_raw"), self.sek_prices())
+
+    def weighted_readings(self) -> DataFrame:
+        return weighted.weighted_readings(self.staged_generation(), self.sek_prices())
+
+    def monthly_price(self) -> DataFrame:
+        return marts.monthly_price(self.weighted_prices())
 
     def cost_mart(self) -> DataFrame:
-        return marts.cost_mart(self.condensed_market())
+        return marts.cost_mart(self.weighted_prices())
 
     def industry_mart(self) -> DataFrame:
-        return marts.industry_mart(self.condensed_market(), self.staged_index())
+        return marts.industry_mart(self.weighted_readings(), self.staged_index())

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions.numeric import zero_if_null
+from gridledger.functions.times import MICROS_PER_HOUR, micros_past_hour, utc_hour_start
+
+QUARTER_STARTS = [quarter * MICROS_PER_HOUR // 4 for quarter in range(4)]
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Keep each key's row that is greatest in the `precedence` columns, with null as least.
@@ -15,3 +20,30 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str
     others = [name for name in rows.columns if name not in (*key, *precedence)]
     latest = rows.groupBy(*key).agg(F.max(F.struct(*precedence, *others)).alias("latest"))
     return latest.select(*key, "latest.*").select(*rows.columns)
+
+
+def hourly_mean_of_latest(raw: DataFrame, series: Sequence[str], value: str) -> DataFrame:
+    """The `count` and `mean` of a series' current non-null values for each `hour_start`.
+
+    An instant's current value is the one with the greatest `ingested_at`, then the greatest.
+    Choosing it and averaging would be two shuffles of nearly all rows. But market intervals start
+    on the quarter hour, so one aggregate can make the choice for all four quarters at once. Only
+    rows whose `datetime` lies elsewhere are deduplicated beforehand.
+    """
+    precedence, past_hour = ["ingested_at", value], F.col("past_hour")
+    rows = raw.select("datetime", *series, *precedence)
+    is_regular = micros_past_hour("datetime").isin(QUARTER_STARTS)
+    irregular = latest_per_key(rows.where(~is_regular), ["datetime", *series], precedence)
+
+    quarters = [F.max(F.when(past_hour == q, F.struct(*precedence)))[value] for q in QUARTER_STARTS]
+    others = F.when(~past_hour.isin(QUARTER_STARTS), F.col(value))
+    count = F.count(others) + sum(quarter.isNotNull().cast("int") for quarter in quarters)
+    total = sum(map(zero_if_null, [*quarters, F.sum(others)]))
+    return (
+        rows.where(is_regular)
+        .union(irregular)
+        .withColumn("past_hour", micros_past_hour("datetime"))
+        .groupBy(utc_hour_start("datetime").alias("hour_start"), *series)
+        .agg(count.alias("count"), F.try_divide(total, count).alias("mean"))
+        .where(F.col("count") > 0)
+    )

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.times import is_among, is_on_utc_days, utc_day
 from gridledger.ingest.loads import REPLACING_LOADS
-from gridledger.models import facts, marts, staging
+from gridledger.models import facts, marts, staging, weighted
 from gridledger.models.views import Views
-from gridledger.operators.joins import join_large
+from gridledger.operators.instants import without_instants_of
 from gridledger.plans.batches import Batch, pending_batches
 from gridledger.session import side_by_side
 from gridledger.sinks.store import Store
 from gridledger.sinks.table import StoredTable, distinct_days
+from gridledger.sources.schemas import READING_KEY
 
 # The load times at which batches 2, 3 and 4 begin, unless the caller gives others.
 BATCH_CUTS = (
@@ -23,7 +24,6 @@ BATCH_CUTS = (
     datetime(2024, 10, 1, tzinfo=timezone.utc),
     datetime(2024, 10, 27, tzinfo=timezone.utc),
 )
-GENERATION_FACT_KEY = ("generation_datetime_utc", "production_type", "bidding_zone_id")
 COST_MART_KEY = ("month", "bidding_zone_id")
 
 
@@ -36,9 +36,11 @@ def merge_generation(
     new_raw = raw.where(batch.holds("ingested_at"))
     staged = staging.stage_generation(new_raw)
     rows = facts.generation_fact(staged, zones, types).withColumn("last_batch", F.lit(batch.number))
+    instant, series = "generation_datetime_utc", ["production_type", "bidding_zone_id"]
+    new_keys = new_raw.select(*READING_KEY).toDF(instant, *series)
 
     def replace_keys(stored: DataFrame) -> DataFrame:
-        return rows.unionByName(join_large(stored, staged, GENERATION_FACT_KEY, "left_anti"))
+        return rows.unionByName(without_instants_of(stored, new_keys, series, instant))
 
     fact.rewrite(distinct_days(new_raw, utc_day("datetime")), replace_keys, **batch.notes)
 
@@ -113,16 +115,17 @@ def refresh_cost_mart(
     sources = (generation, prices, rates)
     seen_versions = mart.notes.get("source_versions", [0] * len(sources))
     changed = (table.days_changed_since(seen) for table, seen in zip(sources, seen_versions))
-    months = {day.rpartition("-")[0] for days in changed for day in days}
+    months = {day // 100 for days in changed for day in days}
     if not months:
         return
 
+    days = [month * 100 + day for month in months for day in range(1, 32)]
     sek_prices = facts.price_fact(
-        staging.stage_prices(prices.read(months)), staging.stage_rates(rates.read(months))
+        staging.stage_prices(prices.read(days)), staging.stage_rates(rates.read(days))
     )
-    market = facts.condensed_market(staging.stage_generation(generation.read(months)), sek_prices)
-    first_days = sorted(f"{month}-01" for month in months)
+    first_days = [month * 100 + 1 for month in months]
     is_touched = is_among("month", first_days)
+    market = weighted.weighted_prices(generation.read(days), sek_prices)
     rebuilt = marts.cost_mart(market.where(is_touched))
     mart.rewrite(
         first_days,

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.models import facts, marts, staging
+from gridledger.models import facts, marts, staging, weighted
 from gridledger.models.dates import date_dimension
 from gridledger.plans.single_models import quarantine_index_rows
 from gridledger.quality.gates import check_sector_codes, record_results
@@ -29,8 +29,13 @@ class Model:
     derive: Callable[["Warehouse"], DataFrame]
 
 
-def _condensed_market(warehouse: "Warehouse") -> DataFrame:
-    return facts.condense_market_fact(warehouse["fct_energy_market_hourly"])
+def _cost_mart(warehouse: "Warehouse") -> DataFrame:
+    return marts.cost_mart(weighted.prices_of_fact(warehouse["fct_energy_market_hourly"]))
+
+
+def _industry_mart(warehouse: "Warehouse") -> DataFrame:
+    readings = weighted.readings_of_fact(warehouse["fct_energy_market_hourly"])
+    return marts.industry_mart(readings, warehouse["fct_ipi"])
 
 
 LAYERS = ("staging", "intermediate", "core", "mart")
@@ -62,12 +67,8 @@ MODELS = {
     ),
     "fct_ipi": Model("core", "view", lambda w: w["stg_ipi"]),
     "dim_date": Model("core", "view", lambda w: date_dimension(w.spark)),
-    "mart_energy_cost_simulation": Model(
-        "mart", "view", lambda w: marts.cost_mart(_condensed_market(w))
-    ),
-    "mart_industrial_energy_correlation": Model(
-        "mart", "table", lambda w: marts.industry_mart(_condensed_market(w), w["fct_ipi"])
-    ),
+    "mart_energy_cost_simulation": Model("mart", "view", _cost_mart),
+    "mart_industrial_energy_correlation": Model("mart", "table", _industry_mart),
 }
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridledger.functions.times import utc_day, utc_month
 from gridledger.models.facts import conversion_rates
 from gridledger.models.views import Views
+from gridledger.operators.instants import count_distinct_per_instant
 from gridledger.sources.schemas import INDEX_KEY, PRICE_KEY, RATE_KEY, READING_KEY
 from gridledger.sources.tables import read_table
 
@@ -90,12 +91,15 @@ def market_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The join's size is worked out from counts per instant; its rows are never made.
     """
     views = Views(spark, data_dir)
-    readings = views.table("generation_raw").select(*READING_KEY).distinct()
-    both = readings.select(*PRICE_KEY, F.lit(True).alias("is_reading")).union(
-        views.table("prices_raw").select(*PRICE_KEY, F.lit(False))
+    readings = count_distinct_per_instant(
+        views.table("generation_raw"), ["bidding_zone"], "datetime", "production_type"
     )
-    instants = both.groupBy(*PRICE_KEY).agg(
-        F.count_if("is_reading").alias("readings"), F.count_if(~F.col("is_reading")).alias("prices")
+    prices = views.table("prices_raw").select(*PRICE_KEY, F.lit(1).alias("prices"))
+    instants = (
+        readings.withColumnRenamed("count", "readings")
+        .unionByName(prices, allowMissingColumns=True)
+        .groupBy(*PRICE_KEY)
+        .agg(*(F.zeroifnull(F.sum(side)).alias(side) for side in ("readings", "prices")))
     )
     rates_per_day = conversion_rates(views.staged_rates()).groupBy("rate_date").count()
 

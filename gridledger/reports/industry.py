@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.numeric import RELATIVE_NOISE, pearson, varies
 from gridledger.functions.times import month_number, utc_month
-from gridledger.models.marts import monthly_market
+from gridledger.models.marts import beside_index
 from gridledger.models.views import Views
 from gridledger.sinks.scratch import materialize
 from gridledger.sources.schemas import INDEX_KEY, INDEX_MEASURES
@@ -49,6 +49,11 @@ def ipi_latest_months(
     )
 
 
+def _priced_index(views: Views) -> DataFrame:
+    """The industry mart without its output and revenue."""
+    return beside_index(views.monthly_price(), views.staged_index())
+
+
 def price_vs_ipi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly price beside the index of each tracked sector and of all sectors."""
     code = F.col("nace_code")
@@ -57,8 +62,7 @@ def price_vs_ipi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.avg(F.when(condition, F.col("ipi_index")))
 
     return (
-        Views(spark, data_dir)
-        .industry_mart()
+        _priced_index(Views(spark, data_dir))
         .groupBy("observation_month")
         .agg(
             F.max("avg_price_sek").alias("avg_price_sek"),
@@ -72,7 +76,7 @@ def price_vs_ipi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_price_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled dot per sector and month, favourable where high output met cheap power."""
     views = Views(spark, data_dir)
-    mart = materialize(views.industry_mart())
+    mart = materialize(_priced_index(views))
     # Fewer than half of the months are cheaper exactly when a price is at most the lower median.
     month_prices = mart.select("observation_month", "avg_price_sek").distinct()
     median = F.expr("percentile_disc(0.5) within group (order by avg_price_sek)")
@@ -99,7 +103,7 @@ def ipi_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each sector's index with the price of the same month and of earlier ones."""
     views = Views(spark, data_dir)
     lagged_prices = (
-        monthly_market(views.condensed_market())
+        views.monthly_price()
         .withColumn("lag_months", F.explode(F.sequence(F.lit(0), F.lit(MAX_LAG_MONTHS))))
         .withColumn("month", F.add_months("observation_month", "lag_months"))
     )

@@ -7,8 +7,9 @@ from gridledger.functions.numeric import percent
 from gridledger.functions.times import month_number, utc_day, utc_midnight, utc_month
 from gridledger.models.current import COMPARED_DECIMALS
 from gridledger.models.dates import calendar_spanning
-from gridledger.models.marts import FIRST_REPORTED_DAY, mean_price, total_revenue
+from gridledger.models.marts import FIRST_REPORTED_DAY
 from gridledger.models.views import Views
+from gridledger.models.weighted import mean_price, total_revenue
 from gridledger.operators.ordered import with_rank
 from gridledger.sinks.scratch import materialize
 
@@ -118,7 +119,7 @@ def market_star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     views = Views(spark, data_dir)
     totals = ("market_rows", "total_generation_mw", "total_revenue_sek")
     quarters = (
-        views.condensed_market()
+        views.weighted_readings()
         .groupBy(
             "bidding_zone_id",
             F.year("month").alias("year_number"),
@@ -145,7 +146,7 @@ def weekly_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's output, revenue and SEK price per ISO week, weekdays apart from weekends."""
     days = materialize(
         Views(spark, data_dir)
-        .condensed_market()
+        .weighted_readings()
         .groupBy("bidding_zone_id", utc_day("instant").alias("date_day"))
         .agg(
             F.sum("market_rows").alias("market_rows"),

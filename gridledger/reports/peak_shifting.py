@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gridledger.functions.numeric import percent, zero_if_null
 from gridledger.functions.times import add_hours, local_day, utc_hour_start, utc_month
 from gridledger.models.current import COMPARED_DECIMALS
-from gridledger.models.facts import condensed_market
 from gridledger.models.marts import (
     MIN_MARKET_ROWS,
     MWH_PER_GWH,
@@ -18,6 +17,7 @@ from gridledger.models.marts import (
     is_costed,
 )
 from gridledger.models.views import Views
+from gridledger.models.weighted import weighted_prices
 from gridledger.operators.ordered import rows_before
 from gridledger.reports.overview import reported_prices
 
@@ -77,7 +77,7 @@ def cost_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_cost_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost mart with each price and rate once, as last loaded, so that repeats don't weigh."""
     views = Views(spark, data_dir)
-    return cost_mart(condensed_market(views.staged_generation(), views.current_sek_prices()))
+    return cost_mart(weighted_prices(views.table("generation_raw"), views.current_sek_prices()))
 
 
 def approx_cost_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +85,10 @@ def approx_cost_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
     off_peak = F.percentile_approx("price_sek", OFF_PEAK_SHARE, OFF_PEAK_ACCURACY)
     return (
         Views(spark, data_dir)
-        .market()
-        .withColumn("month", utc_month("generation_datetime_utc"))
-        .withColumnRenamed("price_sek_per_mwh", "price_sek")
+        .weighted_prices()
         .where(is_costed())
+        # The sketch takes no weights, so it is shown a price once for each reading.
+        .withColumn("reading_no", F.explode(F.sequence(F.lit(1), "market_rows")))
         .groupBy("month", "bidding_zone_id")
         .agg(
             F.count("*").alias("row_count"),

@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridledger.functions.times import date_key
 from gridledger.sinks.files import Location, unique_name
 
 GRAIN_SETTING = "spark.gridledger.partitionGrain"
 
-# A partition is named by this many leading characters of its rows' ISO dates.
-LABEL_LENGTHS = {"year": 4, "month": 7, "day": 10}
+# A partition is named by its rows' date keys divided by this: 2024, 202410 or 20241027.
+KEY_DIVISORS = {"year": 10_000, "month": 100, "day": 1}
 PARTITION_COLUMN = "part"
-UNDATED = "none"
 
 
 @dataclass(frozen=True)
@@ -34,17 +34,14 @@ class Commit:
     grain: str | None = None
     folders: list[str] = field(default_factory=list)
     journal_folders: list[str] = field(default_factory=list)
-    changed_days: list[str] = field(default_factory=list)
+    changed_days: list[int] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
-def distinct_days(rows: DataFrame, day: Column | str) -> set[str]:
-    """The ISO dates that occur in the rows. The calendar bounds their number, not the data."""
-    return {row[0] for row in rows.select(_day_text(day)).distinct().collect()}
-
-
-def _day_text(day: Column | str) -> Column:
-    return F.coalesce(F.to_date(day).cast("string"), F.lit(UNDATED))
+def distinct_days(rows: DataFrame, day: Column | str) -> set[int]:
+    """The date keys that occur in the rows. The calendar bounds their number, not the data."""
+    days = rows.select(day).toDF("day").distinct()
+    return {key for (key,) in days.select(date_key("day")).collect()}
 
 
 class StoredTable:
@@ -81,8 +78,8 @@ class StoredTable:
         self._head = self._read_commit(max(versions)) if versions else Commit()
         self._grain = self._head.grain or grain or spark.conf.get(GRAIN_SETTING, "month")
         self._initial = None if versions else initial
-        if self._grain not in LABEL_LENGTHS:
-            raise ValueError(f"grain must be one of {list(LABEL_LENGTHS)}, not {self._grain!r}")
+        if self._grain not in KEY_DIVISORS:
+            raise ValueError(f"grain must be one of {list(KEY_DIVISORS)}, not {self._grain!r}")
 
     @property
     def version(self) -> int:
@@ -105,8 +102,8 @@ class StoredTable:
         """Whether a change noted with this `batch` number, or a later one, is committed."""
         return batch <= self.notes.get("batch", -1)
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """All rows, or only the partitions that hold the given ISO dates or whole months."""
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """All rows, or only the partitions that hold the given date keys."""
         if self._initial is not None:
             return self._initial if days is None else self._initial.where(self._holds(days))
         folders = self._head.folders if days is None else self._folders_holding(days)
@@ -116,12 +113,12 @@ class StoredTable:
         """The journal rows of all commits."""
         return self._scan(self._head.journal_folders, schema)
 
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """The ISO dates under which this table would file the rows."""
+    def days_of(self, rows: DataFrame) -> set[int]:
+        """The date keys under which this table would file the rows."""
         return distinct_days(rows, self._day)
 
-    def days_changed_since(self, version: int) -> set[str]:
-        """The ISO dates that `rewrite` has been given after that version."""
+    def days_changed_since(self, version: int) -> set[int]:
+        """The date keys that `rewrite` has been given after that version."""
         commits = map(self._read_commit, range(version + 1, self.version + 1))
         return {day for commit in commits for day in commit.changed_days}
 
@@ -142,21 +139,21 @@ class StoredTable:
 
     def create_if_absent(self) -> None:
         if not self.version:
-            self.overwrite(self.read())
+            self._commit(self._conform(self.read()), [], {})
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace all rows."""
-        self._commit(rows, [], notes)
+        self._commit(self._gather(rows), [], notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows without touching the stored files."""
         if self._initial is not None:
-            rows = self._conform(rows).unionByName(self._initial)
-        self._commit(rows, self._head.folders, notes)
+            self.create_if_absent()
+        self._commit(self._gather(rows), self._head.folders, notes)
 
     def rewrite(
         self,
-        days: Collection[str],
+        days: Collection[int],
         change: Callable[[DataFrame], DataFrame],
         journal: DataFrame | None = None,
         **notes: Any,
@@ -165,7 +162,10 @@ class StoredTable:
 
         `change` also gets rows of other days, and must pass them on as they are.
         """
-        rows = change(self.read(days) if self._initial is None else self._initial)
+        rows = self._gather(change(self.read(days)))
+        if self._initial is not None:
+            # Rows in load order already lie together by date, so their copy needs no shuffle.
+            rows = rows.unionByName(self._conform(self._initial.where(~self._holds(days))))
         replaced = set(self._folders_holding(days))
         kept = [folder for folder in self._head.folders if folder not in replaced]
         self._commit(rows, kept, notes, journal, days)
@@ -176,12 +176,11 @@ class StoredTable:
         kept_folders: list[str],
         notes: dict[str, Any],
         journal: DataFrame | None = None,
-        changed_days: Collection[str] = (),
+        changed_days: Collection[int] = (),
     ) -> None:
-        rows = self._conform(rows)
         commit = Commit(
             version=self.version + 1,
-            schema=rows.schema.jsonValue(),
+            schema=rows.drop(PARTITION_COLUMN).schema.jsonValue(),
             grain=self._grain,
             folders=kept_folders + self._write_rows(rows),
             journal_folders=self._head.journal_folders + self._write_journal(journal),
@@ -197,11 +196,7 @@ class StoredTable:
         if self._day is None:
             rows.write.parquet(target)
             return [folder]
-        # Rebalancing gathers each partition into few files but spreads a large one over tasks.
-        labelled = rows.withColumn(PARTITION_COLUMN, self._label())
-        labelled.hint("rebalance", PARTITION_COLUMN).write.parquet(
-            target, partitionBy=PARTITION_COLUMN
-        )
+        rows.write.parquet(target, partitionBy=PARTITION_COLUMN)
         return self._partitions_in(folder)
 
     def _partitions_in(self, folder: str) -> list[str]:
@@ -216,9 +211,15 @@ class StoredTable:
         return [folder]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        if self._fixed_schema is None:
-            return rows
-        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self._fixed_schema))
+        """The table's columns, and the partition that each row goes to."""
+        if self._fixed_schema is not None:
+            rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._fixed_schema))
+        return rows if self._day is None else rows.withColumn(PARTITION_COLUMN, self._label())
+
+    def _gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition together into few files, but spread a large one over tasks."""
+        rows = self._conform(rows)
+        return rows if self._day is None else rows.hint("rebalance", PARTITION_COLUMN)
 
     def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
@@ -226,20 +227,17 @@ class StoredTable:
         return rows if folders else rows.limit(0)
 
     def _label(self) -> Column:
-        return _day_text(self._day).substr(1, LABEL_LENGTHS[self._grain])
+        return F.floor(date_key(self._day) / KEY_DIVISORS[self._grain])
 
-    def _labels_of(self, days: Collection[str]) -> set[str]:
-        return {day[: LABEL_LENGTHS[self._grain]] for day in days}
+    def _labels_of(self, days: Collection[int]) -> set[int]:
+        return {day // KEY_DIVISORS[self._grain] for day in days}
 
-    def _holds(self, days: Collection[str]) -> Column:
-        wanted, label = sorted(self._labels_of(days)), self._label()
-        return label.isin(wanted) | label.substr(1, LABEL_LENGTHS["month"]).isin(wanted)
+    def _holds(self, days: Collection[int]) -> Column:
+        return self._label().isin(sorted(self._labels_of(days)))
 
-    def _folders_holding(self, days: Collection[str]) -> list[str]:
+    def _folders_holding(self, days: Collection[int]) -> list[str]:
         wanted = self._labels_of(days)
-        labels = {folder: folder.rpartition("=")[2] for folder in self._head.folders}
-        month = slice(LABEL_LENGTHS["month"])
-        return [folder for folder, label in labels.items() if wanted & {label, label[month]}]
+        return [name for name in self._head.folders if int(name.rpartition("=")[2]) in wanted]
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{version:010d}.json")

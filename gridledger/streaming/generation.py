@@ -12,10 +12,10 @@ from gridledger.functions.times import utc_day
 from gridledger.ingest.market import GENERATION, replace_windows
 from gridledger.ingest.raw_tables import raw_table
 from gridledger.models.current import current_readings
-from gridledger.operators.joins import join_large
+from gridledger.operators.instants import without_instants_of
 from gridledger.sinks.store import Store
 from gridledger.sinks.table import StoredTable
-from gridledger.sources.schemas import READING_KEY
+from gridledger.sources.schemas import READING_KEY, SERIES_KEY
 from gridledger.sources.tables import stream_table
 from gridledger.streaming.runner import Pace, run_batches, run_writer
 
@@ -46,7 +46,7 @@ def append_unseen(table: StoredTable, readings: DataFrame, batch: int) -> None:
     if table.has_batch(batch):
         return
     seen = table.read(table.days_of(readings))
-    unseen = join_large(current_readings(readings), seen, READING_KEY, "left_anti")
+    unseen = without_instants_of(current_readings(readings), seen, SERIES_KEY, "datetime")
     table.append(_missing_as_zero(unseen), batch=batch)
 
 

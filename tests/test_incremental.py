@@ -21,12 +21,12 @@ def test_facts_resume_at_the_first_unfinished_batch(spark, odd_dir, out_dir, job
     with stopped_at(job, 3, after_commit=after_commit):
         JOBS[job](spark, odd_dir, out_dir)
     store = Store(spark, out_dir)
-    old_files = store.table("intermediate", job).read(["2019-01-01"]).inputFiles()
+    old_files = store.table("intermediate", job).read([20190101]).inputFiles()
 
     assert_same_table(JOBS[job](spark, odd_dir, out_dir), sql_result(odd_dir, job))
     fact = store.table("intermediate", job)
     assert fact.version == 4
-    assert old_files and fact.read(["2019-01-01"]).inputFiles() == old_files
+    assert old_files and fact.read([20190101]).inputFiles() == old_files
 
 
 def test_a_late_rate_replaces_the_fallback(spark, tmp_path, out_dir):

@@ -51,7 +51,7 @@ def test_rewrite_can_empty_partitions_at_any_grain(open_table, rows, grain, is_s
     table = open_table(grain=grain, initial=rows)
     if is_stored:
         table.create_if_absent()
-    assert names(table.read(["2024-01"])) == "bc"
+    assert names(table.read([20240101, 20240102])) == "bc"
     doomed = F.col("name").isin("a", "c", "d")
     table.rewrite(table.days_of(rows.where(doomed)), lambda stored: stored.where(~doomed))
     assert names(open_table().read()) == "b"
@@ -60,17 +60,17 @@ def test_rewrite_can_empty_partitions_at_any_grain(open_table, rows, grain, is_s
 def test_rewrite_leaves_other_partitions_and_earlier_readers_alone(open_table, rows):
     table = open_table()
     table.overwrite(rows)
-    before, january_files = table.read(), table.read(["2024-01-01"]).inputFiles()
-    table.rewrite(["2023-05-20"], lambda stored: stored.withColumn("name", F.lit("z")))
+    before, january_files = table.read(), table.read([20240101]).inputFiles()
+    table.rewrite([20230520], lambda stored: stored.withColumn("name", F.lit("z")))
     assert (names(before), names(table.read())) == ("abcd", "bcdz")
-    assert table.read(["2024-01-01"]).inputFiles() == january_files
-    assert table.days_changed_since(1) == {"2023-05-20"}
+    assert table.read([20240101]).inputFiles() == january_files
+    assert table.days_changed_since(1) == {20230520}
 
 
 def test_a_stop_before_the_commit_changes_nothing(open_table, rows):
     open_table().overwrite(rows, batch=1)
     with stopped_at("t", 2):
-        open_table().rewrite(["2024-01-01"], lambda stored: stored.limit(0), journal=rows, batch=2)
+        open_table().rewrite([20240101], lambda stored: stored.limit(0), journal=rows, batch=2)
     table = open_table()
     assert names(table.read()) == "abcd" and table.journal(SCHEMA).isEmpty()
     assert table.has_batch(1) and not table.has_batch(2)
