@@ -12,6 +12,7 @@ from gridledger.quality import (
     gates,
     history,
     idempotency,
+    incidents,
     index_audits,
     repairs,
     volumes,
@@ -68,6 +69,7 @@ JOBS: dict[str, Job] = {
         warehouse.warehouse_run,
         warehouse.warehouse_build,
         *GATES,
+        incidents.failure_alerts,
         completeness.generation_gaps,
         completeness.price_day_completeness,
         completeness.ingest_delay,

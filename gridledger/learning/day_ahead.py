@@ -19,6 +19,7 @@ from gridledger.functions.numeric import array_mean, percent, zero_if_null
 from gridledger.functions.times import HOURS_OF_DAY, add_hours, date_key, is_weekend, utc_midnight
 from gridledger.models.current import COMPARED_DECIMALS, daily_curves
 from gridledger.models.views import Views
+from gridledger.operators.ordered import rows_before
 from gridledger.sinks.scratch import materialize
 from gridledger.sinks.store import Store
 from gridledger.sinks.table import distinct_days
@@ -39,20 +40,38 @@ SPIKE_LIMIT = 1.5
 RIDGE_PENALTY = 1e-4
 
 
+def _with_usual_prices(curves: DataFrame) -> DataFrame:
+    """Add `usual`: each hour's mean price over the zone's last days with prices, today left out.
+
+    It is the difference of two running totals, so its cost doesn't grow with the history's length.
+    """
+    by_day = Window.partitionBy("bidding_zone").orderBy("utc_day")
+    earlier = rows_before(["bidding_zone"], ["utc_day"])
+    running = {
+        name: F.array(*(total(F.col("prices")[hour]).over(earlier) for hour in HOURS_OF_DAY))
+        for name, total in {"sums": F.sum, "counts": F.count}.items()
+    }
+
+    def recent(name: str) -> Column:
+        dropped = F.coalesce(F.lag(name, HISTORY_DAYS).over(by_day), F.array())
+        return F.zip_with(name, dropped, lambda total, old: total - F.zeroifnull(old))
+
+    usual = F.zip_with(recent("sums"), recent("counts"), F.try_divide)
+    return curves.withColumns(running).select(*curves.columns, usual.alias("usual"))
+
+
 def hours_with_history(curves: DataFrame) -> DataFrame:
     """One row per priced hour with what earlier days tell about it, and whether `is_test`."""
     days = sorted(distinct_days(curves, "utc_day"))
     first_test_day = days[-math.ceil(len(days) / DAYS_PER_TEST_DAY)] if days else 0
 
     by_day = Window.partitionBy("bidding_zone").orderBy("utc_day")
-    recent = by_day.rowsBetween(-HISTORY_DAYS, -1)
-    usual = F.array(*(F.avg(F.col("prices")[hour]).over(recent) for hour in HOURS_OF_DAY))
     follows_on = F.lag("utc_day").over(by_day) == F.date_sub("utc_day", 1)
     departures = F.array_compact(F.zip_with("yesterday", "usual", lambda seen, norm: seen - norm))
     ranked = F.sort_array(F.transform("prices", _price_then_hour))
-    known = curves.withColumns(
-        {"usual": usual, "yesterday": F.when(follows_on, F.lag("prices").over(by_day))}
-    ).withColumns(
+    yesterday = F.when(follows_on, F.lag("prices").over(by_day))
+    with_past = _with_usual_prices(curves.withColumn("yesterday", yesterday))
+    known = with_past.withColumns(
         {
             "usual_mean": array_mean("usual"),
             "level": zero_if_null(array_mean(F.transform("usual", F.abs))) + LEVEL_FLOOR_EUR,

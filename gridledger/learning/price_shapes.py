@@ -22,11 +22,14 @@ SHAPES_PER_PARTITION = 50_000
 def daily_shapes(curves: DataFrame) -> DataFrame:
     """The standardized prices of each complete day that isn't flat."""
     varied = curves.where(F.col("is_complete") & (F.array_min("prices") < F.array_max("prices")))
+    # Spelled out by the hour, because Spark would work out a lambda's mean again for each element.
+    centred = F.array(*(F.col("prices")[hour] - F.col("mean") for hour in HOURS_OF_DAY))
+    shape = F.array(*(F.col("centred")[hour] / F.col("spread") for hour in HOURS_OF_DAY))
     return (
         varied.withColumn("mean", array_mean("prices"))
-        .withColumn("centred", F.transform("prices", lambda price: price - F.col("mean")))
+        .withColumn("centred", centred)
         .withColumn("spread", F.sqrt(array_mean(F.transform("centred", lambda gap: gap * gap))))
-        .select(*DAY_KEY, F.transform("centred", lambda gap: gap / F.col("spread")).alias("shape"))
+        .select(*DAY_KEY, shape.alias("shape"))
     )
 
 

@@ -36,55 +36,50 @@ PAIR_COLUMNS = {
 }
 
 
-def zone_months(prices: DataFrame) -> DataFrame:
-    return prices.select("bidding_zone", utc_month("datetime").alias("month")).distinct()
+def monthly_series(prices: DataFrame) -> DataFrame:
+    """Each zone's current prices of a month in one row, as the arrays `instants` and `prices`."""
+    points = F.collect_list(F.struct(F.unix_micros("datetime").alias("instant"), "price_eur_mwh"))
+    return prices.groupBy("bidding_zone", utc_month("datetime").alias("month")).agg(
+        points["instant"].alias("instants"), points["price_eur_mwh"].alias("prices")
+    )
 
 
-def tiles(prices: DataFrame, members: DataFrame, zones: DataFrame, block_size: int) -> GroupedData:
-    """The prices of listed zones, grouped by country, month and pair of blocks."""
-    countries = zones.select("bidding_zone", "country")
-    blocks = (
-        members.join(countries, "bidding_zone")
-        .groupBy("country", "month")
-        .agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+def tiles(series: DataFrame, zones: DataFrame, block_size: int) -> GroupedData:
+    """The monthly series of listed zones, grouped by month, country and pair of blocks."""
+    listed = series.join(zones.select("bidding_zone", "country"), "bidding_zone")
+    blocks = listed.groupBy("country", "month").agg(
+        F.ceil(F.count("*") / block_size).alias("blocks")
     )
     return (
-        prices.withColumn("month", utc_month("datetime"))
-        .join(countries, "bidding_zone")
-        .join(blocks, ["country", "month"])
+        listed.join(blocks, ["country", "month"])
         .withColumn("block", F.pmod(F.xxhash64("bidding_zone"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "month",
-            "country",
-            F.least("block", "partner").alias("first_block"),
-            F.greatest("block", "partner").alias("second_block"),
-            "block",
-            "bidding_zone",
-            F.unix_micros("datetime").alias("instant"),
-            "price_eur_mwh",
-        )
+        .withColumn("first_block", F.least("block", "partner"))
+        .withColumn("second_block", F.greatest("block", "partner"))
         .groupBy("month", "country", "first_block", "second_block")
     )
 
 
+def _price_matrix(tile: pd.DataFrame) -> np.ndarray:
+    """A row per zone and a column per instant that several zones have, NaN where one has none."""
+    rows = np.repeat(np.arange(len(tile)), [len(prices) for prices in tile["prices"]])
+    instants, prices = (np.concatenate(tile[name].to_numpy()) for name in ("instants", "prices"))
+    distinct, counts = np.unique(instants, return_counts=True)
+    shared = distinct[counts > 1]
+    kept = np.isin(instants, shared)
+    matrix = np.full((len(tile), len(shared)), np.nan)
+    matrix[rows[kept], np.searchsorted(shared, instants[kept])] = prices[kept]
+    return matrix
+
+
 def _comparisons(tile: pd.DataFrame) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
     """Each zone with its later partners in the tile, its prices, and theirs at those instants."""
     is_one_block = tile["first_block"].iat[0] == tile["second_block"].iat[0]
-    # Leaving out the instants of a single zone keeps one finely priced zone from widening all rows.
-    tile = tile[tile["instant"].duplicated(keep=False)]
-    rows, zones = pd.factorize(tile["bidding_zone"], sort=True)
-    columns, instants = pd.factorize(tile["instant"])
-    matrix = np.full((len(zones), len(instants)), np.nan)
-    matrix[rows, columns] = tile["price_eur_mwh"]
-    blocks = np.empty(len(zones), dtype=np.int64)
-    blocks[rows] = tile["block"]
-
-    for row, zone in enumerate(zones):
-        later = np.arange(row + 1, len(zones))
-        partners = later if is_one_block else later[blocks[later] != blocks[row]]
-        priced = np.flatnonzero(~np.isnan(matrix[row]))
-        yield zone, zones.values[partners], matrix[row, priced], matrix[np.ix_(partners, priced)]
+    zones, blocks = tile["bidding_zone"].to_numpy(), tile["block"].to_numpy()
+    matrix = _price_matrix(tile)
+    for zone, block, own in zip(zones, blocks, matrix):
+        partners, priced = (zones > zone) & (is_one_block | (blocks != block)), ~np.isnan(own)
+        yield zone, zones[partners], own[priced], matrix[np.ix_(partners, priced)]
 
 
 def _deviations(prices: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -132,23 +127,22 @@ def zone_price_coupling(
 ) -> DataFrame:
     """How closely the prices of each two zones of a country moved together in each month."""
     views = Views(spark, data_dir)
-    prices = views.current_prices()
+    series = materialize(monthly_series(views.current_prices()))
     schema = ", ".join(f"{name} {kind}" for name, kind in PAIR_COLUMNS.items())
-    grouped = tiles(prices, zone_months(prices), views.table("bidding_zones"), block_size)
+    grouped = tiles(series, views.table("bidding_zones"), block_size)
     return grouped.applyInPandas(_measure_pairs, schema)
 
 
 def price_areas(spark: SparkSession, data_dir: str, block_size: int = ZONES_PER_BLOCK) -> DataFrame:
     """Group each country's zones into the areas that in effect had one price in a month."""
     views = Views(spark, data_dir)
-    prices = views.current_prices()
-    members = materialize(zone_months(prices))
-    grouped = tiles(prices, members, views.table("bidding_zones"), block_size)
+    series = materialize(monthly_series(views.current_prices()))
+    grouped = tiles(series, views.table("bidding_zones"), block_size)
     edges = grouped.applyInPandas(_link_zones, "month date, a string, b string")
     roots = component_roots(edges, ["month"]).toDF("month", "bidding_zone", "area_id")
     others = roots.groupBy("month", "area_id").count()
     return (
-        members.join(roots, ["bidding_zone", "month"], "left")
+        series.join(roots, ["bidding_zone", "month"], "left")
         .withColumn("area_id", F.coalesce("area_id", "bidding_zone"))
         .join(others, ["month", "area_id"], "left")
         .select("bidding_zone", "month", "area_id", (F.zeroifnull("count") + 1).alias("area_size"))

@@ -13,6 +13,7 @@ from gridledger.ingest.market import GENERATION, replace_windows
 from gridledger.ingest.raw_tables import raw_table
 from gridledger.models.current import current_readings
 from gridledger.operators.instants import without_instants_of
+from gridledger.session import default_setting
 from gridledger.sinks.store import Store
 from gridledger.sinks.table import StoredTable
 from gridledger.sources.schemas import READING_KEY, SERIES_KEY
@@ -23,6 +24,10 @@ from gridledger.streaming.runner import Pace, run_batches, run_writer
 RELOAD_HORIZON = "3 days"
 VALUE_KEY = [*READING_KEY, "actual_generation_mw"]
 
+# Spark's default store keeps all state on the heap, which a catch-up over years would overflow.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_generation_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
@@ -91,5 +96,6 @@ def stream_reload_filter(
         .drop("arrived_at")
     )
     path = Store(spark, out_dir).path("live", "reading_news")
-    run_writer(news.writeStream.format("parquet").option("path", path), f"{path}/_stream", pace)
+    with default_setting(spark, STATE_STORE_SETTING, DISK_STATE_STORE):
+        run_writer(news.writeStream.format("parquet").option("path", path), f"{path}/_stream", pace)
     return spark.read.schema(readings.schema).parquet(path)

@@ -12,7 +12,7 @@ from tests.compare import assert_same_table, sql_result
 from tests.odd_data import odd_tables
 from tests.replay import REPLAYS
 from tests.stops import stopped_at
-from tests.tables import HOUR, as_dicts, at, write_tables
+from tests.tables import HOUR, as_dicts, at, land, write_tables
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
@@ -29,6 +29,19 @@ def test_facts_resume_at_the_first_unfinished_batch(spark, odd_dir, out_dir, job
     assert old_files and fact.read([20190101]).inputFiles() == old_files
 
 
+@pytest.mark.parametrize("fact", ["fct_generation", "fct_prices"])
+def test_a_later_run_takes_in_the_rows_loaded_since(spark, tmp_path, odd_dir, out_dir, fact):
+    tables, job = odd_tables(), JOBS[f"{fact}_incremental"]
+    growing = {name: tables.pop(name) for name in ("generation_raw", "prices_raw", "fx_rates_raw")}
+    data_dir, cut = write_tables(tmp_path, **tables), at("2024-04-01")
+    for is_late in (False, True):
+        for name, rows in growing.items():
+            land(data_dir, name, [r for r in rows if (r["ingested_at"] > cut) == is_late])
+        result = job(spark, data_dir, out_dir, cuts=[])
+    assert {row.last_batch for row in result.collect()} == {1, 2}
+    assert_same_table(result.drop("last_batch"), sql_result(odd_dir, fact))
+
+
 def test_a_late_rate_replaces_the_fallback(spark, tmp_path, out_dir):
     data_dir = write_tables(
         tmp_path,

@@ -1,7 +1,7 @@
 """The general operators against brute force, with limits low enough to split every large key."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from random import Random
 
@@ -12,13 +12,26 @@ from pyspark.sql import functions as F
 from gridledger.operators.changes import value_changes
 from gridledger.operators.compare import compare_rows
 from gridledger.operators.components import component_roots
-from gridledger.operators.latest import latest_per_key
-from gridledger.operators.ordered import with_previous, with_rank
+from gridledger.operators.instants import count_distinct_per_instant, without_instants_of
+from gridledger.operators.latest import hourly_mean_of_latest, latest_per_key
+from gridledger.operators.ordered import in_overlapping_months, with_previous, with_rank
 from gridledger.operators.percentiles import aggregate_with_percentiles
 from gridledger.operators.replace import replace_slots
 from gridledger.operators.rolling import with_trailing_moments
 from tests.compare import records
-from tests.tables import at
+from tests.tables import HOUR, at
+
+
+def awkward_instants(random, count):
+    """Instants on and off the quarter hours, on both sides of the start of 1970."""
+    past_hour = [timedelta(minutes=m) for m in (0, 0, 15, 30, 45, 7)]
+    past_hour += [timedelta(microseconds=1), HOUR - timedelta(microseconds=1)]
+    hours = [at("1970-01-01") + random.randrange(-30, 30) * HOUR for _ in range(count)]
+    return [hour + random.choice(past_hour) for hour in hours]
+
+
+def as_tuples(frame):
+    return [tuple(row.values()) for row in records(frame)]
 
 
 def test_latest_per_key_prefers_a_newer_null_and_breaks_every_tie(spark):
@@ -29,6 +42,53 @@ def test_latest_per_key_prefers_a_newer_null_and_breaks_every_tie(spark):
     assert kept == {("a", 2, None, "y"), ("b", 1, -1.0, "x"), (None, 1, 1.0, "y")}
 
 
+def test_hourly_means_use_each_instant_s_current_value(spark):
+    random = Random(0)
+    rows = [
+        (instant, random.choice("ab"), random.randrange(3), random.choice([None, -1.0, 0.0, 2.5]))
+        for instant in awkward_instants(random, 1_500)
+    ]
+    in_precedence = sorted(rows, key=lambda row: (row[2], -math.inf if row[3] is None else row[3]))
+    current = {(instant, key): value for instant, key, _, value in in_precedence}
+    hours = defaultdict(list)
+    for (instant, key), value in current.items():
+        if value is not None:
+            hours[instant.replace(minute=0, second=0, microsecond=0), key].append(value)
+
+    frame = spark.createDataFrame(rows, "datetime timestamp, key string, ingested_at int, v double")
+    result = as_tuples(hourly_mean_of_latest(frame, ["key"], "v"))
+    assert sorted(result) == sorted((*key, len(v), sum(v) / len(v)) for key, v in hours.items())
+
+
+def test_bitmaps_count_and_subtract_instants_exactly(spark):
+    random, schema = Random(0), "key string, at timestamp, kind int"
+    rows, others = (
+        [(random.choice("ab"), t, random.randrange(3)) for t in awkward_instants(random, 900)]
+        for _ in range(2)
+    )
+    frame, taken = spark.createDataFrame(rows, schema), {row[:2] for row in others}
+
+    counts = as_tuples(count_distinct_per_instant(frame, ["key"], "at", "kind"))
+    expected = Counter(row[:2] for row in set(rows))
+    assert sorted(counts) == sorted((*key, count) for key, count in expected.items())
+    left = without_instants_of(frame, spark.createDataFrame(others, schema), ["key"], "at")
+    assert sorted(as_tuples(left)) == sorted(row for row in rows if row[:2] not in taken)
+    assert without_instants_of(frame, frame, ["key"], "at").isEmpty()
+
+
+def test_only_rows_near_a_month_s_edge_are_lent_to_its_neighbour(spark):
+    instants = ["2024-02-01T05:00", "2024-02-01T06:00", "2024-02-29T18:00"]
+    frame = spark.createDataFrame([(n, at(text)) for n, text in enumerate(instants)], ["n", "at"])
+    placed = in_overlapping_months(frame, "at", 6).select("n", F.month("month"), "is_margin")
+    assert sorted(placed.collect()) == [
+        (0, 1, True),
+        (0, 2, False),
+        (1, 2, False),
+        (2, 2, False),
+        (2, 3, True),
+    ]
+
+
 @pytest.mark.parametrize("max_values", [3, 10_000])
 def test_percentiles_are_exact(spark, max_values):
     random = Random(0)

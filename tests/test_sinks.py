@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from gridledger.session import side_by_side
+from gridledger.session import default_setting, side_by_side
 from gridledger.sinks.scratch import materialize, scratch_scope, shared_folder
 from gridledger.sinks.table import StoredTable
 from gridledger.sources.schemas import DATE, TEXT, record
@@ -76,6 +76,18 @@ def test_a_stop_before_the_commit_changes_nothing(open_table, rows):
     assert table.has_batch(1) and not table.has_batch(2)
 
 
+def test_unused_folders_are_those_that_the_table_no_longer_reads(open_table, rows, out_dir):
+    table = open_table()
+    table.overwrite(rows)
+    table.rewrite([20230501], lambda stored: stored, journal=rows)
+    with stopped_at("t", 3):
+        table.append(rows)
+
+    read = {urlparse(f).path for f in table.read().union(table.journal(SCHEMA)).inputFiles()}
+    unused = {str(f) for folder in table.unused_folders() for f in Path(folder).rglob("*.parquet")}
+    assert unused and unused == set(map(str, Path(out_dir).rglob("*.parquet"))) - read
+
+
 def test_a_writer_that_missed_a_commit_is_refused(open_table, rows):
     first, second = open_table(), open_table()
     first.append(rows)
@@ -104,3 +116,13 @@ def test_side_by_side_finishes_the_other_jobs_before_it_fails(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, [lambda: 1 / 0, lambda: done.append(spark.range(3).count())])
     assert done == [3]
+
+
+def test_a_default_setting_gives_way_to_the_session_s_own(spark):
+    session, name = spark.newSession(), "spark.sql.files.maxRecordsPerFile"
+    with default_setting(session, name, "7"):
+        assert session.conf.get(name) == "7"
+    assert session.conf.get(name, None) is None
+    session.conf.set(name, "3")
+    with default_setting(session, name, "7"):
+        assert session.conf.get(name) == "3"
