@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.times import utc_clock_text, utc_day
-from gridledger.operators.joins import join_large
+from gridledger.operators.joins import join_repeated
 
 # The currency that the market trades in, the one that reports use, and the rate between them on
 # days that have none.
@@ -66,7 +66,7 @@ def market_fact(generation: DataFrame, prices: DataFrame) -> DataFrame:
         "bidding_zone_id",
         F.col("price_sek_mwh").alias("price_sek_per_mwh"),
     )
-    return join_large(generation, priced, [instant, "bidding_zone_id"]).select(
+    return join_repeated(priced, generation, [instant, "bidding_zone_id"]).select(
         instant,
         utc_day(instant).cast("string").alias("date_day"),
         utc_clock_text(instant).alias("hourly_timestamp"),

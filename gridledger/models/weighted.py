@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.times import utc_month
 from gridledger.operators.instants import count_distinct_per_instant
-from gridledger.operators.joins import join_large
+from gridledger.operators.joins import join_large, join_repeated
 
 MATCH_KEY = ["instant", "bidding_zone_id"]
 
@@ -23,10 +23,8 @@ def weighted_prices(generation_raw: DataFrame, prices: DataFrame) -> DataFrame:
     readings = count_distinct_per_instant(
         generation_raw, ["bidding_zone"], "datetime", "production_type"
     ).toDF("bidding_zone_id", "instant", "market_rows")
-    quotes = prices.withColumnsRenamed(
-        {"prices_datetime_utc": "instant", "price_sek_mwh": "price_sek"}
-    )
-    return join_large(quotes, readings, MATCH_KEY).select(
+    quotes = prices.select("prices_datetime_utc", "bidding_zone_id", "price_sek_mwh")
+    return join_repeated(quotes.toDF(*MATCH_KEY, "price_sek"), readings, MATCH_KEY).select(
         utc_month("instant").alias("month"), "bidding_zone_id", "price_sek", "market_rows"
     )
 
@@ -36,14 +34,11 @@ def weighted_readings(generation: DataFrame, prices: DataFrame) -> DataFrame:
     quotes = prices.groupBy(F.col("prices_datetime_utc").alias("instant"), "bidding_zone_id").agg(
         F.avg("price_sek_mwh").alias("price_sek"), F.count("*").alias("market_rows")
     )
-    return (
-        generation.withColumnRenamed("generation_datetime_utc", "instant")
-        .join(quotes.hint("merge"), MATCH_KEY)
-        .select(
-            *quotes.columns,
-            utc_month("instant").alias("month"),
-            (F.col("actual_generation_mw") * F.col("market_rows")).alias("generation_mw"),
-        )
+    readings = generation.withColumnRenamed("generation_datetime_utc", "instant")
+    return join_large(readings, quotes, MATCH_KEY).select(
+        *quotes.columns,
+        utc_month("instant").alias("month"),
+        (F.col("actual_generation_mw") * F.col("market_rows")).alias("generation_mw"),
     )
 
 

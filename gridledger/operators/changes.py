@@ -5,14 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridledger.operators.hot_keys import MAX_ROWS_PER_KEY, find_hot_keys
 from gridledger.operators.ordered import rows_before, with_previous
 from gridledger.sinks.scratch import materialize
 
-MAX_ROWS_PER_KEY = 100_000
-
-# A key at the limit is expected to show up this often in the sample that looks for busy keys.
-SAMPLED_AT_LIMIT = 100
-
 
 def value_changes(
     rows: DataFrame, key: Sequence[str], time: str, value: str, max_rows: int = MAX_ROWS_PER_KEY
@@ -31,31 +27,16 @@ def value_changes(
     """
     key = list(key)
     observed = rows.select(*key, F.col(time).alias("time"), F.col(value).alias("value"))
-    busy_keys = materialize(_busy_keys(observed, key, max_rows))
-    if busy_keys.isEmpty():
+    quartiles = F.percentile_approx(F.unix_micros("time"), [0.25, 0.75])
+    hot_keys = find_hot_keys(observed, key, max_rows, [(quartiles[1] - quartiles[0]).alias("span")])
+    if hot_keys is None:
         changes = _changes_by_key(observed, key)
     else:
-        quiet = _changes_by_key(observed.join(busy_keys, key, "left_anti"), key)
-        changes = quiet.unionByName(_changes_by_slice(observed.join(busy_keys, key), key))
+        quiet = _changes_by_key(observed.join(hot_keys, key, "left_anti"), key)
+        changes = quiet.unionByName(_changes_by_slice(observed.join(hot_keys, key), key))
     return changes.withColumnsRenamed({"time": time, "value": value})
 
 
-def _busy_keys(observed: DataFrame, key: list[str], max_rows: int) -> DataFrame:
-    """The keys with too many rows, each with a slice length that would share them out."""
-    fraction = min(1.0, SAMPLED_AT_LIMIT / max_rows)
-    sampled = (
-        observed.sample(fraction, seed=0)
-        .groupBy(*key)
-        .agg(
-            (F.count("*") / fraction / max_rows).alias("slices"),
-            F.percentile_approx(F.unix_micros("time"), [0.25, 0.75]).alias("quartiles"),
-        )
-    )
-    middle_half = F.col("quartiles")[1] - F.col("quartiles")[0]
-    slice_micros = F.greatest(middle_half / F.col("slices"), F.lit(1.0))
-    return sampled.where(F.col("slices") > 1).select(*key, slice_micros.alias("slice_micros"))
-
-
 def _only_changes(observed: DataFrame) -> DataFrame:
     unchanged = F.col("previous").isNotNull() & F.col("previous.value").eqNullSafe(F.col("value"))
     return observed.where(~unchanged)
@@ -80,9 +61,11 @@ def _changes_by_key(observed: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _changes_by_slice(observed: DataFrame, key: list[str]) -> DataFrame:
+    """The same for hot keys, whose `slices` divide the `span` that holds half of their rows."""
     slice_key = [*key, "slice"]
+    slice_micros = F.greatest(F.col("span") / F.col("slices"), F.lit(1.0))
     greatest = (
-        observed.withColumn("slice", F.floor(F.unix_micros("time") / F.col("slice_micros")))
+        observed.withColumn("slice", F.floor(F.unix_micros("time") / slice_micros))
         .groupBy(*slice_key, "time")
         .agg(F.max("value").alias("value"))
     )
@@ -102,7 +85,7 @@ def _changes_by_slice(observed: DataFrame, key: list[str]) -> DataFrame:
         F.lead("first").over(Window.partitionBy(*key).orderBy("slice")).alias("next_slice"),
     )
     return (
-        changes.join(neighbours, slice_key)
+        changes.join(neighbours, slice_key, "left")
         .withColumn("change_no", F.col("earlier") + F.col("change_no"))
         .withColumn("next_change", F.coalesce("next_change", "next_slice"))
         .drop("slice", "earlier", "next_slice")

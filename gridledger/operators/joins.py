@@ -1,19 +1,68 @@
-"""Joining two inputs that both grow with the data."""
+"""Joining two inputs that both grow with the data.
+
+Spark judges inputs by their compressed size, and market data compresses very well. Left to itself
+it would broadcast millions of readings, and overlook a partition that holds millions of copies.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.operators.hot_keys import MAX_ROWS_PER_KEY, find_hot_keys
+from gridledger.sinks.scratch import materialize
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def as_lookup(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute narrow rows once, and have joins broadcast them only if they turn out to be few."""
+    stored = materialize(rows)
+    return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
+
 
 def join_large(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A sort-merge join that never broadcasts, and whose hot keys Spark can split over tasks.
+    """A join that never broadcasts, for sides whose rows per key are few."""
+    return left.join(right.hint("merge"), list(keys), how)
 
-    Spark judges a side by its compressed files, and readings compress so well that it would
-    broadcast millions of them. And it only splits a skewed partition if both sides come straight
-    from a shuffle; the added key makes sure of that for a side that was just grouped by `keys`.
+
+def join_repeated(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    *,
+    on_both_sides: bool = False,
+    max_rows: int = MAX_ROWS_PER_KEY,
+) -> DataFrame:
+    """An inner join in which any number of rows of `left`, or of both sides, may share a key.
+
+    A key with more than about `max_rows` rows is dealt out over several tasks, each of which gets
+    a copy of the other side's rows for it.
     """
-    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (left, right))
-    return left.join(right.hint("merge"), [*keys, "_key_hash"], how).drop("_key_hash")
+    keys, salts = list(keys), []
+    hot_left = find_hot_keys(left, keys, max_rows)
+    hot_right = find_hot_keys(right, keys, max_rows) if on_both_sides else None
+    if hot_left is not None:
+        salts.append("_left_salt")
+        left, right = _salted(left, right, hot_left, keys, salts[-1])
+    if hot_right is not None:
+        salts.append("_right_salt")
+        right, left = _salted(right, left, hot_right, keys, salts[-1])
+    return join_large(left, right, [*keys, *salts]).drop(*salts)
+
+
+def _salted(
+    dealt: DataFrame, copied: DataFrame, hot_keys: DataFrame, keys: list[str], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    slices = F.coalesce("slices", F.lit(1))
+    # Sorting first makes a task that is run again deal its rows in the very same way.
+    dealt = (
+        dealt.join(hot_keys, keys, "left")
+        .sortWithinPartitions(*dealt.columns)
+        .withColumn(salt, F.monotonically_increasing_id() % slices)
+    )
+    every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
+    copied = copied.join(hot_keys, keys, "left").withColumn(salt, every_salt)
+    return dealt.drop("slices"), copied.drop("slices")

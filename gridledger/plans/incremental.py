@@ -40,7 +40,7 @@ def merge_generation(
     new_keys = new_raw.select(*READING_KEY).toDF(instant, *series)
 
     def replace_keys(stored: DataFrame) -> DataFrame:
-        return rows.unionByName(without_instants_of(stored, new_keys, series, instant))
+        return fact.gather(rows).unionByName(without_instants_of(stored, new_keys, series, instant))
 
     fact.rewrite(distinct_days(new_raw, utc_day("datetime")), replace_keys, **batch.notes)
 

@@ -13,6 +13,7 @@ from gridledger.functions.times import (
     utc_day,
     utc_month,
 )
+from gridledger.operators.joins import as_lookup
 from gridledger.operators.percentiles import aggregate_with_percentiles
 from gridledger.sinks.scratch import materialize
 from gridledger.sources.schemas import READING_KEY, SERIES_KEY
@@ -54,7 +55,7 @@ def neighbouring_instants(days: DataFrame, *carried: str) -> DataFrame:
 def generation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which a series skips readings, judged by its own usual step."""
     days = materialize(instants_by_day(read_table(spark, data_dir, "generation_raw")))
-    steps = materialize(
+    steps = as_lookup(
         neighbouring_instants(days)
         .groupBy(*SERIES_KEY, "distance")
         .count()

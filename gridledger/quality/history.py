@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridledger.functions.text import header_name
 from gridledger.functions.times import utc_day
 from gridledger.operators.changes import value_changes
+from gridledger.operators.joins import join_large
 from gridledger.operators.ordered import with_previous
 from gridledger.sinks.scratch import materialize
 from gridledger.sources.schemas import READING_KEY
@@ -47,8 +48,9 @@ def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     step_key = steps.columns
     sides = steps.withColumn("seen_at", F.explode(F.array("run_at", "previous_run_at")))
     drift = F.when(F.col("seen_at") == F.col("run_at"), "added").otherwise("dropped")
+    sightings = columns.withColumnRenamed("run_at", "seen_at")
     return (
-        sides.join(columns.withColumnRenamed("run_at", "seen_at"), ["bidding_zone", "seen_at"])
+        join_large(sightings, sides, ["bidding_zone", "seen_at"])
         .groupBy(*step_key, "production_type")
         .agg(F.count("*").alias("sightings"), F.max("seen_at").alias("seen_at"))
         .where(F.col("sightings") == 1)

@@ -80,14 +80,16 @@ def failure_alerts(
     data_dir: str,
     out_dir: str | None = None,
     checked_at: datetime = DEFAULT_CHECK_TIME,
+    raw_dir: str | None = None,
 ) -> DataFrame:
     """Raise an alert for each kind of failure that a source has had, at most once a day.
 
     Alerts are only ever added, so a notifier can pass on those with a `raised_at` after its last
     visit. `affected` counts the zones, records or rows concerned when the alert was raised.
+    The raw tables are read from `raw_dir` if they don't lie beside the feeds.
     """
-    views = Views(spark, data_dir)
-    incidents = reduce(DataFrame.union, feed_incidents(views) + table_incidents(views, checked_at))
+    feeds, tables = Views(spark, data_dir), Views(spark, raw_dir or data_dir)
+    incidents = reduce(DataFrame.union, feed_incidents(feeds) + table_incidents(tables, checked_at))
     alerts = Store(spark, out_dir).table("audit", "alerts", schema=ALERTS)
     alerts.append(
         incidents.groupBy(*ALERT_KEY)

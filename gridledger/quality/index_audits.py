@@ -48,7 +48,8 @@ def ipi_unloaded_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def ipi_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how later releases revised the index, which replacing periods hides."""
     figures = published_rows(spark, data_dir).select(*INDEX_KEY, "published_at", "calendar_adj")
-    changes = value_changes(materialize(figures).dropna(), INDEX_KEY, "published_at", "calendar_adj")
+    complete = materialize(figures).dropna()
+    changes = value_changes(complete, INDEX_KEY, "published_at", "calendar_adj")
     return changes.where(F.col("change_no") > 1).select(
         *INDEX_KEY,
         "published_at",

@@ -17,7 +17,8 @@ WITH clock (checked_at) AS (
     SELECT 'ipi_metadata', 'no_period', 'warn', polled_at, 1
     FROM ipi_new_period_sensor WHERE outcome = 'error'
     UNION ALL
-    SELECT source_name, 'stale', status, (FROM clock), 1 FROM source_freshness WHERE status <> 'pass'
+    SELECT source_name, 'stale', status, (FROM clock), 1
+    FROM source_freshness WHERE status <> 'pass'
     UNION ALL
     SELECT 'ipi_raw', test_name, 'error', (FROM clock), failures FROM model_tests WHERE failures > 0
 )

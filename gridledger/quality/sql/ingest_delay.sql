@@ -1,5 +1,6 @@
 WITH readings AS (
-    SELECT bidding_zone, datetime, (epoch_us(min(ingested_at)) - epoch_us(datetime)) / 3.6e9 AS delay,
+    SELECT bidding_zone, datetime,
+           (epoch_us(min(ingested_at)) - epoch_us(datetime)) / 3.6e9 AS delay,
            count(DISTINCT ingested_at) AS loads
     FROM generation_raw
     GROUP BY datetime, production_type, bidding_zone

@@ -2,7 +2,8 @@
 WITH offered AS (
     SELECT nace_code, period, published_at,
            EXISTS (FROM ipi_raw r WHERE r.period = p.period) AS has_period,
-           EXISTS (FROM ipi_raw r WHERE r.period = p.period AND r.nace_code = p.nace_code) AS has_pair
+           EXISTS (FROM ipi_raw r WHERE r.period = p.period AND r.nace_code = p.nace_code)
+               AS has_pair
     FROM published_index_rows p
     WHERE nace_code IS NOT NULL AND period IS NOT NULL
 )

@@ -1,7 +1,8 @@
 -- uses: current_readings, market_rows
 WITH counted AS (
     SELECT bidding_zone, datetime, 'reading' AS kind,
-           EXISTS (FROM prices_raw p WHERE (p.bidding_zone, p.datetime) = (g.bidding_zone, g.datetime))
+           EXISTS (FROM prices_raw p
+                   WHERE (p.bidding_zone, p.datetime) = (g.bidding_zone, g.datetime))
                AS is_matched
     FROM current_readings g
     UNION ALL

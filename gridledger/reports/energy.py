@@ -73,9 +73,8 @@ def renewable_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("bidding_zone", day)
         .agg(F.avg("price_eur_mwh").alias("avg_price_eur"))
     )
-    return energy.withColumn("renewable_pct", share).join(
-        prices.hint("merge"), ["bidding_zone", "utc_day"], "left"
-    )
+    shares = energy.withColumn("renewable_pct", share)
+    return join_large(shares, prices, ["bidding_zone", "utc_day"], "left")
 
 
 def price_by_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,7 @@ def price_by_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
     in_range = F.greatest(F.lit(0), F.least(share, F.lit(100 - SHARE_BAND_PCT)))
     band = (F.floor(in_range / SHARE_BAND_PCT) * SHARE_BAND_PCT).cast("int")
     return (
-        hours.join(views.hourly_prices().hint("merge"), HOUR_KEY)
+        join_large(hours, views.hourly_prices(), HOUR_KEY)
         .groupBy("bidding_zone", band.alias("renewable_pct_from"))
         .agg(
             F.count("*").alias("hour_count"),

@@ -9,6 +9,7 @@ WITH earned AS (
     FROM hourly_prices
     GROUP BY ALL
 )
-SELECT earned.*, CASE WHEN energy_mwh > 0.001 THEN revenue_eur / energy_mwh END AS capture_price_eur,
+SELECT earned.*,
+       CASE WHEN energy_mwh > 0.001 THEN revenue_eur / energy_mwh END AS capture_price_eur,
        baseload_price_eur, capture_price_eur / nullif(baseload_price_eur, 0) AS value_factor
 FROM earned JOIN baseload USING (bidding_zone, month)

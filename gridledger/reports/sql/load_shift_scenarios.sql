@@ -5,7 +5,8 @@ WITH by_hour AS (
     WHERE price <> 0
     GROUP BY bidding_zone_id, month, date_trunc('hour', datetime)
 ), by_month AS (
-    SELECT bidding_zone, month, unnest([10, 20, 30, 40, 50]) AS flexible_pct, count(*) AS hour_count,
+    SELECT bidding_zone, month, unnest([10, 20, 30, 40, 50]) AS flexible_pct,
+           count(*) AS hour_count,
            avg(price) AS mean, quantile_cont(price, 0.3) AS off_peak
     FROM by_hour
     GROUP BY bidding_zone, month

@@ -1,6 +1,7 @@
 -- uses: market_rows
 WITH placed AS (
-    SELECT coalesce(country, 'unknown') AS country, bidding_zone_id, year(month)::INT AS year_number,
+    SELECT coalesce(country, 'unknown') AS country, bidding_zone_id,
+           year(month)::INT AS year_number,
            quarter(month)::INT AS quarter_of_year, mw, price
     FROM market_rows LEFT JOIN bidding_zones ON bidding_zone = bidding_zone_id
 )

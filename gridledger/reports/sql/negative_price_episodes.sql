@@ -1,7 +1,8 @@
 -- uses: hourly_prices
 WITH negative AS (
     SELECT *,
-           epoch(hour_start) / 3600 - row_number() OVER (PARTITION BY bidding_zone ORDER BY hour_start)
+           epoch(hour_start) / 3600
+               - row_number() OVER (PARTITION BY bidding_zone ORDER BY hour_start)
                AS episode
     FROM hourly_prices
     WHERE price_eur_mwh < 0

@@ -4,7 +4,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.sinks.files import unique_name
+from gridledger.sinks.files import TemporaryFolder, unique_name
 from gridledger.sinks.scratch import shared_folder
 from gridledger.sinks.table import StoredTable
 
@@ -12,13 +12,13 @@ from gridledger.sinks.table import StoredTable
 class Store:
     """Tables under `<root>/<layer>/<name>`.
 
-    A job resumes from what it finds in its store. Without a `root` the store is a new folder in
-    the cluster's shared one, which makes the job a trial run from scratch.
+    A job resumes from what it finds in its store. Without a `root` the job is a trial run from
+    scratch, whose store lies in the cluster's shared folder until the application ends.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root or f"{shared_folder(spark)}/{unique_name('gridledger')}"
+        self.root = root or TemporaryFolder(spark, shared_folder(spark)).path
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])

@@ -137,19 +137,27 @@ class StoredTable:
                 unused.append(name)
         return [f"{self.path}/{folder}" for folder in unused]
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring rows that a shuffle has scattered together again, so that they fill few files.
+
+        Rows that were read in load order, or from this table, can be written as they are.
+        """
+        labelled = rows.withColumn(PARTITION_COLUMN, self._label())
+        return labelled.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)
+
     def create_if_absent(self) -> None:
         if not self.version:
-            self._commit(self._conform(self.read()), [], {})
+            self.overwrite(self.read())
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace all rows."""
-        self._commit(self._gather(rows), [], notes)
+        self._commit(rows, [], notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows without touching the stored files."""
         if self._initial is not None:
-            self.create_if_absent()
-        self._commit(self._gather(rows), self._head.folders, notes)
+            rows = self._conform(rows).unionByName(self._initial)
+        self._commit(rows, self._head.folders, notes)
 
     def rewrite(
         self,
@@ -162,10 +170,9 @@ class StoredTable:
 
         `change` also gets rows of other days, and must pass them on as they are.
         """
-        rows = self._gather(change(self.read(days)))
+        rows = change(self.read(days))
         if self._initial is not None:
-            # Rows in load order already lie together by date, so their copy needs no shuffle.
-            rows = rows.unionByName(self._conform(self._initial.where(~self._holds(days))))
+            rows = self._conform(rows).unionByName(self._initial.where(~self._holds(days)))
         replaced = set(self._folders_holding(days))
         kept = [folder for folder in self._head.folders if folder not in replaced]
         self._commit(rows, kept, notes, journal, days)
@@ -178,9 +185,10 @@ class StoredTable:
         journal: DataFrame | None = None,
         changed_days: Collection[int] = (),
     ) -> None:
+        rows = self._conform(rows)
         commit = Commit(
             version=self.version + 1,
-            schema=rows.drop(PARTITION_COLUMN).schema.jsonValue(),
+            schema=rows.schema.jsonValue(),
             grain=self._grain,
             folders=kept_folders + self._write_rows(rows),
             journal_folders=self._head.journal_folders + self._write_journal(journal),
@@ -196,7 +204,8 @@ class StoredTable:
         if self._day is None:
             rows.write.parquet(target)
             return [folder]
-        rows.write.parquet(target, partitionBy=PARTITION_COLUMN)
+        labelled = rows.withColumn(PARTITION_COLUMN, self._label())
+        labelled.write.parquet(target, partitionBy=PARTITION_COLUMN)
         return self._partitions_in(folder)
 
     def _partitions_in(self, folder: str) -> list[str]:
@@ -211,15 +220,9 @@ class StoredTable:
         return [folder]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns, and the partition that each row goes to."""
-        if self._fixed_schema is not None:
-            rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._fixed_schema))
-        return rows if self._day is None else rows.withColumn(PARTITION_COLUMN, self._label())
-
-    def _gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition together into few files, but spread a large one over tasks."""
-        rows = self._conform(rows)
-        return rows if self._day is None else rows.hint("rebalance", PARTITION_COLUMN)
+        if self._fixed_schema is None:
+            return rows
+        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self._fixed_schema))
 
     def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))

@@ -52,7 +52,7 @@ def append_unseen(table: StoredTable, readings: DataFrame, batch: int) -> None:
         return
     seen = table.read(table.days_of(readings))
     unseen = without_instants_of(current_readings(readings), seen, SERIES_KEY, "datetime")
-    table.append(_missing_as_zero(unseen), batch=batch)
+    table.append(table.gather(_missing_as_zero(unseen)), batch=batch)
 
 
 def stream_generation_dedupe(

@@ -62,7 +62,9 @@ def merge_batch(
     table: StoredTable, combine: Callable[[DataFrame], DataFrame], rows: DataFrame, batch: int
 ) -> None:
     """Fold a batch into a table, once. `combine` reduces stored and new rows to one per key."""
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return table.gather(combine(stored.unionByName(rows)))
+
     if not table.has_batch(batch):
-        table.rewrite(
-            table.days_of(rows), lambda stored: combine(stored.unionByName(rows)), batch=batch
-        )
+        table.rewrite(table.days_of(rows), merge, batch=batch)

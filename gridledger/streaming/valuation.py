@@ -4,62 +4,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.numeric import zero_if_null
-from gridledger.functions.times import hours_between, utc_day
-from gridledger.models.facts import price_fact
-from gridledger.models.staging import stage_prices
+from gridledger.functions.times import hours_between, is_on_utc_days, utc_day
+from gridledger.models.facts import convert_prices
 from gridledger.models.views import Views
-from gridledger.operators.joins import join_large
+from gridledger.operators.joins import join_repeated
 from gridledger.sinks.store import Store
 from gridledger.sinks.table import StoredTable
-from gridledger.sources.schemas import PRICE_KEY
+from gridledger.sources.schemas import INSTANT, NUMBER, PRICE_KEY, TEXT, record
 from gridledger.sources.tables import stream_table
 from gridledger.streaming.runner import Pace, run_batches
 
 # A reading and a price belong together if they were loaded at most this far apart.
 MAX_LOAD_GAP_HOURS = 48
 
+MATCHES = record(
+    datetime=INSTANT,
+    bidding_zone=TEXT,
+    production_type=TEXT,
+    actual_generation_mw=NUMBER,
+    price_sek_per_mwh=NUMBER,
+    estimated_revenue_sek=NUMBER,
+    generation_ingested_at=INSTANT,
+    price_ingested_at=INSTANT,
+)
 
-def value_readings(readings: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each raw reading with each raw price of its zone and instant that was loaded near it."""
-    priced = price_fact(stage_prices(prices), rates).withColumnsRenamed(
-        {"prices_datetime_utc": "datetime", "bidding_zone_id": "bidding_zone"}
-    )
-    load_gap = F.abs(hours_between("ingested_at", "price_ingested_at"))
-    matches = join_large(readings, priced, PRICE_KEY).where(load_gap <= MAX_LOAD_GAP_HOURS)
-    output = zero_if_null("actual_generation_mw")
-    return matches.select(
-        "datetime",
-        "bidding_zone",
-        "production_type",
-        output.alias("actual_generation_mw"),
-        F.col("price_sek_mwh").alias("price_sek_per_mwh"),
-        (output * F.col("price_sek_mwh")).alias("estimated_revenue_sek"),
-        F.col("ingested_at").alias("generation_ingested_at"),
-        "price_ingested_at",
-    )
 
+def matches_completed_in(batch: int, inputs: DataFrame, rates: DataFrame) -> DataFrame:
+    """The pairs of a reading and a price of which the later one came in the given batch.
 
-def new_matches(earlier: DataFrame, new: DataFrame, rates: DataFrame) -> DataFrame:
-    """The matches with a new row on either side. `is_price` tells the two kinds of row apart."""
-    is_price = F.col("is_price")
-    all_prices = earlier.unionByName(new).where(is_price)
-    return value_readings(earlier.where(~is_price), new.where(is_price), rates).union(
-        value_readings(new.where(~is_price), all_prices, rates)
+    Args:
+        inputs: raw rows of both kinds, with `is_price` and the `batch` that they came in.
+    """
+    prices = inputs.where("is_price").select(
+        "bidding_zone",
+        F.col("datetime").alias("prices_datetime_utc"),
+        zero_if_null("price_eur_mwh").alias("price_eur_mwh"),
+        F.col("ingested_at").alias("price_ingested_at"),
+        F.col("batch").alias("price_batch"),
+    )
+    priced = convert_prices(prices, rates).withColumnRenamed("prices_datetime_utc", "datetime")
+    readings = inputs.where(~F.col("is_price")).drop("price_eur_mwh")
+    output = zero_if_null("actual_generation_mw")
+    return (
+        join_repeated(readings, priced, PRICE_KEY, on_both_sides=True)
+        .where(F.greatest("batch", "price_batch") == batch)
+        .where(F.abs(hours_between("ingested_at", "price_ingested_at")) <= MAX_LOAD_GAP_HOURS)
+        .withColumns(
+            {
+                "actual_generation_mw": output,
+                "price_sek_per_mwh": F.col("price_sek_mwh"),
+                "estimated_revenue_sek": output * F.col("price_sek_mwh"),
+                "generation_ingested_at": F.col("ingested_at"),
+            }
+        )
+        .select(*MATCHES.names)
     )
 
 
 def join_batch(
     output: StoredTable, history: StoredTable, rates: DataFrame, rows: DataFrame, batch: int
 ) -> None:
-    """Append a batch's matches, and only then remember its rows.
-
-    In that order a stop between the two commits leaves the history as the matches assumed it.
-    """
-    if not output.has_batch(batch):
-        earlier = history.read(history.days_of(rows))
-        output.append(new_matches(earlier, rows, rates), batch=batch)
+    """Remember a batch's rows, and append the matches that they complete on their days."""
     if not history.has_batch(batch):
-        history.append(rows, batch=batch)
+        history.append(rows.withColumn("batch", F.lit(batch).cast("long")), batch=batch)
+    if not output.has_batch(batch):
+        days = history.days_of(rows)
+        inputs = history.read(days).where(is_on_utc_days("datetime", days))
+        output.append(matches_completed_in(batch, inputs, rates), batch=batch)
 
 
 def stream_market_join(
@@ -73,10 +84,9 @@ def stream_market_join(
         for name in ("generation_raw", "prices_raw")
     )
     both = readings.unionByName(prices, allowMissingColumns=True)
-    views, store, day = Views(spark, data_dir), Store(spark, out_dir), utc_day("datetime")
-    history = store.table("live", "market_inputs", schema=both.schema, day=day)
-    columns = value_readings(readings, prices, views.staged_rates()).schema
-    output = store.table("live", "market", schema=columns)
+    views, store = Views(spark, data_dir), Store(spark, out_dir)
+    history = store.table("live", "market_inputs", day=utc_day("datetime"))
+    output = store.table("live", "market", schema=MATCHES)
 
     def handle(rows: DataFrame, batch: int) -> None:
         join_batch(output, history, views.staged_rates(), rows, batch)

@@ -12,6 +12,9 @@ from tests.tables import write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Small inputs are done before the JVM's optimizing compiler would pay off.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,8 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # Small inputs finish before the JVM's optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
             # Far from UTC and not a whole hour off, so that any reliance on it shows.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -74,8 +74,9 @@ def _raw_rates(random: Random) -> list[tuple]:
 def _raw_index(random: Random) -> list[tuple]:
     valid = [f"{year}M{month:02d}" for year in (2018, 2019, 2023, 2024) for month in range(1, 13)]
     invalid = [None, "", "2024M13", "2024M00", "2024m03", "2024M03 ", "2024M03\n", "２０２４M03"]
+    loaded = at("2024-10-20")
     rows = [
-        (code, period, *(_number(random, 90, 110) for _ in range(6)), at("2024-10-20") + n % 2 * DAY)
+        (code, period, *(_number(random, 90, 110) for _ in range(6)), loaded + n % 2 * DAY)
         for code, period in product(SECTORS, valid + invalid)
         for n in range(random.choice([0, 1, 1, 1, 1, 3]))
     ]

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from gridledger import cli
+from gridledger.jobs import JOBS
 from tests.compare import assert_same_table, sql_result
 
 
@@ -44,3 +45,8 @@ def test_stale_or_empty_sources_fail_the_freshness_command(small_dir, empty_dir)
     assert cli.main(["source_freshness", small_dir, "--checked-at", "2024-10-01T12:00"]) == 0
     assert cli.main(["source_freshness", small_dir]) == 1
     assert cli.main(["source_freshness", empty_dir, "--checked-at", "2024-10-01"]) == 1
+
+
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in catalogue] == []

@@ -39,7 +39,10 @@ def test_rates_multiply_when_repeated_and_are_never_carried_forward(spark, tmp_p
     friday = date(2024, 5, 3)
     data_dir = write_tables(
         tmp_path,
-        prices_raw=[(at("2024-05-03T23:00"), 2.0, "A", LOADED), (at("2024-05-04"), 1.0, "A", LOADED)],
+        prices_raw=[
+            (at("2024-05-03T23:00"), 2.0, "A", LOADED),
+            (at("2024-05-04T00:00"), 1.0, "A", LOADED),
+        ],
         fx_rates_raw=[
             (friday, "EUR", "SEK", 11.0, LOADED),
             (friday, "EUR", "SEK", 12.0, LOADED),

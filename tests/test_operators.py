@@ -13,6 +13,7 @@ from gridledger.operators.changes import value_changes
 from gridledger.operators.compare import compare_rows
 from gridledger.operators.components import component_roots
 from gridledger.operators.instants import count_distinct_per_instant, without_instants_of
+from gridledger.operators.joins import join_repeated
 from gridledger.operators.latest import hourly_mean_of_latest, latest_per_key
 from gridledger.operators.ordered import in_overlapping_months, with_previous, with_rank
 from gridledger.operators.percentiles import aggregate_with_percentiles
@@ -76,6 +77,26 @@ def test_bitmaps_count_and_subtract_instants_exactly(spark):
     assert without_instants_of(frame, frame, ["key"], "at").isEmpty()
 
 
+def test_a_join_with_hot_keys_on_both_sides_has_every_pair_once(spark):
+    sizes = {"both": (40, 25), "left": (50, 2), "right": (1, 30), "alone": (60, 0), None: (20, 20)}
+    left, right = (
+        [(key, n // 3) for key, size in sizes.items() for n in range(size[side])] for side in (0, 1)
+    )
+    frames = spark.createDataFrame(left, ["key", "a"]), spark.createDataFrame(right, ["key", "b"])
+    joined = join_repeated(*frames, ["key"], on_both_sides=True, max_rows=8)
+    expected = [(key, a, b) for key, a in left for other, b in right if key and key == other]
+    assert sorted(joined.collect()) == sorted(expected)
+
+
+def test_the_copies_of_a_hot_key_are_joined_in_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = session.range(8_000, numPartitions=1).select(F.lit(0).alias("key"))
+    joined = join_repeated(copies, session.range(3).toDF("key"), ["key"], max_rows=100)
+    tasks = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 8_000 and max(tasks) < 2_500
+
+
 def test_only_rows_near_a_month_s_edge_are_lent_to_its_neighbour(spark):
     instants = ["2024-02-01T05:00", "2024-02-01T06:00", "2024-02-29T18:00"]
     frame = spark.createDataFrame([(n, at(text)) for n, text in enumerate(instants)], ["n", "at"])

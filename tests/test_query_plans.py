@@ -7,6 +7,7 @@ import pytest
 from gridledger.functions.times import is_on_utc_days
 from gridledger.jobs import JOBS
 from gridledger.models.views import Views
+from gridledger.operators.joins import as_lookup
 from gridledger.plans.batches import Batch
 
 
@@ -53,6 +54,12 @@ def test_rates_that_are_too_large_to_broadcast_are_shuffled(spark, small_dir, pl
     assert "Broadcast" not in plan_of(Views(session, small_dir).market())
 
 
+@pytest.mark.parametrize(("rows", "join"), [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
+def test_a_derived_lookup_is_broadcast_by_its_row_count(spark, plan_of, rows, join):
+    lookup = as_lookup(spark.range(rows), max_rows=10).where("id > 2")
+    assert join in steps(plan_of(spark.range(100).join(lookup, "id", "left_anti")))
+
+
 def test_dates_and_the_currency_pair_reach_the_scans(spark, small_dir, plan_of):
     pushed = " ".join(re.findall("PushedFilters.*", plan_of(JOBS["price_kpis"](spark, small_dir))))
     assert "GreaterThanOrEqual(datetime" in pushed and "EqualTo(quote,SEK)" in pushed

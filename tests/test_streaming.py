@@ -72,7 +72,8 @@ def test_the_reload_filter_passes_corrections_but_not_copies(spark, tmp_path, ou
         rows = [(start, "Wind", mw, "A", start + day * DAY) for mw in values]
         land(tmp_path, "generation_raw", rows)
         output = stream_reload_filter(spark, str(tmp_path), out_dir)
-    assert Counter(row.actual_generation_mw for row in output.collect()) == {1.0: 1, None: 1, 2.0: 1}
+    passed_on = Counter(row.actual_generation_mw for row in output.collect())
+    assert passed_on == {1.0: 1, None: 1, 2.0: 1}
 
 
 def test_a_late_load_splits_and_then_withdraws_an_alert(spark, tmp_path, out_dir):
