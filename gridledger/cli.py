@@ -10,8 +10,14 @@ from typing import Any
 from gridledger.jobs import GATES, JOBS
 from gridledger.quality.gates import has_failure
 from gridledger.session import build_session
+from gridledger.sources.tables import BadInput
 from gridledger.streaming.runner import Pace
 
+log = logging.getLogger(__name__)
+
+CHECK_FAILED, BAD_INPUT = 1, 2
+SHOWN_CHARACTERS = 60
+
 
 def instant(text: str) -> datetime:
     """An ISO date or time, taken as UTC unless it has an offset."""
@@ -19,11 +25,17 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
+def positive_integer(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text} isn't positive")
+    return int(text)
+
+
 # How a parameter of each annotated type is read from the command line.
 OPTION_FORMATS: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
-    int: {"type": int},
+    int: {"type": positive_integer},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
@@ -37,8 +49,8 @@ OPTION_FORMATS: dict[Any, dict[str, Any]] = {
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.annotation is Pace:
-        command.add_argument("--files-per-batch", type=int, help="the most files in one batch")
-        command.add_argument("--poll-seconds", type=int, help="keep looking for files this often")
+        command.add_argument("--files-per-batch", type=positive_integer, help="at most this many")
+        command.add_argument("--poll-seconds", type=positive_integer, help="keep looking for files")
         return
     required = parameter.default is parameter.empty
     default = datetime.now(timezone.utc) if parameter.name == "checked_at" else parameter.default
@@ -65,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status, which is 1 if the job is a check that failed."""
+    """Run one job and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     job, save_to = JOBS[options.pop("job")], options.pop("save")
     if "poll_seconds" in options:
@@ -73,9 +85,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridledger").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except BadInput as problem:
+        log.error("%s", problem)
+        return BAD_INPUT
     if save_to:
         result.write.parquet(save_to)
     else:
-        result.show(truncate=False)
-    return int(job in GATES and has_failure(result))
+        result.show(truncate=SHOWN_CHARACTERS)
+    return CHECK_FAILED if job in GATES and has_failure(result) else 0

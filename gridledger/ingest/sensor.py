@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.functions.times import epoch_hour
+from gridledger.functions.times import utc_day
 from gridledger.operators.ordered import with_previous
 from gridledger.sinks.scratch import materialize
 from gridledger.sinks.store import Store
@@ -42,7 +42,7 @@ def judge_polls(polls: DataFrame, cursor: str | None, started: DataFrame) -> Dat
         .select("poll_id", F.lit(True).alias("is_first"))
     )
     followed = with_previous(
-        polls, "shown", "latest_period", order=POLL_ORDER, time_slice=epoch_hour("polled_at")
+        polls, "shown", "latest_period", order=POLL_ORDER, time_slice=utc_day("polled_at")
     )
     outcome = (
         F.when(period.isNull(), "error")

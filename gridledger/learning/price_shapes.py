@@ -44,7 +44,10 @@ def assign_clusters(shapes: DataFrame, clusters: int) -> DataFrame:
         return shapes.withColumn("cluster_id", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
     laid_out = points.repartition(partitions, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
-    kmeans = KMeans(k=clusters, seed=0, maxIter=100, tol=0.01, predictionCol="cluster_id")
+    # The default solver fails if there are fewer distinct shapes than clusters.
+    kmeans = KMeans(
+        k=clusters, seed=0, maxIter=100, tol=0.01, solver="row", predictionCol="cluster_id"
+    )
     return kmeans.fit(laid_out).transform(points).drop("features")
 
 

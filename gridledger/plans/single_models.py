@@ -6,10 +6,7 @@ from gridledger.models.facts import generation_fact
 from gridledger.models.staging import rejected_index_rows
 from gridledger.models.views import Views
 from gridledger.sinks.store import Store
-
-
-class InvalidPeriod(ValueError):
-    """The raw index table holds a period that doesn't name a month."""
+from gridledger.sources.tables import BadInput
 
 
 def stg_generation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +68,12 @@ def fct_ipi(
 ) -> DataFrame:
     """The production-index fact. Rows with an invalid period go to quarantine.
 
-    With `strict`, any such row raises `InvalidPeriod`.
+    With `strict`, any such row raises `BadInput`.
     """
     views, store = Views(spark, data_dir), Store(spark, out_dir)
     rejected = quarantine_index_rows(store, views.table("ipi_raw"))
     if strict and (example := rejected.first()):
-        raise InvalidPeriod(f"ipi_raw has invalid periods, such as {example.period!r}")
+        raise BadInput(f"ipi_raw has invalid periods, such as {example.period!r}")
     return views.staged_index()
 
 

@@ -225,9 +225,10 @@ class StoredTable:
         return rows.select(*(F.col(f.name).cast(f.dataType) for f in self._fixed_schema))
 
     def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
-        # The limit lets the optimizer see that there is nothing, and drop joins with it.
-        return rows if folders else rows.limit(0)
+        if not folders:
+            # The limit lets the optimizer see that there is nothing, and drop joins with it.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
 
     def _label(self) -> Column:
         return F.floor(date_key(self._day) / KEY_DIVISORS[self._grain])

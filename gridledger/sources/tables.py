@@ -2,6 +2,7 @@
 
 An input lies at `<data_dir>/<name>.parquet`, which is one file or a folder of files. The `raw`
 layer that the loads write is a data folder too, so every model and report also runs on that.
+Streams don't: they follow files that land and then stay.
 """
 
 from collections.abc import Iterable
@@ -13,8 +14,15 @@ from gridledger.sinks.table import StoredTable
 from gridledger.sources.schemas import SCHEMAS
 
 
-class SchemaMismatch(ValueError):
-    """An input lacks a declared column or holds it with another type."""
+class BadInput(ValueError):
+    """An input can't be used as it is. The message says which, and why."""
+
+
+def _files_of(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = f"{data_dir}/{name}.parquet"
+    if not Location(spark, path).exists():
+        raise BadInput(f"{path} doesn't exist")
+    return path
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -27,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     stored = StoredTable(spark, f"{data_dir}/{name}", SCHEMAS[name])
     if stored.version:
         return stored.read()
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(_files_of(spark, data_dir, name))
 
 
 def stream_table(
@@ -40,7 +48,8 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's path must be a folder or a pattern. This pattern fits a single file as well.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    folder, _, files = _files_of(spark, data_dir, name).rpartition("/")
+    return reader.parquet(f"{folder}/{{{files}}}")
 
 
 def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
@@ -48,14 +57,16 @@ def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> N
     problems = []
     for name in names:
         stored = StoredTable(spark, f"{data_dir}/{name}")
-        table = stored.read() if stored.version else spark.read.parquet(f"{stored.path}.parquet")
-        found = dict(table.dtypes)
+        if stored.version:
+            found = dict(stored.read().dtypes)
+        else:
+            found = dict(spark.read.parquet(_files_of(spark, data_dir, name)).dtypes)
         for column in SCHEMAS[name]:
             declared, actual = column.dataType.simpleString(), found.get(column.name, "missing")
             if actual != declared:
                 problems.append(f"{name}.{column.name} should be {declared} but is {actual}")
     if problems:
-        raise SchemaMismatch("; ".join(problems))
+        raise BadInput("; ".join(problems))
 
 
 def distinct_responses(feed: DataFrame) -> DataFrame:

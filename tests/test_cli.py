@@ -47,6 +47,18 @@ def test_stale_or_empty_sources_fail_the_freshness_command(small_dir, empty_dir)
     assert cli.main(["source_freshness", empty_dir, "--checked-at", "2024-10-01"]) == 1
 
 
+@pytest.mark.parametrize("job", ["price_kpis", "stream_price_upsert", "warehouse_run"])
+def test_a_missing_input_is_named(tmp_path, caplog, job):
+    assert cli.main([job, str(tmp_path)]) == 2
+    assert "_raw.parquet doesn't exist" in caplog.text
+
+
+def test_counts_must_be_positive(small_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["cheapest_run_window", small_dir, "--hours", "0"])
+    assert "--hours: 0 isn't positive" in capsys.readouterr().err
+
+
 def test_every_job_is_documented():
     catalogue = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
     assert [name for name in JOBS if f"| `{name}` |" not in catalogue] == []

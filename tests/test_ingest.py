@@ -89,7 +89,8 @@ def test_silent_zones_and_stray_points_under_both_policies(spark, tmp_path, capl
     with caplog.at_level(logging.INFO, "gridledger"):
         assert prices(market.ingest_prices) == [2.0, 4.0, 5.0]
         assert prices(market.reload_answered_zones) == [2.0, 3.0, 4.0]
-    for report in ("1 zone(s) returned nothing", "kept 1 outside", "discarded 1 outside", "failed"):
+    assert "1 zone(s) returned nothing, starting with B" in caplog.text
+    for report in ("kept 1 outside", "discarded 1 outside", "failed"):
         assert report in caplog.text
 
 

@@ -7,6 +7,7 @@ import pytest
 from gridledger.models.dates import date_dimension
 from gridledger.plans import single_models
 from gridledger.sinks.store import Store
+from gridledger.sources.tables import BadInput
 from tests.tables import HOUR, at, write_tables
 
 LOADED = at("2024-06-01")
@@ -61,7 +62,7 @@ def test_invalid_periods_are_quarantined_or_refused(spark, tmp_path, empty_dir,
     quarantined = Store(spark, out_dir).read("quarantine", "ipi_invalid_periods")
     assert {row.period for row in quarantined.collect()} == {"2024M13", None}
 
-    with pytest.raises(single_models.InvalidPeriod):
+    with pytest.raises(BadInput, match="invalid periods"):
         single_models.fct_ipi(spark, data_dir, strict=True)
     assert single_models.fct_ipi(spark, empty_dir, strict=True).isEmpty()
 

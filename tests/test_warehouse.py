@@ -10,7 +10,7 @@ from gridledger.plans.end_to_end import feeds_to_marts
 from gridledger.plans.warehouse import MODELS, Warehouse, warehouse_build
 from gridledger.reports.overview import price_kpis
 from gridledger.sinks.store import Store
-from gridledger.sources.tables import SchemaMismatch
+from gridledger.sources.tables import BadInput
 from tests.compare import assert_same_table, records, sql_result
 from tests.odd_data import odd_tables
 from tests.replay import REPLAYS
@@ -47,7 +47,7 @@ def test_a_stopped_rebuild_leaves_whole_tables(spark, odd_dir, small_dir, out_di
 def test_a_source_with_other_columns_stops_the_build(spark, tmp_path):
     data_dir = write_tables(tmp_path)
     pq.write_table(pa.table({"rate": ["11.2"]}), f"{data_dir}/fx_rates_raw.parquet/000.parquet")
-    with pytest.raises(SchemaMismatch, match="base should be string but is missing.*but is string"):
+    with pytest.raises(BadInput, match="base should be string but is missing.*but is string"):
         warehouse_build(spark, data_dir)
 
 
