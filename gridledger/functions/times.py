@@ -50,12 +50,6 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
 
 
-def utc_hour_starts(day: Column | str) -> Column:
-    """An array of the 24 instants at which the hours of a UTC day start."""
-    midnight = utc_midnight(day)
-    return F.sequence(midnight, add_hours(midnight, 23), F.expr("interval 1 hour"))
-
-
 def local_day(instant: Column | str) -> Column:
     """The date that the market's clocks show."""
     return utc_day(F.from_utc_timestamp(instant, MARKET_TIME_ZONE))

@@ -9,6 +9,17 @@ from gridledger.ingest.loads import REPLACING_LOADS
 from gridledger.operators.compare import compare_rows
 from gridledger.session import side_by_side
 from gridledger.sinks.store import Store
+from gridledger.sinks.table import StoredTable
+
+
+def compare_versions(first: StoredTable, second: StoredTable) -> DataFrame:
+    """Compare two versions of a table. Partitions whose files they share are only counted."""
+    days = second.days_changed_since(first.version)
+    sizes = {
+        name: table.read().agg(F.count("*")).scalar()
+        for name, table in {"rows_first": first, "rows_second": second}.items()
+    }
+    return compare_rows(first.read(days), second.read(days)).withColumns(sizes)
 
 
 def reload_idempotency_check(
@@ -22,9 +33,9 @@ def reload_idempotency_check(
     trial = Store(spark, Store(spark, out_dir).new_folder("scenarios", "reload"))
 
     def load_twice(job: str) -> DataFrame:
-        first = REPLACING_LOADS[job].run(trial, data_dir).read()
-        second = REPLACING_LOADS[job].run(trial, data_dir, force=True).read()
-        return compare_rows(first, second).select(F.lit(job).alias("job"), "*")
+        first = REPLACING_LOADS[job].run(trial, data_dir)
+        second = REPLACING_LOADS[job].run(trial, data_dir, force=True)
+        return compare_versions(first, second).select(F.lit(job).alias("job"), "*")
 
     comparisons = side_by_side(spark, [partial(load_twice, job) for job in REPLACING_LOADS])
     return reduce(DataFrame.unionByName, comparisons)

@@ -8,14 +8,17 @@ matrix. Most countries fit in a single block; a large one spreads over many task
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from gridledger.functions.numeric import finite_or_null
 from gridledger.functions.times import utc_month
 from gridledger.models.views import Views
 from gridledger.operators.components import component_roots
 from gridledger.sinks.scratch import materialize
+from gridledger.sources.schemas import DATE, INTEGER, NUMBER, TEXT, record
 
 ZONES_PER_BLOCK = 100
 MIN_INSTANTS_TO_CORRELATE = 3
@@ -24,16 +27,16 @@ MIN_INSTANTS_TO_CORRELATE = 3
 MIN_INSTANTS_TO_LINK = 24
 MIN_EQUAL_PCT = 70
 
-PAIR_COLUMNS = {
-    "zone_a": "string",
-    "zone_b": "string",
-    "month": "date",
-    "country": "string",
-    "shared_instants": "bigint",
-    "equal_instants": "bigint",
-    "avg_abs_spread_eur": "double",
-    "correlation": "double",
-}
+PAIRS = record(
+    zone_a=TEXT,
+    zone_b=TEXT,
+    month=DATE,
+    country=TEXT,
+    shared_instants=INTEGER,
+    equal_instants=INTEGER,
+    avg_abs_spread_eur=NUMBER,
+    correlation=NUMBER,
+)
 
 
 def monthly_series(prices: DataFrame) -> DataFrame:
@@ -60,10 +63,11 @@ def tiles(series: DataFrame, zones: DataFrame, block_size: int) -> GroupedData:
     )
 
 
-def _price_matrix(tile: pd.DataFrame) -> np.ndarray:
+def _price_matrix(tile: pa.Table) -> np.ndarray:
     """A row per zone and a column per instant that several zones have, NaN where one has none."""
-    rows = np.repeat(np.arange(len(tile)), [len(prices) for prices in tile["prices"]])
-    instants, prices = (np.concatenate(tile[name].to_numpy()) for name in ("instants", "prices"))
+    lists = [tile[name].combine_chunks() for name in ("instants", "prices")]
+    instants, prices = (column.flatten().to_numpy() for column in lists)
+    rows = lists[0].value_parent_indices().to_numpy()
     distinct, counts = np.unique(instants, return_counts=True)
     shared = distinct[counts > 1]
     kept = np.isin(instants, shared)
@@ -72,14 +76,15 @@ def _price_matrix(tile: pd.DataFrame) -> np.ndarray:
     return matrix
 
 
-def _comparisons(tile: pd.DataFrame) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
+def _comparisons(tile: pa.Table) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
     """Each zone with its later partners in the tile, its prices, and theirs at those instants."""
-    is_one_block = tile["first_block"].iat[0] == tile["second_block"].iat[0]
+    is_one_block = tile["first_block"][0] == tile["second_block"][0]
     zones, blocks = tile["bidding_zone"].to_numpy(), tile["block"].to_numpy()
     matrix = _price_matrix(tile)
     for zone, block, own in zip(zones, blocks, matrix):
         partners, priced = (zones > zone) & (is_one_block | (blocks != block)), ~np.isnan(own)
-        yield zone, zones[partners], own[priced], matrix[np.ix_(partners, priced)]
+        if partners.any():
+            yield zone, zones[partners], own[priced], matrix[np.ix_(partners, priced)]
 
 
 def _deviations(prices: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -89,8 +94,8 @@ def _deviations(prices: np.ndarray, shared: np.ndarray) -> np.ndarray:
     return np.where(shared, lifted - lifted.mean(axis=1, where=shared, keepdims=True), 0.0)
 
 
-def _measure_pairs(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-    month, country, *_ = key
+def _measure_pairs(key: tuple, tile: pa.Table) -> pa.Table:
+    month, country = (part.as_py() for part in key[:2])
     pairs = []
     for zone, partners, own, theirs in _comparisons(tile):
         overlaps = ~np.isnan(theirs).all(axis=1)
@@ -107,19 +112,19 @@ def _measure_pairs(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
             (x * y).sum(axis=1) / scale,
         )
         pairs += [(zone, other, month, country, *row) for other, row in zip(partners, figures)]
-    return pd.DataFrame(pairs, columns=list(PAIR_COLUMNS))
+    return pa.Table.from_struct_array(pa.array(pairs, pa.struct(to_arrow_schema(PAIRS))))
 
 
-def _link_zones(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
+def _link_zones(key: tuple, tile: pa.Table) -> pa.Table:
     """One edge per zone to the least zone that links within the tile connect it to."""
-    zones = np.sort(tile["bidding_zone"].unique())
+    zones = np.sort(tile["bidding_zone"].to_numpy())
     areas = np.arange(len(zones))
     for zone, partners, own, theirs in _comparisons(tile):
         shared, equal = (~np.isnan(theirs)).sum(axis=1), (theirs == own).sum(axis=1)
         is_linked = (shared >= MIN_INSTANTS_TO_LINK) & (100 * equal >= MIN_EQUAL_PCT * shared)
         merged = areas[np.searchsorted(zones, [zone, *partners[is_linked]])]
         areas[np.isin(areas, merged)] = merged.min()
-    return pd.DataFrame({"month": key[0], "a": zones, "b": zones[areas]})
+    return pa.table({"month": pa.repeat(key[0], len(zones)), "a": zones, "b": zones[areas]})
 
 
 def zone_price_coupling(
@@ -128,9 +133,9 @@ def zone_price_coupling(
     """How closely the prices of each two zones of a country moved together in each month."""
     views = Views(spark, data_dir)
     series = materialize(monthly_series(views.current_prices()))
-    schema = ", ".join(f"{name} {kind}" for name, kind in PAIR_COLUMNS.items())
     grouped = tiles(series, views.table("bidding_zones"), block_size)
-    return grouped.applyInPandas(_measure_pairs, schema)
+    pairs = grouped.applyInArrow(_measure_pairs, PAIRS)
+    return pairs.withColumn("correlation", finite_or_null(F.col("correlation")))
 
 
 def price_areas(spark: SparkSession, data_dir: str, block_size: int = ZONES_PER_BLOCK) -> DataFrame:
@@ -138,7 +143,7 @@ def price_areas(spark: SparkSession, data_dir: str, block_size: int = ZONES_PER_
     views = Views(spark, data_dir)
     series = materialize(monthly_series(views.current_prices()))
     grouped = tiles(series, views.table("bidding_zones"), block_size)
-    edges = grouped.applyInPandas(_link_zones, "month date, a string, b string")
+    edges = grouped.applyInArrow(_link_zones, "month date, a string, b string")
     roots = component_roots(edges, ["month"]).toDF("month", "bidding_zone", "area_id")
     others = roots.groupBy("month", "area_id").count()
     return (

@@ -64,13 +64,19 @@ def matches_completed_in(batch: int, inputs: DataFrame, rates: DataFrame) -> Dat
 def join_batch(
     output: StoredTable, history: StoredTable, rates: DataFrame, rows: DataFrame, batch: int
 ) -> None:
-    """Remember a batch's rows, and append the matches that they complete on their days."""
-    if not history.has_batch(batch):
-        history.append(rows.withColumn("batch", F.lit(batch).cast("long")), batch=batch)
+    """Append a batch's matches, and only then remember its rows.
+
+    In that order a stop between the two commits leaves the history as the matches assumed it.
+    """
+    rows = rows.withColumn("batch", F.lit(batch).cast("long"))
     if not output.has_batch(batch):
-        days = history.days_of(rows)
-        inputs = history.read(days).where(is_on_utc_days("datetime", days))
+        inputs = rows
+        if history.version:
+            days = history.days_of(rows)
+            inputs = rows.unionByName(history.read(days).where(is_on_utc_days("datetime", days)))
         output.append(matches_completed_in(batch, inputs, rates), batch=batch)
+    if not history.has_batch(batch):
+        history.append(rows, batch=batch)
 
 
 def stream_market_join(

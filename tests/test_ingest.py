@@ -16,7 +16,7 @@ from tests.compare import assert_same_table, bag, sql_result
 from tests.odd_data import odd_tables
 from tests.replay import REPLAYS, market_load, run_order
 from tests.stops import stopped_at
-from tests.tables import at, land, write_tables
+from tests.tables import DAY, HOUR, as_dicts, at, land, write_tables
 
 ODD = odd_tables()
 
@@ -70,6 +70,23 @@ def test_dates_choose_the_runs_to_load(spark, odd_dir):
     assert bag(result) == bag(market_load(ODD["prices_raw"], spring_run))
 
 
+def test_windows_are_exact_on_the_days_around_both_clock_changes(spark, tmp_path):
+    changes = [at("2024-03-31"), at("2024-10-27")]
+    runs = [change + days * DAY + 13 * HOUR for change in changes for days in range(4)]
+    # Each run has a zone of its own, with a price on every hour and just before it.
+    stored, feed = {}, {}
+    for n, run in enumerate(runs):
+        instants = [run - (hours + early) * HOUR for hours in range(70) for early in (0, 0.001)]
+        stored[n] = as_dicts("prices_raw", [(t, 1.0, f"Z{n}", changes[0]) for t in instants])
+        feed[n] = as_dicts("price_feed", [(n, run, None, None, f"Z{n}", run, [(run - DAY, 2.0)])])
+
+    data_dir = write_tables(
+        tmp_path, prices_raw=sum(stored.values(), []), price_feed=sum(feed.values(), [])
+    )
+    expected = [row for n in stored for row in market_load(stored[n], feed[n])]
+    assert bag(market.reload_answered_zones(spark, data_dir)) == bag(expected)
+
+
 def test_silent_zones_and_stray_points_under_both_policies(spark, tmp_path, caplog):
     start, end, old = at("2024-10-25T23:00"), at("2024-10-27T23:00"), at("2024-10-01")
     run = (at("2024-10-28T13:30"), None, None)
