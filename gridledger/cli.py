@@ -87,7 +87,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("gridledger").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
-    except BadInput as problem:
+    except (BadInput, FileNotFoundError) as problem:
         log.error("%s", problem)
         return BAD_INPUT
     if save_to:

@@ -22,7 +22,7 @@ OUTCOMES = record(
 )
 
 
-def judge_polls(polls: DataFrame, cursor: str | None, started: DataFrame) -> DataFrame:
+def classify_polls(polls: DataFrame, cursor: str | None, started: DataFrame) -> DataFrame:
     """Give each poll its outcome, from the `latest_period` that it shows.
 
     The first poll to show a period starts a `run`. Later ones are `unchanged` while the cursor
@@ -59,7 +59,7 @@ def judge_polls(polls: DataFrame, cursor: str | None, started: DataFrame) -> Dat
 
 
 def outcome_table(store: Store) -> StoredTable:
-    """All polls judged so far. The cursor is a note of the same commit."""
+    """All polls so far, with their outcomes. The cursor is a note of the same commit."""
     return store.table("audit", "ipi_polls", schema=OUTCOMES)
 
 
@@ -68,7 +68,7 @@ def triggering_polls(outcomes: StoredTable) -> DataFrame:
 
 
 def record_polls(outcomes: StoredTable, metadata: DataFrame) -> None:
-    """Judge the polls that are new, going on from the stored cursor."""
+    """Classify the polls that are new, going on from the stored cursor."""
     new = metadata.join(outcomes.read(), "poll_id", "left_anti").dropDuplicates(["poll_id"])
     polls = materialize(new.select(*POLL_ORDER, latest_period("body").alias("latest_period")))
     answered = F.col("latest_period").isNotNull()
@@ -83,7 +83,7 @@ def record_polls(outcomes: StoredTable, metadata: DataFrame) -> None:
     cursor = outcomes.notes.get("cursor")
     started = triggering_polls(outcomes).select("latest_period")
     outcomes.append(
-        judge_polls(polls, cursor, started), cursor=cursor if last_shown is None else last_shown
+        classify_polls(polls, cursor, started), cursor=cursor if last_shown is None else last_shown
     )
     if failures:
         log.warning("%d of %d metadata polls showed no period", failures, count)

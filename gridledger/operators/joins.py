@@ -1,6 +1,6 @@
 """Joining two inputs that both grow with the data.
 
-Spark judges inputs by their compressed size, and market data compresses very well. Left to itself
+Spark measures inputs in compressed bytes, and market data compresses very well. Left to itself
 it would broadcast millions of readings, and overlook a partition that holds millions of copies.
 """
 

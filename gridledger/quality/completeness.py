@@ -53,7 +53,7 @@ def neighbouring_instants(days: DataFrame, *carried: str) -> DataFrame:
 
 
 def generation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which a series skips readings, judged by its own usual step."""
+    """Find the stretches in which a series skips readings, going by its own usual step."""
     days = materialize(instants_by_day(read_table(spark, data_dir, "generation_raw")))
     steps = as_lookup(
         neighbouring_instants(days)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.numeric import zero_if_null
-from gridledger.functions.times import hours_between, is_on_utc_days, utc_day
+from gridledger.functions.times import hours_between, is_on_utc_days, utc_day, utc_month
 from gridledger.models.facts import convert_prices
 from gridledger.models.views import Views
 from gridledger.operators.joins import join_repeated
+from gridledger.operators.ordered import in_overlapping_months
 from gridledger.sinks.store import Store
 from gridledger.sinks.table import StoredTable
 from gridledger.sources.schemas import INSTANT, NUMBER, PRICE_KEY, TEXT, record
@@ -44,10 +45,16 @@ def matches_completed_in(batch: int, inputs: DataFrame, rates: DataFrame) -> Dat
     )
     priced = convert_prices(prices, rates).withColumnRenamed("prices_datetime_utc", "datetime")
     readings = inputs.where(~F.col("is_price")).drop("price_eur_mwh")
+    # Joining on the month of loading too keeps versions that lie far apart from ever being paired.
+    pairs = join_repeated(
+        readings.withColumn("month", utc_month("ingested_at")),
+        in_overlapping_months(priced, "price_ingested_at", MAX_LOAD_GAP_HOURS),
+        [*PRICE_KEY, "month"],
+        on_both_sides=True,
+    )
     output = zero_if_null("actual_generation_mw")
     return (
-        join_repeated(readings, priced, PRICE_KEY, on_both_sides=True)
-        .where(F.greatest("batch", "price_batch") == batch)
+        pairs.where(F.greatest("batch", "price_batch") == batch)
         .where(F.abs(hours_between("ingested_at", "price_ingested_at")) <= MAX_LOAD_GAP_HOURS)
         .withColumns(
             {
