@@ -21,6 +21,7 @@ HIDDEN_DAY_STEP = 5
 
 # Known readings are looked for this far into a neighbouring month.
 MARGIN_HOURS = 24
+SERIES_MONTH = ("month", *SERIES_KEY)
 
 
 def _interpolated(field: str) -> Column:
@@ -31,22 +32,37 @@ def _interpolated(field: str) -> Column:
     return F.coalesce(line, before[field], after[field])
 
 
-def _with_surroundings(readings: DataFrame, value: Column) -> DataFrame:
-    """Add the `usual` value at each time of day, and the known readings `before` and `after`.
-
-    A task sees one month of a series. The last row that it sees also gets the month's `totals`.
-    """
-    series_month = ["month", *SERIES_KEY]
-    placed = (
-        in_overlapping_months(readings, "datetime", MARGIN_HOURS)
-        .withColumn("time_of_day", F.pmod(F.unix_seconds("datetime"), F.lit(SECONDS_PER_DAY)))
-        .repartition(*series_month)
-    )
-    same_time = Window.partitionBy(*series_month, "time_of_day")
+def _with_usual_value(months: DataFrame, value: Column) -> DataFrame:
+    """Add `usual`: the series' mean at the same time of day on the month's other days."""
+    same_time = Window.partitionBy(*SERIES_MONTH, "time_of_day")
     usual = F.try_divide(
         F.sum(value).over(same_time) - F.zeroifnull(value),
         F.count(value).over(same_time) - value.isNotNull().cast("int"),
     )
+    time_of_day = F.pmod(F.unix_seconds("datetime"), F.lit(SECONDS_PER_DAY))
+    return months.withColumn("time_of_day", time_of_day).withColumn("usual", usual)
+
+
+def _holes_and_edges(months: DataFrame, value: Column) -> DataFrame:
+    """Keep the missing readings, their neighbours, and each month's first and last reading.
+
+    The last one gets the `totals` of the month's known readings.
+    """
+    in_time = Window.partitionBy(*SERIES_MONTH).orderBy("datetime")
+    own = F.when(~F.col("is_margin"), value)
+    sums = F.sum(own).over(in_time).alias("mw"), F.count(own).over(in_time).alias("readings")
+    totals = F.when(F.lead("datetime").over(in_time).isNull(), F.struct(*sums))
+    is_edge = F.lag(value).over(in_time).isNull() | F.lead(value).over(in_time).isNull()
+    marked = months.withColumns({"totals": totals, "is_edge": is_edge})
+    return marked.where(value.isNull() | F.col("is_edge"))
+
+
+def _with_surroundings(readings: DataFrame, value: Column) -> DataFrame:
+    """The holes and edges, each with its `usual` value and the known readings `before` and `after`.
+
+    It takes one shuffle, after which a task sees one month of a series at a time.
+    """
+    months = in_overlapping_months(readings, "datetime", MARGIN_HOURS).repartition(*SERIES_MONTH)
     anchor = F.when(
         value.isNotNull(),
         F.struct(
@@ -56,18 +72,11 @@ def _with_surroundings(readings: DataFrame, value: Column) -> DataFrame:
         ),
     )
     before, after = (
-        F.last(anchor, ignorenulls=True).over(rows_before(series_month, [direction("datetime")]))
+        F.last(anchor, ignorenulls=True).over(rows_before(SERIES_MONTH, [direction("datetime")]))
         for direction in (F.asc, F.desc)
     )
-    so_far = Window.partitionBy(*series_month).orderBy("datetime")
-    own = F.when(~F.col("is_margin"), value)
-    totals = F.when(
-        F.lead("datetime").over(so_far).isNull(),
-        F.struct(F.sum(own).over(so_far).alias("mw"), F.count(own).over(so_far).alias("readings")),
-    )
-    return placed.withColumn("usual", usual).withColumns(
-        {"before": before, "totals": totals, "after": after}
-    )
+    kept = _holes_and_edges(_with_usual_value(months, value), value)
+    return kept.withColumns({"before": before, "after": after})
 
 
 def estimate_missing(readings: DataFrame, known: str) -> DataFrame:

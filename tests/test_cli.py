@@ -23,7 +23,7 @@ def test_a_report_can_be_saved(spark, small_dir, tmp_path):
 
 def test_a_job_s_parameters_are_its_options(small_dir, capsys):
     assert cli.main(["ipi_latest_months", small_dir, "--months", "1", "--sectors", "29-30"]) == 0
-    assert capsys.readouterr().out.count("|29-30") == 1
+    assert capsys.readouterr().out.count(" 29-30|") == 1
     options = cli.build_parser().parse_args(["ingest_prices", "in", "--start-date", "2024-03-30"])
     assert (options.start_date, options.end_date) == (date(2024, 3, 30), None)
 

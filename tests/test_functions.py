@@ -40,6 +40,8 @@ CASES = {
         date(2024, 10, 28): at("2024-10-27T23:00"),
     },
     times.local_day_hours: {date(2024, 3, 31): 23, date(2024, 4, 1): 24, date(2024, 10, 27): 25},
+    times.date_key: {date(2024, 2, 29): 20240229, "0001-01-01": 10101, None: 0},
+    times.micros_past_hour: {at("1969-12-31T23:00:01"): 1_000_000, at("2024-03-31T07:00"): 0},
     times.season: {
         date(2023, 12, 1): "winter",
         date(2024, 2, 29): "winter",
