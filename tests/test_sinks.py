@@ -105,6 +105,16 @@ def test_scratch_lies_in_the_shared_folder_until_its_scope_ends(spark, rows):
     assert names(outside) == "abcd"
 
 
+def test_one_machine_makes_its_own_shared_folder_once():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session)
+    assert Path(shared_folder(session)).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
