@@ -1,16 +1,17 @@
 """Intermediate results in the cluster's shared folder, where they outlive lost executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.session import is_single_machine
+from gridledger.session import default_setting, is_single_machine
 from gridledger.sinks.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
@@ -32,13 +33,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Writing them also cuts their lineage and gives Spark their true size to plan joins with.
     """
+    return _store(rows, _scoped_folders.get([]))
+
+
+def _store(rows: DataFrame, scope: list[TemporaryFolder]) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
-    _scoped_folders.get([]).append(folder)
+    scope.append(folder)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and free the disk that it took to get there.
+
+    Shuffle files go as each step ends, and the steps' own results once the last is written.
+    """
+    outer_scope = _scoped_folders.get([])
+    with scratch_scope(), default_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        return _store(compute(), outer_scope)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what the block materializes when it ends, so that endless streams don't pile up."""
