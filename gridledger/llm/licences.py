@@ -51,15 +51,16 @@ COPYRIGHT_LINE = (
     rf"(?:copyright[ \t:]*(?:{COPYRIGHT_SIGN}|\d{{4}}|[<\[{{])|©|\(c\)[ \t]*\d{{4}})[^\n]*"
     rf"(?:{RIGHTS_RESERVED})?"
 )
-# A number that ends a wrapped sentence or continues a name, like "version\n2.0", is no bullet.
-BULLET = r"(?:\d{1,2}|[a-z])[.)](?=[ \t]+\p{L})"
+# A bullet starts a line or a sentence, so the number in "version 3." is none.
+BULLET = r"(?:\d{1,2}|[a-z])[.)](?=\s+\p{L})"
+NO_PART_OF_THE_TERMS = rf"{LINE_START}(?:{COPYRIGHT_LINE}|{BULLET})|[.:;] +\(?{BULLET}"
 PUNCTUATION = r"[^a-z\n\p{L}\p{N}]+"
 
 
 def _canonical_lines(text: Column) -> Column:
     """Lower-case letters and digits in one spelling, still on their lines."""
     lowered = F.lower(F.replace(text, F.lit("&"), F.lit("and")))
-    body = F.regexp_replace(lowered, f"{LINE_START}(?:{COPYRIGHT_LINE}|{BULLET})", "")
+    body = F.regexp_replace(lowered, NO_PART_OF_THE_TERMS, "")
     return reduce(
         lambda letters, pair: F.replace(letters, F.lit(pair[0]), F.lit(pair[1])),
         EQUIVALENT_SPELLINGS.items(),
