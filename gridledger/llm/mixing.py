@@ -23,6 +23,8 @@ MAX_DOMAINS = 64
 WORD_BUCKETS = 2**16
 SMOOTHING = 0.5
 STEPS_PER_WRITE = 8
+# The fit is taken to have stalled if so many steps together have hardly moved it.
+PATIENCE = 4
 
 
 @dataclass(frozen=True)
@@ -138,34 +140,33 @@ def fit_rates(
     with Nesterov momentum, and clips it to its bounds. A domain's squared miss is weighed by one
     over its size, which makes a step of one safe. Goals out of reach give the nearest mixture.
     """
-    tokens = F.col("n_rows") * F.col("n_tokens")
-    shares = [F.try_divide(F.sum(tokens * F.col("rate") * F.col(n)), F.sum(tokens)) for n in columns]
-    start = min(mixture.size, mixture.max_rate)
+    tokens, rate = F.col("n_rows") * F.col("n_tokens"), F.col("rate")
+    shares = [F.try_divide(F.sum(tokens * rate * F.col(name)), F.sum(tokens)) for name in columns]
+    start = float(min(mixture.size, mixture.max_rate))
     rows = memberships.withColumns({"rate": F.lit(start), "former_rate": F.lit(start)})
-    reached = former = rows.agg(*shares).first() if columns else [None]
-    if reached[0] is None:
+    history = [rows.agg(*shares).first() if columns else [None]] * 2
+    if history[0][0] is None:
         return rows.drop("former_rate")
-    sizes = [max(share / start, mixture.tolerance) for share in reached]
-    streak = 0
+    sizes, streak = [max(share / start, mixture.tolerance) for share in history[0]], 0
     for step in range(1, mixture.max_steps + 1):
         momentum = streak / (streak + 3)
-        ahead = [now + momentum * (now - before) for now, before in zip(reached, former)]
+        ahead = [now + momentum * (now - before) for before, now in zip(*history[-2:])]
         pulls = [(goal - share) / size for goal, share, size in zip(goals, ahead, sizes)]
-        moved = (1 + momentum) * F.col("rate") - momentum * F.col("former_rate")
+        moved = (1 + momentum) * rate - momentum * F.col("former_rate")
         moved += sum(F.col(name) * pull for name, pull in zip(columns, pulls))
-        rate = F.least(F.greatest(moved, F.lit(0.0)), F.lit(mixture.max_rate))
-        rows = rows.withColumns({"rate": rate, "former_rate": F.col("rate")})
+        clipped = F.least(F.greatest(moved, F.lit(0.0)), F.lit(mixture.max_rate))
+        rows = rows.withColumns({"rate": clipped, "former_rate": rate})
         if step % STEPS_PER_WRITE == 0:
             rows = materialize(rows)
-        former, reached = reached, rows.agg(*shares).first()
-        if _distance(reached, goals) < mixture.tolerance:
-            break
-        if _distance(reached, former) < mixture.tolerance**2 and not streak:
+        history.append(rows.agg(*shares).first())
+        if _distance(history[-1], goals) < mixture.tolerance:
+            return rows.drop("former_rate")
+        if step > PATIENCE and _distance(history[-1], history[-1 - PATIENCE]) < mixture.tolerance:
             break
         # Momentum is dropped as soon as it stops helping.
-        streak = streak + 1 if _loss(reached, goals, sizes) < _loss(former, goals, sizes) else 0
-    if _distance(reached, goals) >= mixture.tolerance:
-        log.warning("the mixture reaches %s instead of %s", list(reached), list(goals))
+        before, now = (_loss(reached, goals, sizes) for reached in history[-2:])
+        streak = streak + 1 if now < before else 0
+    log.warning("the mixture reaches %s instead of %s", list(history[-1]), list(goals))
     return rows.drop("former_rate")
 
 
@@ -181,7 +182,8 @@ def _goals(classifier: DomainClassifier, mixture: Mixture) -> list[float]:
     weights = dict.fromkeys(classifier.domains, 1.0) if mixture.weights is None else mixture.weights
     if unknown := weights.keys() - set(classifier.domains):
         raise ValueError(f"no labelled text has the domains {sorted(unknown)}")
-    if mixture.size <= 0 or weights and (min(weights.values()) < 0 or not any(weights.values())):
+    is_empty = classifier.domains and not any(weights.values())
+    if mixture.size <= 0 or is_empty or min(weights.values(), default=0) < 0:
         raise ValueError("the size and some weight must be positive, and no weight negative")
     return [mixture.size * weights.get(d, 0) / sum(weights.values()) for d in classifier.domains]
 
