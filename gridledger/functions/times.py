@@ -89,6 +89,11 @@ def date_key(day: Column | str) -> Column:
     return F.zeroifnull(F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day))
 
 
+def days_of_months(days: Collection[int]) -> set[int]:
+    """Date keys that cover the whole months of the given ones."""
+    return {key // 100 * 100 + day for key in days for day in range(1, 32)}
+
+
 def _date_of(key: int) -> Column:
     return F.make_date(F.lit(key // 10_000), F.lit(key // 100 % 100), F.lit(key % 100))
 

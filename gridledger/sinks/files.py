@@ -13,6 +13,7 @@ class Location:
     """A file or folder, addressed by a path or URI as Spark's readers and writers take it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -33,6 +34,13 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, path: str) -> None:
+        """Rename this file or folder to a path on the same file system that doesn't exist yet."""
+        target = Location(self.spark, path)
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"{self.path} can't be moved to {path}")
+
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         draft = self._path.suffix(f".{unique_name('draft')}")

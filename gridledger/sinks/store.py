@@ -5,6 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.sinks.files import TemporaryFolder, unique_name
+from gridledger.sinks.layouts import layout_of
 from gridledger.sinks.scratch import shared_folder
 from gridledger.sinks.table import StoredTable
 
@@ -28,7 +29,7 @@ class Store:
         return self.path(layer, unique_name(name))
 
     def table(self, layer: str, name: str, **options: Any) -> StoredTable:
-        return StoredTable(self.spark, self.path(layer, name), **options)
+        return StoredTable(self.spark, self.path(layer, name), **layout_of(name) | options)
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()
@@ -36,5 +37,5 @@ class Store:
     def publish(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a whole table and return it as read back."""
         table = self.table(layer, name)
-        table.overwrite(rows)
+        table.overwrite(table.gather(rows))
         return table.read()

@@ -7,7 +7,7 @@ making up the table. Until that file exists, readers see the table as it was.
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -27,14 +27,17 @@ PARTITION_COLUMN = "part"
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. Folders are relative to the table's own."""
+    """One version of a table. Folders are relative to the table's own.
+
+    `changed_days` is None if the change may have touched any day.
+    """
 
     version: int = 0
     schema: dict[str, Any] | None = None
     grain: str | None = None
     folders: list[str] = field(default_factory=list)
     journal_folders: list[str] = field(default_factory=list)
-    changed_days: list[int] = field(default_factory=list)
+    changed_days: list[int] | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -56,6 +59,7 @@ class StoredTable:
             takes the columns of whatever is written.
         day: the date that a row belongs to. With it the table is partitioned by `grain`.
         grain: `day`, `month` or `year`. It is fixed by the first commit.
+        order: the columns that each file of a partitioned table is sorted by.
         initial: rows that the table holds before its first commit, which stores them.
     """
 
@@ -67,12 +71,14 @@ class StoredTable:
         *,
         day: Column | None = None,
         grain: str | None = None,
+        order: Sequence[str] = (),
         initial: DataFrame | None = None,
     ):
         self.spark = spark
         self.path = path
         self._fixed_schema = schema
-        self._day = day
+        self.day = day
+        self._order = order
         names = Location(spark, f"{path}/_commits").children()
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self._head = self._read_commit(max(versions)) if versions else Commit()
@@ -115,12 +121,15 @@ class StoredTable:
 
     def days_of(self, rows: DataFrame) -> set[int]:
         """The date keys under which this table would file the rows."""
-        return distinct_days(rows, self._day)
+        return distinct_days(rows, self.day)
 
     def days_changed_since(self, version: int) -> set[int]:
         """The date keys that `rewrite` has been given after that version."""
-        commits = map(self._read_commit, range(version + 1, self.version + 1))
-        return {day for commit in commits for day in commit.changed_days}
+        return {day for commit in self._commits_since(version) for day in commit.changed_days or ()}
+
+    def is_replaced_since(self, version: int) -> bool:
+        """Whether any change after that version went beyond `days_changed_since`."""
+        return any(commit.changed_days is None for commit in self._commits_since(version))
 
     def unused_folders(self) -> list[str]:
         """The folders that only earlier versions or stopped writes refer to.
@@ -142,22 +151,28 @@ class StoredTable:
 
         Rows that were read in load order, or from this table, can be written as they are.
         """
+        if self.day is None:
+            return rows
         labelled = rows.withColumn(PARTITION_COLUMN, self._label())
         return labelled.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)
 
     def create_if_absent(self) -> None:
-        if not self.version:
+        if not self.version or self._initial is not None:
             self.overwrite(self.read())
 
+    def start_over(self, initial: DataFrame) -> None:
+        """Go back to these rows and an empty journal. Others see that only with the next commit."""
+        self._head, self._initial = Commit(self.version), initial
+
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace all rows."""
         self._commit(rows, [], notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
+    def append(self, rows: DataFrame, journal: DataFrame | None = None, **notes: Any) -> None:
         """Add rows without touching the stored files."""
         if self._initial is not None:
             rows = self._conform(rows).unionByName(self._initial)
-        self._commit(rows, self._head.folders, notes)
+        self._commit(rows, self._head.folders, notes, journal)
 
     def rewrite(
         self,
@@ -175,7 +190,8 @@ class StoredTable:
             rows = self._conform(rows).unionByName(self._initial.where(~self._holds(days)))
         replaced = set(self._folders_holding(days))
         kept = [folder for folder in self._head.folders if folder not in replaced]
-        self._commit(rows, kept, notes, journal, days)
+        has_started_over = self.version and self._initial is not None
+        self._commit(rows, kept, notes, journal, None if has_started_over else days)
 
     def _commit(
         self,
@@ -183,7 +199,7 @@ class StoredTable:
         kept_folders: list[str],
         notes: dict[str, Any],
         journal: DataFrame | None = None,
-        changed_days: Collection[int] = (),
+        changed_days: Collection[int] | None = None,
     ) -> None:
         rows = self._conform(rows)
         commit = Commit(
@@ -192,7 +208,7 @@ class StoredTable:
             grain=self._grain,
             folders=kept_folders + self._write_rows(rows),
             journal_folders=self._head.journal_folders + self._write_journal(journal),
-            changed_days=sorted(changed_days),
+            changed_days=None if changed_days is None else sorted(changed_days),
             notes={**self.notes, **notes},
         )
         self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
@@ -201,11 +217,12 @@ class StoredTable:
     def _write_rows(self, rows: DataFrame) -> list[str]:
         folder = unique_name("rows")
         target = f"{self.path}/{folder}"
-        if self._day is None:
+        if self.day is None:
             rows.write.parquet(target)
             return [folder]
         labelled = rows.withColumn(PARTITION_COLUMN, self._label())
-        labelled.write.parquet(target, partitionBy=PARTITION_COLUMN)
+        in_order = labelled.sortWithinPartitions(PARTITION_COLUMN, *self._order)
+        in_order.write.parquet(target, partitionBy=PARTITION_COLUMN)
         return self._partitions_in(folder)
 
     def _partitions_in(self, folder: str) -> list[str]:
@@ -231,7 +248,7 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
 
     def _label(self) -> Column:
-        return F.floor(date_key(self._day) / KEY_DIVISORS[self._grain])
+        return F.floor(date_key(self.day) / KEY_DIVISORS[self._grain])
 
     def _labels_of(self, days: Collection[int]) -> set[int]:
         return {day // KEY_DIVISORS[self._grain] for day in days}
@@ -246,5 +263,8 @@ class StoredTable:
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{version:010d}.json")
 
+    def _commits_since(self, version: int) -> list[Commit]:
+        return [self._read_commit(later) for later in range(version + 1, self.version + 1)]
+
     def _read_commit(self, version: int) -> Commit:
         return Commit(**json.loads(self._commit_file(version).read_text()))

@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -13,7 +14,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-TEXT, NUMBER, INTEGER = StringType(), DoubleType(), LongType()
+TEXT, NUMBER, INTEGER, SMALL_INTEGER = StringType(), DoubleType(), LongType(), IntegerType()
 DATE, INSTANT, FLAG = DateType(), TimestampType(), BooleanType()
 
 READING_KEY = ("datetime", "production_type", "bidding_zone")
