@@ -1,6 +1,6 @@
 """Reading JSON response bodies wholly or not at all."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.numeric import finite_or_null
@@ -8,19 +8,26 @@ from gridledger.functions.numeric import finite_or_null
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's repeated keys count. Spark offers this only for a session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(body: Column | str) -> Column:
     """The body as a variant, or null unless it is exactly one well-formed JSON value.
 
     Spark stops reading after the first value and would overlook what follows it. The body is
-    therefore put in an envelope whose closing field is only reached if nothing else does.
+    therefore put in a list before its own digest, which no body can supply itself, and which
+    comes second only if nothing else does.
     """
-    envelope = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, "values array<variant>, closed boolean", STANDARD_JSON)
+    seal = F.sha2(body, 256)
+    envelope = F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]'))
+    parsed = F.from_json(envelope, "array<variant>", STANDARD_JSON)
 
-    def only_value(read: Column) -> Column:
-        return F.when(read["closed"] & (F.size(read["values"]) == 1), read["values"][0])
+    def only_value(values: Column) -> Column:
+        return F.when(shaped(F.get(values, 1), "string") == seal, F.get(values, 0))
 
-    # Binding the envelope to a lambda variable parses it once instead of once per field.
+    # Binding the envelope to a lambda variable parses it once instead of once per use.
     return F.transform(F.array(parsed), only_value)[0]
 
 

@@ -5,13 +5,14 @@ layer that the loads write is a data folder too, so every model and report also
 Streams don't: they follow files that land and then stay.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridledger.functions.documents import allow_repeated_keys
 from gridledger.sinks.files import Location
 from gridledger.sinks.table import StoredTable
-from gridledger.sources.schemas import SCHEMAS
+from gridledger.sources.schemas import RAW_TABLES, SCHEMAS
 
 
 class BadInput(ValueError):
@@ -30,11 +31,18 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Location(spark, f"{path}.parquet").exists() or StoredTable(spark, path).version > 0
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input with its declared schema."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, days: Collection[int] | None = None
+) -> DataFrame:
+    """Read an input with its declared schema.
+
+    Of a table that the loads have stored, only the partitions that hold the date keys `days` are
+    opened. That spares files, but is no filter.
+    """
+    allow_repeated_keys(spark)
     stored = StoredTable(spark, f"{data_dir}/{name}", SCHEMAS[name])
     if stored.version:
-        return stored.read()
+        return stored.read(days if name in RAW_TABLES else None)
     return spark.read.schema(SCHEMAS[name]).parquet(_files_of(spark, data_dir, name))
 
 
@@ -42,6 +50,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input's files as they land, with its declared schema."""
+    allow_repeated_keys(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     # Spark would otherwise skip a file that lands with a week-old modification time.
     reader = reader.option("maxFileAge", "36500d")
