@@ -68,23 +68,34 @@ def triggering_polls(outcomes: StoredTable) -> DataFrame:
 
 
 def record_polls(outcomes: StoredTable, metadata: DataFrame) -> None:
-    """Classify the polls that are new, going on from the stored cursor."""
-    new = metadata.join(outcomes.read(), "poll_id", "left_anti").dropDuplicates(["poll_id"])
+    """Classify the new polls, going on from the stored cursor.
+
+    A poll that lands out of turn may take the trigger from a later one, so all stored polls from
+    its time on are classified again with it.
+    """
+    stored = outcomes.read()
+    new = metadata.join(stored, "poll_id", "left_anti").dropDuplicates(["poll_id"])
     polls = materialize(new.select(*POLL_ORDER, latest_period("body").alias("latest_period")))
-    answered = F.col("latest_period").isNotNull()
-    count, failures, last_shown = polls.agg(
-        F.count("*"),
-        F.count_if(~answered),
-        F.max_by("latest_period", F.when(answered, F.struct(*POLL_ORDER))),
+    answered, position = F.col("latest_period").isNotNull(), F.struct(*POLL_ORDER)
+    count, failures, earliest = polls.agg(
+        F.count("*"), F.count_if(~answered), F.unix_micros(F.min("polled_at"))
     ).first()
     if not count:
         return
 
-    cursor = outcomes.notes.get("cursor")
-    started = triggering_polls(outcomes).select("latest_period")
-    outcomes.append(
-        classify_polls(polls, cursor, started), cursor=cursor if last_shown is None else last_shown
-    )
+    is_settled = F.col("polled_at") < F.timestamp_micros(F.lit(earliest))
+    settled, overtaken = stored.where(is_settled), stored.where(~is_settled)
+    first_overtaken = overtaken.orderBy(*POLL_ORDER).first() if outcomes.version else None
+    cursor = first_overtaken.cursor_before if first_overtaken else outcomes.notes.get("cursor")
+    polls = polls.union(overtaken.select(*polls.columns))
+    started = settled.where(F.col("outcome") == "run").select("latest_period")
+    classified = classify_polls(polls, cursor, started)
+    last_shown = F.max_by("latest_period", F.when(answered, position))
+    (cursor,) = polls.agg(F.coalesce(last_shown, F.lit(cursor))).first()
+    if first_overtaken:
+        outcomes.overwrite(settled.union(classified), cursor=cursor)
+    else:
+        outcomes.append(classified, cursor=cursor)
     if failures:
         log.warning("%d of %d metadata polls showed no period", failures, count)
 

@@ -1,18 +1,17 @@
 """The whole flow in one job."""
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.ingest.fx import append_history, replace_yesterdays
 from gridledger.ingest.loads import REPLACING_LOADS
-from gridledger.ingest.raw_tables import raw_table
+from gridledger.ingest.raw_tables import copy_lookups, raw_table
 from gridledger.plans.single_models import publish_cost_mart
 from gridledger.plans.warehouse import Warehouse
 from gridledger.quality.gates import source_freshness
 from gridledger.session import side_by_side
 from gridledger.sinks.store import Store
-from gridledger.sources.schemas import LOOKUPS
 from gridledger.sources.tables import read_table
 
 
@@ -26,10 +25,6 @@ def load_all_sources(store: Store, data_dir: str) -> None:
         append_history(table, responses)
         replace_yesterdays(table, responses)
 
-    def load_lookups() -> None:
-        for name in LOOKUPS:
-            store.table("raw", name).overwrite(read_table(spark, data_dir, name))
-
     side_by_side(
         spark,
         [
@@ -37,7 +32,7 @@ def load_all_sources(store: Store, data_dir: str) -> None:
             lambda: REPLACING_LOADS["ingest_prices"].run(store, data_dir),
             lambda: REPLACING_LOADS["ipi_ingest"].run(store, data_dir),
             load_rates,
-            load_lookups,
+            lambda: copy_lookups(store, data_dir),
         ],
     )
 
@@ -56,7 +51,7 @@ def feeds_to_marts(
     store = Store(spark, out_dir)
     load_all_sources(store, data_dir)
 
-    raw_dir, checked_at = store.path("raw"), checked_at or datetime.now(timezone.utc)
+    raw_dir = store.path("raw")
     warehouse = Warehouse(spark, raw_dir, store.root)
     warehouse.build()
     side_by_side(

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.times import utc_day
-from gridledger.ingest.ipi import replace_periods
-from gridledger.ingest.raw_tables import raw_table
+from gridledger.ingest.ipi import receipts, replace_periods
+from gridledger.ingest.raw_tables import raw_table, starting_rows
 from gridledger.ingest.sensor import outcome_table, record_polls, triggering_polls
 from gridledger.operators.ordered import with_previous
 from gridledger.sinks.store import Store
+from gridledger.sinks.table import StoredTable
 from gridledger.sources.tables import read_table, stream_table
 from gridledger.streaming.runner import Pace, run_batches
 
@@ -25,19 +26,37 @@ def releases_seen_by(polls: DataFrame, feed: DataFrame) -> DataFrame:
     return followed.where("is_poll").select(F.col("newest").alias("published_at"))
 
 
+def load_picked_releases(table: StoredTable, outcomes: StoredTable, data_dir: str) -> None:
+    """Make the table hold the releases that the triggers pick, of which there is one per period.
+
+    All stored triggers count, so a stop between trigger and load is made up for. A late poll or
+    release can withdraw an earlier pick. What that release replaced then has to come back, so the
+    table is loaded afresh, from its starting rows and all other releases, in one commit.
+    """
+    feed, release = read_table(table.spark, data_dir, "ipi_feed"), F.unix_micros("published_at")
+    seen = releases_seen_by(triggering_polls(outcomes), feed)
+    (picked,) = seen.agg(F.sort_array(F.collect_set(release))).first()
+    wanted = set(picked)
+    if withdrawn := set(table.notes.get("picked", [])) - wanted:
+        (loaded,) = receipts(table).agg(F.collect_set(release)).first()
+        wanted |= set(loaded) - withdrawn
+        table.start_over(starting_rows(table.spark, data_dir, "ipi_raw"))
+    replace_periods(table, feed.where(release.isin(sorted(wanted))), picked=picked)
+
+
 def ipi_sensor_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Watch the metadata polls and load the newest release whenever a new period appears."""
     store = Store(spark, out_dir)
     outcomes, table = outcome_table(store), raw_table(store, data_dir, "ipi_raw")
+    if outcomes.version:
+        # Responses may have landed since the last run, even if no poll has.
+        load_picked_releases(table, outcomes, data_dir)
 
     def handle(polls: DataFrame, _batch: int) -> None:
         record_polls(outcomes, polls)
-        # All stored triggers count, so a stop between trigger and load is made up for.
-        feed = read_table(spark, data_dir, "ipi_feed")
-        wanted = releases_seen_by(triggering_polls(outcomes), feed)
-        replace_periods(table, feed.join(wanted, "published_at", "left_semi"))
+        load_picked_releases(table, outcomes, data_dir)
 
     metadata = stream_table(spark, data_dir, "ipi_metadata", pace.files_per_batch)
     return run_batches(metadata, table, handle, pace)

@@ -3,13 +3,16 @@
 import json
 import logging
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from gridledger.ingest import fx, lookups, market, sensor
+from gridledger.ingest import fx, ipi, lookups, market, sensor
 from gridledger.jobs import JOBS
 from gridledger.quality.idempotency import reload_idempotency_check
 from gridledger.sinks.store import Store
+from gridledger.sources.fx_feed import fx_decode
 from gridledger.sources.ipi_feed import decode_index_files
 from gridledger.sources.schemas import LOOKUPS
 from tests.compare import assert_same_table, bag, sql_result
@@ -47,6 +50,55 @@ def test_a_feed_that_lands_in_parts_is_loaded_once(spark, tmp_path, out_dir, job
     assert Store(spark, out_dir).table("raw", table).version == 2
 
 
+@pytest.mark.parametrize("job", REPLAYS)
+def test_a_feed_that_lands_newest_first_equals_the_ordered_replay(spark, tmp_path, out_dir, job):
+    table, feed, replay = REPLAYS[job]
+    data_dir = write_tables(tmp_path, **{table: ODD[table]})
+    responses = sorted(ODD[feed], key=load_order)
+    for part in (responses[len(responses) * 2 // 3 :], responses[::2], responses):
+        land(data_dir, feed, part)
+        result = JOBS[job](spark, data_dir, out_dir)
+    assert bag(result) == bag(replay(ODD[table], ODD[feed]))
+
+
+def test_a_late_run_leaves_the_stray_rows_of_a_newer_one(spark, tmp_path, out_dir):
+    instant, first, second = at("2024-05-01T12:00"), at("2024-05-02T12:00"), at("2024-05-09T12:00")
+    feed = [
+        (1, first, None, None, "A", first, [(instant, 1.0)]),
+        (2, second, None, None, "A", second, [(instant, 2.0), (second - DAY, 3.0)]),
+    ]
+    data_dir = write_tables(tmp_path, price_feed=feed, prices_raw=[(instant, 0.5, "A", instant)])
+    for start_date, prices in [(date(2024, 5, 7), [0.5, 2.0, 3.0]), (None, [1.0, 2.0, 3.0])]:
+        loaded = market.ingest_prices(spark, data_dir, out_dir, start_date)
+        assert sorted(row.price_eur_mwh for row in loaded.collect()) == prices
+
+
+def test_loaded_files_are_in_time_order(spark, odd_dir, out_dir):
+    market.market_daily_ingest(spark, odd_dir, out_dir)
+    files = list(Path(out_dir, "raw").glob("*/rows-*/*/*.parquet"))
+    instants = [pq.ParquetFile(file).read()["datetime"].to_pylist() for file in files]
+    assert files and all(each == sorted(each) for each in instants)
+
+
+def test_the_index_load_can_be_narrowed_to_sectors_and_months(spark, tmp_path):
+    periods, now = ["2023M12", "2024M01", "2024M02", "2024M13"], at("2024-05-01")
+    data = [{"key": [sector, period]} for sector in ("28", "29") for period in periods]
+    data_dir = write_tables(tmp_path, ipi_feed=[(1, now, now, json.dumps({"data": data}))])
+    assert ipi.ipi_ingest(spark, data_dir).count() == 8
+    loaded = ipi.ipi_ingest(spark, data_dir, months=2, sectors=["29"]).select("nace_code", "period")
+    assert sorted(loaded.collect()) == [("29", "2024M01"), ("29", "2024M02")]
+
+
+def test_a_body_may_repeat_a_key_but_not_go_on_after_its_end(spark, tmp_path):
+    # The bodies, all but the first corrupted, are made up for the test.
+    good = '{"date":"2024-05-01","base":"EUR","quote":"SEK","rate":11.2}'
+    endings = ['],"closed":true}', "]", ',"x"]', "," + good]
+    bodies = [good[:-1] + ',"x":1,"x":2}', *(good + ending for ending in endings)]
+    feed = [(n, "latest", "EUR", "SEK", at("2024-05-02"), body) for n, body in enumerate(bodies)]
+    decoded = fx_decode(spark.newSession(), write_tables(tmp_path, fx_feed=feed))
+    assert [row.status for row in sorted(decoded.collect())] == ["ok", *["unreadable"] * 4]
+
+
 @pytest.mark.parametrize("job", REPLAYS)
 def test_a_missing_raw_table_is_created(spark, tmp_path, job):
     _, feed, replay = REPLAYS[job]
@@ -152,6 +204,13 @@ def test_the_sensor_goes_on_from_its_cursor(spark, tmp_path, odd_dir, out_dir):
     assert_same_table(outcomes, sql_result(odd_dir, "ipi_new_period_sensor"))
 
 
+def test_the_sensor_takes_polls_in_any_order(spark, tmp_path, odd_dir, out_dir):
+    for part in range(3):
+        land(tmp_path, "ipi_metadata", ODD["ipi_metadata"][part::3])
+        outcomes = sensor.ipi_new_period_sensor(spark, str(tmp_path), out_dir)
+    assert_same_table(outcomes, sql_result(odd_dir, "ipi_new_period_sensor"))
+
+
 def test_landed_index_files_are_decoded_or_quarantined(spark, tmp_path, out_dir):
     # The bodies, one of them cut off, are made up for the test.
     whole = json.dumps({"data": [{"key": ["28"], "values": [" 1e2 ", "..", "101,4", None]}]})
