@@ -36,6 +36,7 @@ OPTION_FORMATS: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
     int: {"type": positive_integer},
+    int | None: {"type": positive_integer},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
@@ -53,11 +54,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--poll-seconds", type=positive_integer, help="keep looking for files")
         return
     required = parameter.default is parameter.empty
-    default = datetime.now(timezone.utc) if parameter.name == "checked_at" else parameter.default
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         required=required,
-        default=default,
+        default=parameter.default,
         help=None if required else "default: %(default)s",
         **OPTION_FORMATS[parameter.annotation],
     )

@@ -1,6 +1,6 @@
 """What is missing from the raw tables, and what arrives late."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.text import HEADER_SEPARATOR
@@ -54,7 +54,11 @@ def neighbouring_instants(days: DataFrame, *carried: str) -> DataFrame:
 
 def generation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which a series skips readings, going by its own usual step."""
-    days = materialize(instants_by_day(read_table(spark, data_dir, "generation_raw")))
+    return gaps_in(read_table(spark, data_dir, "generation_raw"))
+
+
+def gaps_in(generation_raw: DataFrame) -> DataFrame:
+    days = materialize(instants_by_day(generation_raw))
     steps = as_lookup(
         neighbouring_instants(days)
         .groupBy(*SERIES_KEY, "distance")
@@ -143,6 +147,11 @@ def ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tidied(name: Column | str) -> Column:
+    """A name without the case, padding and measure suffix in which its spellings differ."""
+    return F.lower(F.trim(F.substring_index(name, HEADER_SEPARATOR, 1)))
+
+
 def unlisted_values(series: DataFrame, field: str, lookup: DataFrame) -> DataFrame:
     """The values of `field` that its lookup lacks, each with the listed value it may mean."""
     values = series.groupBy(field).agg(
@@ -153,10 +162,9 @@ def unlisted_values(series: DataFrame, field: str, lookup: DataFrame) -> DataFra
     suggestions = lookup.groupBy(F.lower(field).alias("folded")).agg(
         F.min(field).alias("suggestion")
     )
-    tidied = F.lower(F.trim(F.substring_index(field, HEADER_SEPARATOR, 1)))
     return (
         values.join(lookup, field, "left_anti")
-        .join(suggestions, tidied == F.col("folded"), "left")
+        .join(suggestions, tidied(field) == F.col("folded"), "left")
         .withColumnRenamed(field, "raw_value")
         .select(F.lit(field).alias("field_name"), "*")
         .drop("folded")

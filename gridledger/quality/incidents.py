@@ -1,27 +1,34 @@
 """Everything that has gone wrong, as one table of alerts for whoever is on call."""
 
-from datetime import datetime
-from functools import reduce
+from datetime import datetime, timezone
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.documents import parse_document
 from gridledger.functions.times import local_day
-from gridledger.ingest.market import GENERATION, PRICES, Dataset, receipts_for, run_log
+from gridledger.ingest.market import GENERATION, PRICES, RECEIPT, receipts_for, run_log
+from gridledger.ingest.raw_tables import unloaded
 from gridledger.models.views import Views
-from gridledger.quality.gates import DEFAULT_CHECK_TIME, check_sector_codes, check_sources
+from gridledger.quality.gates import check_sector_codes, check_sources
+from gridledger.session import side_by_side
+from gridledger.sinks.scratch import materialize
 from gridledger.sinks.store import Store
 from gridledger.sources.fx_feed import rate_records, record_status
 from gridledger.sources.ipi_feed import latest_period
 from gridledger.sources.schemas import DATE, INSTANT, INTEGER, TEXT, record
-from gridledger.sources.tables import distinct_responses
 
 ALERT_KEY = ["source", "problem", "severity", "local_day"]
 ALERTS = record(
     source=TEXT, problem=TEXT, severity=TEXT, local_day=DATE, affected=INTEGER, raised_at=INSTANT
 )
 
+# The journal has a row per response that has been examined, with a receipt if it is a market's.
+EXAMINED = f"feed string, {RECEIPT}"
+MARKET_FEEDS = {dataset.feed: dataset for dataset in (GENERATION, PRICES)}
+FEEDS = (*MARKET_FEEDS, "fx_feed", "ipi_feed", "ipi_metadata")
+
 
 def _incidents(
     rows: DataFrame,
@@ -36,12 +43,11 @@ def _incidents(
     return rows.select(*values).toDF(*ALERT_KEY, "affected")
 
 
-def _market_incidents(views: Views, dataset: Dataset) -> DataFrame:
-    runs = run_log(receipts_for(dataset, distinct_responses(views.table(dataset.feed))))
+def _run_incidents(feed: str, run_receipts: DataFrame) -> DataFrame:
     has_failed = F.col("status") == "failed"
     return _incidents(
-        runs.where(F.col("zones_empty") > 0),
-        source=dataset.feed,
+        run_log(run_receipts).where(F.col("zones_empty") > 0),
+        source=feed,
         problem=F.when(has_failed, "empty_run").otherwise("silent_zone"),
         at=F.col("run_at"),
         severity=F.when(has_failed, "error").otherwise("warn"),
@@ -49,19 +55,34 @@ def _market_incidents(views: Views, dataset: Dataset) -> DataFrame:
     )
 
 
-def feed_incidents(views: Views) -> list[DataFrame]:
-    """Runs and zones that returned nothing, and responses that can't be used."""
-    rates = rate_records(distinct_responses(views.table("fx_feed")))
-    bad_rates = rates.withColumn("status", record_status()).where(F.col("status") != "ok")
-    bad_bodies = distinct_responses(views.table("ipi_feed")).where(parse_document("body").isNull())
-    polls = views.table("ipi_metadata").dropDuplicates(["poll_id"])
-    bad_polls = polls.where(latest_period("body").isNull())
-    return [
-        *(_market_incidents(views, dataset) for dataset in (GENERATION, PRICES)),
-        _incidents(bad_rates, "fx_feed", F.col("status"), F.col("fetched_at")),
-        _incidents(bad_bodies, "ipi_feed", "unreadable", F.col("fetched_at")),
-        _incidents(bad_polls, "ipi_metadata", "no_period", F.col("polled_at")),
-    ]
+def _body_incidents(feed: str, responses: DataFrame) -> DataFrame:
+    if feed == "fx_feed":
+        bad = rate_records(responses).withColumn("problem", F.nullif(record_status(), F.lit("ok")))
+    elif feed == "ipi_feed":
+        bad = responses.withColumn("problem", F.when(parse_document("body").isNull(), "unreadable"))
+    else:
+        bad = responses.withColumn("problem", F.when(latest_period("body").isNull(), "no_period"))
+    return _incidents(bad.dropna(subset="problem"), feed, F.col("problem"), F.col("fetched_at"))
+
+
+def examine_feed(views: Views, feed: str, journal: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """The incidents among a feed's new responses, and their journal rows; None if it has none.
+
+    Runs and zones may return nothing, and bodies may be unusable. A run that lands in parts is
+    judged with the receipts of its earlier parts, so no body is decoded twice.
+    """
+    examined = journal.where(F.col("feed") == feed).drop("feed")
+    as_responses = {"poll_id": "response_id", "polled_at": "fetched_at"}
+    new = unloaded(views.table(feed).withColumnsRenamed(as_responses), examined)
+    if new is None:
+        return None
+    if feed in MARKET_FEEDS:
+        noted = materialize(receipts_for(MARKET_FEEDS[feed], new))
+        same_runs = examined.join(noted.select("run_at").distinct(), "run_at", "left_semi")
+        incidents = _run_incidents(feed, noted.unionByName(same_runs))
+    else:
+        noted, incidents = new.select("response_id"), _body_incidents(feed, new)
+    return incidents, noted.withColumn("feed", F.lit(feed))
 
 
 def table_incidents(views: Views, checked_at: datetime) -> list[DataFrame]:
@@ -79,22 +100,31 @@ def failure_alerts(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    checked_at: datetime = DEFAULT_CHECK_TIME,
+    checked_at: datetime | None = None,
     raw_dir: str | None = None,
 ) -> DataFrame:
     """Raise an alert for each kind of failure that a source has had, at most once a day.
 
     Alerts are only ever added, so a notifier can pass on those with a `raised_at` after its last
     visit. `affected` counts the zones, records or rows concerned when the alert was raised.
-    The raw tables are read from `raw_dir` if they don't lie beside the feeds.
+    The raw tables are read from `raw_dir` if they don't lie beside the feeds, and are judged as
+    of `checked_at`, or now. Only responses that no earlier run has examined are read.
     """
     feeds, tables = Views(spark, data_dir), Views(spark, raw_dir or data_dir)
-    incidents = reduce(DataFrame.union, feed_incidents(feeds) + table_incidents(tables, checked_at))
+    checked_at = checked_at or datetime.now(timezone.utc)
     alerts = Store(spark, out_dir).table("audit", "alerts", schema=ALERTS)
+    journal = alerts.journal(EXAMINED)
+    found = side_by_side(spark, [partial(examine_feed, feeds, feed, journal) for feed in FEEDS])
+    incidents, examined = table_incidents(tables, checked_at), journal.limit(0)
+    for of_feed, noted in filter(None, found):
+        incidents.append(of_feed)
+        examined = examined.unionByName(noted, allowMissingColumns=True)
     alerts.append(
-        incidents.groupBy(*ALERT_KEY)
+        reduce(DataFrame.union, incidents)
+        .groupBy(*ALERT_KEY)
         .agg(F.sum("affected").alias("affected"))
         .join(alerts.read(), ALERT_KEY, "left_anti")
-        .withColumn("raised_at", F.lit(checked_at))
+        .withColumn("raised_at", F.lit(checked_at)),
+        journal=examined,
     )
     return alerts.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridledger.functions.times import days_between, is_on_utc_days, local_day
 from gridledger.ingest.market import GENERATION, PRICES, Dataset, replace_windows
 from gridledger.ingest.raw_tables import raw_table
-from gridledger.quality.completeness import generation_gaps, price_day_completeness
+from gridledger.quality.completeness import gaps_in, price_day_completeness, tidied
 from gridledger.session import side_by_side
 from gridledger.sinks.store import Store
 from gridledger.sources.tables import read_table
@@ -32,13 +32,18 @@ def date_ranges(days: DataFrame) -> DataFrame:
 
 
 def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The start and end dates of the backfills that would fill each zone's holes, and no more."""
+    """The start and end dates of the backfills that would fill each zone's holes, and no more.
+
+    A reading fills its series under any spelling of its production type.
+    """
+    readings = read_table(spark, data_dir, GENERATION.table)
+    gaps = gaps_in(readings.withColumn("production_type", tidied("production_type")))
     first_missing, last_missing = (
         F.timestamp_seconds(F.unix_seconds("last_before") + F.col("step_seconds") * steps)
         for steps in (1, F.col("missing_readings"))
     )
     gap_days = days_between(local_day(first_missing), local_day(last_missing))
-    generation = generation_gaps(spark, data_dir).select(
+    generation = gaps.select(
         F.lit(GENERATION.name).alias("dataset"), "bidding_zone", F.explode(gap_days).alias("day")
     )
     prices = (

@@ -1,8 +1,8 @@
--- uses: generation_gaps, price_day_completeness
+-- uses: gaps_of_tidied_types, price_day_completeness
 WITH holes AS (
     SELECT bidding_zone, last_before + to_seconds(step_seconds) AS first_missing,
            last_before + to_seconds(step_seconds * missing_readings) AS last_missing
-    FROM generation_gaps
+    FROM gaps_of_tidied_types
 ), wanted AS (
     SELECT 'generation' AS dataset, bidding_zone,
            unnest(generate_series(

@@ -4,9 +4,11 @@ from datetime import date
 
 import pytest
 
+from gridledger.models.views import Views
 from gridledger.quality.gates import source_freshness
-from gridledger.quality.incidents import failure_alerts
+from gridledger.quality.incidents import EXAMINED, FEEDS, examine_feed, failure_alerts
 from gridledger.quality.repairs import backfill_plan
+from gridledger.sinks.store import Store
 from tests.compare import records
 from tests.tables import DAY, HOUR, at, land, write_tables
 
@@ -51,3 +53,30 @@ def test_a_backfill_is_planned_for_each_stretch_of_incomplete_days(spark, tmp_pa
         ("prices", "A", date(2024, 3, 30), date(2024, 4, 1), 2),
         ("prices", "A", date(2024, 4, 2), date(2024, 4, 3), 1),
     ]
+
+
+def test_a_misspelt_type_plans_no_backfill(spark, tmp_path):
+    misspelt = {0: "wind ", 1: "wind ", 2: "wind ", 1_400: "wind ", 700: "Wind - Net Output"}
+    rows = [(LOADED + n * HOUR, misspelt.get(n, "Wind"), 1.0, "A", LOADED) for n in range(1_440)]
+    assert backfill_plan(spark, write_tables(tmp_path, generation_raw=rows)).isEmpty()
+
+
+def test_freshness_is_judged_as_of_now_by_default(spark, tmp_path):
+    data_dir = write_tables(tmp_path, prices_raw=[(LOADED, 1.0, "A", at("2025-01-01"))])
+    prices = source_freshness(spark, data_dir).where("source_name = 'prices_raw'").first()
+    assert prices.status == "error" and prices.age_hours > 0
+    assert failure_alerts(spark, data_dir).where("source = 'prices_raw'").first().problem == "stale"
+
+
+def test_no_response_is_examined_twice(spark, odd_dir, out_dir):
+    failure_alerts(spark, odd_dir, out_dir)
+    journal = Store(spark, out_dir).table("audit", "alerts").journal(EXAMINED)
+    assert not any(examine_feed(Views(spark, odd_dir), feed, journal) for feed in FEEDS)
+
+
+def test_a_run_that_lands_in_parts_is_judged_as_a_whole(spark, tmp_path, out_dir):
+    data_dir, run = write_tables(tmp_path), (LOADED, None, None)
+    for response in [(1, *run, "A", LOADED, [(LOADED, 1.0)]), (2, *run, "B", LOADED, [])]:
+        land(data_dir, "price_feed", [response])
+        alerts = failure_alerts(spark, data_dir, out_dir, LOADED).where("source = 'price_feed'")
+    assert [alert.problem for alert in alerts.collect()] == ["silent_zone"]
