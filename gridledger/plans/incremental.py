@@ -1,109 +1,101 @@
 """Keeping facts and the cost mart current by redoing only what new raw rows affect."""
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.functions.times import is_among, is_on_utc_days, utc_day
+from gridledger.functions.times import days_of_months, is_among, is_on_utc_days, utc_day
 from gridledger.ingest.loads import REPLACING_LOADS
 from gridledger.models import facts, marts, staging, weighted
 from gridledger.models.views import Views
 from gridledger.operators.instants import without_instants_of
-from gridledger.plans.batches import Batch, pending_batches
+from gridledger.plans.batches import Arrival, arrivals, batch_number
 from gridledger.session import side_by_side
 from gridledger.sinks.store import Store
 from gridledger.sinks.table import StoredTable, distinct_days
 from gridledger.sources.schemas import READING_KEY
 
-# The load times at which batches 2, 3 and 4 begin, unless the caller gives others.
-BATCH_CUTS = (
-    datetime(2024, 1, 1, tzinfo=timezone.utc),
-    datetime(2024, 10, 1, tzinfo=timezone.utc),
-    datetime(2024, 10, 27, tzinfo=timezone.utc),
-)
 COST_MART_KEY = ("month", "bidding_zone_id")
 
 
 def merge_generation(
-    fact: StoredTable, raw: DataFrame, zones: DataFrame, types: DataFrame, batch: Batch
+    fact: StoredTable, arrival: Arrival, views: Views, cuts: Sequence[datetime]
 ) -> None:
-    """Replace the fact's rows for the keys in a batch, which is newer than all before it."""
-    if fact.has_batch(batch.number):
-        return
-    new_raw = raw.where(batch.holds("ingested_at"))
-    staged = staging.stage_generation(new_raw)
-    rows = facts.generation_fact(staged, zones, types).withColumn("last_batch", F.lit(batch.number))
+    """Replace the fact's rows for the keys that an arrival holds.
+
+    A file may have landed late. So its rows compete with all known rows of their days that were
+    loaded no earlier than its first; when files land in order, these are just its own.
+    """
+    days = distinct_days(arrival.new["generation_raw"], utc_day("datetime"))
+    rivals = arrival.known["generation_raw"].where(
+        (F.col("ingested_at") >= arrival.first_load) & is_on_utc_days("datetime", days)
+    )
+    rows = facts.generation_fact(
+        staging.stage_generation(rivals), *map(views.table, ("bidding_zones", "production_types"))
+    ).withColumn("last_batch", batch_number(F.col("generation_ingested_at"), cuts))
     instant, series = "generation_datetime_utc", ["production_type", "bidding_zone_id"]
-    new_keys = new_raw.select(*READING_KEY).toDF(instant, *series)
+    keys = rivals.select(*READING_KEY).toDF(instant, *series)
 
     def replace_keys(stored: DataFrame) -> DataFrame:
-        return fact.gather(rows).unionByName(without_instants_of(stored, new_keys, series, instant))
+        return fact.gather(rows).unionByName(without_instants_of(stored, keys, series, instant))
 
-    fact.rewrite(distinct_days(new_raw, utc_day("datetime")), replace_keys, **batch.notes)
+    fact.rewrite(days, replace_keys, journal=arrival.progress)
 
 
 def fct_generation_incremental(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    cuts: Sequence[datetime] = BATCH_CUTS,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cuts: Sequence[datetime] = ()
 ) -> DataFrame:
-    """Merge the raw rows loaded since the last finished batch into the generation fact."""
+    """Merge the raw files that have landed since the last run into the generation fact.
+
+    They are taken in batches that start at the load times in `cuts`, each with its own commit.
+    """
     views = Views(spark, data_dir)
     raw, zones, types = map(views.table, ("generation_raw", "bidding_zones", "production_types"))
     columns = facts.generation_fact(views.staged_generation(), zones, types).schema
     fact = Store(spark, out_dir).table(
-        "intermediate",
-        "fct_generation_incremental",
-        schema=columns.add("last_batch", "integer"),
-        day=utc_day("generation_datetime_utc"),
+        "intermediate", "fct_generation_incremental", schema=columns.add("last_batch", "integer")
     )
-    for batch in pending_batches(fact, raw, cuts):
-        merge_generation(fact, raw, zones, types, batch)
+    for arrival in arrivals(fact, {"generation_raw": raw}, cuts):
+        merge_generation(fact, arrival, views, cuts)
     fact.create_if_absent()
     return fact.read()
 
 
-def restate_prices(fact: StoredTable, prices: DataFrame, rates: DataFrame, batch: Batch) -> None:
-    """Convert anew the days for which a batch brings a staged price or rate."""
-    if fact.has_batch(batch.number):
-        return
-    is_new, is_known = batch.holds("price_ingested_at"), batch.has_arrived("price_ingested_at")
-    new_rate_days = facts.conversion_rates(rates.where(is_new)).select("rate_date")
-    new_price_days = prices.where(is_new).select(utc_day("prices_datetime_utc"))
-    days = distinct_days(new_rate_days.union(new_price_days), "rate_date")
+def restate_prices(fact: StoredTable, arrival: Arrival, cuts: Sequence[datetime]) -> None:
+    """Convert anew the days for which an arrival brings a price or a rate."""
+    new_rates = facts.conversion_rates(staging.stage_rates(arrival.new["fx_rates_raw"]))
+    new_price_days = arrival.new["prices_raw"].select(utc_day("datetime"))
+    days = distinct_days(new_rates.select("rate_date").union(new_price_days), "rate_date")
 
     is_touched = is_on_utc_days("prices_datetime_utc", days)
+    prices = staging.stage_prices(arrival.known["prices_raw"]).where(is_touched)
     last_load = F.greatest("price_ingested_at", "rate_ingested_at")
     restated = (
-        facts.convert_prices(prices.where(is_known & is_touched), rates.where(is_known))
-        .withColumn("last_batch", batch.number_of(last_load))
+        facts.convert_prices(prices, staging.stage_rates(arrival.known["fx_rates_raw"]))
+        .withColumn("last_batch", batch_number(last_load, cuts))
         .drop("rate_ingested_at")
     )
-    fact.rewrite(days, lambda old: old.where(~is_touched).unionByName(restated), **batch.notes)
+    fact.rewrite(
+        days, lambda old: old.where(~is_touched).unionByName(restated), journal=arrival.progress
+    )
 
 
 def fct_prices_incremental(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    cuts: Sequence[datetime] = BATCH_CUTS,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cuts: Sequence[datetime] = ()
 ) -> DataFrame:
-    """Bring new prices and rates into the price fact, restating days whose rate comes late."""
+    """Bring new prices and rates into the price fact, restating days whose rate comes late.
+
+    New files are taken in batches that start at the load times in `cuts`.
+    """
     views = Views(spark, data_dir)
-    prices, rates = views.staged_prices(), views.staged_rates()
-    fact = Store(spark, out_dir).table(
-        "intermediate",
-        "fct_prices_incremental",
-        schema=facts.price_fact(prices, rates).schema.add("last_batch", "integer"),
-        day=utc_day("prices_datetime_utc"),
-    )
-    loads = prices.select("price_ingested_at").union(rates.select("price_ingested_at"))
-    for batch in pending_batches(fact, loads.toDF("ingested_at"), cuts):
-        restate_prices(fact, prices, rates, batch)
+    columns = views.sek_prices().schema.add("last_batch", "integer")
+    fact = Store(spark, out_dir).table("intermediate", "fct_prices_incremental", schema=columns)
+    sources = {name: views.table(name) for name in ("prices_raw", "fx_rates_raw")}
+    for arrival in arrivals(fact, sources, cuts):
+        restate_prices(fact, arrival, cuts)
     fact.create_if_absent()
     return fact.read()
 
@@ -115,15 +107,14 @@ def refresh_cost_mart(
     sources = (generation, prices, rates)
     seen_versions = mart.notes.get("source_versions", [0] * len(sources))
     changed = (table.days_changed_since(seen) for table, seen in zip(sources, seen_versions))
-    months = {day // 100 for days in changed for day in days}
-    if not months:
+    days = days_of_months(set().union(*changed))
+    if not days:
         return
 
-    days = [month * 100 + day for month in months for day in range(1, 32)]
     sek_prices = facts.price_fact(
         staging.stage_prices(prices.read(days)), staging.stage_rates(rates.read(days))
     )
-    first_days = [month * 100 + 1 for month in months]
+    first_days = [day for day in days if day % 100 == 1]
     is_touched = is_among("month", first_days)
     market = weighted.weighted_prices(generation.read(days), sek_prices)
     rebuilt = marts.cost_mart(market.where(is_touched))

@@ -8,9 +8,11 @@ from gridledger.jobs import JOBS
 from gridledger.plans.incremental import cost_mart_incremental, fct_prices_incremental
 from gridledger.sinks.store import Store
 from gridledger.sinks.table import GRAIN_SETTING
+from gridledger.sources.tables import BadInput
 from tests.compare import assert_same_table, sql_result
 from tests.odd_data import odd_tables
 from tests.replay import REPLAYS
+from tests.settings import LOAD_CUTS, as_stated
 from tests.stops import stopped_at
 from tests.tables import HOUR, as_dicts, at, land, write_tables
 
@@ -19,11 +21,11 @@ from tests.tables import HOUR, as_dicts, at, land, write_tables
 @pytest.mark.parametrize("job", ["fct_generation_incremental", "fct_prices_incremental"])
 def test_facts_resume_at_the_first_unfinished_batch(spark, odd_dir, out_dir, job, after_commit):
     with stopped_at(job, 3, after_commit=after_commit):
-        JOBS[job](spark, odd_dir, out_dir)
+        as_stated(job)(spark, odd_dir, out_dir)
     store = Store(spark, out_dir)
     old_files = store.table("intermediate", job).read([20190101]).inputFiles()
 
-    assert_same_table(JOBS[job](spark, odd_dir, out_dir), sql_result(odd_dir, job))
+    assert_same_table(as_stated(job)(spark, odd_dir, out_dir), sql_result(odd_dir, job))
     fact = store.table("intermediate", job)
     assert fact.version == 4
     assert old_files and fact.read([20190101]).inputFiles() == old_files
@@ -37,7 +39,7 @@ def test_a_later_run_takes_in_the_rows_loaded_since(spark, tmp_path, odd_dir, ou
     for is_late in (False, True):
         for name, rows in growing.items():
             land(data_dir, name, [r for r in rows if (r["ingested_at"] > cut) == is_late])
-        result = job(spark, data_dir, out_dir, cuts=[])
+        result = job(spark, data_dir, out_dir, cuts=[cut])
     assert {row.last_batch for row in result.collect()} == {1, 2}
     assert_same_table(result.drop("last_batch"), sql_result(odd_dir, fact))
 
@@ -50,10 +52,38 @@ def test_a_late_rate_replaces_the_fallback(spark, tmp_path, out_dir):
     )
     figures = ["price_sek_mwh", "last_batch"]
     with stopped_at("fct_prices_incremental", 2):
-        fct_prices_incremental(spark, data_dir, out_dir)
+        fct_prices_incremental(spark, data_dir, out_dir, LOAD_CUTS)
     stored = Store(spark, out_dir).read("intermediate", "fct_prices_incremental")
     assert stored.select(figures).collect() == [(10.8, 1)]
-    assert fct_prices_incremental(spark, data_dir, out_dir).select(figures).collect() == [(12.0, 2)]
+    restated = fct_prices_incremental(spark, data_dir, out_dir, LOAD_CUTS)
+    assert restated.select(figures).collect() == [(12.0, 2)]
+
+
+@pytest.mark.parametrize("job", ["fct_generation_incremental", "fct_prices_incremental"])
+def test_files_count_whatever_their_load_times(spark, tmp_path, out_dir, job):
+    data_dir, instant = write_tables(tmp_path / "raw tables"), at("2023-06-01")
+
+    def land_values(*rows):
+        land(data_dir, "generation_raw", [(instant, "Wind", v, z, at(t)) for z, v, t in rows])
+        land(data_dir, "prices_raw", [(instant, v, z, at(t)) for z, v, t in rows])
+
+    land_values(("A", None, "2023-06-05"), ("B", 1.0, "2023-06-05"), ("B", 2.0, "2024-10-28"))
+    as_stated(job)(spark, data_dir, out_dir)
+    land_values(("A", -5.0, "2023-06-05"), ("B", 3.0, "2023-06-02"), ("C", 4.0, "2024-05-01"))
+    with stopped_at(job, 4):
+        as_stated(job)(spark, data_dir, out_dir)
+    land_values(("C", 5.0, "2023-06-05"), ("D", 6.0, "2023-06-02"))
+    assert_same_table(as_stated(job)(spark, data_dir, out_dir), sql_result(data_dir, job))
+
+    version = Store(spark, out_dir).table("intermediate", job).version
+    as_stated(job)(spark, data_dir, out_dir)
+    assert Store(spark, out_dir).table("intermediate", job).version == version
+
+
+def test_a_fact_refuses_to_go_on_once_a_consumed_file_is_gone(spark, odd_dir, small_dir, out_dir):
+    fct_prices_incremental(spark, odd_dir, out_dir)
+    with pytest.raises(BadInput, match="is gone"):
+        fct_prices_incremental(spark, small_dir, out_dir)
 
 
 @pytest.mark.parametrize("grain", ["month", "day"])

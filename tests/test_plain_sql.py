@@ -8,6 +8,7 @@ import pytest
 from gridledger import plain_sql
 from gridledger.jobs import JOBS
 from tests.compare import assert_same_table, sql_result
+from tests.settings import as_stated
 
 STATED = sorted(plain_sql.names() & JOBS.keys())
 NEED_OTHER_INPUT = {"decode_index_files", "import_lookup_files", "warehouse_test"}
@@ -22,7 +23,7 @@ def results(spark, request):
     """
 
     def run(job, data_dir):
-        return JOBS[job](spark, data_dir).toArrow()
+        return as_stated(job)(spark, data_dir).toArrow()
 
     cases = [
         test.callspec.params for test in request.session.items if "results" in test.fixturenames

@@ -9,6 +9,7 @@ from gridledger.jobs import JOBS
 from gridledger.models.views import Views
 from gridledger.operators.joins import as_lookup
 from gridledger.plans.batches import Batch
+from tests.tables import at
 
 
 @pytest.fixture
@@ -66,7 +67,8 @@ def test_dates_and_the_currency_pair_reach_the_scans(spark, small_dir, plan_of):
 
 
 def test_an_incremental_batch_s_bounds_reach_the_scan(views, plan_of):
-    is_wanted = Batch([10, 20]).holds("ingested_at") & is_on_utc_days("datetime", [20240229])
+    second = Batch(2, [at("2024-01-01"), at("2024-06-01")])
+    is_wanted = second.holds("ingested_at") & is_on_utc_days("datetime", [20240229])
     (pushed,) = re.findall("PushedFilters.*", plan_of(views.table("prices_raw").where(is_wanted)))
     for column in ("ingested_at", "datetime"):
         assert f"GreaterThanOrEqual({column}" in pushed
