@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gridledger.ingest import fx, ipi, lookups, market, sensor
 from gridledger.learning import anomalies, day_ahead, imputation, price_regimes, price_shapes
-from gridledger.plans import end_to_end, incremental, single_models, warehouse
+from gridledger.plans import end_to_end, incremental, publish, refresh, single_models, warehouse
 from gridledger.quality import (
     completeness,
     gates,
@@ -68,6 +68,8 @@ JOBS: dict[str, Job] = {
         single_models.mart_industrial_energy_correlation,
         warehouse.warehouse_run,
         warehouse.warehouse_build,
+        refresh.warehouse_refresh,
+        publish.warehouse_publish,
         *GATES,
         incidents.failure_alerts,
         completeness.generation_gaps,

@@ -1,22 +1,32 @@
 """The models over a data folder, as unstored DataFrames that Spark optimizes as a whole."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridledger.models import current, facts, marts, staging, weighted
+from gridledger.sources.schemas import RAW_TABLES
 from gridledger.sources.tables import read_table
 
 
 @dataclass(frozen=True)
 class Views:
-    """What reports start from. Nothing here needs the warehouse to have been built."""
+    """What reports start from. Nothing here needs the warehouse to have been built.
+
+    With `loaded_before`, the raw tables hold only the rows that had been loaded by then.
+    """
 
     spark: SparkSession
     data_dir: str
+    loaded_before: datetime | None = None
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        rows = read_table(self.spark, self.data_dir, name)
+        if self.loaded_before and name in RAW_TABLES:
+            return rows.where(F.col("ingested_at") < F.lit(self.loaded_before))
+        return rows
 
     def current_readings(self) -> DataFrame:
         return current.current_readings(self.table("generation_raw"))

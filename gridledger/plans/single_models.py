@@ -71,16 +71,13 @@ def fct_ipi(
     With `strict`, any such row raises `BadInput`.
     """
     views, store = Views(spark, data_dir), Store(spark, out_dir)
-    rejected = quarantine_index_rows(store, views.table("ipi_raw"))
+    invalid = rejected_index_rows(views.table("ipi_raw"))
+    rejected = store.publish("quarantine", "ipi_invalid_periods", invalid)
     if strict and (example := rejected.first()):
         raise BadInput(f"ipi_raw has invalid periods, such as {example.period!r}")
     return views.staged_index()
 
 
-def quarantine_index_rows(store: Store, ipi_raw: DataFrame) -> DataFrame:
-    return store.publish("quarantine", "ipi_invalid_periods", rejected_index_rows(ipi_raw))
-
-
 def mart_energy_cost_simulation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

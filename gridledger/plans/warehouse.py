@@ -1,19 +1,20 @@
 """The layered warehouse: raw tables to staging, intermediate, core and mart."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.functions.times import days_of_months, is_among
 from gridledger.models import facts, marts, staging, weighted
 from gridledger.models.dates import date_dimension
-from gridledger.plans.single_models import quarantine_index_rows
 from gridledger.quality.gates import check_sector_codes, record_results
 from gridledger.session import side_by_side
 from gridledger.sinks.store import Store
+from gridledger.sinks.table import StoredTable
 from gridledger.sources.schemas import LOOKUPS, RAW_TABLES
 from gridledger.sources.tables import check_schemas, read_table
 
@@ -22,55 +23,70 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Model:
-    """A table is written by the build; a view is derived afresh whenever it is read."""
+    """A table is written by the build; a view is derived afresh whenever it is read.
+
+    A day of a model depends only on that day of its dated `inputs`, or on its month if it
+    `is_monthly`. That is what lets a refresh redo single days.
+    """
 
     layer: str
     stored_as: str
-    derive: Callable[["Warehouse"], DataFrame]
+    inputs: tuple[str, ...]
+    derive: Callable[..., DataFrame]
+    is_monthly: bool = False
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
-def _cost_mart(warehouse: "Warehouse") -> DataFrame:
-    return marts.cost_mart(weighted.prices_of_fact(warehouse["fct_energy_market_hourly"]))
+def _cost_mart(market: DataFrame) -> DataFrame:
+    return marts.cost_mart(weighted.prices_of_fact(market))
 
 
-def _industry_mart(warehouse: "Warehouse") -> DataFrame:
-    readings = weighted.readings_of_fact(warehouse["fct_energy_market_hourly"])
-    return marts.industry_mart(readings, warehouse["fct_ipi"])
+def _industry_mart(market: DataFrame, index: DataFrame) -> DataFrame:
+    return marts.industry_mart(weighted.readings_of_fact(market), index)
 
 
 LAYERS = ("staging", "intermediate", "core", "mart")
 
-# A model reads only inputs and models of earlier layers.
+# A model reads only inputs and models of earlier layers. One without inputs takes the session.
 MODELS = {
-    "stg_generation": Model(
-        "staging", "view", lambda w: staging.stage_generation(w["generation_raw"])
-    ),
-    "stg_prices": Model("staging", "view", lambda w: staging.stage_prices(w["prices_raw"])),
-    "stg_fx_rates": Model("staging", "view", lambda w: staging.stage_rates(w["fx_rates_raw"])),
-    "stg_ipi": Model("staging", "view", lambda w: staging.stage_index(w["ipi_raw"])),
-    "stg_nace_codes": Model(
-        "staging", "view", lambda w: staging.stage_sectors(w["nace_descriptions"])
-    ),
-    "dim_nace_codes": Model("intermediate", "table", lambda w: w["stg_nace_codes"]),
+    "stg_generation": Model("staging", "view", ("generation_raw",), staging.stage_generation),
+    "stg_prices": Model("staging", "view", ("prices_raw",), staging.stage_prices),
+    "stg_fx_rates": Model("staging", "view", ("fx_rates_raw",), staging.stage_rates),
+    "stg_ipi": Model("staging", "view", ("ipi_raw",), staging.stage_index),
+    "stg_nace_codes": Model("staging", "view", ("nace_descriptions",), staging.stage_sectors),
+    "dim_nace_codes": Model("intermediate", "table", ("stg_nace_codes",), _unchanged),
     "fct_generation": Model(
         "intermediate",
         "table",
-        lambda w: facts.generation_fact(
-            w["stg_generation"], w["bidding_zones"], w["production_types"]
-        ),
-    ),
-    "fct_prices": Model(
-        "intermediate", "table", lambda w: facts.price_fact(w["stg_prices"], w["stg_fx_rates"])
+        ("stg_generation", "bidding_zones", "production_types"),
+        facts.generation_fact,
     ),
+    "fct_prices": Model("intermediate", "table", ("stg_prices", "stg_fx_rates"), facts.price_fact),
     "fct_energy_market_hourly": Model(
-        "core", "table", lambda w: facts.market_fact(w["fct_generation"], w["fct_prices"])
+        "core", "table", ("fct_generation", "fct_prices"), facts.market_fact
+    ),
+    "fct_ipi": Model("core", "view", ("stg_ipi",), _unchanged),
+    "dim_date": Model("core", "view", (), date_dimension),
+    "mart_energy_cost_simulation": Model("mart", "view", ("fct_energy_market_hourly",), _cost_mart),
+    "mart_industrial_energy_correlation": Model(
+        "mart", "table", ("fct_energy_market_hourly", "fct_ipi"), _industry_mart, is_monthly=True
     ),
-    "fct_ipi": Model("core", "view", lambda w: w["stg_ipi"]),
-    "dim_date": Model("core", "view", lambda w: date_dimension(w.spark)),
-    "mart_energy_cost_simulation": Model("mart", "view", _cost_mart),
-    "mart_industrial_energy_correlation": Model("mart", "table", _industry_mart),
 }
 
+# The rows that staging sets aside are kept current like a model, but aren't listed as one.
+QUARANTINE = "ipi_invalid_periods"
+DERIVED = MODELS | {
+    QUARANTINE: Model("quarantine", "table", ("ipi_raw",), staging.rejected_index_rows)
+}
+
+# Lookups have unique keys, so this view has as many rows as a table that costs nothing to count.
+COUNTED_AS = {"stg_generation": "fct_generation"}
+
+TESTED = ("fct_ipi", "dim_nace_codes")
+
 
 class Warehouse:
     """The models built from the inputs in `data_dir`. `warehouse[name]` reads any of them."""
@@ -81,30 +97,47 @@ class Warehouse:
         self.store = Store(spark, out_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in MODELS:
-            return read_table(self.spark, self.data_dir, name)
-        model = MODELS[name]
-        if model.stored_as == "table":
-            return self.store.read(model.layer, name)
-        return model.derive(self)
+        return self.read(name)
+
+    def read(self, name: str, days: Collection[int] | None = None) -> DataFrame:
+        """A model or an input. Given date keys, only the partitions that hold them are opened."""
+        if name not in DERIVED:
+            return read_table(self.spark, self.data_dir, name, days)
+        if DERIVED[name].stored_as == "view":
+            return self._derive(name, days)
+        table = self.stored(name)
+        return table.read(None if table.day is None else days)
+
+    def stored(self, name: str) -> StoredTable:
+        """The table of a model or an input. That of an input in plain files has no version."""
+        if name in DERIVED:
+            return self.store.table(DERIVED[name].layer, name)
+        return StoredTable(self.spark, f"{self.data_dir}/{name}")
 
     def build(self) -> None:
         """Rewrite the tables layer by layer. Each one is replaced whole or not at all."""
-        check_schemas(self.spark, self.data_dir, [*RAW_TABLES, *LOOKUPS])
-        quarantine_index_rows(self.store, self["ipi_raw"])
-        for layer in LAYERS:
-            tables = [n for n, m in MODELS.items() if (m.layer, m.stored_as) == (layer, "table")]
-            side_by_side(self.spark, [partial(self._write, name) for name in tables])
+        self._for_each_table(self._rebuild)
+
+    def refresh(self) -> None:
+        """Redo the days of each table that its sources have changed since it was last written.
+
+        Only tables that the loads have stored can tell. Any other source means a rebuild.
+        """
+        self._for_each_table(self._refresh)
 
     def test(self) -> DataFrame:
         """Run the data tests on what has been built, and store their results."""
-        results = check_sector_codes(self["fct_ipi"], self["dim_nace_codes"])
-        return record_results(self.store, "model_tests", results)
+        results = check_sector_codes(*map(self.read, TESTED))
+        return record_results(self.store, "model_tests", results, sources=self._versions(TESTED))
+
+    def test_if_changed(self) -> None:
+        if self.store.table("audit", "model_tests").notes.get("sources") != self._versions(TESTED):
+            self.test()
 
     def inventory(self) -> DataFrame:
         """One row per model, with the number of rows that reading it gives."""
         counts = (
-            self[name].select(
+            self[COUNTED_AS.get(name, name)].select(
                 F.lit(name).alias("model"),
                 F.lit(model.layer).alias("layer"),
                 F.lit(model.stored_as).alias("stored_as"),
@@ -119,10 +152,58 @@ class Warehouse:
         for name in MODELS:
             self[name].createOrReplaceTempView(name)
 
-    def _write(self, name: str) -> None:
-        model = MODELS[name]
-        self.store.table(model.layer, name).overwrite(model.derive(self))
-        log.info("built %s.%s", model.layer, name)
+    def _for_each_table(self, write: Callable[[str], None]) -> None:
+        check_schemas(self.spark, self.data_dir, [*RAW_TABLES, *LOOKUPS])
+        write(QUARANTINE)
+        for layer in LAYERS:
+            tables = [n for n, m in MODELS.items() if (m.layer, m.stored_as) == (layer, "table")]
+            side_by_side(self.spark, [partial(write, name) for name in tables])
+
+    def _derive(self, name: str, days: Collection[int] | None = None) -> DataFrame:
+        model = DERIVED[name]
+        return model.derive(*[self.read(source, days) for source in model.inputs] or [self.spark])
+
+    def _versions(self, names: Collection[str]) -> dict[str, int]:
+        """The versions of the stored tables that these are, or that they are views of."""
+        versions = {}
+        for name in names:
+            if name in DERIVED and DERIVED[name].stored_as == "view":
+                versions |= self._versions(DERIVED[name].inputs)
+            else:
+                versions[name] = self.stored(name).version
+        return versions
+
+    def _rebuild(self, name: str) -> None:
+        table, versions = self.stored(name), self._versions(DERIVED[name].inputs)
+        table.overwrite(table.gather(self._derive(name)), **self._notes(table, versions))
+        log.info("built %s.%s", DERIVED[name].layer, name)
+
+    def _notes(self, table: StoredTable, versions: dict[str, int]) -> dict[str, object]:
+        """What a table's next version was made from. Another job's write makes it void."""
+        return {"sources": versions, "made_as": [self.data_dir, table.version + 1]}
+
+    def _stale_days(self, table: StoredTable, versions: dict[str, int]) -> set[int] | None:
+        """The days on which a table's sources have changed, or None if it may be any."""
+        if table.notes.get("made_as") != [self.data_dir, table.version] or 0 in versions.values():
+            return None
+        seen = [(self.stored(name), table.notes["sources"][name]) for name in versions]
+        if any(not version or source.is_replaced_since(version) for source, version in seen):
+            return None
+        return {day for source, version in seen for day in source.days_changed_since(version)}
+
+    def _refresh(self, name: str) -> None:
+        model, table = DERIVED[name], self.stored(name)
+        versions = self._versions(model.inputs)
+        days = self._stale_days(table, versions)
+        if days is None or days and table.day is None:
+            self._rebuild(name)
+        elif days:
+            days = days_of_months(days) if model.is_monthly else days
+            is_stale = is_among(table.day, days)
+            fresh = table.gather(self._derive(name, days).where(is_stale))
+            notes = self._notes(table, versions)
+            table.rewrite(days, lambda stored: stored.where(~is_stale).unionByName(fresh), **notes)
+            log.info("refreshed %d days of %s.%s", len(days), model.layer, name)
 
 
 def warehouse_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
