@@ -12,12 +12,13 @@ from gridledger.streaming.runner import Pace, merge_batch, run_batches
 # Longer than a day, so a silence always lies between one day's last load and another's first.
 STALE_AFTER_HOURS = 48
 
+ACTIVITY_KEY = ("bidding_zone", "load_day")
 ALERTS = record(bidding_zone=TEXT, last_loaded_at=INSTANT, stale_from=INSTANT, resumed_at=INSTANT)
 
 
 def combine_activity(activity: DataFrame) -> DataFrame:
     """Each zone's first and last load time of every day."""
-    return activity.groupBy("bidding_zone", "load_day").agg(
+    return activity.groupBy(*ACTIVITY_KEY).agg(
         F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
     )
 
@@ -51,7 +52,7 @@ def stream_stale_zone_alerts(
     alerts = store.table("live", "stale_zone_alerts", schema=ALERTS)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        merge_batch(activity, combine_activity, rows, batch)
+        merge_batch(activity, ACTIVITY_KEY, combine_activity, rows, batch)
         alerts.overwrite(silences(activity.read()))
 
     return run_batches(loads, alerts, handle, pace)

@@ -1,32 +1,22 @@
 """Streams over generation responses and readings."""
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.numeric import zero_if_null
-from gridledger.functions.times import utc_day
+from gridledger.functions.times import is_on_utc_days, utc_day
 from gridledger.ingest.market import GENERATION, replace_windows
 from gridledger.ingest.raw_tables import raw_table
 from gridledger.models.current import current_readings
+from gridledger.operators.changes import value_changes
 from gridledger.operators.instants import without_instants_of
-from gridledger.session import default_setting
 from gridledger.sinks.store import Store
 from gridledger.sinks.table import StoredTable
 from gridledger.sources.schemas import READING_KEY, SERIES_KEY
 from gridledger.sources.tables import stream_table
-from gridledger.streaming.runner import Pace, run_batches, run_writer
-
-# The daily runs fetch a reading again for two days after they first saw it.
-RELOAD_HORIZON = "3 days"
-VALUE_KEY = [*READING_KEY, "actual_generation_mw"]
-
-# Spark's default store keeps all state on the heap, which a catch-up over years would overflow.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from gridledger.streaming.runner import Pace, run_batches
 
 
 def stream_generation_ingest(
@@ -46,11 +36,16 @@ def _missing_as_zero(readings: DataFrame) -> DataFrame:
     return readings.withColumn("actual_generation_mw", zero_if_null("actual_generation_mw"))
 
 
+def _on_days_of(table: StoredTable, readings: DataFrame) -> DataFrame:
+    days = table.days_of(readings) if table.version else set()
+    return table.read(days).where(is_on_utc_days("datetime", days))
+
+
 def append_unseen(table: StoredTable, readings: DataFrame, batch: int) -> None:
     """Append one row for each key of the batch that the table doesn't have."""
     if table.has_batch(batch):
         return
-    seen = table.read(table.days_of(readings))
+    seen = _on_days_of(table, readings)
     unseen = without_instants_of(current_readings(readings), seen, SERIES_KEY, "datetime")
     table.append(table.gather(_missing_as_zero(unseen)), batch=batch)
 
@@ -66,36 +61,39 @@ def stream_generation_dedupe(
     return run_batches(readings, table, partial(append_unseen, table), pace)
 
 
-def _first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Collapse the copies within each batch of rows, which a stream's shuffle doesn't do itself."""
-    for batch in batches:
-        values = pa.table(batch).group_by(VALUE_KEY, use_threads=False)
-        firsts = values.aggregate([("ingested_at", "min")])
-        named = firsts.rename_columns({"ingested_at_min": "ingested_at"})
-        yield from named.select(batch.schema.names).to_batches()
+def pass_on_changes(news: StoredTable, latest: StoredTable, rows: DataFrame, batch: int) -> None:
+    """Append the rows that change their key's value, and only then remember the batch's latest.
+
+    Copies are remembered too: a late row is outdated by any later load, passed on or not.
+    """
+    if latest.has_batch(batch):
+        return
+    value, key = "actual_generation_mw", list(READING_KEY)
+    version, known = F.struct("ingested_at", value), F.col("known")
+    versions = _on_days_of(latest, rows).groupBy(*key).agg(F.max(version).alias("known"))
+    newer = rows.join(versions, key, "left").where(known.isNull() | (version > known))
+    if not news.has_batch(batch):
+        starts = newer.where(known.isNotNull()).select(*key, "known.*").distinct()
+        changes = value_changes(newer.drop("known").unionByName(starts), key, "ingested_at", value)
+        unreported = changes.select(*starts.columns)
+        if latest.version:
+            unreported = unreported.subtract(starts)
+        news.append(news.gather(unreported), batch=batch)
+    latest.append(latest.gather(current_readings(newer.drop("known"))), batch=batch)
 
 
 def stream_reload_filter(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    pace: Pace = Pace(),
-    horizon: str = RELOAD_HORIZON,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Pass on new readings and corrections, but not the copies that overlapping reloads bring.
 
-    A value is remembered for `horizon` after it arrives, so the state stays small and no batch
-    reads the output. As time is that of arrival no row is late; an older copy is passed on again.
+    A row is passed on if it differs from its key's value as last loaded, so a correction back to
+    an earlier value gets through. Each key's newest output therefore has its current value.
     """
     readings = stream_table(spark, data_dir, "generation_raw", pace.files_per_batch)
-    news = (
-        readings.mapInArrow(_first_deliveries, readings.schema)
-        .withColumn("arrived_at", F.current_timestamp())
-        .withWatermark("arrived_at", horizon)
-        .dropDuplicatesWithinWatermark(VALUE_KEY)
-        .drop("arrived_at")
+    store = Store(spark, out_dir)
+    news, latest = (
+        store.table("live", name, schema=readings.schema, day=utc_day("datetime"))
+        for name in ("reading_news", "latest_loads")
     )
-    path = Store(spark, out_dir).path("live", "reading_news")
-    with default_setting(spark, STATE_STORE_SETTING, DISK_STATE_STORE):
-        run_writer(news.writeStream.format("parquet").option("path", path), f"{path}/_stream", pace)
-    return spark.read.schema(readings.schema).parquet(path)
+    return run_batches(readings, news, partial(pass_on_changes, news, latest), pace)

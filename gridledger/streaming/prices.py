@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.times import local_day, utc_day
 from gridledger.sinks.store import Store
+from gridledger.sources.schemas import PRICE_KEY
 from gridledger.sources.tables import stream_table
 from gridledger.streaming.runner import Pace, merge_batch, run_batches
 
+DAY_KEY = ("bidding_zone", "local_day")
+
 
 def combine_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per zone and instant. Combining in any order or grouping gives the same row."""
     latest = F.max(F.struct("ingested_at", "price_eur_mwh"))
-    return deliveries.groupBy("datetime", "bidding_zone").agg(
+    return deliveries.groupBy(*PRICE_KEY).agg(
         latest["price_eur_mwh"].alias("price_eur_mwh"),
         latest["ingested_at"].alias("ingested_at"),
         F.min("first_ingested_at").alias("first_ingested_at"),
@@ -35,15 +38,16 @@ def stream_price_upsert(
         F.lit(1).cast("long").alias("delivery_count"),
     )
     table = Store(spark, out_dir).table(
-        "live", "current_prices", schema=deliveries.schema, day=utc_day("datetime")
+        "live", "current_prices", schema=deliveries.schema, day=utc_day("datetime"), grain="day"
     )
-    return run_batches(deliveries, table, partial(merge_batch, table, combine_deliveries), pace)
+    merge = partial(merge_batch, table, PRICE_KEY, combine_deliveries)
+    return run_batches(deliveries, table, merge, pace)
 
 
 def combine_days(days: DataFrame) -> DataFrame:
     """One row per zone and local day, from rows that each sum up part of such a day."""
     priced = F.col("row_count") - F.col("null_count")
-    return days.groupBy("bidding_zone", "local_day").agg(
+    return days.groupBy(*DAY_KEY).agg(
         *(F.sum(name).alias(name) for name in ("row_count", "null_count", "negative_count")),
         F.min("min_price_eur").alias("min_price_eur"),
         F.try_divide(F.sum(F.col("avg_price_eur") * priced), F.sum(priced)).alias("avg_price_eur"),
@@ -71,4 +75,4 @@ def stream_daily_price_stats(
     table = Store(spark, out_dir).table(
         "live", "daily_price_stats", schema=single_rows.schema, day=F.col("local_day"), grain="year"
     )
-    return run_batches(single_rows, table, partial(merge_batch, table, combine_days), pace)
+    return run_batches(single_rows, table, partial(merge_batch, table, DAY_KEY, combine_days), pace)

@@ -1,12 +1,12 @@
 """Running a stream into stored tables.
 
-Corrections reach this warehouse weeks late, so most of its streams can't drop state behind a
+Corrections reach this warehouse weeks late, so its streams can't drop state behind a
 watermark. They keep that state in the partitioned table they write, and each batch reads only
 the partitions that it touches. The table notes the batch's number in the commit that adds its
 rows, so a batch that Spark replays after a stop is recognised.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -59,12 +59,21 @@ def run_batches(
 
 
 def merge_batch(
-    table: StoredTable, combine: Callable[[DataFrame], DataFrame], rows: DataFrame, batch: int
+    table: StoredTable,
+    key: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    rows: DataFrame,
+    batch: int,
 ) -> None:
-    """Fold a batch into a table, once. `combine` reduces stored and new rows to one per key."""
+    """Fold a batch into a table, once. `combine` reduces rows to one per non-null `key`.
+
+    It sees only the keys of the batch. The other rows of their partitions are copied as they are.
+    """
 
     def merge(stored: DataFrame) -> DataFrame:
-        return table.gather(combine(stored.unionByName(rows)))
+        keys = rows.select(*key).distinct()
+        touched, others = (stored.join(keys, list(key), how) for how in ("left_semi", "left_anti"))
+        return others.unionByName(table.gather(combine(touched.unionByName(rows))))
 
     if not table.has_batch(batch):
         table.rewrite(table.days_of(rows), merge, batch=batch)

@@ -1,14 +1,13 @@
 """Valuing generation live, by joining the generation and price streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.numeric import zero_if_null
-from gridledger.functions.times import hours_between, is_on_utc_days, utc_day, utc_month
+from gridledger.functions.times import epoch_hour, hours_between, is_on_utc_days, utc_day
 from gridledger.models.facts import convert_prices
 from gridledger.models.views import Views
 from gridledger.operators.joins import join_repeated
-from gridledger.operators.ordered import in_overlapping_months
 from gridledger.sinks.store import Store
 from gridledger.sinks.table import StoredTable
 from gridledger.sources.schemas import INSTANT, NUMBER, PRICE_KEY, TEXT, record
@@ -18,6 +17,9 @@ from gridledger.streaming.runner import Pace, run_batches
 # A reading and a price belong together if they were loaded at most this far apart.
 MAX_LOAD_GAP_HOURS = 48
 
+# Both sides repeat, so a task's work is the product of its shares of them: this number squared.
+MAX_VERSIONS_PER_TASK = 2_000
+
 MATCHES = record(
     datetime=INSTANT,
     bidding_zone=TEXT,
@@ -30,9 +32,16 @@ MATCHES = record(
 )
 
 
+def _load_bucket(loaded_at: str) -> Column:
+    return F.floor(epoch_hour(loaded_at) / MAX_LOAD_GAP_HOURS)
+
+
 def matches_completed_in(batch: int, inputs: DataFrame, rates: DataFrame) -> DataFrame:
     """The pairs of a reading and a price of which the later one came in the given batch.
 
+    The join's key keeps most other pairs from ever being formed: a reading meets only the prices
+    of its own and the neighbouring stretches of 48 hours, and an old reading only the new ones.
+
     Args:
         inputs: raw rows of both kinds, with `is_price` and the `batch` that they came in.
     """
@@ -45,17 +54,23 @@ def matches_completed_in(batch: int, inputs: DataFrame, rates: DataFrame) -> Dat
     )
     priced = convert_prices(prices, rates).withColumnRenamed("prices_datetime_utc", "datetime")
     readings = inputs.where(~F.col("is_price")).drop("price_eur_mwh")
-    # Joining on the month of loading too keeps versions that lie far apart from ever being paired.
+    own_bucket = _load_bucket("price_ingested_at")
+    meets_old = (F.col("price_batch") == batch) & F.lit(batch > 0)
+    ages_met = F.when(meets_old, F.lit([True, False])).otherwise(F.lit([True]))
     pairs = join_repeated(
-        readings.withColumn("month", utc_month("ingested_at")),
-        in_overlapping_months(priced, "price_ingested_at", MAX_LOAD_GAP_HOURS),
-        [*PRICE_KEY, "month"],
+        readings.withColumns(
+            {"bucket": _load_bucket("ingested_at"), "is_new": F.col("batch") == batch}
+        ),
+        priced.withColumn("is_new", F.explode(ages_met)).withColumn(
+            "bucket", F.explode(F.sequence(own_bucket - 1, own_bucket + 1))
+        ),
+        [*PRICE_KEY, "bucket", "is_new"],
         on_both_sides=True,
+        max_rows=MAX_VERSIONS_PER_TASK,
     )
     output = zero_if_null("actual_generation_mw")
     return (
-        pairs.where(F.greatest("batch", "price_batch") == batch)
-        .where(F.abs(hours_between("ingested_at", "price_ingested_at")) <= MAX_LOAD_GAP_HOURS)
+        pairs.where(F.abs(hours_between("ingested_at", "price_ingested_at")) <= MAX_LOAD_GAP_HOURS)
         .withColumns(
             {
                 "actual_generation_mw": output,

@@ -1,16 +1,22 @@
 """Streams give the same result for any order of arrival, batch cuts and stops."""
 
+import json
+import time
 from collections import Counter
 
 import pytest
 
 from gridledger.jobs import JOBS
+from gridledger.models.current import current_readings
+from gridledger.models.views import Views
 from gridledger.sinks.store import Store
 from gridledger.sources.schemas import READING_KEY
 from gridledger.streaming.alerts import stream_stale_zone_alerts
 from gridledger.streaming.generation import stream_generation_dedupe, stream_reload_filter
 from gridledger.streaming.index_sensor import ipi_sensor_ingest
+from gridledger.streaming.prices import stream_price_upsert
 from gridledger.streaming.runner import Pace
+from gridledger.streaming.valuation import stream_market_join
 from tests.compare import assert_same_table, bag, records, sql_result
 from tests.odd_data import odd_tables
 from tests.stops import stopped_at
@@ -66,14 +72,59 @@ def test_each_reading_is_passed_on_once_and_never_changed(spark, tmp_path, out_d
     assert written_first < bag(output) <= bag(delivered)
 
 
-def test_the_reload_filter_passes_corrections_but_not_copies(spark, tmp_path, out_dir):
+@pytest.mark.parametrize(
+    ("files", "passed_on"),
+    [
+        ([[(0, 1.0), (1, 2.0), (2, 1.0)]], [(0, 1.0), (1, 2.0), (2, 1.0)]),
+        ([[(0, 1.0)], [(1, None), (1, None)], [(90, 1.0)]], [(0, 1.0), (1, None), (90, 1.0)]),
+        ([[(0, 1.0), (0, None)], [(90, 1.0)], [(5, 2.0)]], [(0, 1.0)]),
+        ([[(0, None)], [(0, None), (0, -1.0), (1, -1.0)]], [(0, None), (0, -1.0)]),
+    ],
+    ids=["return in one file", "return after a null", "outdated by a copy", "rival of one load"],
+)
+def test_the_reload_filter_passes_only_changes(spark, tmp_path, out_dir, files, passed_on):
     start = at("2024-05-01")
-    for day, values in enumerate([[1.0, 1.0, None], [1.0, None], [2.0]]):
-        rows = [(start, "Wind", mw, "A", start + day * DAY) for mw in values]
+    for loads in files:
+        rows = [(start, "Wind", mw, "A", start + day * DAY) for day, mw in loads]
         land(tmp_path, "generation_raw", rows)
-        output = stream_reload_filter(spark, str(tmp_path), out_dir)
-    passed_on = Counter(row.actual_generation_mw for row in output.collect())
-    assert passed_on == {1.0: 1, None: 1, 2.0: 1}
+        output = records(stream_reload_filter(spark, str(tmp_path), out_dir))
+    found = [((row["ingested_at"] - start).days, row["actual_generation_mw"]) for row in output]
+    assert Counter(found) == Counter(passed_on)
+
+
+def test_the_newest_row_passed_on_has_the_current_value(spark, tmp_path, out_dir):
+    data_dir = land_in_parts(tmp_path, "generation_raw")
+    with stopped_at("latest_loads", 2):
+        stream_reload_filter(spark, data_dir, out_dir, FILE_BY_FILE)
+    output = stream_reload_filter(spark, data_dir, out_dir, FILE_BY_FILE)
+    assert set(bag(output).values()) == {1}
+    assert_same_table(
+        current_readings(output).drop("ingested_at"),
+        Views(spark, data_dir).current_readings().drop("ingested_at"),
+    )
+
+
+def test_a_new_price_rewrites_only_its_day(spark, tmp_path, out_dir):
+    start = at("2024-05-01")
+    land(tmp_path, "prices_raw", [(start + n * DAY, 1.0, "A", start) for n in range(3)])
+    before = set(stream_price_upsert(spark, str(tmp_path), out_dir).inputFiles())
+    land(tmp_path, "prices_raw", [(start + DAY, 2.0, "B", start)])
+    after = stream_price_upsert(spark, str(tmp_path), out_dir)
+    assert after.count() == 4
+    assert all("part=20240502" in file for file in before ^ set(after.inputFiles()))
+
+
+def test_versions_that_were_loaded_far_apart_are_never_paired(spark, tmp_path):
+    # Comparing all of these pairs would take ten minutes.
+    instant, versions = at("2024-05-01"), range(200_000)
+    data_dir = write_tables(
+        tmp_path,
+        generation_raw=[(instant, "Wind", float(n), "A", instant) for n in versions],
+        prices_raw=[(instant, float(n), "A", instant + (9 if n else 2) * DAY) for n in versions],
+    )
+    started = time.monotonic()
+    assert stream_market_join(spark, data_dir).count() == len(versions)
+    assert time.monotonic() - started < 120
 
 
 def test_a_late_load_splits_and_then_withdraws_an_alert(spark, tmp_path, out_dir):
@@ -99,3 +150,33 @@ def test_the_index_sensor_neither_loses_nor_repeats_a_load(spark, tmp_path, out_
     land(data_dir, "ipi_metadata", polls[55:])
     result = ipi_sensor_ingest(spark, data_dir, out_dir, FILE_BY_FILE)
     assert_same_table(result, sql_result(data_dir, "ipi_sensor_ingest"))
+
+
+def test_the_index_sensor_takes_polls_in_any_order(spark, tmp_path):
+    data_dir = land_in_parts(tmp_path, "ipi_metadata")
+    result = ipi_sensor_ingest(spark, data_dir, None, FILE_BY_FILE)
+    assert_same_table(result, sql_result(data_dir, "ipi_sensor_ingest"))
+
+
+def test_a_late_poll_withdraws_the_release_that_a_later_one_loaded(spark, tmp_path, out_dir):
+    start = at("2024-05-01")
+
+    def release(day, value, *periods):
+        data = [{"key": ["28", period], "values": [value]} for period in periods]
+        return day, start + day * DAY, start + day * DAY, json.dumps({"data": data})
+
+    def values_after_poll(day):
+        body = json.dumps({"variables": [{"code": "Tid", "values": ["2024M03"]}]})
+        land(data_dir, "ipi_metadata", [(day, start + day * DAY, body)])
+        table = ipi_sensor_ingest(spark, data_dir, out_dir)
+        return sorted(table.select("period", "calendar_adj").collect())
+
+    data_dir = write_tables(
+        tmp_path,
+        ipi_raw=[{"period": "2024M02", "calendar_adj": 50.0, "ingested_at": start}],
+        ipi_feed=[release(1, "100", "2024M03"), release(3, "200", "2024M02", "2024M03")],
+    )
+    assert values_after_poll(4) == [("2024M02", 200.0), ("2024M03", 200.0)]
+    assert values_after_poll(2) == [("2024M02", 50.0), ("2024M03", 100.0)]
+    outcomes = Store(spark, out_dir).read("audit", "ipi_polls").select("poll_id", "outcome")
+    assert sorted(outcomes.collect()) == [(2, "run"), (4, "unchanged")]
