@@ -35,7 +35,7 @@ DAYS_PER_TEST_DAY = 5
 LEVEL_FLOOR_EUR = 5.0
 # The hours in which last night's departure from the usual price fades to about a third.
 FADE_HOURS = 8
-# Relative figures beyond this are spikes, which say nothing about other hours.
+# Relative figures, labels included, are clipped here: a spike says little about other hours.
 SPIKE_LIMIT = 1.5
 RIDGE_PENALTY = 1e-4
 
@@ -146,10 +146,9 @@ def price_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Forecast each held-out day's hourly prices, beside the guess that yesterday repeats."""
     baseline = F.coalesce("usual_eur", "naive_eur")
     hours = _featured_hours(spark, data_dir).where(F.col("naive_eur").isNotNull())
-    departure = (F.col("actual_eur") - baseline) / F.col("level")
-    ordinary = hours.where(~F.col("is_test") & (F.abs(departure) < SPIKE_LIMIT))
+    departure = _relative(F.col("actual_eur") - baseline)
     regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, standardization=False)
-    model = regression.fit(_training_set(ordinary, departure, [0.0]))
+    model = regression.fit(_training_set(hours.where("not is_test"), departure, [0.0]))
 
     forecast = model.transform(hours.where("is_test")).select(
         "bidding_zone",

@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridledger.functions.times import SECONDS_PER_DAY, utc_day, utc_hour_of_day
+from gridledger.functions.times import SECONDS_PER_DAY, utc_day, utc_hour_of_day, utc_month
 from gridledger.models.views import Views
 from gridledger.operators.joins import join_large
-from gridledger.operators.ordered import in_overlapping_months, rows_before
+from gridledger.operators.ordered import rows_before
 from gridledger.sinks.scratch import materialize
 from gridledger.sinks.store import Store
 from gridledger.sources.schemas import READING_KEY, SERIES_KEY
@@ -19,8 +19,6 @@ log = logging.getLogger(__name__)
 HIDDEN_HOURS = (10, 12)
 HIDDEN_DAY_STEP = 5
 
-# Known readings are looked for this far into a neighbouring month.
-MARGIN_HOURS = 24
 SERIES_MONTH = ("month", *SERIES_KEY)
 
 
@@ -49,8 +47,7 @@ def _holes_and_edges(months: DataFrame, value: Column) -> DataFrame:
     The last one gets the `totals` of the month's known readings.
     """
     in_time = Window.partitionBy(*SERIES_MONTH).orderBy("datetime")
-    own = F.when(~F.col("is_margin"), value)
-    sums = F.sum(own).over(in_time).alias("mw"), F.count(own).over(in_time).alias("readings")
+    sums = F.sum(value).over(in_time).alias("mw"), F.count(value).over(in_time).alias("readings")
     totals = F.when(F.lead("datetime").over(in_time).isNull(), F.struct(*sums))
     is_edge = F.lag(value).over(in_time).isNull() | F.lead(value).over(in_time).isNull()
     marked = months.withColumns({"totals": totals, "is_edge": is_edge})
@@ -60,9 +57,10 @@ def _holes_and_edges(months: DataFrame, value: Column) -> DataFrame:
 def _with_surroundings(readings: DataFrame, value: Column) -> DataFrame:
     """The holes and edges, each with its `usual` value and the known readings `before` and `after`.
 
-    It takes one shuffle, after which a task sees one month of a series at a time.
+    It takes one shuffle, after which a task sees one month of a series at a time, and looks no
+    further. A known reading's own figures are its `anchor`.
     """
-    months = in_overlapping_months(readings, "datetime", MARGIN_HOURS).repartition(*SERIES_MONTH)
+    months = readings.withColumn("month", utc_month("datetime")).repartition(*SERIES_MONTH)
     anchor = F.when(
         value.isNotNull(),
         F.struct(
@@ -76,7 +74,25 @@ def _with_surroundings(readings: DataFrame, value: Column) -> DataFrame:
         for direction in (F.asc, F.desc)
     )
     kept = _holes_and_edges(_with_usual_value(months, value), value)
-    return kept.withColumns({"before": before, "after": after})
+    return kept.withColumns({"anchor": anchor, "before": before, "after": after})
+
+
+def _beyond_months(surrounded: DataFrame) -> DataFrame:
+    """For each month of a series: the nearest known readings in others, and the series' mean."""
+    months = surrounded.groupBy(*SERIES_MONTH).agg(
+        F.min("anchor").alias("first"),
+        F.max("anchor").alias("last"),
+        F.max("totals").alias("totals"),
+    )
+    earlier, later = (
+        F.last(end, ignorenulls=True).over(rows_before(SERIES_KEY, [direction("month")]))
+        for end, direction in (("last", F.asc), ("first", F.desc))
+    )
+    series = Window.partitionBy(*SERIES_KEY)
+    mean = F.try_divide(F.sum("totals.mw").over(series), F.sum("totals.readings").over(series))
+    return months.select(
+        *SERIES_MONTH, earlier.alias("earlier"), later.alias("later"), mean.alias("series_mean_mw")
+    )
 
 
 def estimate_missing(readings: DataFrame, known: str) -> DataFrame:
@@ -86,17 +102,15 @@ def estimate_missing(readings: DataFrame, known: str) -> DataFrame:
     far the nearest known readings lie from their own usual values. Lacking that, it is the line
     between those readings, then the series' mean, then 0.
     """
-    is_missing = F.col(known).isNull() & ~F.col("is_margin")
-    needed = materialize(
-        _with_surroundings(readings, F.col(known)).where(is_missing | F.col("totals").isNotNull())
-    )
-    means = needed.groupBy(*SERIES_KEY).agg(
-        F.try_divide(F.sum("totals.mw"), F.sum("totals.readings")).alias("series_mean_mw")
+    surrounded = materialize(_with_surroundings(readings, F.col(known)))
+    holes = join_large(
+        surrounded.where(F.col(known).isNull()), _beyond_months(surrounded), SERIES_MONTH
     )
+    nearest = {"before": F.coalesce("before", "earlier"), "after": F.coalesce("after", "later")}
     estimate = F.coalesce(
         F.col("usual") + _interpolated("shift"), _interpolated("mw"), "series_mean_mw", F.lit(0.0)
     )
-    return join_large(needed.where(is_missing), means, SERIES_KEY).select(
+    return holes.withColumns(nearest).select(
         *readings.columns, estimate.alias("estimated_mw"), "series_mean_mw"
     )
 
