@@ -1,153 +1,219 @@
 """Which zones of a country share their price, as a sign of where the grid is congested.
 
 Joining the prices to themselves would make a row for every pair of zones at every instant.
-Instead a country's zones are dealt into blocks each month, and a task compares two blocks as one
-matrix. Most countries fit in a single block; a large one spreads over many tasks of equal size.
+Instead a task compares two blocks of a country's zones as one matrix, over one lane of a month.
+A lane holds the instants that lie equally far past a quarter hour, so it has at most 2,976 of
+them however often zones report. Usually a month is one lane and a country one block.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from gridledger.functions.numeric import finite_or_null
-from gridledger.functions.times import utc_month
+from gridledger.functions.times import MICROS_PER_HOUR, utc_month
 from gridledger.models.views import Views
 from gridledger.operators.components import component_roots
 from gridledger.sinks.scratch import materialize
 from gridledger.sources.schemas import DATE, INTEGER, NUMBER, TEXT, record
 
 ZONES_PER_BLOCK = 100
+LANE_MICROS = MICROS_PER_HOUR // 4
 MIN_INSTANTS_TO_CORRELATE = 3
 
 # Two zones are linked if they share this many instants, with equal prices at this share of them.
 MIN_INSTANTS_TO_LINK = 24
 MIN_EQUAL_PCT = 70
 
-PAIRS = record(
-    zone_a=TEXT,
-    zone_b=TEXT,
-    month=DATE,
-    country=TEXT,
-    shared_instants=INTEGER,
-    equal_instants=INTEGER,
-    avg_abs_spread_eur=NUMBER,
-    correlation=NUMBER,
-)
-
-
-def monthly_series(prices: DataFrame) -> DataFrame:
-    """Each zone's current prices of a month in one row, as the arrays `instants` and `prices`."""
-    points = F.collect_list(F.struct(F.unix_micros("datetime").alias("instant"), "price_eur_mwh"))
-    return prices.groupBy("bidding_zone", utc_month("datetime").alias("month")).agg(
-        points["instant"].alias("instants"), points["price_eur_mwh"].alias("prices")
+PAIR = {"zone_a": TEXT, "zone_b": TEXT, "month": DATE, "country": TEXT}
+COUNTS = {"shared": INTEGER, "equal": INTEGER}
+SUMS = ("spread", "mean_a", "mean_b", "squares_a", "squares_b", "products")
+LANE_COUNTS = record(**PAIR, **COUNTS)
+LANE_MOMENTS = record(**PAIR, **COUNTS, **dict.fromkeys(SUMS, NUMBER))
+
+
+def lane_series(prices: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each zone's prices of a month and lane as the arrays `instants` and `prices`, in order."""
+    instant = F.unix_micros("datetime")
+    points = F.sort_array(F.collect_list(F.struct(instant.alias("instant"), "price_eur_mwh")))
+    lane = F.pmod(instant, F.lit(LANE_MICROS)).alias("lane")
+    return (
+        prices.groupBy("bidding_zone", utc_month("datetime").alias("month"), lane)
+        .agg(points["instant"].alias("instants"), points["price_eur_mwh"].alias("prices"))
+        .join(zones.select("bidding_zone", "country"), "bidding_zone", "left")
     )
 
 
-def tiles(series: DataFrame, zones: DataFrame, block_size: int) -> GroupedData:
-    """The monthly series of listed zones, grouped by month, country and pair of blocks."""
-    listed = series.join(zones.select("bidding_zone", "country"), "bidding_zone")
-    blocks = listed.groupBy("country", "month").agg(
-        F.ceil(F.count("*") / block_size).alias("blocks")
+def tiles(series: DataFrame, block_size: int) -> GroupedData:
+    """The series of listed zones, grouped by month, country, lane and pair of blocks.
+
+    `lanes` counts the lanes of the country and month that have several zones. Others are left out.
+    """
+    lane = ["month", "country", "lane"]
+    blocks = (
+        series.groupBy(*lane)
+        .count()
+        .where(F.col("count") > 1)
+        .withColumn("blocks", F.ceil(F.col("count") / block_size))
     )
+    lanes = blocks.groupBy("month", "country").agg(F.count("*").alias("lanes"))
     return (
-        listed.join(blocks, ["country", "month"])
+        series.join(blocks.join(lanes, ["month", "country"]), lane)
         .withColumn("block", F.pmod(F.xxhash64("bidding_zone"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("first_block", F.least("block", "partner"))
         .withColumn("second_block", F.greatest("block", "partner"))
-        .groupBy("month", "country", "first_block", "second_block")
+        .groupBy(*lane, "first_block", "second_block")
     )
 
 
 def _price_matrix(tile: pa.Table) -> np.ndarray:
-    """A row per zone and a column per instant that several zones have, NaN where one has none."""
+    """A row per zone and a column per instant of the lane, NaN where a zone has no price."""
     lists = [tile[name].combine_chunks() for name in ("instants", "prices")]
     instants, prices = (column.flatten().to_numpy() for column in lists)
-    rows = lists[0].value_parent_indices().to_numpy()
-    distinct, counts = np.unique(instants, return_counts=True)
-    shared = distinct[counts > 1]
-    kept = np.isin(instants, shared)
-    matrix = np.full((len(tile), len(shared)), np.nan)
-    matrix[rows[kept], np.searchsorted(shared, instants[kept])] = prices[kept]
+    distinct, columns = np.unique(instants, return_inverse=True)
+    matrix = np.full((len(tile), len(distinct)), np.nan)
+    matrix[lists[0].value_parent_indices().to_numpy(), columns] = prices
     return matrix
 
 
 def _comparisons(tile: pa.Table) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each zone with its later partners in the tile, its prices, and theirs at those instants."""
+    """Each zone, the later ones in the tile that share an instant with it, and all their prices."""
     is_one_block = tile["first_block"][0] == tile["second_block"][0]
     zones, blocks = tile["bidding_zone"].to_numpy(), tile["block"].to_numpy()
     matrix = _price_matrix(tile)
-    for zone, block, own in zip(zones, blocks, matrix):
-        partners, priced = (zones > zone) & (is_one_block | (blocks != block)), ~np.isnan(own)
+    is_priced = ~np.isnan(matrix)
+    for zone, block, own, priced in zip(zones, blocks, matrix, is_priced):
+        partners = (zones > zone) & (is_one_block | (blocks != block))
+        partners &= (is_priced & priced).any(axis=1)
         if partners.any():
             yield zone, zones[partners], own[priced], matrix[np.ix_(partners, priced)]
 
 
-def _deviations(prices: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """Each row's shared prices minus their mean. A constant row gives exact zeros."""
+def _centred(prices: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's mean over the shared instants, and its deviations. Both are exact if constant."""
     prices = np.broadcast_to(prices, shared.shape)
-    lifted = prices - prices.min(axis=1, where=shared, initial=np.inf, keepdims=True)
-    return np.where(shared, lifted - lifted.mean(axis=1, where=shared, keepdims=True), 0.0)
+    least = prices.min(axis=1, where=shared, initial=np.inf, keepdims=True)
+    lift = (prices - least).mean(axis=1, where=shared, keepdims=True)
+    return (least + lift).ravel(), np.where(shared, prices - least - lift, 0.0)
+
+
+def _as_table(rows: list[tuple], schema: StructType) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(schema))))
 
 
 def _measure_pairs(key: tuple, tile: pa.Table) -> pa.Table:
     month, country = (part.as_py() for part in key[:2])
     pairs = []
     for zone, partners, own, theirs in _comparisons(tile):
-        overlaps = ~np.isnan(theirs).all(axis=1)
-        partners, theirs = partners[overlaps], theirs[overlaps]
         shared = ~np.isnan(theirs)
-        counts = shared.sum(axis=1)
-        x, y = _deviations(own, shared), _deviations(theirs, shared)
-        scale = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-        scale[(scale == 0) | (counts < MIN_INSTANTS_TO_CORRELATE)] = np.nan
+        (mean_x, x), (mean_y, y) = _centred(own, shared), _centred(theirs, shared)
         figures = zip(
-            counts,
+            shared.sum(axis=1),
             (theirs == own).sum(axis=1),
-            np.abs(theirs - own).mean(axis=1, where=shared),
-            (x * y).sum(axis=1) / scale,
+            np.abs(theirs - own).sum(axis=1, where=shared),
+            *(mean_x, mean_y),
+            *(product.sum(axis=1) for product in (x * x, y * y, x * y)),
         )
         pairs += [(zone, other, month, country, *row) for other, row in zip(partners, figures)]
-    return pa.Table.from_struct_array(pa.array(pairs, pa.struct(to_arrow_schema(PAIRS))))
+    return _as_table(pairs, LANE_MOMENTS)
+
 
+def _is_linked(shared: np.ndarray | Column, equal: np.ndarray | Column) -> np.ndarray | Column:
+    return (shared >= MIN_INSTANTS_TO_LINK) & (100 * equal >= MIN_EQUAL_PCT * shared)
 
-def _link_zones(key: tuple, tile: pa.Table) -> pa.Table:
-    """One edge per zone to the least zone that links within the tile connect it to."""
-    zones = np.sort(tile["bidding_zone"].to_numpy())
-    areas = np.arange(len(zones))
+
+def _count_pairs(key: tuple, tile: pa.Table) -> pa.Table:
+    """Each pair's counts in a lane. If that is the only one, just the links that join areas."""
+    month, country = (part.as_py() for part in key[:2])
+    zones, is_only_lane = np.sort(tile["bidding_zone"].to_numpy()), tile["lanes"][0].as_py() == 1
+    areas, pairs = np.arange(len(zones)), []
     for zone, partners, own, theirs in _comparisons(tile):
         shared, equal = (~np.isnan(theirs)).sum(axis=1), (theirs == own).sum(axis=1)
-        is_linked = (shared >= MIN_INSTANTS_TO_LINK) & (100 * equal >= MIN_EQUAL_PCT * shared)
-        merged = areas[np.searchsorted(zones, [zone, *partners[is_linked]])]
-        areas[np.isin(areas, merged)] = merged.min()
-    return pa.table({"month": pa.repeat(key[0], len(zones)), "a": zones, "b": zones[areas]})
+        kept = np.flatnonzero(_is_linked(shared, equal) | (not is_only_lane))
+        if is_only_lane:
+            area = areas[np.searchsorted(zones, zone)]
+            met, firsts = np.unique(areas[np.searchsorted(zones, partners[kept])], True)
+            kept, areas[np.isin(areas, met)] = kept[firsts[met != area]], area
+        pairs += [(zone, partners[n], month, country, shared[n], equal[n]) for n in kept]
+    return _as_table(pairs, LANE_COUNTS)
+
+
+def _current_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    views = Views(spark, data_dir)
+    return materialize(lane_series(views.current_prices(), views.table("bidding_zones")))
 
 
 def zone_price_coupling(
     spark: SparkSession, data_dir: str, block_size: int = ZONES_PER_BLOCK
 ) -> DataFrame:
     """How closely the prices of each two zones of a country moved together in each month."""
-    views = Views(spark, data_dir)
-    series = materialize(monthly_series(views.current_prices()))
-    grouped = tiles(series, views.table("bidding_zones"), block_size)
-    pairs = grouped.applyInArrow(_measure_pairs, PAIRS)
-    return pairs.withColumn("correlation", finite_or_null(F.col("correlation")))
+    grouped = tiles(_current_series(spark, data_dir), block_size)
+    pair, shared = Window.partitionBy(*PAIR), F.col("shared")
+
+    def off_centre(mean: str) -> Column:
+        """How far a lane's mean lies from the month's; exactly 0 if all lanes have the same."""
+        of_month = F.sum(shared * F.col(mean)).over(pair) / F.sum(shared).over(pair)
+        is_varied = F.min(mean).over(pair) < F.max(mean).over(pair)
+        return F.when(is_varied, F.col(mean) - of_month).otherwise(0.0)
+
+    def pooled(within_lane: str, first: str, second: str) -> Column:
+        return F.sum(F.col(within_lane) + shared * F.col(first) * F.col(second))
+
+    scale = F.sqrt(pooled("squares_a", "a", "a")) * F.sqrt(pooled("squares_b", "b", "b"))
+    correlation = F.try_divide(pooled("products", "a", "b"), scale)
+    return (
+        grouped.applyInArrow(_measure_pairs, LANE_MOMENTS)
+        .withColumns({"a": off_centre("mean_a"), "b": off_centre("mean_b")})
+        .groupBy(*PAIR)
+        .agg(
+            F.sum(shared).alias("shared_instants"),
+            F.sum("equal").alias("equal_instants"),
+            (F.sum("spread") / F.sum(shared)).alias("avg_abs_spread_eur"),
+            F.when(F.sum(shared) >= MIN_INSTANTS_TO_CORRELATE, correlation).alias("correlation"),
+        )
+    )
+
+
+def _identical_zones(series: DataFrame) -> DataFrame:
+    """The zones whose prices of a month repeat those of a lesser zone of the country, a `twin`."""
+    contents = ("lane", "instants", "prices")
+    months = (
+        series.groupBy("month", "country", "bidding_zone")
+        .agg(
+            F.sum(F.size("prices")).alias("size"),
+            F.array(*(F.bit_xor(F.xxhash64(F.lit(n), *contents)) for n in (1, 2))).alias("digest"),
+        )
+        .where(F.col("size") >= MIN_INSTANTS_TO_LINK)
+    )
+    alike = ["month", "country", "digest"]
+    twins = months.join(months.groupBy(*alike).agg(F.min("bidding_zone").alias("twin")), alike)
+    return twins.where("bidding_zone != twin").select("month", "bidding_zone", "twin")
 
 
 def price_areas(spark: SparkSession, data_dir: str, block_size: int = ZONES_PER_BLOCK) -> DataFrame:
     """Group each country's zones into the areas that in effect had one price in a month."""
-    views = Views(spark, data_dir)
-    series = materialize(monthly_series(views.current_prices()))
-    grouped = tiles(series, views.table("bidding_zones"), block_size)
-    edges = grouped.applyInArrow(_link_zones, "month date, a string, b string")
+    series, zone_month = _current_series(spark, data_dir), ["bidding_zone", "month"]
+    twins = materialize(_identical_zones(series))
+    links = (
+        tiles(series.join(twins, zone_month, "left_anti"), block_size)
+        .applyInArrow(_count_pairs, LANE_COUNTS)
+        .groupBy("month", "zone_a", "zone_b")
+        .agg(_is_linked(F.sum("shared"), F.sum("equal")).alias("is_linked"))
+        .where("is_linked")
+        .drop("is_linked")
+    )
+    edges = links.union(twins).toDF("month", "a", "b")
     roots = component_roots(edges, ["month"]).toDF("month", "bidding_zone", "area_id")
     others = roots.groupBy("month", "area_id").count()
     return (
-        series.join(roots, ["bidding_zone", "month"], "left")
+        series.select(*zone_month)
+        .distinct()
+        .join(roots, zone_month, "left")
         .withColumn("area_id", F.coalesce("area_id", "bidding_zone"))
         .join(others, ["month", "area_id"], "left")
         .select("bidding_zone", "month", "area_id", (F.zeroifnull("count") + 1).alias("area_size"))

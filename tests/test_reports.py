@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from gridledger.models.views import Views
 from gridledger.quality.volumes import approx_distinct_readings
 from gridledger.reports import coupling, industry, peak_shifting, price_patterns
 from tests.compare import assert_same_table, connect, records, sql_result
@@ -146,3 +147,28 @@ def test_a_chain_of_links_across_blocks_is_one_area(spark, tmp_path):
     data_dir = write_tables(tmp_path, prices_raw=prices, bidding_zones=listed)
     areas = coupling.price_areas(spark, data_dir, block_size=3).collect()
     assert [(area.area_id, area.area_size) for area in areas] == [("Z00", 20)] * 20
+
+
+def test_prices_by_the_second_are_compared_in_bounded_lanes(spark, tmp_path):
+    random, seconds = Random(0), range(0, 4 * 3_600, 3)
+    walk = list(accumulate(random.gauss(0, 1) for _ in seconds))
+    series = {
+        "A": walk,
+        "A twin": walk,
+        "A mostly": [price + (n % 4 == 0) for n, price in enumerate(walk)],
+        "A at times": [price + (n % 300 < 100) for n, price in enumerate(walk)],
+        "Far above": [1e9 + price for price in walk],
+        "Flat": [0.1] * len(walk),
+    }
+    prices = [
+        (at("2024-05-01") + second * HOUR / 3_600, price, zone, LOADED)
+        for zone, values in series.items()
+        for second, price in zip(seconds, values)
+    ]
+    listed = [(zone, zone, "Fastland", None) for zone in series]
+    data_dir = write_tables(tmp_path, prices_raw=prices, bidding_zones=listed)
+    for job in (coupling.zone_price_coupling, coupling.price_areas):
+        assert_same_table(job(spark, data_dir), sql_result(data_dir, job.__name__))
+    views = Views(spark, data_dir)
+    lanes = coupling.lane_series(views.current_prices(), views.table("bidding_zones"))
+    assert {len(lane.prices) for lane in lanes.collect()} == {16}
