@@ -18,6 +18,7 @@ from gridledger.llm.arrays import (
     owned,
     owner_bounds,
     owners_and_keys,
+    run_bounds,
     sum_by_key,
     text_chunks,
     to_lists,
@@ -29,12 +30,16 @@ FRACTION = 1 / 8
 
 
 def sketch(
-    text: Column | str, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS
+    text: Column | str,
+    fraction: float = FRACTION,
+    shingle_words: int = SHINGLE_WORDS,
+    keep_least: bool = False,
 ) -> Column:
     """The text's distinct shingle hashes below the threshold, in rising order.
 
     Case and ASCII punctuation are ignored, and a text of fewer words than a shingle is one
     shingle. A null, empty or wordless text has an empty sketch, as may any with few shingles.
+    With `keep_least` those keep their least hash instead, so that `resemblance` tells them apart.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
@@ -42,7 +47,13 @@ def sketch(
 
     def sketch_chunk(texts: pa.Array) -> pa.Array:
         owners, hashes = shingles(texts, shingle_words)
-        kept = np.flatnonzero(hashes & KEY_MASK < threshold)
+        hashes &= KEY_MASK
+        is_kept = hashes < threshold
+        if keep_least:
+            bounds = run_bounds(owners)
+            least = np.minimum.reduceat(hashes, bounds[:-1])
+            is_kept |= hashes == np.repeat(least, np.diff(bounds))
+        kept = np.flatnonzero(is_kept)
         owners, keys = owners_and_keys(sum_by_key(owned(owners[kept], hashes[kept]))[0])
         return to_lists(keys, owner_bounds(owners, len(texts)))
 

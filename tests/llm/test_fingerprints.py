@@ -48,6 +48,13 @@ def test_sketches_scale_down_and_merge(spark):
     assert share == pytest.approx(0.5, abs=0.06)
 
 
+def test_the_least_hash_tells_short_texts_apart(spark):
+    docs = documents(spark, [(n, prose(n, n)) for n in range(60)])
+    rows = docs.select(sketch("text"), sketch("text", keep_least=True)).collect()
+    assert len({tuple(kept) for _, kept in rows}) == 60 > len({tuple(plain) for plain, _ in rows})
+    assert all(kept == plain or len(kept) == 1 and not plain for plain, kept in rows)
+
+
 def test_odd_rows_each_get_a_sketch(spark):
     rows = fingerprint_documents(documents(spark, ODD_DOCUMENTS), fraction=1.0).collect()
     expected = Counter((doc_id, len(set(shingles_of(text)))) for doc_id, text in ODD_DOCUMENTS)
