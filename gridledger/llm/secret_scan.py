@@ -34,7 +34,7 @@ KEY_FORMATS = {"access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"[
 PATTERN_KINDS = ("assign", *KEY_FORMATS)
 KINDS = (*PATTERN_KINDS, "literal", "propagated")
 
-# How surely a name with this word, or these two words joined, holds a secret.
+# How surely a name with this word, or with this kind of key, holds a secret.
 SENSITIVE_WORDS = {
     "password": 1.0,
     "passwd": 1.0,
@@ -90,7 +90,7 @@ def sensitivity(name: str) -> float:
     words = [word.lower() for word in NAME_WORD.findall(name)]
     if not words or words[-1] in DESCRIPTIVE_WORDS:
         return 0.0
-    pairs = (first + second for first, second in zip(words, words[1:]))
+    pairs = (first + second for first, second in zip(words, words[1:]) if second == "key")
     return max(SENSITIVE_WORDS.get(word, 0.0) for word in (*words, *pairs))
 
 
