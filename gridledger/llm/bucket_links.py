@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.arrays import from_lists
-from gridledger.llm.lookups import spread_lookup, with_root
+from gridledger.llm.lookups import spread_lookup, with_family
 from gridledger.llm.weighted_minhash import overlap, reaches
 from gridledger.sinks.scratch import materialize
 
@@ -67,7 +67,7 @@ def links_between_families(
         return pa.table({"a": names.dictionary.take(ends[0]), "b": names.dictionary.take(ends[1])})
 
     crowded = followers.where(F.col("n_texts") > 2).select("bucket", "node", "size")
-    placed = materialize(with_root(crowded, families, "node", "family"))
+    placed = materialize(with_family(crowded, families))
     tiles = _tiles(placed, tile_size).join(vectors.drop("buckets", "size"), "node")
     return tiles.groupBy("bucket", "left", "right").applyInArrow(link_tile, LINK_SCHEMA)
 

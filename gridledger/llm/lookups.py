@@ -8,9 +8,14 @@ MAX_SLICED_KEYS = 100_000
 
 
 def spread_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, by: str, rows_per_slice: int = ROWS_PER_SLICE
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    by: str,
+    how: str = "inner",
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """An inner join to the one row that `lookup` has per key, even over tasks whatever the skew.
+    """A join to the one row that `lookup` has per key, even over tasks whatever the skew.
 
     The rows of a frequent key are dealt into slices by the hash of their column `by`, and each
     slice gets its own copy of the lookup row. Only the `MAX_SLICED_KEYS` most frequent keys are
@@ -27,10 +32,10 @@ def spread_lookup(
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     dealt = rows.join(frequent, key, "left").withColumn("slice", F.pmod(F.xxhash64(by), slices))
     copied = lookup.join(frequent, key, "left").withColumn("slice", every_slice)
-    return dealt.drop("slices").join(copied.drop("slices"), [key, "slice"]).drop("slice")
+    return dealt.drop("slices").join(copied.drop("slices"), [key, "slice"], how).drop("slice")
 
 
-def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
-    """Add column `name`: the root of the component of `node`, or itself if it has no link."""
-    joined = rows.join(roots.withColumnRenamed("node", node), node, "left")
-    return joined.withColumn(name, F.coalesce("root", node)).drop("root")
+def with_family(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the `family` of each `node`: the root of its component, or itself if it has no link."""
+    joined = rows.join(roots, "node", "left")
+    return joined.withColumn("family", F.coalesce("root", "node")).drop("root")

@@ -33,7 +33,7 @@ from gridledger.llm.arrays import (
 )
 from gridledger.llm.bucket_links import bucket_followers, links_between_families, links_to_leaders
 from gridledger.llm.corpus import ROW_KEY, packed, row_key, text_digest, whole_text
-from gridledger.llm.lookups import spread_lookup, with_root
+from gridledger.llm.lookups import spread_lookup, with_family
 from gridledger.llm.weighted_minhash import band_buckets, reaches
 from gridledger.llm.words import SHINGLE_WORDS, shingles
 from gridledger.operators.components import component_roots
@@ -96,19 +96,18 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         vectors = materialize_result(spark, lambda: _vectors(rows, similarity))
         followers = materialize(bucket_followers(vectors))
         families = component_roots(links_to_leaders(followers, vectors, threshold), [])
-        mergers = component_roots(
-            links_between_families(followers, vectors, families, threshold, similarity.tile_size),
-            [],
-        )
-        members = materialize(rows.drop("text"))
-        texts = members.groupBy("node").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
-        texts = with_root(with_root(texts, families, "node", "family"), mergers, "family", "class")
-        return _named(members, materialize(texts))
+        rest = links_between_families(followers, vectors, families, threshold, similarity.tile_size)
+        return _named(materialize(rows.drop("text")), families, component_roots(rest, []))
 
     return materialize_result(spark, classify)
 
 
-def _named(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _named(members: DataFrame, families: DataFrame, mergers: DataFrame) -> DataFrame:
+    """Take each row up to its text, family and class, and hand the class's first row back down."""
+    texts = members.groupBy("node").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    texts = materialize(with_family(texts, families))
+    texts = spread_lookup(texts, mergers.toDF("family", "root"), "family", "node", "left")
+    texts = materialize(texts.withColumn("class", F.coalesce("root", "family")))
     first = F.min(F.struct(F.col("id").isNull().alias("is_null"), "id", "node"))
     classes = texts.groupBy("class").agg(first.alias("first"), F.sum("n").alias("class_size"))
     named = spread_lookup(texts.select("node", "class"), classes, "class", "node")
