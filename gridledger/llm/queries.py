@@ -97,3 +97,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+JOBS = (
+    duplicate_classes,
+    document_licences,
+    language_model_scores,
+    quality_scores,
+    document_languages,
+    secret_spans,
+    mixture_rates,
+    benchmark_contamination,
+)
