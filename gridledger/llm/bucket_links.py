@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.arrays import from_lists
@@ -18,17 +18,23 @@ from gridledger.sinks.scratch import materialize
 
 LINK_SCHEMA = "a binary, b binary"
 
+# A text's oddity is its own weight over its shared weight. Two texts can only reach a threshold t
+# if their oddities add up to at most 1 / t - 1. That range is cut into so many levels, and so the
+# levels of two linked texts add up to less than this.
+LEVELS = 32
+
 
 def bucket_followers(vectors: DataFrame) -> DataFrame:
     """Each bucket's `leader`, its text with the least weight of its own, beside every other."""
-    typical = F.struct(F.col("shared") / F.col("total"), "node").alias("typical")
-    entries = vectors.select("node", "size", typical, F.explode("buckets").alias("bucket"))
+    oddity = (F.col("total") / F.col("shared") - 1).alias("oddity")
+    entries = vectors.select("node", "size", oddity, F.explode("buckets").alias("bucket"))
+    leader = F.min(F.struct("oddity", "node"))["node"]
     leaders = (
         entries.groupBy("bucket")
-        .agg(F.max("typical")["node"].alias("leader"), F.count("*").alias("n_texts"))
+        .agg(leader.alias("leader"), F.count("*").alias("n_texts"))
         .where(F.col("n_texts") > 1)
     )
-    followers = spread_lookup(entries.drop("typical"), leaders, "bucket", "node")
+    followers = spread_lookup(entries, leaders, "bucket", "node")
     return followers.where(F.col("node") != F.col("leader"))
 
 
@@ -66,52 +72,67 @@ def links_between_families(
         ends = np.array(list(links), np.int64).reshape(-1, 2).T
         return pa.table({"a": names.dictionary.take(ends[0]), "b": names.dictionary.take(ends[1])})
 
-    crowded = followers.where(F.col("n_texts") > 2).select("bucket", "node", "size")
+    level = F.floor(LEVELS * F.col("oddity") / (1 / threshold - 1 + 1e-6)).alias("level")
+    crowded = followers.where(F.col("n_texts") > 2).select("bucket", "node", "size", level)
     placed = materialize(with_family(crowded, families))
-    tiles = _tiles(placed, tile_size).join(vectors.drop("buckets", "size"), "node")
+    tiles = tiles_of(placed, tile_size).join(vectors.drop("buckets", "size"), "node")
     return tiles.groupBy("bucket", "left", "right").applyInArrow(link_tile, LINK_SCHEMA)
 
 
 def _open_buckets(placed: DataFrame, tile_size: int) -> DataFrame:
-    """The buckets with several families, once per set of members, and how to cut each in parts.
+    """The buckets with several families, once per set of members.
 
-    A bucket too large for one tile has a `settled` family, its largest. That one's parts are
-    numbered after the `open_parts` of all others, and needn't be compared among themselves.
+    A bucket too large for one tile has a `settled` family, its largest, whose texts needn't be
+    compared with each other. Entry n of `settled_below` is their size below level n, and of
+    `open_below` that of all other texts.
     """
+    levels = range(LEVELS + 1)
+    below = (F.sum(F.when(F.col("level") < n, F.col("size")).otherwise(0)) for n in levels)
     families = placed.groupBy("bucket", "family").agg(
-        F.sum("size").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
+        F.array(*below).alias("below"), F.bit_xor(F.xxhash64("node")).alias("members")
     )
+    size = F.col("below")[LEVELS]
     buckets = (
         families.groupBy("bucket")
         .agg(
-            F.max(F.struct("size", "family")).alias("largest"),
-            F.sum("size").alias("size"),
+            F.max(F.struct(size.alias("size"), "family", "below")).alias("largest"),
+            F.array(*(F.sum(F.col("below")[n]) for n in levels)).alias("below"),
             F.bit_xor("members").alias("members"),
         )
-        .where(F.col("size") > F.col("largest.size"))
-        .groupBy("members", "size", "largest")
+        .where(size > F.col("largest.size"))
+        .groupBy("members", "below", "largest")
         .agg(F.min("bucket").alias("bucket"))
     )
-    settled = F.when(F.col("size") > tile_size, F.col("largest"))
-    settled_size = F.zeroifnull(settled["size"])
+    settled = F.when(size > tile_size, F.col("largest"))
+    others = F.zip_with("below", settled["below"], lambda all_texts, its: all_texts - its)
     return buckets.select(
         "bucket",
         settled["family"].alias("settled"),
-        F.ceil((F.col("size") - settled_size) / tile_size).alias("open_parts"),
-        F.ceil(settled_size / tile_size).alias("settled_parts"),
+        settled["below"].alias("settled_below"),
+        F.coalesce(others, "below").alias("open_below"),
     )
 
 
-def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
-    """Each text once per tile that it is in. A tile compares two parts, `left` and `right`."""
+def tiles_of(placed: DataFrame, tile_size: int) -> DataFrame:
+    """Each text once per tile that it is in. A tile compares two parts, `left` and `right`.
+
+    A bucket's open texts are laid out by level and cut into the even parts, its settled ones into
+    the odd parts. A text meets only the parts that hold a level low enough for a link with it.
+    """
     members = spread_lookup(placed, _open_buckets(placed, tile_size), "bucket", "node")
-    is_settled = F.col("family").eqNullSafe(F.col("settled"))
-    n_open, n_settled, salt = F.col("open_parts"), F.col("settled_parts"), F.xxhash64("node")
-    part = F.when(is_settled, n_open + F.pmod(salt, n_settled)).otherwise(F.pmod(salt, n_open))
-    n_met = F.when(is_settled, n_open).otherwise(n_open + n_settled)
-    met = F.explode(F.sequence(F.lit(0), n_met - 1))
+    level, is_settled = F.col("level"), F.col("family").eqNullSafe(F.col("settled"))
+    below = F.when(is_settled, F.col("settled_below")).otherwise(F.col("open_below"))
+    place = below[level] + F.pmod(F.xxhash64("node"), below[level + 1] - below[level])
+    part = 2 * F.floor(place / tile_size) + is_settled.cast("int")
+
+    def parts_in_reach(sizes: str, first: int) -> Column:
+        count = F.ceil(F.col(sizes)[LEVELS - level] / tile_size)
+        return F.slice(F.sequence(F.lit(first), first + 2 * count, F.lit(2)), 1, count)
+
+    met = parts_in_reach("open_below", 0)
+    met = F.when(is_settled, met).otherwise(F.concat(met, parts_in_reach("settled_below", 1)))
     return (
-        members.select("bucket", "node", "family", part.alias("part"), met.alias("met"))
+        members.select("bucket", "node", "family", part.alias("part"), F.explode(met).alias("met"))
         .withColumns({"left": F.least("part", "met"), "right": F.greatest("part", "met")})
         .drop("met")
     )

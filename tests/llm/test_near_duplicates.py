@@ -1,17 +1,23 @@
 """Near-duplicate classes against a comparison of all pairs."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
-from gridledger.llm.bucket_links import bucket_followers, links_between_families, links_to_leaders
+from gridledger.llm.bucket_links import (
+    LEVELS,
+    bucket_followers,
+    links_between_families,
+    links_to_leaders,
+    tiles_of,
+)
 from gridledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from gridledger.llm.weighted_minhash import consistent_samples, reaches
-from tests.llm.texts import ODD_DOCUMENTS, VERY_LONG, documents, prose, shingles_of, table, words
+from tests.llm.texts import ODD_DOCUMENTS, VERY_LONG, documents, shingles_of, table, words
 
 
 def classes_by_all_pairs(rows, threshold=0.8):
@@ -92,6 +98,19 @@ def test_followers_that_resemble_each_other_but_not_their_leader_are_linked(spar
     assert sorted(map(sorted, links)) == [[bytes([n, 0]), bytes([n, 1])] for n in range(9)]
 
 
+def test_all_pairs_that_could_link_share_a_tile_and_hopeless_texts_stay_out(spark):
+    random = Random(0)
+    mixed = [(0, n, 10, random.randrange(LEVELS), min(n, 150)) for n in range(300)]
+    hopeless = [(1, n, 10, LEVELS // 2 + n % 9, n) for n in range(300, 9_000)]
+    placed = table(spark, mixed + hopeless, "bucket int, node int, size int, level int, family int")
+    tiles = defaultdict(set)
+    for row in tiles_of(placed, tile_size=100).collect():
+        tiles[row.node].add((row.left, row.right))
+    for (_, a, _, level_a, family_a), (_, b, _, level_b, family_b) in combinations(mixed, 2):
+        assert tiles[a] & tiles[b] or family_a == family_b or level_a + level_b >= LEVELS
+    assert max(tiles) < 300
+
+
 def test_odd_rows_each_get_a_class(spark):
     rows = [*ODD_DOCUMENTS, (9, f"A new start. {VERY_LONG}"), (10, "?! 12")]
     found = near_duplicate_classes(documents(spark, rows)).collect()
