@@ -30,7 +30,8 @@ UNDETERMINED = "und"
 LANGUAGE_PROFILE_SIZE = 1000
 DOCUMENT_PROFILE_SIZE = 300
 MAX_LANGUAGES = 256
-MIN_SCORE = 0.25
+# Random letters score about a quarter, and even very short texts of a language over a half.
+MIN_SCORE = 0.35
 
 # Every letter's code point fits in so many bits, so three of them are an exact key.
 LETTER_BITS = KEY_BITS // 3

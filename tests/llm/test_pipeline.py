@@ -3,6 +3,7 @@
 from collections import Counter
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -40,6 +41,17 @@ def test_each_stage_removes_its_planted_cases_and_nothing_clean(spark, small_dir
     assert left["secret_scan"] == {1_000: first, 1_006: f'{third} token = "[SECRET]"'}
 
 
+@pytest.mark.parametrize(
+    ("stage", "rows_kept"), list(zip(dict(corpus_pipeline.STAGES), [7, 9, 12, 12, 12], strict=True))
+)
+def test_a_stage_takes_odd_rows_straight_from_a_table(spark, small_dir, stage, rows_kept):
+    docs = documents(spark, ODD_DOCUMENTS).withColumn("n_chars", F.lit(None).cast("long"))
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, small_dir)
+    assert result.dtypes == docs.dtypes
+    assert len(kept := result.collect()) == rows_kept
+    assert Counter(row[:2] for row in kept) <= Counter(ODD_DOCUMENTS)
+
+
 def test_a_run_balances_the_languages_and_frees_its_scratch_space(spark, sample_dir):
     shared = Path(shared_folder(spark))
     before = set(shared.iterdir())
