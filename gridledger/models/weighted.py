@@ -15,16 +15,20 @@ from gridledger.operators.joins import join_large, join_repeated
 MATCH_KEY = ["instant", "bidding_zone_id"]
 
 
-def weighted_prices(generation_raw: DataFrame, prices: DataFrame) -> DataFrame:
+def weighted_prices(
+    generation_raw: DataFrame, prices: DataFrame, may_repeat: bool = True
+) -> DataFrame:
     """Each SEK price, weighted by the readings at its zone and instant.
 
     Which version of a reading is current doesn't matter for that, so they are only counted.
+    Unless the prices of a key `may_repeat`, there are no hot keys to look for.
     """
     readings = count_distinct_per_instant(
         generation_raw, ["bidding_zone"], "datetime", "production_type"
     ).toDF("bidding_zone_id", "instant", "market_rows")
     quotes = prices.select("prices_datetime_utc", "bidding_zone_id", "price_sek_mwh")
-    return join_repeated(quotes.toDF(*MATCH_KEY, "price_sek"), readings, MATCH_KEY).select(
+    join = join_repeated if may_repeat else join_large
+    return join(quotes.toDF(*MATCH_KEY, "price_sek"), readings, MATCH_KEY).select(
         utc_month("instant").alias("month"), "bidding_zone_id", "price_sek", "market_rows"
     )
 

@@ -77,7 +77,8 @@ def cost_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_cost_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost mart with each price and rate once, as last loaded, so that repeats don't weigh."""
     views = Views(spark, data_dir)
-    return cost_mart(weighted_prices(views.table("generation_raw"), views.current_sek_prices()))
+    readings, prices = views.table("generation_raw"), views.current_sek_prices()
+    return cost_mart(weighted_prices(readings, prices, may_repeat=False))
 
 
 def approx_cost_simulation(spark: SparkSession, data_dir: str) -> DataFrame:

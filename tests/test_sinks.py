@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridledger.session import default_setting, side_by_side
-from gridledger.sinks.scratch import materialize, scratch_scope, shared_folder
+from gridledger.sinks.scratch import materialize, materialize_result, scratch_scope, shared_folder
 from gridledger.sinks.table import StoredTable
 from gridledger.sources.schemas import DATE, TEXT, record
 from tests.stops import stopped_at
@@ -105,6 +105,14 @@ def test_scratch_lies_in_the_shared_folder_until_its_scope_ends(spark, rows):
     assert names(outside) == "abcd"
 
 
+def test_a_result_outlives_the_steps_that_made_it(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    result = materialize_result(spark, lambda: materialize(spark.range(9)).groupBy().sum())
+    assert len(set(shared.iterdir()) - before) == 1
+    assert result.first() == (36,)
+
+
 def test_one_machine_makes_its_own_shared_folder_once():
     folders = [None]
     context = SimpleNamespace(
