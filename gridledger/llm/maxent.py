@@ -9,20 +9,23 @@ log-probabilities that the unit has without context.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from gridledger.llm.arrays import GOLDEN, bounds_of, mix
+from gridledger.llm.arrays import GOLDEN, mix
 from gridledger.llm.words import NON_BLANK, Words
 
-WIDTH = 16
+WIDTH_BITS = 4
+WIDTH = 2**WIDTH_BITS
 UNITS = WIDTH * WIDTH
 
 # Half of the units go to one frequent word each. All other words share the rest by spelling: the
 # ending picks the class, the beginning the slot. A token's key holds that unit in its low bits.
 SHARED_UNITS = UNITS // 2
+UNIT_OF_BYTES = (mix(np.arange(2**16, dtype=np.uint64)) % SHARED_UNITS).astype(np.int16)
 TOKEN_KEY_BITS = 63
 END, START = 0, 1
 
@@ -35,22 +38,28 @@ BATCH_TOKENS = 4096
 def tokenize(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The keys of each text's words and of one end token, and how many each text has."""
     words = Words(texts, NON_BLANK)
-    edge = np.minimum(words.lengths, 2)
-    ending = mix(words.bytes_at(words.starts + words.lengths - edge, edge))
-    beginning = mix(words.bytes_at(words.starts, edge))
-    slot_bits, unit_bits = np.uint64(WIDTH - 1), np.uint64(SHARED_UNITS - 1)
-    spelling = ending & (unit_bits ^ slot_bits) | beginning & slot_bits
-    keys = (words.hashes() >> np.uint64(64 - TOKEN_KEY_BITS)) & ~unit_bits | spelling
-    return np.insert(keys.view(np.int64), words.bounds[1:], END), words.counts + 1
+    last = words.starts + words.lengths - 1
+
+    def unit_of_bytes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return UNIT_OF_BYTES.take(words.data.take(first).astype(int) << 8 | words.data.take(second))
+
+    beginning, ending = unit_of_bytes(words.starts, words.starts + 1), unit_of_bytes(last - 1, last)
+    spelling = ending & (SHARED_UNITS - WIDTH) | beginning & (WIDTH - 1)
+    hashes = (words.hashes() >> np.uint64(64 - TOKEN_KEY_BITS)).view(np.int64)
+    return np.insert(hashes & -SHARED_UNITS | spelling, words.bounds[1:], END), words.counts + 1
 
 
 @dataclass(frozen=True)
 class Batch:
-    """What to predict: the weight rows by feature, level and token, and the right answers."""
+    """Two choices per token: first those of all tokens' classes, then those of their slots.
+
+    For each choice: its weight `rows` by feature, its row of `priors`, and the right one of its
+    `WIDTH` options, which `answers` counts through all choices.
+    """
 
     rows: np.ndarray
-    classes: np.ndarray
-    slots: np.ndarray
+    priors: np.ndarray
+    answers: np.ndarray
 
 
 class Softmax:
@@ -63,23 +72,20 @@ class Softmax:
         self.frequent = pd.Index(frequent_keys, np.int64)
         self.masses = masses
         by_class = np.maximum(masses, 1e-9).reshape(WIDTH, WIDTH)
-        self._class_prior = np.log(by_class.sum(axis=1) / by_class.sum()).astype(np.float32)
-        self._slot_priors = np.log(by_class / by_class.sum(axis=1)[:, None]).astype(np.float32)
+        priors = np.vstack([by_class, by_class.sum(axis=1)])
+        self._log_priors = np.log(priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
 
     def units_of(self, keys: np.ndarray) -> np.ndarray:
         ranks = self.frequent.get_indexer(keys)
         return np.where(ranks < 0, keys & (SHARED_UNITS - 1), SHARED_UNITS + ranks)
 
-    def probabilities(self, weights: np.ndarray, batch: Batch) -> np.ndarray:
-        """By level and token: the distribution over classes, and over the right class's slots."""
-        logits = weights.take(batch.rows[0], axis=0)
-        for rows in batch.rows[1:]:
+    def odds(self, weights: np.ndarray, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of all options, end to end, and their sum for each choice."""
+        logits = self._log_priors.take(batch.priors, axis=0)
+        for rows in batch.rows:
             logits += weights.take(rows, axis=0)
-        logits[0] += self._class_prior
-        logits[1] += self._slot_priors.take(batch.classes, axis=0)
         odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
-        odds *= (1 / np.einsum("ltw->lt", odds))[:, :, None]
-        return odds
+        return odds.ravel(), np.einsum("co->c", odds)
 
 
 def batches(keys: np.ndarray, sizes: np.ndarray, units: np.ndarray, n_rows: int) -> Iterator[Batch]:
@@ -88,26 +94,29 @@ def batches(keys: np.ndarray, sizes: np.ndarray, units: np.ndarray, n_rows: int)
     Each feature and level hashes into a region of its own in a table of `n_rows`, a power of two.
     """
     reach, region = max(map(max, CONTEXTS)), n_rows // (2 * len(CONTEXTS))
-    padded = np.insert(keys, np.repeat(bounds_of(sizes)[:-1], reach), START).view(np.uint64)
     places = np.arange(len(keys)) + reach * np.repeat(np.arange(1, len(sizes) + 1), sizes)
-    region_starts = region * np.arange(2 * len(CONTEXTS)).reshape(-1, 2, 1)
+    padded = np.full(len(keys) + reach * len(sizes), START, np.uint64)
+    padded[places] = keys.view(np.uint64)
+    earlier = {distance: padded.take(places - distance) for distance in range(1, reach + 1)}
+    classes, slots = units >> WIDTH_BITS, units & (WIDTH - 1)
+    rows = np.empty((len(CONTEXTS), 2, len(keys)), np.int64)
+    for feature, distances in enumerate(CONTEXTS):
+        hashes = reduce(lambda so_far, d: (so_far + earlier[d]) * GOLDEN, distances, np.uint64(0))
+        hashes = (hashes >> np.uint64(65 - region.bit_length())).view(np.int64)
+        rows[feature, 0] = 2 * feature * region + hashes
+        rows[feature, 1] = (2 * feature + 1) * region + (hashes ^ classes)
     for start in range(0, len(keys), BATCH_TOKENS):
-        here = places[start : start + BATCH_TOKENS]
-        classes, slots = np.divmod(units[start : start + BATCH_TOKENS], WIDTH)
-        hashes = np.zeros((len(CONTEXTS), 2, len(here)), np.uint64)
-        for feature, distances in zip(hashes, CONTEXTS):
-            for distance in distances:
-                feature[0] = feature[0] * GOLDEN + padded[here - distance]
-        hashes[:, 1] = hashes[:, 0] + classes.view(np.uint64) * GOLDEN
-        rows = (mix(hashes) & np.uint64(region - 1)).view(np.int64) + region_starts
-        yield Batch(rows, classes, slots)
+        some = slice(start, start + BATCH_TOKENS)
+        priors = np.concatenate([np.full_like(classes[some], WIDTH), classes[some]])
+        answers = np.concatenate([classes[some], slots[some]]) + WIDTH * np.arange(len(priors))
+        yield Batch(rows[:, :, some].reshape(len(CONTEXTS), -1), priors, answers)
 
 
 def log10_likelihoods(softmax: Softmax, weights: np.ndarray, batch: Batch) -> np.ndarray:
     """For each token, the probability of its unit in its context."""
-    odds, tokens = softmax.probabilities(weights, batch), np.arange(len(batch.classes))
-    both = odds[0, tokens, batch.classes].astype(np.float64) * odds[1, tokens, batch.slots]
-    return np.log10(both)
+    odds, totals = softmax.odds(weights, batch)
+    of_class, of_slot = (odds[batch.answers] / totals.astype(np.float64)).reshape(2, -1)
+    return np.log10(of_class * of_slot)
 
 
 def descend(
@@ -118,15 +127,18 @@ def descend(
     A row's step shrinks with the root of its visits, and never exceeds its mean gradient in the
     batch, so that a text that repeats one word can't throw the weights off.
     """
-    errors, tokens = softmax.probabilities(weights, batch), np.arange(len(batch.classes))
-    errors[0, tokens, batch.classes] -= 1
-    errors[1, tokens, batch.slots] -= 1
-    now = np.bincount(batch.rows.ravel(), minlength=len(visits))
-    visits += now
+    errors, totals = softmax.odds(weights, batch)
+    errors[batch.answers] -= totals
+    before = visits.take(batch.rows)
+    np.add.at(visits, batch.rows.ravel(), 1)
+    now = (visits.take(batch.rows) - before).astype(np.float32)
+    slowed = rate / np.sqrt(1 + (before.astype(np.float32) + now) / BATCH_TOKENS)
+    steps = -np.minimum(slowed, 1 / now) / totals
     # Seen as complex numbers, two weights are added at a time.
-    pairs, columns = weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-    for rows in batch.rows:
-        steps = np.minimum(rate / np.sqrt(1 + visits[rows] / BATCH_TOKENS), 1 / now[rows])
-        changes = errors * -steps.astype(np.float32)[:, :, None]
-        cells = rows[:, :, None] * len(columns) + columns
-        np.add.at(pairs, cells.ravel(), changes.view(np.complex64).ravel())
+    pairs, per_row = weights.view(np.complex64).ravel(), WIDTH // 2
+    columns = np.arange(len(totals) * per_row) & (per_row - 1)
+    for rows, own_steps in zip(batch.rows, steps):
+        changes = errors.reshape(-1, WIDTH) * own_steps[:, None]
+        cells = np.repeat(rows * per_row, per_row)
+        cells += columns
+        np.add.at(pairs, cells, changes.view(np.complex64).ravel())
