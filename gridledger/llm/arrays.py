@@ -1,6 +1,6 @@
 """NumPy helpers for working on many short sequences at once, inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +64,20 @@ def text_chunks(texts: pa.Array | pa.ChunkedArray, budget: int = CHUNK_BYTES) ->
     return slices_within(sizes + ROW_BYTES, budget)
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about so many bytes of `text`, however they were cut."""
+    held, size = [], 0
+    for batch in batches:
+        for chunk in text_chunks(batch["text"], min(budget, CHUNK_BYTES)):
+            held.append(batch[chunk])
+            size += held[-1]["text"].nbytes + ROW_BYTES * len(held[-1])
+            if size >= budget:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def sum_by_key(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, each with the sum of its counts, which default to one each."""
     if counts is None:

@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 ROW_KEY = ["id_hash", "text_hash"]
 
+# The JVM reuses small Arrow buffers, but maps fresh memory for each of its usual 64 MB.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "1m"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read `documents`, `labels`, `benchmark` or `conversations` with all their columns."""
+    """Read `documents`, `labels`, `benchmark` or `conversations` with all their columns.
+
+    Unless the session says otherwise, it hands texts to Python in small batches from here on.
+    """
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, None) or BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -7,7 +7,7 @@ answers each block. A key thus travels once per block, however often it occurs.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ from gridledger.llm.arrays import (
     ROW_BYTES,
     bounds_of,
     from_lists,
+    regrouped,
     run_bounds,
     sum_by_key,
     text_chunks,
@@ -41,8 +42,8 @@ def in_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (b[chunk] for b in batches for chunk in text_chunks(b["text"], block_bytes))
-        for block, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
+        first = TaskContext.get().partitionId() << 32
+        for block, chunk in enumerate(regrouped(batches, block_bytes), first):
             yield chunk.append_column("block", pa.repeat(block, len(chunk)))
 
     return rows.mapInArrow(number, StructType([*rows.schema, StructField("block", LongType())]))
@@ -54,35 +55,41 @@ def shards_for(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
     return size // block_bytes + 1
 
 
-def tally(rows: DataFrame, keys_of: KeysOf, key_bits: int, shards: int) -> DataFrame:
+def tally(
+    rows: DataFrame, keys_of: KeysOf, key_bits: int, shards: int, weight: int = 1
+) -> DataFrame:
     """Each block's keys and counts, by shard. Rows without a `block` expect no answer.
 
-    `keys_of` turns a chunk of texts into keys that are spread evenly below `2**key_bits`.
+    `keys_of` turns a chunk of texts into keys that are spread evenly below `2**key_bits`. With a
+    `weight` of 0 the blocks only ask for their keys, and add nothing to the totals.
     """
-    shard_width = np.uint64(2**key_bits // shards + 1)
-    is_numbered = "block" in rows.columns
-
-    def blocks_of(batch: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, pa.Array]]:
-        texts = batch["text"]
-        if not is_numbered:
-            no_block = pa.scalar(None, pa.int64())
-            return ((no_block, texts[block]) for block in text_chunks(texts, BLOCK_BYTES))
-        edges = run_bounds(batch["block"].to_numpy()).tolist()
-        return ((batch["block"][start], texts[start:end]) for start, end in zip(edges, edges[1:]))
+    shard_width, is_numbered = np.uint64(2**key_bits // shards + 1), "block" in rows.columns
+    blocks_of = _numbered_blocks if is_numbered else _unnumbered_blocks
 
     def tally_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in chain.from_iterable(map(blocks_of, batches)):
+        for block, texts in blocks_of(batches):
             found = [keys_of(texts[chunk]) for chunk in text_chunks(texts)]
             keys, counts = sum_by_key(np.concatenate(found))
             shard_of = (keys.view(np.uint64) // shard_width).view(np.int64)
             bounds = run_bounds(shard_of)
-            asker = pa.repeat(block, len(bounds) - 1)
-            yield _tally_rows(shard_of[bounds[:-1]], asker, keys, counts, bounds)
+            asker = pa.repeat(pa.scalar(block, pa.int64()), len(bounds) - 1)
+            yield _tally_rows(shard_of[bounds[:-1]], asker, keys, weight * counts, bounds)
 
     needed = ["block", "text"] if is_numbered else ["text"]
     return rows.select(*needed).mapInArrow(tally_blocks, TALLY_SCHEMA)
 
 
+def _numbered_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    edges = ((batch, run_bounds(batch["block"].to_numpy()).tolist()) for batch in batches)
+    runs = (batch[start:end] for batch, cuts in edges for start, end in zip(cuts, cuts[1:]))
+    for block, own in groupby(runs, lambda run: run["block"][0].as_py()):
+        yield block, pa.concat_arrays([run["text"] for run in own])
+
+
+def _unnumbered_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[None, pa.Array]]:
+    return ((None, block["text"]) for block in regrouped(batches, BLOCK_BYTES))
+
+
 def _tally_rows(
     shard: np.ndarray, block: pa.Array, keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray
 ) -> pa.RecordBatch:
@@ -130,7 +137,7 @@ def map_with_counts(
     """Run `work` on each chunk of rows, with a function that gives its keys' answers, or else 0."""
 
     def work_on_block(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        # A block that was read in two batches has asked for some keys twice.
+        # A block that was read by two tasks has asked for some keys twice.
         keys = pd.Index(from_lists(replies["keys"])[0])
         is_first = ~keys.duplicated()
         index, counts = keys[is_first], np.append(from_lists(replies["counts"])[0][is_first], 0)

@@ -20,6 +20,7 @@ from gridledger.llm.arrays import (
     KEY_BITS,
     owned,
     owners_and_keys,
+    regrouped,
     sum_by_key,
     text_chunks,
     unroll,
@@ -37,6 +38,9 @@ MIN_SCORE = 0.35
 LETTER_BITS = KEY_BITS // 3
 SPACE = ord(" ")
 
+# So much text is counted before its n-grams are handed to Spark.
+COUNTED_BYTES = 2**23
+
 Profiles = Mapping[str, Sequence[str]]
 
 
@@ -91,7 +95,7 @@ def learn_profiles(
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in regrouped(batches, COUNTED_BYTES):
             for lang in pc.unique(batch["lang"]):
                 texts, tallies = batch["text"].filter(pc.equal(batch["lang"], lang)), []
                 for chunk in text_chunks(texts):

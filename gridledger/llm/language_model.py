@@ -131,8 +131,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     blocks = materialize(counting.in_blocks(docs.select("doc_id", whole_text().alias("text"))))
-    tallies = counting.tally(blocks, _token_keys, maxent.TOKEN_KEY_BITS, model.shards)
-    questions = tallies.withColumn("counts", F.array_repeat(F.lit(0).cast("long"), F.size("keys")))
+    questions = counting.tally(blocks, _token_keys, maxent.TOKEN_KEY_BITS, model.shards, weight=0)
     known = counting.answers(model.vocabulary.unionByName(questions))
     schema = StructType([blocks.schema["doc_id"], *StructType.fromDDL(SCORE_SCHEMA)])
     return counting.map_with_counts(blocks, materialize_result(spark, lambda: known), score, schema)

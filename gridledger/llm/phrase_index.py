@@ -21,6 +21,7 @@ from pyspark.sql.types import StructField, StructType
 from gridledger.llm.arrays import (
     bounds_of,
     from_lists,
+    regrouped,
     slices_within,
     text_chunks,
     to_lists,
@@ -73,7 +74,7 @@ def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> PhraseIn
     carried = [StructField(field.name, field.dataType) for field in rows.drop("text").schema]
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = (b[chunk] for b in batches for chunk in text_chunks(b["text"], segment_bytes))
+        segments = regrouped(batches, segment_bytes)
         for number, segment in enumerate(segments, TaskContext.get().partitionId() << 32):
             table = _inverted(segment)
             yield from table.add_column(0, "segment", pa.repeat(number, len(table))).to_batches()
