@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.lookups import spread_lookup
-from gridledger.sinks.scratch import materialize
+from gridledger.sinks.scratch import materialize_result
 
 SIDES = ("chosen", "rejected")
 TURNS_PER_PIECE = 512
@@ -78,23 +77,19 @@ def format_preferences(
     are left out. Of several rows for one turn the greatest by role, then text, counts. Other
     columns are ignored.
     """
-    turns = materialize(_side_by_side(chosen, rejected, template))
-    differs = ~F.col("chosen").eqNullSafe(F.col("rejected"))
-    fork = F.min(F.when(differs, F.col("turn")))
-    last_replies = [
-        F.max(F.when(F.col(side).role == template.trained_role, F.col("turn"))) for side in SIDES
-    ]
-    is_trainable = ((last_replies[0] >= fork) & (last_replies[1] >= fork)).eqNullSafe(True)
-    forks = turns.groupBy("conv_id").agg(fork.alias("fork"), is_trainable.alias("is_trainable"))
+    turns = materialize_result(chosen.sparkSession, lambda: _compared(chosen, rejected, template))
+    turns = turns.withColumn("piece", F.floor(F.col("turn") / turns_per_piece))
 
     def in_order(side: str, condition: Column) -> Column:
         numbered = F.when(condition & F.col(side).isNotNull(), F.struct("turn", side))
         return F.sort_array(F.collect_list(numbered))[side]
 
     is_shared = F.col("fork").isNull() | (F.col("turn") < F.col("fork"))
+    # The join and the aggregate have one key, so they share a shuffle.
     pieces = (
-        spread_lookup(turns, forks, "conv_id", "turn")
-        .groupBy("conv_id", F.floor(F.col("turn") / turns_per_piece).alias("piece"), "is_trainable")
+        turns.join(_forks(turns), ["conv_id", "piece"])
+        .withColumn("rejected", F.expr("if(is_same, chosen, rejected)"))
+        .groupBy("conv_id", "piece", "is_trainable")
         .agg(
             in_order("chosen", is_shared).alias("prompt"),
             *(in_order(side, ~is_shared).alias(side) for side in SIDES),
@@ -113,8 +108,20 @@ def format_preferences(
     )
 
 
-def _side_by_side(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
-    """One row per conversation and turn, with the message of each side or null."""
+def _forks(turns: DataFrame) -> DataFrame:
+    """For each piece: the first turn at which its pair differs, and if both sides reply then."""
+    pieces = turns.groupBy("conv_id", "piece").agg(
+        F.min(F.when(~F.col("is_same"), F.col("turn"))).alias("fork"),
+        *(F.max(F.when(F.col(f"{side}_replies"), F.col("turn"))).alias(side) for side in SIDES),
+    )
+    fork = F.min("fork")
+    is_trainable = ((F.max("chosen") >= fork) & (F.max("rejected") >= fork)).eqNullSafe(True)
+    pairs = pieces.groupBy("conv_id").agg(fork.alias("fork"), is_trainable.alias("is_trainable"))
+    return pieces.select("conv_id", "piece").join(pairs, "conv_id")
+
+
+def _compared(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
+    """One row per turn, with each side's message or null. One that `is_same` is kept only once."""
     message = F.struct(
         template.defused(F.coalesce("role", F.lit(template.unknown_role))).alias("role"),
         template.defused(F.coalesce("text", F.lit(""))).alias("text"),
@@ -128,4 +135,7 @@ def _side_by_side(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate
         .dropna(subset=["conv_id", "turn"])
         .groupBy("conv_id", "turn")
         .agg(*(F.max(side).alias(side) for side in SIDES))
+        .withColumns({f"{s}_replies": F.col(s).role == template.trained_role for s in SIDES})
+        .withColumn("is_same", F.equal_null(*SIDES))
+        .withColumn("rejected", F.when(~F.col("is_same"), F.col("rejected")))
     )
