@@ -10,6 +10,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.session import default_setting
+from gridledger.sinks.scratch import SHUFFLE_CLEANUP_SETTING
+
 PIECE_SCHEMA = "piece long, sender long, numbers binary"
 PIECE_BYTES = 2**17
 FAN_IN = 256
@@ -43,11 +46,13 @@ def sum_over_partitions(
         keys = group.select(["piece", "sender"])[:1]
         return keys.append_column("numbers", pa.array([total.tobytes()]))
 
-    pieces = rows.mapInArrow(send, PIECE_SCHEMA)
-    for _ in range(math.ceil(math.log(max(rows.rdd.getNumPartitions(), 2), fan_in))):
-        merged = pieces.withColumn("sender", F.floor(F.col("sender") / fan_in))
-        pieces = merged.groupBy("piece", "sender").applyInArrow(add, PIECE_SCHEMA)
+    with default_setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        pieces = rows.mapInArrow(send, PIECE_SCHEMA)
+        for _ in range(math.ceil(math.log(max(rows.rdd.getNumPartitions(), 2), fan_in))):
+            merged = pieces.withColumn("sender", F.floor(F.col("sender") / fan_in))
+            pieces = merged.groupBy("piece", "sender").applyInArrow(add, PIECE_SCHEMA)
+        sums = pieces.collect()
     total = np.zeros(math.prod(shape), dtype)
-    for row in pieces.collect():
+    for row in sums:
         total[row.piece : row.piece + piece_size] += np.frombuffer(row.numbers, dtype)
     return total.reshape(shape)
