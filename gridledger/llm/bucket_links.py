@@ -126,7 +126,7 @@ def tiles_of(placed: DataFrame, tile_size: int) -> DataFrame:
     part = 2 * F.floor(place / tile_size) + is_settled.cast("int")
 
     def parts_in_reach(sizes: str, first: int) -> Column:
-        count = F.ceil(F.col(sizes)[LEVELS - level] / tile_size)
+        count = F.ceil(F.zeroifnull(F.col(sizes)[LEVELS - level]) / tile_size)
         return F.slice(F.sequence(F.lit(first), first + 2 * count, F.lit(2)), 1, count)
 
     met = parts_in_reach("open_below", 0)

@@ -83,7 +83,8 @@ def test_classes_equal_those_of_all_pairs_in_any_number_of_tiles(spark, similari
     assert {1, 26, 70} <= set(sizes.values())
 
 
-def test_followers_that_resemble_each_other_but_not_their_leader_are_linked(spark):
+@pytest.mark.parametrize("tile_size", [8, 1_000])
+def test_followers_that_resemble_each_other_but_not_their_leader_are_linked(spark, tile_size):
     sets = {bytes([n, copy]): [9, 10 + n] for n in range(9) for copy in (0, 1)}
     sets[b"leader"] = [1, 2]
     vectors = table(
@@ -94,7 +95,7 @@ def test_followers_that_resemble_each_other_but_not_their_leader_are_linked(spar
     )
     followers, no_families = bucket_followers(vectors), table(spark, [], "node binary, root binary")
     assert links_to_leaders(followers, vectors, 0.8).isEmpty()
-    links = links_between_families(followers, vectors, no_families, 0.8, tile_size=8).collect()
+    links = links_between_families(followers, vectors, no_families, 0.8, tile_size).collect()
     assert sorted(map(sorted, links)) == [[bytes([n, 0]), bytes([n, 1])] for n in range(9)]
 
 
