@@ -19,6 +19,7 @@ ROUNDING_SLACK = {
     "optimized_cost_per_gwh": 0.011,
     "cost_per_gwh": 0.011,
     "saving_per_gwh": 0.021,
+    "measure_total": 0.031,
     "bar_start": 0.2,
     "bar_end": 0.2,
     "cost_saving_percentage": 0.101,
