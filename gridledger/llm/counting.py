@@ -4,16 +4,23 @@ There are too many distinct words or shingles to broadcast, and joining a row pe
 send every "the" to one task. So texts are grouped in blocks of a few megabytes. Each block sums
 its own keys and sends them, as one array per shard of the key space, to be added up; each shard
 answers each block. A key thus travels once per block, however often it occurs.
+
+Where there are too many blocks for each to write to every shard, the arrays go by way of relays,
+as in a butterfly network. A relay adds up one range of keys for a few senders, passes the sums on
+in narrower ranges, and later hands the answers back. So arrays stay long, and no task's load grows
+with the corpus, not even that of the shard that owns "the".
 """
 
+import math
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from dataclasses import dataclass
+from itertools import count, groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -27,14 +34,50 @@ from gridledger.llm.arrays import (
     text_chunks,
     to_lists,
 )
+from gridledger.sinks.scratch import materialize
 
 BLOCK_BYTES = 2**22
+# With blocks of that size, one hop serves 34 GB of text and two serve 280 TB.
+FAN_OUT = 2**13
 TALLY_SCHEMA = "shard long, block long, keys array<long>, counts array<long>"
 
 KeysOf = Callable[[pa.Array], np.ndarray]
 CountsOf = Callable[[np.ndarray], np.ndarray]
 
 
+@dataclass(frozen=True)
+class Routes:
+    """How keys that are spread evenly below `2**key_bits` get to so many `shards`.
+
+    No block or relay writes to more than `fan_out` others. Routes never change a count.
+    """
+
+    key_bits: int
+    shards: int
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self) -> None:
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+
+    @property
+    def spans(self) -> list[int]:
+        """For each hop, the number of shards whose keys still travel together. The last is 1."""
+        hops = next(n for n in count(1) if self.fan_out**n >= self.shards)
+        step = min(math.ceil(self.shards ** (1 / hops)), self.fan_out)
+        return [step**hop for hop in reversed(range(hops))]
+
+    def addressed(
+        self, keys: np.ndarray, counts: np.ndarray, asker: int | None, span: int = 1, lane: int = 0
+    ) -> pa.RecordBatch:
+        """A row per run of keys within `span` shards, for the one of them that `lane` picks."""
+        shard_width = np.uint64(2**self.key_bits // self.shards + 1)
+        ranges = (keys.view(np.uint64) // shard_width).view(np.int64) // span
+        bounds = run_bounds(ranges)
+        askers = pa.repeat(pa.scalar(asker, pa.int64()), len(bounds) - 1)
+        return _tally_rows(ranges[bounds[:-1]] * span + lane % span, askers, keys, counts, bounds)
+
+
 def in_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add a `block` number to neighbouring rows with about so many bytes of non-null `text`.
 
@@ -55,25 +98,22 @@ def shards_for(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
     return size // block_bytes + 1
 
 
-def tally(
-    rows: DataFrame, keys_of: KeysOf, key_bits: int, shards: int, weight: int = 1
-) -> DataFrame:
-    """Each block's keys and counts, by shard. Rows without a `block` expect no answer.
+def tally(rows: DataFrame, keys_of: KeysOf, routes: Routes, weight: int = 1) -> DataFrame:
+    """Each block's keys and counts, for their first hop. Rows without a `block` expect no answer.
 
-    `keys_of` turns a chunk of texts into keys that are spread evenly below `2**key_bits`. With a
-    `weight` of 0 the blocks only ask for their keys, and add nothing to the totals.
+    `keys_of` turns a chunk of texts into keys. With a `weight` of 0 the blocks only ask for their
+    keys, and add nothing to the totals.
     """
-    shard_width, is_numbered = np.uint64(2**key_bits // shards + 1), "block" in rows.columns
+    is_numbered, span = "block" in rows.columns, routes.spans[0]
     blocks_of = _numbered_blocks if is_numbered else _unnumbered_blocks
 
     def tally_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task that is run again must use the same relays, in whatever order its rows come.
+        lane = TaskContext.get().partitionId()
         for block, texts in blocks_of(batches):
             found = [keys_of(texts[chunk]) for chunk in text_chunks(texts)]
             keys, counts = sum_by_key(np.concatenate(found))
-            shard_of = (keys.view(np.uint64) // shard_width).view(np.int64)
-            bounds = run_bounds(shard_of)
-            asker = pa.repeat(pa.scalar(block, pa.int64()), len(bounds) - 1)
-            yield _tally_rows(shard_of[bounds[:-1]], asker, keys, weight * counts, bounds)
+            yield routes.addressed(keys, weight * counts, block, span, lane)
 
     needed = ["block", "text"] if is_numbered else ["text"]
     return rows.select(*needed).mapInArrow(tally_blocks, TALLY_SCHEMA)
@@ -97,35 +137,99 @@ def _tally_rows(
     return pa.record_batch({"shard": shard, "block": block, **lists})
 
 
-def totals(tallies: DataFrame, keys_per_row: int = 1024) -> DataFrame:
-    """The tallies added up, in the same form, but of no block."""
+def _summed(received: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return sum_by_key(from_lists(received["keys"])[0], from_lists(received["counts"])[0])
 
-    def add_up(shard: pa.Table) -> pa.Table:
-        keys, counts = sum_by_key(from_lists(shard["keys"])[0], from_lists(shard["counts"])[0])
-        starts = np.arange(0, len(keys), keys_per_row)
-        number = np.full(len(starts), shard["shard"][0].as_py())
-        no_block = pa.nulls(len(starts), pa.int64())
-        return pa.table(_tally_rows(number, no_block, keys, counts, np.append(starts, len(keys))))
 
-    return tallies.groupBy("shard").applyInArrow(add_up, TALLY_SCHEMA)
+def _relayed(tallies: DataFrame, routes: Routes, span: int) -> DataFrame:
+    """The next hop: each relay sends on the sums of what it got, as if it were a block."""
 
+    def send_on(received: pa.Table) -> pa.Table:
+        relay = received["shard"][0].as_py()
+        return pa.table(routes.addressed(*_summed(received), relay, span, lane=relay))
 
-def answers(tallies: DataFrame, least: int = 1) -> DataFrame:
-    """The blocks' tallies with each count replaced by its key's total, if that reaches `least`."""
+    return tallies.groupBy("shard").applyInArrow(send_on, TALLY_SCHEMA)
 
-    def answer(shard: pa.Table) -> pa.Table:
-        (keys, bounds), (counts, _) = from_lists(shard["keys"]), from_lists(shard["counts"])
-        order = np.argsort(keys)
-        runs = run_bounds(keys[order])
-        total_of = np.empty_like(counts)
-        total_of[order] = np.repeat(np.diff(bounds_of(counts[order])[runs]), np.diff(runs))
-        kept = np.flatnonzero(total_of >= least)
-        number, block = shard["shard"].to_numpy(), shard["block"].combine_chunks()
-        bounds = np.searchsorted(kept, bounds)
-        return pa.table(_tally_rows(number, block, keys[kept], total_of[kept], bounds))
 
+def totals(tallies: DataFrame, routes: Routes, keys_per_row: int = 1024) -> DataFrame:
+    """The tallies added up, as rows with arrays of `keys` and their `counts`."""
+
+    def add_up(received: pa.Table) -> pa.Table:
+        keys, counts = _summed(received)
+        bounds = np.append(np.arange(0, len(keys), keys_per_row), len(keys))
+        return pa.table({"keys": to_lists(keys, bounds), "counts": to_lists(counts, bounds)})
+
+    for span in routes.spans[1:]:
+        tallies = _relayed(tallies, routes, span)
+    return tallies.groupBy("shard").applyInArrow(add_up, "keys array<long>, counts array<long>")
+
+
+def answers(
+    tallies: DataFrame, routes: Routes, least: int = 1, known: DataFrame | None = None
+) -> DataFrame:
+    """The blocks' tallies with each count replaced by its key's total, if that reaches `least`.
+
+    The `totals` of another corpus, counted by any routes, are added in if they are `known`.
+    """
+
+    def replies(received: pa.Table, total_of: CountsOf) -> pa.Table:
+        keys, bounds = from_lists(received["keys"])
+        found = total_of(keys)
+        kept = np.flatnonzero(found >= least)
+        bounds = np.searchsorted(kept, bounds)
+        shard, block = received["shard"].to_numpy(), received["block"].combine_chunks()
+        rows = pa.table(_tally_rows(shard, block, keys[kept], found[kept], bounds))
+        return rows.filter(np.asarray(block.is_valid()) & (np.diff(bounds) > 0))
+
+    def answer(received: pa.Table) -> pa.Table:
+        counts, _ = from_lists(received["counts"])
+        return replies(received, lambda keys: _total_of_each(keys, counts))
+
+    def hand_back(received: pa.Table, answered: pa.Table) -> pa.Table:
+        return replies(received, _lookup(answered))
+
+    at_relays = []
+    for span in routes.spans[1:]:
+        at_relays.append(materialize(tallies))
+        tallies = _relayed(at_relays[-1], routes, span)
+    if known is not None:
+        tallies = tallies.unionByName(_at_their_shards(known, routes))
     answered = tallies.groupBy("shard").applyInArrow(answer, TALLY_SCHEMA)
-    return answered.where(F.col("block").isNotNull() & (F.size("keys") > 0))
+    for asked in reversed(at_relays):
+        relays = asked.groupBy("shard").cogroup(_by_asker(answered))
+        answered = relays.applyInArrow(hand_back, TALLY_SCHEMA)
+    return answered
+
+
+def _at_their_shards(known: DataFrame, routes: Routes) -> DataFrame:
+    """Totals need no relay: each key is there once, and beside its neighbours."""
+
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, counts = from_lists(batch["keys"])[0], from_lists(batch["counts"])[0]
+            yield routes.addressed(keys, counts, asker=None)
+
+    return known.mapInArrow(address, TALLY_SCHEMA)
+
+
+def _total_of_each(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    order = np.argsort(keys)
+    runs = run_bounds(keys[order])
+    total_of = np.empty_like(counts)
+    total_of[order] = np.repeat(np.diff(bounds_of(counts[order])[runs]), np.diff(runs))
+    return total_of
+
+
+def _by_asker(answered: DataFrame) -> GroupedData:
+    return answered.select(F.col("block").alias("asker"), "keys", "counts").groupBy("asker")
+
+
+def _lookup(replies: pa.Table) -> CountsOf:
+    # A block that was read by two tasks has asked for some keys twice.
+    keys = pd.Index(from_lists(replies["keys"])[0])
+    is_first = ~keys.duplicated()
+    index, counts = keys[is_first], np.append(from_lists(replies["counts"])[0][is_first], 0)
+    return lambda wanted: counts[index.get_indexer(wanted)]
 
 
 def map_with_counts(
@@ -137,14 +241,7 @@ def map_with_counts(
     """Run `work` on each chunk of rows, with a function that gives its keys' answers, or else 0."""
 
     def work_on_block(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        # A block that was read by two tasks has asked for some keys twice.
-        keys = pd.Index(from_lists(replies["keys"])[0])
-        is_first = ~keys.duplicated()
-        index, counts = keys[is_first], np.append(from_lists(replies["counts"])[0][is_first], 0)
-        return pa.concat_tables(
-            work(rows[chunk], lambda wanted: counts[index.get_indexer(wanted)])
-            for chunk in text_chunks(rows["text"])
-        )
-
-    by_asker = answered.select(F.col("block").alias("asker"), "keys", "counts").groupBy("asker")
-    return blocks.groupBy("block").cogroup(by_asker).applyInArrow(work_on_block, schema)
+        counts_of = _lookup(replies)
+        return pa.concat_tables(work(rows[chunk], counts_of) for chunk in text_chunks(rows["text"]))
+
+    return blocks.groupBy("block").cogroup(_by_asker(answered)).applyInArrow(work_on_block, schema)

@@ -31,7 +31,7 @@ UNSEEN_UNIT = 0
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`vocabulary` holds the counts of all `train_tokens`, in so many `shards`."""
+    """`vocabulary` holds the counts of all `train_tokens`, and needs at least so many `shards`."""
 
     vocabulary: DataFrame
     shards: int
@@ -55,15 +55,15 @@ def train_language_model(
     unlike the counts, depend a little on how the rows are partitioned.
     """
     texts = docs.select(whole_text().alias("text"))
-    shards = counting.shards_for(texts)
-    tallies = counting.tally(texts, _token_keys, maxent.TOKEN_KEY_BITS, shards)
-    vocabulary = materialize_result(docs.sparkSession, lambda: counting.totals(tallies))
+    routes = counting.Routes(maxent.TOKEN_KEY_BITS, counting.shards_for(texts))
+    tallies = counting.tally(texts, _token_keys, routes)
+    vocabulary = materialize_result(docs.sparkSession, lambda: counting.totals(tallies, routes))
     softmax, train_tokens = _output_layer(vocabulary)
     weights = np.zeros((2**table_bits, maxent.WIDTH), np.float32)
     for share in range(shares):
         some = texts.where(F.pmod(F.xxhash64("text"), shares) == share)
         weights = weights + _mean_change(some, softmax, weights, rate)
-    return LanguageModel(vocabulary, shards, train_tokens, softmax, weights)
+    return LanguageModel(vocabulary, routes.shards, train_tokens, softmax, weights)
 
 
 def _output_layer(vocabulary: DataFrame) -> tuple[maxent.Softmax, int]:
@@ -131,7 +131,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     blocks = materialize(counting.in_blocks(docs.select("doc_id", whole_text().alias("text"))))
-    questions = counting.tally(blocks, _token_keys, maxent.TOKEN_KEY_BITS, model.shards, weight=0)
-    known = counting.answers(model.vocabulary.unionByName(questions))
+    # The corpus to be scored may be far larger than the one that was learned from.
+    routes = counting.Routes(maxent.TOKEN_KEY_BITS, max(model.shards, counting.shards_for(blocks)))
+    questions = counting.tally(blocks, _token_keys, routes, weight=0)
+    answered = materialize_result(
+        spark, lambda: counting.answers(questions, routes, known=model.vocabulary)
+    )
     schema = StructType([blocks.schema["doc_id"], *StructType.fromDDL(SCORE_SCHEMA)])
-    return counting.map_with_counts(blocks, materialize_result(spark, lambda: known), score, schema)
+    return counting.map_with_counts(blocks, answered, score, schema)

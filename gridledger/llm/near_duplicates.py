@@ -53,7 +53,7 @@ class Similarity:
     """What makes two texts near duplicates, and how the search for them is cut up.
 
     With the defaults, a pair at the threshold shares no bucket once in 20,000 times, and a pair
-    at 0.9 once in five billion. The last two settings change no result.
+    at 0.9 once in five billion. The last three settings change no result.
     """
 
     threshold: float = 0.8
@@ -62,6 +62,7 @@ class Similarity:
     rows_per_band: int = 5
     tile_size: int = 200_000
     block_bytes: int = counting.BLOCK_BYTES
+    fan_out: int = counting.FAN_OUT
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -141,8 +142,11 @@ def _vectors(rows: DataFrame, similarity: Similarity) -> DataFrame:
         return _sampled(chunk["node"], owners, keys, weights, df > 1, similarity)
 
     shards = counting.shards_for(blocks, similarity.block_bytes)
-    tallies = counting.tally(blocks, lambda texts: term_frequencies(texts)[1], KEY_BITS, shards)
-    shared = materialize(counting.answers(tallies, least=2))
+    routes = counting.Routes(KEY_BITS, shards, similarity.fan_out)
+    tallies = counting.tally(blocks, lambda texts: term_frequencies(texts)[1], routes)
+    shared = materialize_result(
+        rows.sparkSession, lambda: counting.answers(tallies, routes, least=2)
+    )
     return counting.map_with_counts(blocks, shared, weigh, VECTOR_SCHEMA)
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -52,7 +53,12 @@ def test_broken_utf8_is_replaced(spark):
     assert spark.range(1).select(whole_text(F.lit(b"a\xff").cast("string"))).first()[0] == "a�"
 
 
-def test_every_block_learns_the_corpus_counts_of_its_keys(spark):
+def keys_of(texts):
+    return np.asarray(texts.cast(pa.int64()))
+
+
+@pytest.mark.parametrize(("shards", "fan_out"), [(3, 100), (7, 3), (20, 3)])
+def test_every_block_learns_the_corpus_counts_of_its_keys(spark, shards, fan_out):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     numbers = [n * n % 31 if n % 3 else 7 for n in range(300)]
@@ -61,18 +67,43 @@ def test_every_block_learns_the_corpus_counts_of_its_keys(spark):
     # Batches of another size cut through the blocks.
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
 
-    def keys_of(texts):
-        return np.asarray(texts.cast(pa.int64()))
-
     def look_up(chunk, counts_of):
         return pa.table({"key": keys_of(chunk["text"]), "n": counts_of(keys_of(chunk["text"]))})
 
-    answered = counting.answers(counting.tally(blocks, keys_of, key_bits=5, shards=3), least=13)
+    routes = counting.Routes(key_bits=5, shards=shards, fan_out=fan_out)
+    answered = counting.answers(counting.tally(blocks, keys_of, routes), routes, least=13)
     found = counting.map_with_counts(blocks, answered, look_up, "key long, n long").collect()
     totals = Counter(numbers)
     assert sorted(found) == sorted((n, totals[n] if totals[n] >= 13 else 0) for n in numbers)
 
 
+@pytest.mark.parametrize(("counted_in", "asked_in"), [(1, 14), (14, 3)])
+def test_totals_answer_a_corpus_of_another_size(spark, counted_in, asked_in):
+    numbers = [n * n % 101 for n in range(500)]
+    routes = counting.Routes(key_bits=7, shards=counted_in, fan_out=4)
+    corpus = table(spark, [(str(n),) for n in numbers], "text string")
+    known = counting.totals(counting.tally(corpus, keys_of, routes), routes, keys_per_row=10)
+
+    routes = counting.Routes(key_bits=7, shards=asked_in, fan_out=4)
+    wanted = table(spark, [(str(n),) for n in range(128)], "text string")
+    questions = counting.tally(materialize(counting.in_blocks(wanted)), keys_of, routes, weight=0)
+    rows = counting.answers(questions, routes, known=known).collect()
+    found = [pair for row in rows for pair in zip(row["keys"], row["counts"])]
+    assert sorted(found) == sorted(Counter(numbers).items())
+
+
+@pytest.mark.parametrize("shards", [1, 8, 9, 64, 300])
+def test_no_task_hears_from_many_others_even_if_every_block_has_every_key(shards):
+    routes = counting.Routes(key_bits=12, shards=shards, fan_out=8)
+    held = dict.fromkeys(range(shards), np.arange(2**12))
+    for span in routes.spans:
+        sent = [routes.addressed(keys, keys, own, span, own) for own, keys in held.items()]
+        received = pa.Table.from_batches(sent).to_pandas().groupby("shard")["keys"]
+        assert max(map(len, sent)) <= 8 and received.size().max() <= 8
+        held = {shard: np.unique(np.concatenate(list(keys))) for shard, keys in received}
+    assert np.concatenate(list(held.values())).tolist() == list(range(2**12))
+
+
 def test_arrays_are_added_in_a_tree(spark):
     def histogram(batches):
         ids = np.concatenate([batch["id"].to_numpy() for batch in batches])

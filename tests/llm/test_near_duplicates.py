@@ -72,7 +72,12 @@ def test_a_pair_exactly_at_the_threshold_is_linked():
 
 
 @pytest.mark.parametrize(
-    "similarity", [Similarity(), Similarity(tile_size=4_000, block_bytes=20_000)]
+    "similarity",
+    [
+        Similarity(),
+        Similarity(tile_size=4_000, block_bytes=20_000),
+        Similarity(block_bytes=20_000, fan_out=4),
+    ],
 )
 def test_classes_equal_those_of_all_pairs_in_any_number_of_tiles(spark, similarity):
     rows = families()
