@@ -1,10 +1,10 @@
 """Scoring documents with a hashed maximum-entropy language model trained on the corpus.
 
-    P(word | context) = P(class | context) * P(slot | class, context) * P(word | slot)
+    P(word | context) = P(class | context) * P(slot | class, context) * P(word | slot, context)
 
-The first two factors are the softmaxes of `maxent`, whose table of weights has a fixed size. The
-last comes from the exact count of every training word, and those stay distributed. All unseen
-words together count as one more word. With zero weights the model is the add-one unigram model.
+All factors are softmaxes of `maxent`. They start from the exact count of every training word, and
+all unseen words together count as one more word, so with zero weights the model is the add-one
+unigram model. The model grows with the vocabulary and the tokens, and every task holds all of it.
 
 Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): each task descends from
 the current weights over its part of a share of the texts, and the tasks' changes are averaged.
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,19 +23,16 @@ from pyspark.sql.types import StructType
 from gridledger.llm import counting, maxent
 from gridledger.llm.arrays import bounds_of, text_chunks
 from gridledger.llm.corpus import whole_text
-from gridledger.llm.summing import sum_over_partitions
-from gridledger.sinks.scratch import materialize, materialize_result
+from gridledger.sinks.scratch import materialize_result, scratch_scope
 
 SCORE_SCHEMA = "n_tokens long, n_known long, base_score double, score double"
-UNSEEN_UNIT = 0
+PIECE_SCHEMA, PIECE_ROWS = "start long, changes binary", 2**12
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`vocabulary` holds the counts of all `train_tokens`, and needs at least so many `shards`."""
+    """`softmax` holds the counts of all `train_tokens`, and `weights` what contexts add."""
 
-    vocabulary: DataFrame
-    shards: int
     train_tokens: int
     softmax: maxent.Softmax
     weights: np.ndarray
@@ -45,61 +43,80 @@ def _token_keys(texts: pa.Array) -> np.ndarray:
 
 
 def train_language_model(
-    docs: DataFrame, table_bits: int = 16, shares: int = 3, rate: float = 0.05
+    docs: DataFrame, table_bits: int | None = None, shares: int = 3, rate: float = 0.05
 ) -> LanguageModel:
     """Learn from every whole text once, in so many `shares` between which the tasks agree.
 
     Tokens are the runs between ASCII white space, with A-Z in lower case, and one end token per
     text. A null text is empty, repeated rows count each time, and an empty table gives a model
-    that knows no word. The table has `2**table_bits` rows of `maxent.WIDTH` weights. The weights,
-    unlike the counts, depend a little on how the rows are partitioned.
+    that knows no word. The table has `2**table_bits` rows of `maxent.WIDTH` weights; by default it
+    grows in proportion to the corpus. The weights, unlike the counts, depend on how the rows are
+    partitioned and on the number of cores.
     """
-    texts = docs.select(whole_text().alias("text"))
-    routes = counting.Routes(maxent.TOKEN_KEY_BITS, counting.shards_for(texts))
-    tallies = counting.tally(texts, _token_keys, routes)
-    vocabulary = materialize_result(docs.sparkSession, lambda: counting.totals(tallies, routes))
-    softmax, train_tokens = _output_layer(vocabulary)
-    weights = np.zeros((2**table_bits, maxent.WIDTH), np.float32)
+    context, texts = docs.sparkSession.sparkContext, docs.select(whole_text().alias("text"))
+    softmax = _output_layer(texts)
+    bits = softmax.table_bits if table_bits is None else table_bits
+    weights, shared = np.zeros((2**bits, maxent.WIDTH), np.float16), context.broadcast(softmax)
     for share in range(shares):
         some = texts.where(F.pmod(F.xxhash64("text"), shares) == share)
-        weights = weights + _mean_change(some, softmax, weights, rate)
-    return LanguageModel(vocabulary, routes.shards, train_tokens, softmax, weights)
-
-
-def _output_layer(vocabulary: DataFrame) -> tuple[maxent.Softmax, int]:
-    words = vocabulary.select(F.inline(F.arrays_zip("keys", "counts"))).toDF("key", "n")
-    frequent = words.orderBy(F.desc("n"), "key").take(maxent.UNITS - maxent.SHARED_UNITS)
-    by_spelling = words.groupBy((F.col("key") % maxent.SHARED_UNITS).alias("unit"))
-    units = by_spelling.agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-    masses = np.zeros(maxent.UNITS)
-    masses[UNSEEN_UNIT] = 1
-    for row in units:
-        masses[row.unit] += row.n + row.words
-    for unit, word in enumerate(frequent, maxent.SHARED_UNITS):
-        masses[word.key % maxent.SHARED_UNITS] -= word.n + 1
-        masses[unit] = word.n + 1
-    keys = np.array([word.key for word in frequent], np.int64)
-    return maxent.Softmax(keys, masses), sum(row.n for row in units)
-
-
-def _mean_change(
-    texts: DataFrame, softmax: maxent.Softmax, weights: np.ndarray, rate: float
-) -> np.ndarray:
-    """The tasks' changes to each row of weights, weighted by how often they used the row."""
-    current = texts.sparkSession.sparkContext.broadcast(weights)
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        own, visits = current.value.copy(), np.zeros(len(current.value), np.int64)
+        # Each task sends a whole table, so their number must not grow with the corpus as well.
+        _add_mean_change(some.coalesce(context.defaultParallelism), shared, weights, rate)
+    shared.destroy()
+    return LanguageModel(softmax.train_tokens, softmax, weights)
+
+
+def _output_layer(texts: DataFrame) -> maxent.Softmax:
+    routes = counting.Routes(maxent.TOKEN_KEY_BITS, counting.shards_for(texts))
+    tallies = counting.tally(texts, _token_keys, routes)
+    with scratch_scope():
+        totals = materialize_result(texts.sparkSession, lambda: counting.totals(tallies, routes))
+        runs = [np.array(row, np.int64) for row in totals.toLocalIterator(prefetchPartitions=True)]
+    # Each row is a sorted range of the keys, and no ranges overlap.
+    runs.sort(key=lambda run: run[0, 0])
+    keys, counts = (np.concatenate([np.empty(0, np.int64), *(r[n] for r in runs)]) for n in (0, 1))
+    runs.clear()
+    return maxent.Softmax(keys, counts)
+
+
+def _add_mean_change(texts: DataFrame, shared: Broadcast, weights: np.ndarray, rate: float) -> None:
+    """Add the tasks' changes to each row of weights, weighted by how often they used the row.
+
+    Weights are kept and sent in half precision, but are computed in single precision.
+    """
+    spark = texts.sparkSession
+    current = spark.sparkContext.broadcast(weights)
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        softmax = shared.value
+        own, visits = current.value.astype(np.float32), np.zeros(len(current.value), np.int64)
         for chunk in (b["text"][chunk] for b in batches for chunk in text_chunks(b["text"])):
             keys, sizes = maxent.tokenize(chunk)
-            for batch in maxent.batches(keys, sizes, softmax.units_of(keys), len(own)):
+            branches = softmax.branches.take(softmax.words_of(keys))
+            for batch in maxent.batches(keys, sizes, branches, len(own)):
                 maxent.descend(softmax, own, visits, batch, rate)
-        uses = visits.astype(np.float32)[:, None]
-        return np.hstack([(own - current.value) * uses, uses])
-
-    total = sum_over_partitions(texts, descend, (len(weights), maxent.WIDTH + 1))
-    current.unpersist()
-    return total[:, :-1] / np.maximum(total[:, -1:], 1)
+        for start in range(0, len(own), PIECE_ROWS):
+            rows = slice(start, start + PIECE_ROWS)
+            if visits[rows].any():
+                changes = (own[rows] - current.value[rows]).astype(np.float16).tobytes()
+                uses = visits[rows].astype(np.float32).tobytes()
+                yield pa.record_batch({"start": [start], "changes": [changes], "uses": [uses]})
+
+    def average(pieces: pa.Table) -> pa.Table:
+        total = all_uses = 0
+        for changes, uses in zip(pieces["changes"], pieces["uses"]):
+            uses = np.frombuffer(uses.as_buffer(), np.float32)[:, None]
+            total += uses * np.frombuffer(changes.as_buffer(), np.float16).reshape(len(uses), -1)
+            all_uses += uses
+        mean = (total / np.maximum(all_uses, 1)).astype(np.float16)
+        return pa.table({"start": pieces["start"][:1], "changes": [mean.tobytes()]})
+
+    pieces = texts.mapInArrow(descend, f"{PIECE_SCHEMA}, uses binary").groupBy("start")
+    with scratch_scope():
+        means = materialize_result(spark, lambda: pieces.applyInArrow(average, PIECE_SCHEMA))
+        current.destroy()
+        for start, changes in means.toLocalIterator(prefetchPartitions=True):
+            mean = np.frombuffer(changes, np.float16).reshape(-1, maxent.WIDTH)
+            weights[start : start + PIECE_ROWS] += mean
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -109,33 +126,29 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unigram model) and `score`. A null text is empty, and so has only its end token. A null id is
     passed on, and other columns are ignored.
     """
-    spark, softmax = docs.sparkSession, model.softmax
-    weights = spark.sparkContext.broadcast(model.weights)
-
-    def score(chunk: pa.Table, counts_of: counting.CountsOf) -> pa.Table:
-        keys, sizes = maxent.tokenize(chunk["text"])
-        counts, starts = counts_of(keys), bounds_of(sizes)[:-1]
-        units = np.where(counts > 0, softmax.units_of(keys), UNSEEN_UNIT)
-        batches = maxent.batches(keys, sizes, units, len(weights.value))
-        of_units = [maxent.log10_likelihoods(softmax, weights.value, batch) for batch in batches]
-        within_units = np.log10((counts + 1) / softmax.masses[units])
-        unigram = np.log10((counts + 1) / softmax.masses.sum())
-        return pa.table(
+    context = docs.sparkSession.sparkContext
+    shared, weights = context.broadcast(model.softmax), context.broadcast(model.weights)
+
+    def score(chunk: pa.RecordBatch, table: np.ndarray) -> pa.RecordBatch:
+        softmax, (keys, sizes) = shared.value, maxent.tokenize(chunk["text"])
+        words, starts = softmax.words_of(keys), bounds_of(sizes)[:-1]
+        batches = maxent.batches(keys, sizes, softmax.branches.take(words), len(table))
+        of_words = [maxent.log10_likelihoods(softmax, table, batch) for batch in batches]
+        unigram = np.log10(softmax.masses.take(words) / np.float64(softmax.total_mass))
+        return pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": sizes,
-                "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+                "n_known": np.add.reduceat(words < len(softmax.keys), starts, dtype=np.int64),
                 "base_score": np.add.reduceat(unigram, starts),
-                "score": np.add.reduceat(np.concatenate(of_units) + within_units, starts),
+                "score": np.add.reduceat(np.concatenate(of_words), starts),
             }
         )
 
-    blocks = materialize(counting.in_blocks(docs.select("doc_id", whole_text().alias("text"))))
-    # The corpus to be scored may be far larger than the one that was learned from.
-    routes = counting.Routes(maxent.TOKEN_KEY_BITS, max(model.shards, counting.shards_for(blocks)))
-    questions = counting.tally(blocks, _token_keys, routes, weight=0)
-    answered = materialize_result(
-        spark, lambda: counting.answers(questions, routes, known=model.vocabulary)
-    )
-    schema = StructType([blocks.schema["doc_id"], *StructType.fromDDL(SCORE_SCHEMA)])
-    return counting.map_with_counts(blocks, answered, score, schema)
+    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = weights.value.astype(np.float32)
+        return (score(b[chunk], table) for b in batches for chunk in text_chunks(b["text"]))
+
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(SCORE_SCHEMA)])
+    return texts.mapInArrow(score_all, schema)

@@ -2,9 +2,10 @@
 
 The design follows Goodman, "Classes for Fast Maximum Entropy Training" (2001), and the hashed
 n-gram features of Mikolov et al., "Strategies for Training Large Scale Neural Network Language
-Models" (2011). A token belongs to one of `WIDTH` slots of one of `WIDTH` classes. One softmax
-picks the class and another the slot; each adds one row of weights per context feature to the
-log-probabilities that the unit has without context.
+Models" (2011). A word belongs to a unit: one of `WIDTH` slots of one of `WIDTH` classes. One
+softmax picks the class, another the slot, and further ones the word, down a Huffman tree that is as
+deep as the unit's words need. Each adds one row of weights per context feature to the
+log-probabilities that its options have without context.
 """
 
 from collections.abc import Iterator
@@ -12,10 +13,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from gridledger.llm.arrays import GOLDEN, mix
+from gridledger.llm.arrays import GOLDEN, mix, run_bounds
 from gridledger.llm.words import NON_BLANK, Words
 
 WIDTH_BITS = 4
@@ -28,12 +28,22 @@ SHARED_UNITS = UNITS // 2
 UNIT_OF_BYTES = (mix(np.arange(2**16, dtype=np.uint64)) % SHARED_UNITS).astype(np.int16)
 TOKEN_KEY_BITS = 63
 END, START = 0, 1
+UNSEEN_UNIT = 0
+
+# Each softmax is a node of a tree, and option o of node n is branch n * WIDTH + o. The classes are
+# the first nodes, which makes the units the first branches.
+ROOT, NO_BRANCH = WIDTH, -1
 
 # How far back each feature looks: bigram, trigram, and two that skip over nearer words.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
 
 BATCH_TOKENS = 4096
 
+# No table has more tokens per row than the first number. One that is small enough for memory not
+# to matter has no more than the second.
+TOKENS_PER_ROW, TOKENS_PER_SMALL_ROW = 64, 4
+LEAST_ROWS, SMALL_ROWS = 2**16, 2**20
+
 
 def tokenize(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The keys of each text's words and of one end token, and how many each text has."""
@@ -51,72 +61,148 @@ def tokenize(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Batch:
-    """Two choices per token: first those of all tokens' classes, then those of their slots.
+    """Tokens, each with the branch that stands for it and its hashed `contexts` by feature.
+
+    A feature's contexts are rows within its own `region` of so many rows of weights.
+    """
+
+    contexts: np.ndarray
+    branches: np.ndarray
+    region: int
 
-    For each choice: its weight `rows` by feature, its row of `priors`, and the right one of its
-    `WIDTH` options, which `answers` counts through all choices.
+
+@dataclass(frozen=True)
+class Choices:
+    """All choices on the ways from the root to a batch's tokens.
+
+    For each: its token, its node, its weight `rows` by feature, and the right one of its `WIDTH`
+    options, which `answers` counts through all choices.
     """
 
+    tokens: np.ndarray
+    nodes: np.ndarray
     rows: np.ndarray
-    priors: np.ndarray
     answers: np.ndarray
 
 
 class Softmax:
-    """The fixed part of a model: which word has which unit, and how frequent each unit is.
+    """The fixed part of a model: a tree with a branch for every word, and the words' frequencies.
 
-    `masses` holds the sum, for each unit, of its words' training counts plus one.
+    Words are numbered by their `keys`, which must be sorted, and one more stands for all unseen
+    ones. A word's mass is its training count plus one.
     """
 
-    def __init__(self, frequent_keys: np.ndarray, masses: np.ndarray):
-        self.frequent = pd.Index(frequent_keys, np.int64)
-        self.masses = masses
-        by_class = np.maximum(masses, 1e-9).reshape(WIDTH, WIDTH)
-        priors = np.vstack([by_class, by_class.sum(axis=1)])
-        self._log_priors = np.log(priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
-
-    def units_of(self, keys: np.ndarray) -> np.ndarray:
-        ranks = self.frequent.get_indexer(keys)
-        return np.where(ranks < 0, keys & (SHARED_UNITS - 1), SHARED_UNITS + ranks)
-
-    def odds(self, weights: np.ndarray, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        masses = np.append(counts, 0)
+        masses += 1
+        self.train_tokens, self.total_mass = int(counts.sum()), int(masses.sum())
+        self.branches, self._parents, self._log_priors = _tree(keys, masses)
+        self.keys, self.masses = keys, masses.astype(np.min_scalar_type(masses.max()))
+
+    @property
+    def table_bits(self) -> int:
+        """A table size that keeps the tokens per row bounded, and a context's nodes apart."""
+        rows = max(
+            LEAST_ROWS,
+            min(self.train_tokens // TOKENS_PER_SMALL_ROW, SMALL_ROWS),
+            self.train_tokens // TOKENS_PER_ROW,
+            len(CONTEXTS) * len(self._parents),
+        )
+        return (rows - 1).bit_length()
+
+    def words_of(self, keys: np.ndarray) -> np.ndarray:
+        distinct, places = np.unique(keys, return_inverse=True)
+        words = np.searchsorted(self.keys, distinct)
+        if len(self.keys):
+            words[self.keys.take(words, mode="clip") != distinct] = len(self.keys)
+        return words.take(places)
+
+    def choices(self, batch: Batch) -> Choices:
+        levels, tokens, branches = [], np.arange(len(batch.branches)), batch.branches
+        while len(tokens):
+            levels.append((tokens, branches))
+            above = self._parents.take(branches >> WIDTH_BITS)
+            going_on = np.flatnonzero(above != NO_BRANCH)
+            tokens, branches = tokens.take(going_on), above.take(going_on)
+        tokens, branches = map(np.concatenate, zip(*levels))
+        nodes = branches.astype(np.int64) >> WIDTH_BITS
+        rows = batch.contexts.take(tokens, axis=1) ^ (nodes & (batch.region - 1))
+        return Choices(tokens, nodes, rows, branches % WIDTH + WIDTH * np.arange(len(nodes)))
+
+    def odds(self, weights: np.ndarray, choices: Choices) -> tuple[np.ndarray, np.ndarray]:
         """The odds of all options, end to end, and their sum for each choice."""
-        logits = self._log_priors.take(batch.priors, axis=0)
-        for rows in batch.rows:
+        logits = self._log_priors.take(choices.nodes, axis=0)
+        for rows in choices.rows:
             logits += weights.take(rows, axis=0)
         odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
         return odds.ravel(), np.einsum("co->c", odds)
 
 
-def batches(keys: np.ndarray, sizes: np.ndarray, units: np.ndarray, n_rows: int) -> Iterator[Batch]:
+def _words_by_unit(keys: np.ndarray, masses: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    units = np.append(keys % SHARED_UNITS, UNSEEN_UNIT).astype(np.int16)
+    frequent = np.argsort(-masses[:-1], kind="stable")[: UNITS - SHARED_UNITS]
+    units[frequent] = SHARED_UNITS + np.arange(len(frequent))
+    order = np.argsort(units, kind="stable")
+    return ((units[words[0]], words) for words in np.split(order, run_bounds(units[order])[1:-1]))
+
+
+def _tree(keys: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The branch of each word, the branch that leads to each node, and each node's log priors."""
+    groups, n_words = list(_words_by_unit(keys, masses)), len(masses)
+    n_nodes = ROOT + 1 + sum((len(words) + WIDTH - 3) // (WIDTH - 1) for _, words in groups)
+    # The members of the tree are the words, then the nodes.
+    branches = np.full(n_words + n_nodes, NO_BRANCH, np.min_scalar_type(-n_nodes * WIDTH))
+    priors = np.full(n_nodes * WIDTH, 1e-9, np.float32)
+    node = ROOT + 1
+    for unit, members in groups:
+        own, width = masses[members], (len(members) - 2) % (WIDTH - 1) + 2
+        while len(members) > 1:
+            order = np.argsort(own, kind="stable")
+            members, own = members[order], own[order]
+            # Only the lightest node may be part empty. Members that weigh less than the next
+            # node can all be joined at once.
+            n_new = np.searchsorted(own, own[:WIDTH].sum()) // WIDTH if width == WIDTH else 1
+            joined = n_new * width
+            options = node * WIDTH + np.arange(joined)
+            branches[members[:joined]], priors[options] = options, own[:joined]
+            members = np.append(members[joined:], n_words + node + np.arange(n_new))
+            own = np.append(own[joined:], own[:joined].reshape(n_new, width).sum(axis=1))
+            node, width = node + n_new, WIDTH
+        branches[members[0]], priors[unit] = unit, own[0]
+    by_node = priors.reshape(n_nodes, WIDTH)
+    by_node[ROOT] = by_node[:ROOT].sum(axis=1)
+    branches[n_words : n_words + ROOT] = ROOT * WIDTH + np.arange(WIDTH)
+    by_node /= by_node.sum(axis=1, keepdims=True)
+    return branches[:n_words], branches[n_words:], np.log(by_node, out=by_node)
+
+
+def batches(
+    keys: np.ndarray, sizes: np.ndarray, branches: np.ndarray, n_rows: int
+) -> Iterator[Batch]:
     """The tokens of whole texts, with contexts that never reach into another text.
 
-    Each feature and level hashes into a region of its own in a table of `n_rows`, a power of two.
+    Each feature hashes into a region of its own in a table of `n_rows`, a power of two.
     """
-    reach, region = max(map(max, CONTEXTS)), n_rows // (2 * len(CONTEXTS))
+    reach, region = max(map(max, CONTEXTS)), n_rows // len(CONTEXTS)
     places = np.arange(len(keys)) + reach * np.repeat(np.arange(1, len(sizes) + 1), sizes)
     padded = np.full(len(keys) + reach * len(sizes), START, np.uint64)
     padded[places] = keys.view(np.uint64)
     earlier = {distance: padded.take(places - distance) for distance in range(1, reach + 1)}
-    classes, slots = units >> WIDTH_BITS, units & (WIDTH - 1)
-    rows = np.empty((len(CONTEXTS), 2, len(keys)), np.int64)
+    contexts = np.empty((len(CONTEXTS), len(keys)), np.int64)
     for feature, distances in enumerate(CONTEXTS):
         hashes = reduce(lambda so_far, d: (so_far + earlier[d]) * GOLDEN, distances, np.uint64(0))
         hashes = (hashes >> np.uint64(65 - region.bit_length())).view(np.int64)
-        rows[feature, 0] = 2 * feature * region + hashes
-        rows[feature, 1] = (2 * feature + 1) * region + (hashes ^ classes)
+        contexts[feature] = feature * region + hashes
     for start in range(0, len(keys), BATCH_TOKENS):
         some = slice(start, start + BATCH_TOKENS)
-        priors = np.concatenate([np.full_like(classes[some], WIDTH), classes[some]])
-        answers = np.concatenate([classes[some], slots[some]]) + WIDTH * np.arange(len(priors))
-        yield Batch(rows[:, :, some].reshape(len(CONTEXTS), -1), priors, answers)
+        yield Batch(contexts[:, some], branches[some], region)
 
 
 def log10_likelihoods(softmax: Softmax, weights: np.ndarray, batch: Batch) -> np.ndarray:
-    """For each token, the probability of its unit in its context."""
-    odds, totals = softmax.odds(weights, batch)
-    of_class, of_slot = (odds[batch.answers] / totals.astype(np.float64)).reshape(2, -1)
-    return np.log10(of_class * of_slot)
+    """For each token, the probability of its branch in its context."""
+    choices = softmax.choices(batch)
+    odds, totals = softmax.odds(weights, choices)
+    return np.bincount(choices.tokens, np.log10(odds[choices.answers] / totals.astype(np.float64)))
 
 
 def descend(
@@ -127,17 +213,18 @@ def descend(
     A row's step shrinks with the root of its visits, and never exceeds its mean gradient in the
     batch, so that a text that repeats one word can't throw the weights off.
     """
-    errors, totals = softmax.odds(weights, batch)
-    errors[batch.answers] -= totals
-    before = visits.take(batch.rows)
-    np.add.at(visits, batch.rows.ravel(), 1)
-    now = (visits.take(batch.rows) - before).astype(np.float32)
+    choices = softmax.choices(batch)
+    errors, totals = softmax.odds(weights, choices)
+    errors[choices.answers] -= totals
+    before = visits.take(choices.rows)
+    np.add.at(visits, choices.rows.ravel(), 1)
+    now = (visits.take(choices.rows) - before).astype(np.float32)
     slowed = rate / np.sqrt(1 + (before.astype(np.float32) + now) / BATCH_TOKENS)
     steps = -np.minimum(slowed, 1 / now) / totals
     # Seen as complex numbers, two weights are added at a time.
     pairs, per_row = weights.view(np.complex64).ravel(), WIDTH // 2
     columns = np.arange(len(totals) * per_row) & (per_row - 1)
-    for rows, own_steps in zip(batch.rows, steps):
+    for rows, own_steps in zip(choices.rows, steps):
         changes = errors.reshape(-1, WIDTH) * own_steps[:, None]
         cells = np.repeat(rows * per_row, per_row)
         cells += columns

@@ -74,3 +74,37 @@ def test_an_untrained_model_is_the_unigram_model(spark, small_dir):
     for row in score_documents(docs, model).collect():
         assert row.score == pytest.approx(row.base_score, rel=1e-5)
     assert score_documents(docs.limit(0), model).isEmpty()
+
+
+def test_context_tells_apart_rare_words_that_begin_and_end_alike(spark):
+    frequent = [" ".join(f"filler{n}" for n in range(maxent.UNITS))] * 400
+    pairs = [f"cue{n} re{n}ed" for n in range(40)] * 300
+    model = train_language_model(documents(spark, enumerate(frequent + pairs)).coalesce(2))
+    probes = documents(spark, enumerate(["cue7 re7ed", "cue7 re8ed"]))
+    right, wrong = sorted(score_documents(probes, model).collect())
+    assert right.base_score == pytest.approx(wrong.base_score)
+    assert right.score > wrong.score + 1
+
+
+@pytest.mark.parametrize("n_words", [0, 1, 300, 50_000])
+def test_the_chances_of_all_words_add_up(n_words):
+    random = np.random.default_rng(0)
+    softmax = maxent.Softmax(np.arange(n_words), random.zipf(2, n_words))
+    assert len(set(softmax.branches)) == n_words + 1
+
+    def chances(weights):
+        keys = np.full(n_words + 1, 77)
+        batches = maxent.batches(keys, np.ones_like(keys), softmax.branches, len(weights))
+        return 10 ** np.hstack([maxent.log10_likelihoods(softmax, weights, b) for b in batches])
+
+    weights = random.normal(0, 0.5, (2**10, maxent.WIDTH)).astype(np.float32)
+    assert chances(weights).sum() == pytest.approx(1, abs=1e-5)
+    np.testing.assert_allclose(chances(0 * weights), softmax.masses / softmax.masses.sum(), 1e-5)
+
+
+def test_the_table_grows_with_the_tokens_and_with_the_vocabulary():
+    def table_bits(n_words, count):
+        return maxent.Softmax(np.arange(n_words), np.full(n_words, count)).table_bits
+
+    assert table_bits(1_000, 2**30) == table_bits(1_000, 2**20) + 10
+    assert table_bits(500_000, 1) > table_bits(1_000, 1)
