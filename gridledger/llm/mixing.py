@@ -48,13 +48,14 @@ class Mixture:
         weights: each domain's share of the tokens, on any scale. Domains left out get none. The
             default is equal shares.
         size: the tokens to aim for, as a multiple of those in the corpus.
-        max_rate: the most times that a document may be expected to appear.
+        max_rate: the most times that a document may be expected to appear. By default there is no
+            limit, so that even a very small domain reaches its share.
         tolerance: the fit ends when every domain's share is this close, or no longer moves.
     """
 
     weights: Mapping[str, float] | None = None
     size: float = 1.0
-    max_rate: float = 16.0
+    max_rate: float = math.inf
     tolerance: float = 1e-4
     max_steps: int = 200
 

@@ -30,6 +30,13 @@ def test_soft_memberships_are_mixed_to_their_goals(spark):
     assert 0 <= rates.min() < 0.01 and 5 < rates.max() <= 16
 
 
+def test_a_very_small_domain_reaches_its_goal(spark):
+    rows = [(1, 900, 1.0, 0.0, 0.0), (1, 99, 0.0, 1.0, 0.0), (1, 1, 0.0, 0.0, 1.0)]
+    rates, shares = fitted(spark, rows, [0.4, 0.3, 0.3])
+    assert shares == pytest.approx([0.4, 0.3, 0.3], abs=1e-4)
+    assert rates.max() == pytest.approx(300, abs=0.1)
+
+
 def test_a_goal_out_of_reach_gives_the_nearest_mixture(spark, caplog):
     # An exact fit would need the rates -0.125, 2 and 7.
     rows = [(1, 80, 1.0, 0.0, 0.0), (1, 10, 0.5, 0.5, 0.0), (1, 10, 0.0, 0.0, 1.0)]
