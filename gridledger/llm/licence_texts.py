@@ -1,8 +1,9 @@
 """The built-in catalogue: well-known licences and notices, under their SPDX identifiers."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 
-# The standard wording of short public licences. Long ones are better read from files.
+# The standard wording of short public licences. Long ones are files in `long_licences`.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -59,6 +60,9 @@ FULL_TEXTS = {
     "BSD-3-Clause": f"{BSD_TWO_CLAUSES}\n\n{BSD_THIRD_CLAUSE}\n\n{BSD_DISCLAIMER}",
 }
 
+# What follows this line only tells how to apply the licence, and is often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # The opening paragraphs of the standard file headers.
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at"""
@@ -109,12 +113,23 @@ def _names() -> dict[str, list[str]]:
     return {licence: [licence, *names] for licence, names in (NAMES | gnu | commons).items()}
 
 
+def long_texts() -> dict[str, str]:
+    """The entire text of each long licence."""
+    paths = (files("gridledger.llm") / "long_licences").iterdir()
+    return {path.name.removesuffix(".txt"): path.read_text(encoding="utf-8") for path in paths}
+
+
 def known_texts() -> Iterator[tuple[str, str]]:
     """Each licence with each text that states it: in full, as a header, or as a short notice."""
     for licence, text in FULL_TEXTS.items():
         yield licence, text
         for title in NAMES[licence]:
             yield from ((licence, f"{article} {title}\n\n{text}") for article in ("", "The"))
+    for licence, text in long_texts().items():
+        yield licence, text
+        terms, end, _ = text.partition(END_OF_TERMS)
+        if end:
+            yield from ((licence, terms), (licence, terms + end))
     for licence in ("MIT", "ISC"):
         yield licence, FULL_TEXTS[licence].partition("\n\n")[0]
     yield "Apache-2.0", APACHE_HEADER

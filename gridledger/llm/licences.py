@@ -3,7 +3,8 @@
 A text is reduced to what matters legally, much as the SPDX matching guidelines describe, and its
 digest is joined to those of known licences. A match is all or nothing: a licence with one word
 changed is not that licence. Besides the entire text, each entire paragraph and line is looked up
-in the same way, which finds the notices within documents that are about something else.
+in the same way, which finds the notices within documents that are about something else. So is
+each run of paragraphs that begins like a known text and is as long.
 """
 
 from functools import reduce
@@ -55,6 +56,7 @@ COPYRIGHT_LINE = (
 BULLET = r"(?:\d{1,2}|[a-z])[.)](?=\s+\p{L})"
 NO_PART_OF_THE_TERMS = rf"{LINE_START}(?:{COPYRIGHT_LINE}|{BULLET})|[.:;] +\(?{BULLET}"
 PUNCTUATION = r"[^a-z\n\p{L}\p{N}]+"
+OPENING_LETTERS = 16
 
 
 def _canonical_lines(text: Column) -> Column:
@@ -68,9 +70,13 @@ def _canonical_lines(text: Column) -> Column:
     )
 
 
+def _unwrapped(lines: Column | str) -> Column:
+    letters = F.replace(lines, F.lit("\n"), F.lit(""))
+    return F.replace(letters, F.lit("copyrightowner"), F.lit("copyrightholder"))
+
+
 def _digest(lines: Column | str) -> Column:
-    unwrapped = F.replace(lines, F.lit("\n"), F.lit(""))
-    return F.sha2(F.replace(unwrapped, F.lit("copyrightowner"), F.lit("copyrightholder")), 256)
+    return F.sha2(_unwrapped(lines), 256)
 
 
 def canonical_digest(text: Column | str) -> Column:
@@ -79,7 +85,7 @@ def canonical_digest(text: Column | str) -> Column:
 
 
 def builtin_licences(spark: SparkSession) -> DataFrame:
-    """`licence` and `text` of the common short licences, file headers and one-line notices."""
+    """`licence` and `text` of the common licences, file headers and one-line notices."""
     licences, texts = zip(*known_texts())
     return spark.createDataFrame(pa.table({"licence": licences, "text": texts}))
 
@@ -91,11 +97,48 @@ def read_licences(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(name.alias("licence"), F.col("value").alias("text"))
 
 
+def _paragraphs(lines: Column | str) -> Column:
+    """The paragraphs that have a letter or digit, each on one line."""
+    unwrapped = F.transform(F.split(lines, "\n\n"), lambda p: F.replace(p, F.lit("\n"), F.lit("")))
+    return F.array_remove(unwrapped, "")
+
+
+def _runs(paragraphs: Column, known: DataFrame) -> Column:
+    """The runs of paragraphs that begin like a known text of several, and reach its length."""
+    texts = known.select(_paragraphs(_canonical_lines(whole_text())).alias("parts"))
+    letters = _unwrapped(F.array_join("parts", ""))
+    shapes = texts.where(F.size("parts") > 1).select(
+        F.substring(letters, 1, OPENING_LETTERS), F.octet_length(letters)
+    )
+    found = sorted(set(shapes.collect()))
+    if not found:
+        return F.array()
+    width, lengths = min(len(opening) for opening, _ in found), {}
+    for opening, length in found:
+        lengths.setdefault(opening[:width], []).append(length)
+    lengths_of = F.create_map(*(F.lit(part) for pair in lengths.items() for part in pair))
+
+    def run(start: Column, length: Column) -> Column:
+        def extend(so_far: Column, paragraph: Column) -> Column:
+            longer = F.concat(so_far, _unwrapped(paragraph))
+            return F.when(F.octet_length(so_far) < length, longer).otherwise(so_far)
+
+        return F.aggregate(F.slice(paragraphs, start, length), F.lit(""), extend)
+
+    def runs_from(first: Column, index: Column) -> Column:
+        with_next = F.array_join(F.slice(paragraphs, index + 1, 2 * width), "")
+        head = F.when(F.length(first) < 2 * width, with_next).otherwise(first)
+        opening = F.substring(_unwrapped(F.substring(head, 1, 2 * width)), 1, width)
+        return F.transform(F.try_element_at(lengths_of, opening), lambda n: run(index + 1, n))
+
+    return F.flatten(F.array_compact(F.transform(paragraphs, runs_from)))
+
+
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """What each document is, and what it states, among the `known` licences (`licence`, `text`).
 
     Returns `doc_id`, the `digest` of the entire text, the `licence` that has this digest or null,
-    and `stated`: the sorted licences that the text, a paragraph or a line of it matches.
+    and `stated`: the sorted licences that the text, a line, or one or more paragraphs match.
 
     A null text is empty, and an empty one matches nothing. Rows that repeat an id and a text give
     one result; a null id is passed on. Known texts with one digest go by the least of their
@@ -111,9 +154,10 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
         "doc_id",
         F.xxhash64(whole_text()).alias("version"),
         _canonical_lines(whole_text()).alias("lines"),
-    )
+    ).withColumn("parts", _paragraphs("lines"))
     paragraphs = F.when(F.contains("lines", F.lit("\n\n")), F.split("lines", "\n\n"))
     units = F.concat(F.array("lines"), paragraphs.otherwise(F.array()), F.split("lines", "\n"))
+    units = F.concat(units, _runs(F.col("parts"), known))
     is_whole = F.col("pos") == 0
     return (
         canonical.select("doc_id", "version", F.posexplode_outer(units))

@@ -5,7 +5,7 @@ import textwrap
 from collections import Counter
 
 from gridledger.llm.corpus import read_corpus
-from gridledger.llm.licence_texts import APACHE_HEADER, FULL_TEXTS, MIT
+from gridledger.llm.licence_texts import APACHE_HEADER, END_OF_TERMS, FULL_TEXTS, MIT, long_texts
 from gridledger.llm.licences import builtin_licences, read_licences, scan_licences
 from gridledger.llm.queries import document_licences
 from tests.llm.texts import ODD_DOCUMENTS, VERY_LONG, documents, prose, table
@@ -61,6 +61,29 @@ def test_notices_are_found_in_lines_and_paragraphs(spark):
     ]
 
 
+def stated_by(name):
+    """Some licences quote a notice in their appendix."""
+    if name == "MPL-1.1":
+        return ["LicenseRef-All-Rights-Reserved", name]
+    return [name, f"{name}-or-later"] if name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1") else [name]
+
+
+def test_long_licences_are_known_with_or_without_their_appendix(spark):
+    texts = long_texts()
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "MPL-2.0"} <= texts.keys()
+    terms = {n: t.partition(END_OF_TERMS)[0] for n, t in texts.items() if END_OF_TERMS in t}
+    expected = [(name, stated_by(name)) for name in texts] + [(name, [name]) for name in terms]
+    assert scanned(spark, [*texts.values(), *terms.values()]) == expected
+
+
+def test_entire_licences_are_found_within_longer_documents(spark):
+    texts = FULL_TEXTS | long_texts()
+    respelled, changed = BSD.replace("HOLDER OR", "OWNER OR"), BSD.replace("must", "may")
+    inner = [*texts.values(), respelled, changed]
+    found = scanned(spark, [f"{prose(1, 30)}\n\n{text}\n\n{prose(2, 30)}" for text in inner])
+    assert found == [(None, stated) for stated in (*map(stated_by, texts), ["BSD-3-Clause"], [])]
+
+
 def test_a_catalogue_may_be_read_from_files_and_have_odd_rows(spark, tmp_path):
     (tmp_path / "Own-1.0.txt").write_text("Use it\nas you like.")
     odd = [("Own-2.0", "use it as you like"), (None, "nameless"), ("Void", None), ("Dots", "...")]
