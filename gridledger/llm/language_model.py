@@ -4,38 +4,85 @@
 
 All factors are softmaxes of `maxent`. They start from the exact count of every training word, and
 all unseen words together count as one more word, so with zero weights the model is the add-one
-unigram model. The model grows with the vocabulary and the tokens, and every task holds all of it.
+unigram model. Training never meets an unseen word, so that one has the same chance in any context.
 
-Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): each task descends from
-the current weights over its part of a share of the texts, and the tasks' changes are averaged.
+The model grows with the vocabulary and the tokens, so it is a table that Spark stores, cut into
+`model_shards`. Blocks of text send their tokens to the shards, which learn from them or answer with
+their likelihoods. A task holds one shard at a time, and the tokens stream past it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import chain, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridledger.llm import counting, maxent
-from gridledger.llm.arrays import bounds_of, text_chunks
+from gridledger.llm.arrays import bounds_of, from_lists, regrouped, run_bounds, to_lists
 from gridledger.llm.corpus import whole_text
-from gridledger.sinks.scratch import materialize_result, scratch_scope
+from gridledger.llm.counting import BLOCK_BYTES
+from gridledger.llm.model_shards import (
+    NO_SHARD,
+    SHARD_TOKENS,
+    WORD,
+    Layout,
+    Shard,
+    Tokens,
+    reply_type,
+)
+from gridledger.sinks.scratch import materialize_result
 
 SCORE_SCHEMA = "n_tokens long, n_known long, base_score double, score double"
-PIECE_SCHEMA, PIECE_ROWS = "start long, changes binary", 2**12
+PIECE_SCHEMA, PIECE_ROWS = "shard long, kind long, place long, data binary", 2**12
+BUNDLE_BYTES = 2**20
+
+# The kinds of pieces, in the order in which a shard reads them. A block's memo lists its rows.
+WORDS, WEIGHTS, TOKENS, MEMO = range(4)
+
+
+class Piece(NamedTuple):
+    """An array for or from a shard. Its `place` is its block, or its first row of weights."""
+
+    shard: int
+    kind: int
+    place: int
+    data: bytes
+
+
+Work = Callable[[Shard, Iterator[list[Piece]]], Iterator[Piece]]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`softmax` holds the counts of all `train_tokens`, and `weights` what contexts add."""
+    """The shards' `words` with their counts, and their `tables` of weights, both in pieces."""
 
-    train_tokens: int
-    softmax: maxent.Softmax
-    weights: np.ndarray
+    layout: Layout
+    train_blocks: int
+    words: DataFrame
+    tables: DataFrame
+
+    @property
+    def train_tokens(self) -> int:
+        return self.layout.train_tokens
+
+    @property
+    def softmax(self) -> maxent.Softmax:
+        """The tree that picks a word's group."""
+        return self.layout.softmax
+
+    @property
+    def weights(self) -> np.ndarray:
+        """What contexts add to `softmax`, shard after shard. Collect it only of a small model."""
+        pieces = self.tables.where(F.col("shard") < self.layout.context_shards).collect()
+        data = b"".join(piece.data for piece in sorted(pieces))
+        return np.frombuffer(data, np.float16).reshape(-1, maxent.WIDTH)
 
 
 def _token_keys(texts: pa.Array) -> np.ndarray:
@@ -43,112 +90,198 @@ def _token_keys(texts: pa.Array) -> np.ndarray:
 
 
 def train_language_model(
-    docs: DataFrame, table_bits: int | None = None, shares: int = 3, rate: float = 0.05
+    docs: DataFrame,
+    table_bits: int | None = None,
+    shares: int = 3,
+    rate: float = 0.05,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> LanguageModel:
-    """Learn from every whole text once, in so many `shares` between which the tasks agree.
+    """Learn from every whole text once, in so many `shares`, of which one is shuffled at a time.
 
     Tokens are the runs between ASCII white space, with A-Z in lower case, and one end token per
     text. A null text is empty, repeated rows count each time, and an empty table gives a model
-    that knows no word. The table has `2**table_bits` rows of `maxent.WIDTH` weights; by default it
-    grows in proportion to the corpus. The weights, unlike the counts, depend on how the rows are
-    partitioned and on the number of cores.
+    that knows no word. The context shards together have at least `2**table_bits` rows of
+    `maxent.WIDTH` weights; by default that grows in proportion to the corpus. A shard learns from
+    about `shard_tokens` tokens. The weights, unlike the counts, depend on the order of the rows.
     """
-    context, texts = docs.sparkSession.sparkContext, docs.select(whole_text().alias("text"))
-    softmax = _output_layer(texts)
-    bits = softmax.table_bits if table_bits is None else table_bits
-    weights, shared = np.zeros((2**bits, maxent.WIDTH), np.float16), context.broadcast(softmax)
-    for share in range(shares):
-        some = texts.where(F.pmod(F.xxhash64("text"), shares) == share)
-        # Each task sends a whole table, so their number must not grow with the corpus as well.
-        _add_mean_change(some.coalesce(context.defaultParallelism), shared, weights, rate)
-    shared.destroy()
-    return LanguageModel(softmax.train_tokens, softmax, weights)
-
-
-def _output_layer(texts: DataFrame) -> maxent.Softmax:
+    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
     routes = counting.Routes(maxent.TOKEN_KEY_BITS, counting.shards_for(texts))
     tallies = counting.tally(texts, _token_keys, routes)
-    with scratch_scope():
-        totals = materialize_result(texts.sparkSession, lambda: counting.totals(tallies, routes))
-        runs = [np.array(row, np.int64) for row in totals.toLocalIterator(prefetchPartitions=True)]
-    # Each row is a sorted range of the keys, and no ranges overlap.
-    runs.sort(key=lambda run: run[0, 0])
-    keys, counts = (np.concatenate([np.empty(0, np.int64), *(r[n] for r in runs)]) for n in (0, 1))
-    runs.clear()
-    return maxent.Softmax(keys, counts)
+    totals = materialize_result(spark, lambda: counting.totals(tallies, routes))
+    listed = totals.select(F.inline(F.arrays_zip("keys", "counts"))).toDF(*WORD.names)
+    layout = Layout(listed, table_bits, shard_tokens)
+    words = _pieces(totals, partial(_word_pieces, layout))
 
+    def learn(shard: Shard, bundles: Iterator[list[Piece]]) -> Iterator[Piece]:
+        for bundle in bundles:
+            shard.learn(_joined(bundle), rate)
+        for start in range(0, layout.n_rows, PIECE_ROWS):
+            rows = shard.weights[start : start + PIECE_ROWS].astype(np.float16)
+            yield Piece(shard.number, WEIGHTS, start, rows.tobytes())
 
-def _add_mean_change(texts: DataFrame, shared: Broadcast, weights: np.ndarray, rate: float) -> None:
-    """Add the tasks' changes to each row of weights, weighted by how often they used the row.
+    def tables_after(done: int) -> DataFrame:
+        if not done:
+            return words.limit(0)
+        tokens = _pieces(_share(texts, done - 1, shares), partial(_token_pieces, layout))
+        return materialize_result(
+            spark, lambda: _at_shards(layout, words.union(tables_after(done - 1)), tokens, learn)
+        )
 
-    Weights are kept and sent in half precision, but are computed in single precision.
-    """
-    spark = texts.sparkSession
-    current = spark.sparkContext.broadcast(weights)
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        softmax = shared.value
-        own, visits = current.value.astype(np.float32), np.zeros(len(current.value), np.int64)
-        for chunk in (b["text"][chunk] for b in batches for chunk in text_chunks(b["text"])):
-            keys, sizes = maxent.tokenize(chunk)
-            branches = softmax.branches.take(softmax.words_of(keys))
-            for batch in maxent.batches(keys, sizes, branches, len(own)):
-                maxent.descend(softmax, own, visits, batch, rate)
-        for start in range(0, len(own), PIECE_ROWS):
-            rows = slice(start, start + PIECE_ROWS)
-            if visits[rows].any():
-                changes = (own[rows] - current.value[rows]).astype(np.float16).tobytes()
-                uses = visits[rows].astype(np.float32).tobytes()
-                yield pa.record_batch({"start": [start], "changes": [changes], "uses": [uses]})
-
-    def average(pieces: pa.Table) -> pa.Table:
-        total = all_uses = 0
-        for changes, uses in zip(pieces["changes"], pieces["uses"]):
-            uses = np.frombuffer(uses.as_buffer(), np.float32)[:, None]
-            total += uses * np.frombuffer(changes.as_buffer(), np.float16).reshape(len(uses), -1)
-            all_uses += uses
-        mean = (total / np.maximum(all_uses, 1)).astype(np.float16)
-        return pa.table({"start": pieces["start"][:1], "changes": [mean.tobytes()]})
-
-    pieces = texts.mapInArrow(descend, f"{PIECE_SCHEMA}, uses binary").groupBy("start")
-    with scratch_scope():
-        means = materialize_result(spark, lambda: pieces.applyInArrow(average, PIECE_SCHEMA))
-        current.destroy()
-        for start, changes in means.toLocalIterator(prefetchPartitions=True):
-            mean = np.frombuffer(changes, np.float16).reshape(-1, maxent.WIDTH)
-            weights[start : start + PIECE_ROWS] += mean
-
-
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    return LanguageModel(layout, routes.shards, words, tables_after(shares))
+
+
+def score_documents(docs: DataFrame, model: LanguageModel, shares: int = 3) -> DataFrame:
     """For every row, repeated or not, the log10 probability of its whole text.
 
     Returns `doc_id`, `n_tokens`, `n_known` (those seen in training), `base_score` (by the add-one
     unigram model) and `score`. A null text is empty, and so has only its end token. A null id is
-    passed on, and other columns are ignored.
+    passed on, and other columns are ignored. More `shares` need less disk and change no result.
     """
-    context = docs.sparkSession.sparkContext
-    shared, weights = context.broadcast(model.softmax), context.broadcast(model.weights)
-
-    def score(chunk: pa.RecordBatch, table: np.ndarray) -> pa.RecordBatch:
-        softmax, (keys, sizes) = shared.value, maxent.tokenize(chunk["text"])
-        words, starts = softmax.words_of(keys), bounds_of(sizes)[:-1]
-        batches = maxent.batches(keys, sizes, softmax.branches.take(words), len(table))
-        of_words = [maxent.log10_likelihoods(softmax, table, batch) for batch in batches]
-        unigram = np.log10(softmax.masses.take(words) / np.float64(softmax.total_mass))
-        return pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_tokens": sizes,
-                "n_known": np.add.reduceat(words < len(softmax.keys), starts, dtype=np.int64),
-                "base_score": np.add.reduceat(unigram, starts),
-                "score": np.add.reduceat(np.concatenate(of_words), starts),
-            }
-        )
+    layout, texts = model.layout, docs.select("doc_id", whole_text().alias("text"))
+    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(SCORE_SCHEMA)])
+    # A model has too few shards for much more text than it learned from, so they are copied.
+    lanes = -(-counting.shards_for(texts) // (shares * model.train_blocks))
 
-    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = weights.value.astype(np.float32)
-        return (score(b[chunk], table) for b in batches for chunk in text_chunks(b["text"]))
+    def score(share: int) -> DataFrame:
+        # Sorting first makes a task that is run again cut the very same blocks.
+        own = _share(texts, share, shares).sortWithinPartitions(F.xxhash64("doc_id", "text"))
+        tokens = _pieces(own, partial(_token_pieces, layout))
+        replies = _at_shards(layout, model.words.union(model.tables), tokens, _answer, lanes)
+        return replies.groupBy("place").applyInArrow(lambda block: _scores(layout, block), schema)
 
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(SCORE_SCHEMA)])
-    return texts.mapInArrow(score_all, schema)
+    scored = (materialize_result(docs.sparkSession, partial(score, n)) for n in range(shares))
+    return reduce(DataFrame.union, scored)
+
+
+def _share(texts: DataFrame, share: int, shares: int) -> DataFrame:
+    return texts.where(F.pmod(F.xxhash64("text"), shares) == share)
+
+
+def _pieces(
+    rows: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator[Piece]]
+) -> DataFrame:
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in _bundles(make(batches)):
+            yield pa.record_batch(dict(zip(Piece._fields, zip(*bundle))))
+
+    return rows.mapInArrow(in_batches, PIECE_SCHEMA)
+
+
+def _bundles(pieces: Iterable[Piece]) -> Iterator[list[Piece]]:
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece.data)
+        if size >= BUNDLE_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _joined(pieces: Iterable[Piece]) -> bytes:
+    return b"".join(piece.data for piece in pieces)
+
+
+def _by_shard(shards: np.ndarray) -> np.ndarray:
+    """The places of the items that have a shard, in the order in which they are sent."""
+    return np.argsort(shards, kind="stable")[np.count_nonzero(shards == NO_SHARD) :]
+
+
+def _dealt(items: np.ndarray, shards: np.ndarray, kind: int, place: int) -> Iterator[Piece]:
+    order = _by_shard(shards)
+    items, shards = items.take(order), shards.take(order)
+    bounds = run_bounds(shards).tolist()
+    for start, end in zip(bounds, bounds[1:]):
+        yield Piece(int(shards[start]), kind, place, items[start:end].tobytes())
+
+
+def _word_pieces(layout: Layout, totals: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+    for batch in totals:
+        keys, counts = from_lists(batch["keys"])[0], from_lists(batch["counts"])[0]
+        shards = layout.word_shards.take(layout.groups_of(keys))
+        yield from _dealt(np.rec.fromarrays([keys, counts], WORD), shards, WORDS, 0)
+
+
+def _token_pieces(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+    """Each block's tokens by shard. Rows with a `doc_id` expect answers, and so leave a memo."""
+    first = TaskContext.get().partitionId() << 32
+    for block, rows in enumerate(regrouped(batches, BLOCK_BYTES), first):
+        tokens = layout.tokens_of(rows["text"])
+        for picks_word in (False, True):
+            sent = np.empty(len(tokens.keys), layout.token_type(picks_word))
+            sent["contexts"] = tokens.contexts
+            sent["target"] = tokens.keys if picks_word else tokens.groups
+            shards = layout.word_shards.take(tokens.groups) if picks_word else tokens.routes
+            yield from _dealt(sent, shards, TOKENS, block)
+        if "doc_id" in rows.schema.names:
+            yield Piece(NO_SHARD - block, MEMO, block, _memo(rows["doc_id"], tokens))
+
+
+def _memo(ids: pa.Array, tokens: Tokens) -> bytes:
+    bounds, sink = bounds_of(tokens.sizes), pa.BufferOutputStream()
+    groups, routes = to_lists(tokens.groups, bounds), to_lists(tokens.routes, bounds)
+    memo = pa.record_batch({"doc_id": ids, "groups": groups, "routes": routes})
+    with pa.ipc.new_stream(sink, memo.schema) as stream:
+        stream.write(memo)
+    return sink.getvalue().to_pybytes()
+
+
+def _at_shards(
+    layout: Layout, stored: DataFrame, tokens: DataFrame, work: Work, lanes: int = 1
+) -> DataFrame:
+    """What `work` makes of each shard and its tokens, which so many copies of it share out."""
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (_, number), own in groupby(rows, lambda row: row[:2]):
+            pieces, parts = (Piece(*row[1:]) for row in own), {WORDS: [], WEIGHTS: []}
+            if number <= NO_SHARD:
+                yield from pieces
+                continue
+            while (piece := next(pieces, None)) and piece.kind in parts:
+                parts[piece.kind].append(piece)
+            shard = Shard(layout, number, _joined(parts.pop(WORDS)), _joined(parts.pop(WEIGHTS)))
+            yield from work(shard, _bundles(chain([piece] if piece else [], pieces)))
+
+    copied = stored.select(F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"), "*")
+    dealt = tokens.select(F.pmod(F.hash("place"), F.lit(lanes)).alias("lane"), "*")
+    together = copied.union(dealt).repartition("shard", "lane")
+    return _pieces(together.sortWithinPartitions("shard", "lane", "kind", "place"), serve)
+
+
+def _answer(shard: Shard, bundles: Iterator[list[Piece]]) -> Iterator[Piece]:
+    for bundle in bundles:
+        replies = shard.answer(_joined(bundle))
+        bounds = bounds_of([len(piece.data) for piece in bundle]) // shard.token_type.itemsize
+        for piece, start, end in zip(bundle, bounds, bounds[1:]):
+            yield piece._replace(data=replies[start:end].tobytes())
+
+
+def _scores(layout: Layout, block: pa.Table) -> pa.Table:
+    """Put the shards' replies to a block back in the order of its tokens, and add them up."""
+    memo, *replies = sorted(map(Piece._make, zip(*block.to_pydict().values())))
+    rows = pa.ipc.open_stream(memo.data).read_all()
+    (groups, bounds), (routes, _) = from_lists(rows["groups"]), from_lists(rows["routes"])
+
+    def replied(picks_word: bool) -> np.ndarray:
+        own = (reply for reply in replies if (reply.shard >= layout.context_shards) == picks_word)
+        return np.frombuffer(_joined(own), reply_type(picks_word))
+
+    asked, of_words = _by_shard(layout.word_shards.take(groups)), replied(picks_word=True)
+    masses = np.maximum(layout.softmax.masses, 1).take(groups)
+    masses[asked] = of_words["count"] + 1
+    is_known, unigram = masses > 1, np.log10(masses / layout.total_mass)
+    in_context = np.empty(len(groups))
+    in_context[_by_shard(routes)] = replied(picks_word=False)["log10"]
+    in_context[asked] += of_words["log10"]
+    in_context += np.log10(max(layout.total_mass - 1, 1) / layout.total_mass)
+    return pa.table(
+        {
+            "doc_id": rows["doc_id"],
+            "n_tokens": np.diff(bounds),
+            "n_known": np.add.reduceat(is_known, bounds[:-1], dtype=np.int64),
+            "base_score": np.add.reduceat(unigram, bounds[:-1]),
+            "score": np.add.reduceat(np.where(is_known, in_context, unigram), bounds[:-1]),
+        }
+    )

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from gridledger.llm.arrays import GOLDEN, mix, run_bounds
+from gridledger.llm.arrays import GOLDEN, bounds_of, mix, run_bounds
 from gridledger.llm.words import NON_BLANK, Words
 
 WIDTH_BITS = 4
@@ -89,15 +90,27 @@ class Softmax:
     """The fixed part of a model: a tree with a branch for every word, and the words' frequencies.
 
     Words are numbered by their `keys`, which must be sorted, and one more stands for all unseen
-    ones. A word's mass is its training count plus one.
+    ones. A word's mass is its training count plus one. A negative key stands for a group of words,
+    and keeps the unit that it is spelled for.
+
+    If the words' `groups` are given, as numbers below `UNITS - 1`, the tree only picks the word
+    within its group. A word that is alone there, like the unseen one, then has no branch.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        masses = np.append(counts, 0)
-        masses += 1
-        self.train_tokens, self.total_mass = int(counts.sum()), int(masses.sum())
-        self.branches, self._parents, self._log_priors = _tree(keys, masses)
-        self.keys, self.masses = keys, masses.astype(np.min_scalar_type(masses.max()))
+    def __init__(
+        self,
+        keys: np.ndarray,
+        counts: np.ndarray,
+        groups: np.ndarray | None = None,
+        unseen_mass: int = 1,
+    ):
+        self.keys, self.masses = pd.Index(keys), np.append(counts + 1, unseen_mass)
+        self.train_tokens, self.total_mass = int(counts.sum()), int(self.masses.sum())
+        units = np.append(_units(keys, counts) if groups is None else groups + 1, UNSEEN_UNIT)
+        self.branches, self._parents, self._log_priors = _tree(units.astype(np.int16), self.masses)
+        if groups is not None:
+            for branches in (self.branches, self._parents):
+                branches[branches < UNITS] = NO_BRANCH
 
     @property
     def table_bits(self) -> int:
@@ -111,19 +124,16 @@ class Softmax:
         return (rows - 1).bit_length()
 
     def words_of(self, keys: np.ndarray) -> np.ndarray:
-        distinct, places = np.unique(keys, return_inverse=True)
-        words = np.searchsorted(self.keys, distinct)
-        if len(self.keys):
-            words[self.keys.take(words, mode="clip") != distinct] = len(self.keys)
-        return words.take(places)
+        words = self.keys.get_indexer(keys)
+        return np.where(words < 0, len(self.keys), words)
 
     def choices(self, batch: Batch) -> Choices:
-        levels, tokens, branches = [], np.arange(len(batch.branches)), batch.branches
+        levels, tokens, above = [], np.arange(len(batch.branches)), batch.branches
         while len(tokens):
-            levels.append((tokens, branches))
-            above = self._parents.take(branches >> WIDTH_BITS)
             going_on = np.flatnonzero(above != NO_BRANCH)
             tokens, branches = tokens.take(going_on), above.take(going_on)
+            levels.append((tokens, branches))
+            above = self._parents.take(branches >> WIDTH_BITS)
         tokens, branches = map(np.concatenate, zip(*levels))
         nodes = branches.astype(np.int64) >> WIDTH_BITS
         rows = batch.contexts.take(tokens, axis=1) ^ (nodes & (batch.region - 1))
@@ -138,21 +148,25 @@ class Softmax:
         return odds.ravel(), np.einsum("co->c", odds)
 
 
-def _words_by_unit(keys: np.ndarray, masses: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    units = np.append(keys % SHARED_UNITS, UNSEEN_UNIT).astype(np.int16)
-    frequent = np.argsort(-masses[:-1], kind="stable")[: UNITS - SHARED_UNITS]
+def _units(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    units, words = keys % SHARED_UNITS, np.flatnonzero(keys >= 0)
+    frequent = words[np.argsort(-counts[words], kind="stable")[: UNITS - SHARED_UNITS]]
     units[frequent] = SHARED_UNITS + np.arange(len(frequent))
+    return units
+
+
+def _words_by_unit(units: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(units, kind="stable")
     return ((units[words[0]], words) for words in np.split(order, run_bounds(units[order])[1:-1]))
 
 
-def _tree(keys: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tree(units: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The branch of each word, the branch that leads to each node, and each node's log priors."""
-    groups, n_words = list(_words_by_unit(keys, masses)), len(masses)
+    groups, n_words = list(_words_by_unit(units)), len(masses)
     n_nodes = ROOT + 1 + sum((len(words) + WIDTH - 3) // (WIDTH - 1) for _, words in groups)
     # The members of the tree are the words, then the nodes.
     branches = np.full(n_words + n_nodes, NO_BRANCH, np.min_scalar_type(-n_nodes * WIDTH))
-    priors = np.full(n_nodes * WIDTH, 1e-9, np.float32)
+    priors = np.zeros(n_nodes * WIDTH, np.float32)
     node = ROOT + 1
     for unit, members in groups:
         own, width = masses[members], (len(members) - 2) % (WIDTH - 1) + 2
@@ -169,40 +183,57 @@ def _tree(keys: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray,
             own = np.append(own[joined:], own[:joined].reshape(n_new, width).sum(axis=1))
             node, width = node + n_new, WIDTH
         branches[members[0]], priors[unit] = unit, own[0]
-    by_node = priors.reshape(n_nodes, WIDTH)
+    by_node = np.maximum(priors, 1e-9, out=priors).reshape(n_nodes, WIDTH)
     by_node[ROOT] = by_node[:ROOT].sum(axis=1)
     branches[n_words : n_words + ROOT] = ROOT * WIDTH + np.arange(WIDTH)
     by_node /= by_node.sum(axis=1, keepdims=True)
     return branches[:n_words], branches[n_words:], np.log(by_node, out=by_node)
 
 
-def batches(
-    keys: np.ndarray, sizes: np.ndarray, branches: np.ndarray, n_rows: int
-) -> Iterator[Batch]:
-    """The tokens of whole texts, with contexts that never reach into another text.
+def preceding(values: np.ndarray, sizes: np.ndarray, at_start: int) -> list[np.ndarray]:
+    """Entry d has the value d tokens before each token, or `at_start` if its text has none."""
+    shifted, starts = [values], bounds_of(sizes)[:-1]
+    for _ in range(max(map(max, CONTEXTS))):
+        shifted.append(np.roll(shifted[-1], 1))
+        shifted[-1][starts] = at_start
+    return shifted
+
+
+def contexts_of(keys: np.ndarray, sizes: np.ndarray, n_rows: int) -> np.ndarray:
+    """For each feature and each token of whole texts, a row within the feature's region.
 
     Each feature hashes into a region of its own in a table of `n_rows`, a power of two.
     """
-    reach, region = max(map(max, CONTEXTS)), n_rows // len(CONTEXTS)
-    places = np.arange(len(keys)) + reach * np.repeat(np.arange(1, len(sizes) + 1), sizes)
-    padded = np.full(len(keys) + reach * len(sizes), START, np.uint64)
-    padded[places] = keys.view(np.uint64)
-    earlier = {distance: padded.take(places - distance) for distance in range(1, reach + 1)}
+    earlier, region = preceding(keys.view(np.uint64), sizes, START), n_rows // len(CONTEXTS)
     contexts = np.empty((len(CONTEXTS), len(keys)), np.int64)
     for feature, distances in enumerate(CONTEXTS):
         hashes = reduce(lambda so_far, d: (so_far + earlier[d]) * GOLDEN, distances, np.uint64(0))
-        hashes = (hashes >> np.uint64(65 - region.bit_length())).view(np.int64)
-        contexts[feature] = feature * region + hashes
-    for start in range(0, len(keys), BATCH_TOKENS):
+        contexts[feature] = (hashes >> np.uint64(65 - region.bit_length())).view(np.int64)
+    return contexts
+
+
+def in_batches(contexts: np.ndarray, branches: np.ndarray, n_rows: int) -> Iterator[Batch]:
+    """Any tokens, given what `contexts_of` found for them."""
+    region = n_rows // len(CONTEXTS)
+    regions = np.arange(0, n_rows, region)[:, None]
+    for start in range(0, len(branches), BATCH_TOKENS):
         some = slice(start, start + BATCH_TOKENS)
-        yield Batch(contexts[:, some], branches[some], region)
+        yield Batch(np.add(contexts[:, some], regions, order="C"), branches[some], region)
+
+
+def batches(
+    keys: np.ndarray, sizes: np.ndarray, branches: np.ndarray, n_rows: int
+) -> Iterator[Batch]:
+    """The tokens of whole texts, with contexts that never reach into another text."""
+    return in_batches(contexts_of(keys, sizes, n_rows), branches, n_rows)
 
 
 def log10_likelihoods(softmax: Softmax, weights: np.ndarray, batch: Batch) -> np.ndarray:
     """For each token, the probability of its branch in its context."""
     choices = softmax.choices(batch)
     odds, totals = softmax.odds(weights, choices)
-    return np.bincount(choices.tokens, np.log10(odds[choices.answers] / totals.astype(np.float64)))
+    of_choices = np.log10(odds[choices.answers] / totals.astype(np.float64))
+    return np.bincount(choices.tokens, of_choices, len(batch.branches))
 
 
 def descend(

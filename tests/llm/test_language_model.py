@@ -7,13 +7,16 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gridledger.llm import maxent
 from gridledger.llm.corpus import read_corpus
-from gridledger.llm.language_model import score_documents, train_language_model
+from gridledger.llm.language_model import WEIGHTS, WORDS, score_documents, train_language_model
+from gridledger.llm.model_shards import Shard
 from gridledger.llm.queries import language_model_scores
-from tests.llm.texts import ODD_DOCUMENTS, documents
+from tests.llm.texts import ODD_DOCUMENTS, documents, prose, words
 
 
 def tokens(text):
@@ -108,3 +111,54 @@ def test_the_table_grows_with_the_tokens_and_with_the_vocabulary():
 
     assert table_bits(1_000, 2**30) == table_bits(1_000, 2**20) + 10
     assert table_bits(500_000, 1) > table_bits(1_000, 1)
+
+
+def test_a_larger_corpus_gets_more_shards_and_no_larger_ones(spark):
+    def sizes(n_texts):
+        docs = documents(spark, ((n, prose(n, 100)) for n in range(n_texts)))
+        model = train_language_model(docs, shares=1, shard_tokens=10_000)
+        shards = model.words.union(model.tables).groupBy("shard").agg(F.sum(F.length("data")))
+        assert len(model.softmax.keys) <= maxent.UNITS + model.layout.context_shards
+        return [size for _, size in shards.collect()]
+
+    small, large = sizes(300), sizes(2_400)
+    assert len(large) > 6 * len(small)
+    assert max(large) <= max(small) and sum(large) > sum(small)
+
+
+def test_a_model_in_many_shards_is_exact_adds_up_and_learns(spark):
+    random = Random(0)
+    texts = [f"the cue{n} re{n}ed" for n in range(200)] * 100
+    texts += [f"the {word}" for word in words("rare", 1_000)]
+    random.shuffle(texts)
+    model = train_language_model(documents(spark, enumerate(texts)), shard_tokens=8_000)
+    assert model.layout.context_shards > 10 and len(set(model.layout.word_shards)) > 3
+
+    probes = ["the cue7 re7ed", "the cue7 re8ed", "the cue7 unheard", *texts[:300]]
+    rows = sorted(score_documents(documents(spark, enumerate(probes)), model).collect())
+    expected = list(unigram_figures(probes, texts))
+    np.testing.assert_allclose([row[1:4] for row in rows], expected, 1e-9)
+    assert rows[0].score > rows[1].score + 1 > rows[2].score
+
+    layout, pieces = model.layout, sorted(model.words.union(model.tables).collect())
+    vocabulary = {word for text in texts for word in text.split()}
+    found = layout.tokens_of(pa.array([f"the cue7 {word}" for word in ["", *vocabulary]]))
+    third = np.cumsum(found.sizes) - found.sizes + 2
+    chances = np.full(len(third), 1 - 1 / layout.total_mass)
+    for number in {piece.shard for piece in pieces}:
+        stored = ([p.data for p in pieces if p[:2] == (number, kind)] for kind in (WORDS, WEIGHTS))
+        shard = Shard(layout, number, *map(b"".join, stored))
+        shards = layout.word_shards[found.groups] if shard.picks_word else found.routes
+        targets = found.keys if shard.picks_word else found.groups
+        if (is_own := shards[third] == number).any():
+            sent = [(found.contexts[n], targets[n]) for n in third[is_own]]
+            replies = shard.answer(np.array(sent, shard.token_type).tobytes())
+            chances[is_own] *= 10 ** replies["log10"]
+    assert chances.sum() + 1 / layout.total_mass == pytest.approx(1, abs=1e-5)
+
+
+def test_copies_of_the_shards_score_a_large_corpus_alike(spark):
+    model = train_language_model(documents(spark, [(0, prose(0, 500))]), shares=1)
+    docs = documents(spark, ((n, f"{prose(n % 2, 500)} " * 80) for n in range(20))).repartition(4)
+    in_lanes, in_shares = (sorted(score_documents(docs, model, n).collect()) for n in (1, 2))
+    np.testing.assert_allclose(in_lanes, in_shares, 1e-9)
