@@ -4,8 +4,10 @@ Two texts are linked if the weighted Jaccard index of their shingles reaches a t
 class is a connected set of links. The steps:
 
 1. Exact copies collapse into one text.
-2. Each shingle weighs `(1 + ln tf) * (1 + ln((1 + N) / (1 + df)))`, counted over all N distinct
-   texts. A text with too much weight in shingles of its own can have no link, and is done.
+2. Each shingle weighs `(1 + ln tf) * min(1, idf / usual)`. Over all N distinct texts its `idf` is
+   `1 + ln((1 + N) / (1 + df))`, and `usual` is that of the text's body. So boilerplate is light,
+   but an edit weighs no more than the body, however many near copies have that.
+   A text with too much weight in shingles of its own can have no link, and is done.
 3. Consistent weighted samples, in bands, put the others into buckets.
 4. Each text is verified against the most typical text of each of its buckets. That settles a
    family of near copies with one comparison per member.
@@ -28,6 +30,7 @@ from gridledger.llm.arrays import (
     owned,
     owner_bounds,
     owners_and_keys,
+    run_bounds,
     sum_by_key,
     to_lists,
 )
@@ -138,7 +141,8 @@ def _vectors(rows: DataFrame, similarity: Similarity) -> DataFrame:
     def weigh(chunk: pa.Table, texts_with: counting.CountsOf) -> pa.Table:
         owners, keys, tf = term_frequencies(chunk["text"])
         df = np.maximum(texts_with(keys), 1)
-        weights = ((1 + np.log(tf)) * (1 + np.log((1 + n_texts) / (1 + df)))).astype(np.float32)
+        rarity = _relative_idf(owners, df, n_texts, similarity.threshold)
+        weights = ((1 + np.log(tf)) * rarity).astype(np.float32)
         return _sampled(chunk["node"], owners, keys, weights, df > 1, similarity)
 
     shards = counting.shards_for(blocks, similarity.block_bytes)
@@ -150,6 +154,25 @@ def _vectors(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return counting.map_with_counts(blocks, shared, weigh, VECTOR_SCHEMA)
 
 
+def _relative_idf(owners: np.ndarray, df: np.ndarray, n_texts: int, threshold: float) -> np.ndarray:
+    """Each shingle's IDF over the usual one of its text, but at most 1. `owners` must be sorted.
+
+    A near copy shares at least `threshold` of its shingles, so its edits aren't among so many of
+    its commonest. The usual IDF is the mean of their rarer half, which leaves out boilerplate too.
+    """
+
+    def idf(texts_with: np.ndarray) -> np.ndarray:
+        return 1 + np.log((1 + n_texts) / (1 + texts_with))
+
+    _, texts_without = owners_and_keys(np.sort(owned(owners, n_texts - df)))
+    sums = np.append(0, np.cumsum(idf(n_texts - texts_without)))
+    bounds = run_bounds(owners)
+    starts, sizes = bounds[:-1], np.diff(bounds)
+    body = np.maximum((sizes * threshold).astype(np.int64), 1)
+    usual = (sums[starts + body] - sums[starts + body // 2]) / (body - body // 2)
+    return np.minimum(idf(df) / np.repeat(usual, sizes), 1)
+
+
 def _sampled(
     nodes: pa.ChunkedArray,
     owners: np.ndarray,

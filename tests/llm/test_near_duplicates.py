@@ -24,10 +24,13 @@ def classes_by_all_pairs(rows, threshold=0.8):
     counts = {text: Counter(shingles_of(text)) for _, text in rows}
     df = Counter(shingle for own in counts.values() for shingle in own)
     idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in df.items()}
-    weights = {
-        text: Counter({shingle: (1 + math.log(tf)) * idf[shingle] for shingle, tf in own.items()})
-        for text, own in counts.items()
-    }
+
+    def weigh(own):
+        body = sorted(map(idf.get, own))[: max(int(len(own) * threshold), 1)]
+        usual = np.mean(body[len(body) // 2 :])
+        return Counter({s: (1 + math.log(tf)) * min(idf[s] / usual, 1) for s, tf in own.items()})
+
+    weights = {text: weigh(own) for text, own in counts.items()}
     names = {text: min(doc_id for doc_id, own in rows if own == text) for text in counts}
     for (first, a), (second, b) in combinations(weights.items(), 2):
         if a.keys() & b.keys() and (a & b).total() >= threshold * (a | b).total():
@@ -88,6 +91,18 @@ def test_classes_equal_those_of_all_pairs_in_any_number_of_tiles(spark, similari
     assert {1, 26, 70} <= set(sizes.values())
 
 
+def test_near_copies_are_found_however_many_there_are_and_boilerplate_stays_light(spark):
+    def copies(family, size):
+        original = words(family, 200)
+        return [[*original[:100], f"edit{n}", *original[101:]] for n in range(size)]
+
+    footer = words("footer", 40)
+    pages = [words(n, 100) + footer for n in range(100)]
+    texts = [*copies("few", 3), *copies("many", 400), *pages, words(0, 100)]
+    found = near_duplicate_classes(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert [row.class_id for row in sorted(found)] == [*[0] * 3, *[3] * 400, *range(403, 503), 403]
+
+
 @pytest.mark.parametrize("tile_size", [8, 1_000])
 def test_followers_that_resemble_each_other_but_not_their_leader_are_linked(spark, tile_size):
     sets = {bytes([n, copy]): [9, 10 + n] for n in range(9) for copy in (0, 1)}
