@@ -11,9 +11,11 @@ from gridledger.functions.times import utc_month
 from gridledger.models import marts, weighted
 from gridledger.models.dates import date_dimension
 from gridledger.models.views import Views
+from gridledger.operators.slices import SLICE, is_sliced
 from gridledger.session import side_by_side
 from gridledger.sinks.files import Location
 from gridledger.sinks.store import Store
+from gridledger.sinks.table import COMPRESSION
 from gridledger.sources.schemas import LOOKUPS, RAW_TABLES
 from gridledger.sources.tables import check_schemas
 
@@ -33,8 +35,9 @@ PUBLISHED = {
 def _write_market_fact(market: DataFrame, path: str) -> DataFrame:
     """Write a folder per UTC `month`, in time order within each file, and read it back."""
     spark, rows = market.sparkSession, market.withColumn("month", utc_month(MARKET_INSTANT))
-    in_order = rows.hint("rebalance", "month").sortWithinPartitions("month", MARKET_INSTANT)
-    in_order.write.parquet(path, partitionBy="month")
+    rows = rows.drop(SLICE) if is_sliced(rows) else rows.hint("rebalance", "month")
+    in_order = rows.sortWithinPartitions("month", MARKET_INSTANT)
+    in_order.write.parquet(path, partitionBy="month", compression=COMPRESSION)
     if not any(name.startswith("month=") for name in Location(spark, path).children()):
         # Readers need a file to tell the columns from.
         rows.limit(0).write.parquet(path, mode="append")
