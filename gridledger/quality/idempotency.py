@@ -10,6 +10,7 @@ from gridledger.operators.compare import compare_rows
 from gridledger.session import side_by_side
 from gridledger.sinks.store import Store
 from gridledger.sinks.table import StoredTable
+from gridledger.sources.schemas import PRICE_KEY
 
 
 def compare_versions(first: StoredTable, second: StoredTable) -> DataFrame:
@@ -19,7 +20,8 @@ def compare_versions(first: StoredTable, second: StoredTable) -> DataFrame:
         name: table.read().agg(F.count("*")).scalar()
         for name, table in {"rows_first": first, "rows_second": second}.items()
     }
-    return compare_rows(first.read(days), second.read(days)).withColumns(sizes)
+    sliced_by = PRICE_KEY if set(PRICE_KEY) <= set(first.schema.names) else ()
+    return compare_rows(first.read(days), second.read(days), sliced_by).withColumns(sizes)
 
 
 def reload_idempotency_check(
