@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridledger.operators.hot_keys import MAX_ROWS_PER_KEY, find_hot_keys
 from gridledger.operators.ordered import rows_before, with_previous
+from gridledger.operators.slices import in_slice, is_sliced
 from gridledger.sinks.scratch import materialize
 
 
@@ -24,11 +25,13 @@ def value_changes(
 
     Nearly all keys have a handful of rows and take one shuffle. Keys with more than about
     `max_rows` are spread over time slices instead. A sample picks the route, never the result.
+    Rows that come in slices are spread well enough, and take no shuffle.
     """
-    key = list(key)
+    key = in_slice(rows, key)
     observed = rows.select(*key, F.col(time).alias("time"), F.col(value).alias("value"))
     quartiles = F.percentile_approx(F.unix_micros("time"), [0.25, 0.75])
-    hot_keys = find_hot_keys(observed, key, max_rows, [(quartiles[1] - quartiles[0]).alias("span")])
+    span = (quartiles[1] - quartiles[0]).alias("span")
+    hot_keys = None if is_sliced(rows) else find_hot_keys(observed, key, max_rows, [span])
     if hot_keys is None:
         changes = _changes_by_key(observed, key)
     else:

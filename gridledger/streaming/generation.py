@@ -12,6 +12,7 @@ from gridledger.ingest.raw_tables import raw_table
 from gridledger.models.current import current_readings
 from gridledger.operators.changes import value_changes
 from gridledger.operators.instants import without_instants_of
+from gridledger.operators.slices import SLICE, Slices, in_slice
 from gridledger.sinks.store import Store
 from gridledger.sinks.table import StoredTable
 from gridledger.sources.schemas import READING_KEY, SERIES_KEY
@@ -45,8 +46,9 @@ def append_unseen(table: StoredTable, readings: DataFrame, batch: int) -> None:
     """Append one row for each key of the batch that the table doesn't have."""
     if table.has_batch(batch):
         return
-    seen = _on_days_of(table, readings)
-    unseen = without_instants_of(current_readings(readings), seen, SERIES_KEY, "datetime")
+    seen, slices = _on_days_of(table, readings), Slices(readings)
+    current = current_readings(slices.deal(readings))
+    unseen = without_instants_of(current, seen, SERIES_KEY, "datetime", slices)
     table.append(table.gather(_missing_as_zero(unseen)), batch=batch)
 
 
@@ -70,14 +72,17 @@ def pass_on_changes(news: StoredTable, latest: StoredTable, rows: DataFrame, bat
         return
     value, key = "actual_generation_mw", list(READING_KEY)
     version, known = F.struct("ingested_at", value), F.col("known")
-    versions = _on_days_of(latest, rows).groupBy(*key).agg(F.max(version).alias("known"))
-    newer = rows.join(versions, key, "left").where(known.isNull() | (version > known))
+    earlier = _on_days_of(latest, rows)
+    rows, earlier = map(Slices(rows.unionByName(earlier)).deal, (rows, earlier))
+    versions = earlier.groupBy(*in_slice(rows, key)).agg(F.max(version).alias("known"))
+    newer = rows.join(versions, in_slice(rows, key), "left")
+    newer = newer.where(known.isNull() | (version > known))
     if not news.has_batch(batch):
-        starts = newer.where(known.isNotNull()).select(*key, "known.*").distinct()
+        starts = newer.where(known.isNotNull()).select(*in_slice(rows, key), "known.*").distinct()
         changes = value_changes(newer.drop("known").unionByName(starts), key, "ingested_at", value)
         unreported = changes.select(*starts.columns)
         if latest.version:
-            unreported = unreported.subtract(starts)
+            unreported = unreported.subtract(starts).drop(SLICE)
         news.append(news.gather(unreported), batch=batch)
     latest.append(latest.gather(current_readings(newer.drop("known"))), batch=batch)
 
