@@ -10,6 +10,7 @@ from gridledger.functions.times import utc_day, utc_month
 from gridledger.models.facts import conversion_rates
 from gridledger.models.views import Views
 from gridledger.operators.instants import count_distinct_per_instant
+from gridledger.operators.slices import in_slice, sliced
 from gridledger.sources.schemas import INDEX_KEY, PRICE_KEY, RATE_KEY, READING_KEY
 from gridledger.sources.tables import read_table
 
@@ -26,8 +27,9 @@ SKETCH_PRECISION = 14
 
 def profile_table(rows: DataFrame, key: Sequence[str], measure: str) -> DataFrame:
     """One row of exact counts of a table's rows, copies, repeated keys and conflicts."""
+    rows = sliced(rows) if set(PRICE_KEY) <= set(key) else rows
     distinct_rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    keys = distinct_rows.groupBy(*key).agg(
+    keys = distinct_rows.groupBy(*in_slice(rows, key)).agg(
         F.sum("copies").alias("rows"),
         F.count("*").alias("variants"),
         F.sum(F.when(F.col(measure).isNull(), F.col("copies")).otherwise(0)).alias("nulls"),
