@@ -12,6 +12,7 @@ from gridledger.ingest.loads import REPLACING_LOADS
 from gridledger.models import facts, marts, staging, weighted
 from gridledger.models.views import Views
 from gridledger.operators.instants import without_instants_of
+from gridledger.operators.slices import sliced
 from gridledger.plans.batches import Arrival, arrivals, batch_number
 from gridledger.session import side_by_side
 from gridledger.sinks.store import Store
@@ -33,9 +34,9 @@ def merge_generation(
     rivals = arrival.known["generation_raw"].where(
         (F.col("ingested_at") >= arrival.first_load) & is_on_utc_days("datetime", days)
     )
-    rows = facts.generation_fact(
-        staging.stage_generation(rivals), *map(views.table, ("bidding_zones", "production_types"))
-    ).withColumn("last_batch", batch_number(F.col("generation_ingested_at"), cuts))
+    lookups = map(views.table, ("bidding_zones", "production_types"))
+    rows = facts.generation_fact(staging.stage_generation(sliced(rivals)), *lookups)
+    rows = rows.withColumn("last_batch", batch_number(F.col("generation_ingested_at"), cuts))
     instant, series = "generation_datetime_utc", ["production_type", "bidding_zone_id"]
     keys = rivals.select(*READING_KEY).toDF(instant, *series)
 
