@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridledger.functions.times import days_between, is_on_utc_days, local_day
 from gridledger.ingest.market import GENERATION, PRICES, Dataset, replace_windows
 from gridledger.ingest.raw_tables import raw_table
+from gridledger.operators.slices import in_slice, sliced
 from gridledger.quality.completeness import gaps_in, price_day_completeness, tidied
 from gridledger.session import side_by_side
 from gridledger.sinks.store import Store
@@ -63,9 +64,9 @@ def _lost_keys(dataset: Dataset, trial: Store, data_dir: str) -> DataFrame:
     at_risk = stored.where(is_on_utc_days("datetime", days)).select(*dataset.key)
     ever_had = at_risk.union(dataset.decode(responses).select(*dataset.key))
     remaining = table.read(days).select(*dataset.key, F.lit(True).alias("remains"))
+    keys = sliced(remaining.union(ever_had.withColumn("remains", F.lit(False))))
     return (
-        remaining.union(ever_had.withColumn("remains", F.lit(False)))
-        .groupBy(*dataset.key)
+        keys.groupBy(*in_slice(keys, dataset.key))
         .agg(F.bool_or("remains").alias("remains"))
         .where(~F.col("remains"))
         .groupBy("bidding_zone", local_day("datetime").alias("local_day"))
