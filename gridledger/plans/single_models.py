@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.models.facts import generation_fact
-from gridledger.models.staging import rejected_index_rows
+from gridledger.models.staging import rejected_index_rows, stage_generation
 from gridledger.models.views import Views
+from gridledger.operators.slices import sliced
 from gridledger.sinks.store import Store
 from gridledger.sources.tables import BadInput
 
@@ -43,9 +44,8 @@ def dim_nace_codes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def fct_generation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the generation fact: current readings with zone name, fuel name and renewable flag."""
     views = Views(spark, data_dir)
-    fact = generation_fact(
-        views.staged_generation(), views.table("bidding_zones"), views.table("production_types")
-    )
+    staged = stage_generation(sliced(views.table("generation_raw")))
+    fact = generation_fact(staged, views.table("bidding_zones"), views.table("production_types"))
     return Store(spark, out_dir).publish("intermediate", "fct_generation", fact)
 
 
