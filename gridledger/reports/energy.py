@@ -8,6 +8,7 @@ from gridledger.functions.times import utc_day, utc_month
 from gridledger.models.current import COMPARED_DECIMALS, current_readings
 from gridledger.models.views import Views
 from gridledger.operators.joins import join_large
+from gridledger.operators.slices import in_slice
 from gridledger.sinks.scratch import materialize
 from gridledger.sources.schemas import PRICE_KEY, SERIES_KEY
 
@@ -21,9 +22,8 @@ MIN_ENERGY_MWH = 0.001
 
 def market_hourly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' energy per hour, with that hour's price and revenue where it has one."""
-    views = Views(spark, data_dir)
     return (
-        join_large(views.hourly_energy(), views.hourly_prices(), HOUR_KEY, "left")
+        join_large(*Views(spark, data_dir).hourly_market(), HOUR_KEY, "left")
         .select(*SERIES_KEY, "hour_start", "reading_count", "energy_mwh", "price_eur_mwh")
         .withColumn("revenue_eur", F.col("energy_mwh") * F.col("price_eur_mwh"))
     )
@@ -31,12 +31,13 @@ def market_hourly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each production type earns per MWh in a month, against its zone's mean price."""
-    views = Views(spark, data_dir)
-    prices = views.hourly_prices().withColumn("month", utc_month("hour_start"))
-    baseload = F.avg("price_eur_mwh").over(Window.partitionBy("bidding_zone", "month"))
+    hours, prices = Views(spark, data_dir).hourly_market()
+    prices = prices.withColumn("month", utc_month("hour_start"))
+    zone_month = Window.partitionBy(*in_slice(prices, ["bidding_zone", "month"]))
+    baseload = F.avg("price_eur_mwh").over(zone_month)
     energy, revenue = F.sum("energy_mwh"), F.sum(F.col("energy_mwh") * F.col("price_eur_mwh"))
     return (
-        join_large(views.hourly_energy(), prices.withColumn("baseload", baseload), HOUR_KEY)
+        join_large(hours, prices.withColumn("baseload", baseload), HOUR_KEY)
         .groupBy(*SERIES_KEY, "month")
         .agg(
             energy.alias("energy_mwh"),
@@ -51,14 +52,14 @@ def capture_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def renewable_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's daily renewable share of energy, beside that day's mean price."""
     views = Views(spark, data_dir)
+    hourly_energy, hourly_prices = views.hourly_market()
     day, renewable = utc_day("hour_start").alias("utc_day"), F.col("is_renewable")
 
     def energy_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("energy_mwh")).otherwise(0.0))
 
     energy = (
-        views.hourly_energy()
-        .join(views.table("production_types"), "production_type", "left")
+        hourly_energy.join(views.table("production_types"), "production_type", "left")
         .groupBy("bidding_zone", day)
         .agg(
             energy_where(renewable).alias("renewable_mwh"),
@@ -68,10 +69,8 @@ def renewable_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     total = F.col("renewable_mwh") + F.col("other_mwh") + F.col("unknown_mwh")
     share = F.when(total > MIN_ENERGY_MWH, percent(F.col("renewable_mwh"), total))
-    prices = (
-        views.hourly_prices()
-        .groupBy("bidding_zone", day)
-        .agg(F.avg("price_eur_mwh").alias("avg_price_eur"))
+    prices = hourly_prices.groupBy("bidding_zone", day).agg(
+        F.avg("price_eur_mwh").alias("avg_price_eur")
     )
     shares = energy.withColumn("renewable_pct", share)
     return join_large(shares, prices, ["bidding_zone", "utc_day"], "left")
@@ -85,10 +84,10 @@ def price_by_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     views = Views(spark, data_dir)
     energy, price = F.col("energy_mwh"), F.col("price_eur_mwh")
+    hourly_energy, hourly_prices = views.hourly_market()
     hours = (
-        views.hourly_energy()
-        .join(views.table("production_types"), "production_type", "left")
-        .groupBy(*HOUR_KEY)
+        hourly_energy.join(views.table("production_types"), "production_type", "left")
+        .groupBy(*in_slice(hourly_energy, HOUR_KEY))
         .agg(
             F.sum(F.when(F.col("is_renewable"), energy).otherwise(0.0)).alias("renewable_mwh"),
             F.sum(energy).alias("energy_mwh"),
@@ -99,7 +98,7 @@ def price_by_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
     in_range = F.greatest(F.lit(0), F.least(share, F.lit(100 - SHARE_BAND_PCT)))
     band = (F.floor(in_range / SHARE_BAND_PCT) * SHARE_BAND_PCT).cast("int")
     return (
-        join_large(hours, views.hourly_prices(), HOUR_KEY)
+        join_large(hours, hourly_prices, HOUR_KEY)
         .groupBy("bidding_zone", band.alias("renewable_pct_from"))
         .agg(
             F.count("*").alias("hour_count"),
