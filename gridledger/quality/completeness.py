@@ -15,6 +15,7 @@ from gridledger.functions.times import (
 )
 from gridledger.operators.joins import as_lookup
 from gridledger.operators.percentiles import aggregate_with_percentiles
+from gridledger.operators.slices import in_slice, sliced
 from gridledger.sinks.scratch import materialize
 from gridledger.sources.schemas import READING_KEY, SERIES_KEY
 from gridledger.sources.tables import read_table
@@ -108,13 +109,12 @@ def price_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hours readings take to be loaded, and how many come late, per zone and month."""
-    readings = (
-        read_table(spark, data_dir, "generation_raw")
-        .groupBy(*READING_KEY)
-        .agg(F.min("ingested_at").alias("first_load"), F.max("ingested_at").alias("last_load"))
+    raw = sliced(read_table(spark, data_dir, "generation_raw"))
+    readings = raw.groupBy(*in_slice(raw, READING_KEY)).agg(
+        F.min("ingested_at").alias("first_load"), F.max("ingested_at").alias("last_load")
     )
     delays = readings.groupBy(
-        "bidding_zone",
+        *in_slice(raw, ["bidding_zone"]),
         utc_month("datetime").alias("month"),
         hours_between("datetime", "first_load").alias("delay"),
     ).agg(
