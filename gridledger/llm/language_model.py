@@ -105,7 +105,7 @@ def train_language_model(
     about `shard_tokens` tokens. The weights, unlike the counts, depend on the order of the rows.
     """
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
-    routes = counting.Routes(maxent.TOKEN_KEY_BITS, counting.shards_for(texts))
+    routes = counting.Routes(maxent.TOKEN_KEY_BITS, counting.shards_for(_as_stored(docs)))
     tallies = counting.tally(texts, _token_keys, routes)
     totals = materialize_result(spark, lambda: counting.totals(tallies, routes))
     listed = totals.select(F.inline(F.arrays_zip("keys", "counts"))).toDF(*WORD.names)
@@ -137,14 +137,15 @@ def score_documents(docs: DataFrame, model: LanguageModel, shares: int = 3) -> D
     unigram model) and `score`. A null text is empty, and so has only its end token. A null id is
     passed on, and other columns are ignored. More `shares` need less disk and change no result.
     """
-    layout, texts = model.layout, docs.select("doc_id", whole_text().alias("text"))
+    layout, texts = model.layout, _as_stored(docs, "doc_id")
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(SCORE_SCHEMA)])
     # A model has too few shards for much more text than it learned from, so they are copied.
     lanes = -(-counting.shards_for(texts) // (shares * model.train_blocks))
 
     def score(share: int) -> DataFrame:
+        own = _share(texts, share, shares).withColumn("text", whole_text())
         # Sorting first makes a task that is run again cut the very same blocks.
-        own = _share(texts, share, shares).sortWithinPartitions(F.xxhash64("doc_id", "text"))
+        own = own.sortWithinPartitions(F.xxhash64("doc_id", "text"))
         tokens = _pieces(own, partial(_token_pieces, layout))
         replies = _at_shards(layout, model.words.union(model.tables), tokens, _answer, lanes)
         return replies.groupBy("place").applyInArrow(lambda block: _scores(layout, block), schema)
@@ -153,6 +154,11 @@ def score_documents(docs: DataFrame, model: LanguageModel, shares: int = 3) -> D
     return reduce(DataFrame.union, scored)
 
 
+def _as_stored(docs: DataFrame, *others: str) -> DataFrame:
+    """Texts to be sized or shared out, for which checking every byte's encoding is wasted."""
+    return docs.select(*others, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+
+
 def _share(texts: DataFrame, share: int, shares: int) -> DataFrame:
     return texts.where(F.pmod(F.xxhash64("text"), shares) == share)
 
@@ -188,9 +194,16 @@ def _by_shard(shards: np.ndarray) -> np.ndarray:
     return np.argsort(shards, kind="stable")[np.count_nonzero(shards == NO_SHARD) :]
 
 
-def _dealt(items: np.ndarray, shards: np.ndarray, kind: int, place: int) -> Iterator[Piece]:
+def _dealt(
+    columns: list[np.ndarray], fields: np.dtype, shards: np.ndarray, kind: int, place: int
+) -> Iterator[Piece]:
+    """A piece of records per shard, from `columns` that have the types of their `fields`."""
     order = _by_shard(shards)
-    items, shards = items.take(order), shards.take(order)
+    # NumPy copies a field of several numbers much faster as plain bytes.
+    plain = np.dtype([(name, np.void, fields[name].itemsize) for name in fields.names])
+    items, shards = np.empty(len(order), plain), shards.take(order)
+    for name, column in zip(fields.names, columns):
+        items[name] = column.ravel().view(plain[name]).take(order)
     bounds = run_bounds(shards).tolist()
     for start, end in zip(bounds, bounds[1:]):
         yield Piece(int(shards[start]), kind, place, items[start:end].tobytes())
@@ -200,7 +213,7 @@ def _word_pieces(layout: Layout, totals: Iterator[pa.RecordBatch]) -> Iterator[P
     for batch in totals:
         keys, counts = from_lists(batch["keys"])[0], from_lists(batch["counts"])[0]
         shards = layout.word_shards.take(layout.groups_of(keys))
-        yield from _dealt(np.rec.fromarrays([keys, counts], WORD), shards, WORDS, 0)
+        yield from _dealt([keys, counts], WORD, shards, WORDS, 0)
 
 
 def _token_pieces(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
@@ -209,11 +222,9 @@ def _token_pieces(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator
     for block, rows in enumerate(regrouped(batches, BLOCK_BYTES), first):
         tokens = layout.tokens_of(rows["text"])
         for picks_word in (False, True):
-            sent = np.empty(len(tokens.keys), layout.token_type(picks_word))
-            sent["contexts"] = tokens.contexts
-            sent["target"] = tokens.keys if picks_word else tokens.groups
+            sent = [tokens.contexts, tokens.keys if picks_word else tokens.groups]
             shards = layout.word_shards.take(tokens.groups) if picks_word else tokens.routes
-            yield from _dealt(sent, shards, TOKENS, block)
+            yield from _dealt(sent, layout.token_type(picks_word), shards, TOKENS, block)
         if "doc_id" in rows.schema.names:
             yield Piece(NO_SHARD - block, MEMO, block, _memo(rows["doc_id"], tokens))
 

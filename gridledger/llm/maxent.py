@@ -10,7 +10,7 @@ log-probabilities that its options have without context.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -49,12 +49,9 @@ LEAST_ROWS, SMALL_ROWS = 2**16, 2**20
 def tokenize(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The keys of each text's words and of one end token, and how many each text has."""
     words = Words(texts, NON_BLANK)
-    last = words.starts + words.lengths - 1
-
-    def unit_of_bytes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return UNIT_OF_BYTES.take(words.data.take(first).astype(int) << 8 | words.data.take(second))
-
-    beginning, ending = unit_of_bytes(words.starts, words.starts + 1), unit_of_bytes(last - 1, last)
+    pairs = words.data[:-1].astype(np.uint16) << 8 | words.data[1:]
+    beginning = UNIT_OF_BYTES.take(pairs.take(words.starts))
+    ending = UNIT_OF_BYTES.take(pairs.take(words.starts + words.lengths - 2))
     spelling = ending & (SHARED_UNITS - WIDTH) | beginning & (WIDTH - 1)
     hashes = (words.hashes() >> np.uint64(64 - TOKEN_KEY_BITS)).view(np.int64)
     return np.insert(hashes & -SHARED_UNITS | spelling, words.bounds[1:], END), words.counts + 1
@@ -130,14 +127,17 @@ class Softmax:
     def choices(self, batch: Batch) -> Choices:
         levels, tokens, above = [], np.arange(len(batch.branches)), batch.branches
         while len(tokens):
-            going_on = np.flatnonzero(above != NO_BRANCH)
-            tokens, branches = tokens.take(going_on), above.take(going_on)
-            levels.append((tokens, branches))
-            above = self._parents.take(branches >> WIDTH_BITS)
+            if above.min() == NO_BRANCH:
+                going_on = np.flatnonzero(above != NO_BRANCH)
+                tokens, above = tokens.take(going_on), above.take(going_on)
+            levels.append((tokens, above))
+            above = self._parents.take(above >> WIDTH_BITS)
         tokens, branches = map(np.concatenate, zip(*levels))
         nodes = branches.astype(np.int64) >> WIDTH_BITS
-        rows = batch.contexts.take(tokens, axis=1) ^ (nodes & (batch.region - 1))
-        return Choices(tokens, nodes, rows, branches % WIDTH + WIDTH * np.arange(len(nodes)))
+        rows = batch.contexts.take(tokens, axis=1)
+        rows ^= nodes & (batch.region - 1)
+        answers = np.arange(0, WIDTH * len(nodes), WIDTH) + (branches & (WIDTH - 1))
+        return Choices(tokens, nodes, rows, answers)
 
     def odds(self, weights: np.ndarray, choices: Choices) -> tuple[np.ndarray, np.ndarray]:
         """The odds of all options, end to end, and their sum for each choice."""
@@ -194,7 +194,7 @@ def preceding(values: np.ndarray, sizes: np.ndarray, at_start: int) -> list[np.n
     """Entry d has the value d tokens before each token, or `at_start` if its text has none."""
     shifted, starts = [values], bounds_of(sizes)[:-1]
     for _ in range(max(map(max, CONTEXTS))):
-        shifted.append(np.roll(shifted[-1], 1))
+        shifted.append(np.concatenate([values[:1], shifted[-1][:-1]]))
         shifted[-1][starts] = at_start
     return shifted
 
@@ -205,11 +205,20 @@ def contexts_of(keys: np.ndarray, sizes: np.ndarray, n_rows: int) -> np.ndarray:
     Each feature hashes into a region of its own in a table of `n_rows`, a power of two.
     """
     earlier, region = preceding(keys.view(np.uint64), sizes, START), n_rows // len(CONTEXTS)
-    contexts = np.empty((len(CONTEXTS), len(keys)), np.int64)
-    for feature, distances in enumerate(CONTEXTS):
-        hashes = reduce(lambda so_far, d: (so_far + earlier[d]) * GOLDEN, distances, np.uint64(0))
-        contexts[feature] = (hashes >> np.uint64(65 - region.bit_length())).view(np.int64)
-    return contexts
+
+    def rows_of(*words: np.ndarray) -> np.ndarray:
+        hashes = reduce(lambda so_far, word: so_far * GOLDEN + word, words) * GOLDEN
+        hashes >>= np.uint64(65 - region.bit_length())
+        return hashes.astype(np.min_scalar_type(region - 1))
+
+    # A lone word has the same row at any distance, so it is hashed once.
+    (at_start,) = rows_of(np.array([START], np.uint64))
+    lone = preceding(rows_of(earlier[0]), sizes, at_start)
+    contexts = [
+        lone[distances[0]] if len(distances) == 1 else rows_of(*(earlier[d] for d in distances))
+        for distances in CONTEXTS
+    ]
+    return np.stack(contexts, axis=1).T
 
 
 def in_batches(contexts: np.ndarray, branches: np.ndarray, n_rows: int) -> Iterator[Batch]:
@@ -232,10 +241,16 @@ def log10_likelihoods(softmax: Softmax, weights: np.ndarray, batch: Batch) -> np
     """For each token, the probability of its branch in its context."""
     choices = softmax.choices(batch)
     odds, totals = softmax.odds(weights, choices)
-    of_choices = np.log10(odds[choices.answers] / totals.astype(np.float64))
+    of_choices = np.log10(odds.take(choices.answers) / totals.astype(np.float64))
     return np.bincount(choices.tokens, of_choices, len(batch.branches))
 
 
+@cache
+def _pair_columns(bits: int) -> np.ndarray:
+    """For `2**bits` rows end to end, each pair of weights' place in its row."""
+    return np.tile(np.arange(WIDTH // 2), 2**bits)
+
+
 def descend(
     softmax: Softmax, weights: np.ndarray, visits: np.ndarray, batch: Batch, rate: float
 ) -> None:
@@ -248,15 +263,20 @@ def descend(
     errors, totals = softmax.odds(weights, choices)
     errors[choices.answers] -= totals
     before = visits.take(choices.rows)
-    np.add.at(visits, choices.rows.ravel(), 1)
+    np.add.at(visits, choices.rows.ravel(), visits.dtype.type(1))
     now = (visits.take(choices.rows) - before).astype(np.float32)
-    slowed = rate / np.sqrt(1 + (before.astype(np.float32) + now) / BATCH_TOKENS)
-    steps = -np.minimum(slowed, 1 / now) / totals
+    steps = before.astype(np.float32)
+    steps += now
+    steps *= 1 / BATCH_TOKENS
+    steps += 1
+    np.divide(rate, np.sqrt(steps, out=steps), out=steps)
+    np.minimum(steps, np.divide(1, now, out=now), out=steps)
+    steps /= -totals
     # Seen as complex numbers, two weights are added at a time.
     pairs, per_row = weights.view(np.complex64).ravel(), WIDTH // 2
-    columns = np.arange(len(totals) * per_row) & (per_row - 1)
+    columns = _pair_columns(len(totals).bit_length())[: len(totals) * per_row]
     for rows, own_steps in zip(choices.rows, steps):
-        changes = errors.reshape(-1, WIDTH) * own_steps[:, None]
+        changes = np.einsum("co,c->co", errors.reshape(-1, WIDTH), own_steps)
         cells = np.repeat(rows * per_row, per_row)
         cells += columns
         np.add.at(pairs, cells, changes.view(np.complex64).ravel())

@@ -11,6 +11,7 @@ A larger corpus gets more shards, not larger ones.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ SHARD_TOKENS = 2**21
 # A word that would fill more than one of so many parts of a shard is frequent.
 SHARD_PARTS = 8
 NO_SHARD = -1
+# Groups are listed by the low bits of keys, in so many cells that few have a frequent word.
+LEAST_CELLS, UNDECIDED = 2**14, -1
 
 WORD = np.dtype([("key", np.int64), ("count", np.int64)])
 
@@ -105,10 +108,19 @@ class Layout:
     def _group_keys(self, keys: np.ndarray) -> np.ndarray:
         return keys & self._masks.take(keys & (maxent.SHARED_UNITS - 1)) | np.int64(-(2**63))
 
+    @cached_property
+    def _cell_groups(self) -> np.ndarray:
+        cells, keys = np.arange(max(LEAST_CELLS, self._masks.max() + 1)), self.softmax.keys
+        groups = self.softmax.words_of(self._group_keys(cells))
+        groups[keys[keys >= 0] % len(cells)] = UNDECIDED
+        return groups
+
     def groups_of(self, keys: np.ndarray) -> np.ndarray:
         """Each word's group, as `softmax` numbers them."""
-        groups = self.softmax.words_of(keys)
-        rare = np.flatnonzero(groups == len(self.softmax.keys))
+        groups = self._cell_groups.take(keys & (len(self._cell_groups) - 1))
+        undecided = np.flatnonzero(groups == UNDECIDED)
+        groups[undecided] = found = self.softmax.words_of(keys.take(undecided))
+        rare = undecided[found == len(self.softmax.keys)]
         groups[rare] = self.softmax.words_of(self._group_keys(keys.take(rare)))
         return groups
 
@@ -126,8 +138,7 @@ class Layout:
         (keys, sizes), fields = maxent.tokenize(texts), self.token_type(picks_word=False)
         groups = self.groups_of(keys)
         routes = self._routes(keys, sizes, groups).astype(self.word_shards.dtype)
-        contexts = maxent.contexts_of(keys, sizes, self.n_rows)
-        contexts = contexts.T.astype(fields["contexts"].base, order="C")
+        contexts = maxent.contexts_of(keys, sizes, self.n_rows).T
         return sizes, keys, groups.astype(fields["target"]), routes, contexts
 
     def _routes(self, keys: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -161,7 +172,7 @@ class Shard:
         self.weights = np.zeros((layout.n_rows, maxent.WIDTH), np.float32)
         if weights:
             self.weights[:] = np.frombuffer(weights, np.float16).reshape(self.weights.shape)
-        self._visits = np.zeros(layout.n_rows, np.int64)
+        self._visits = np.zeros(layout.n_rows, np.uint32)
 
     def _read(self, data: bytes) -> tuple[np.ndarray, list[maxent.Batch]]:
         tokens = np.frombuffer(data, self.token_type)
@@ -171,6 +182,9 @@ class Shard:
         return words, list(maxent.in_batches(tokens["contexts"].T, branches, len(self.weights)))
 
     def learn(self, tokens: bytes, rate: float) -> None:
+        # Narrow counters are kinder to the cache. They are widened long before they can overflow.
+        if self._visits.max() >= 2**31:
+            self._visits = self._visits.astype(np.int64, copy=False)
         for batch in self._read(tokens)[1]:
             maxent.descend(self._softmax, self.weights, self._visits, batch, rate)
 

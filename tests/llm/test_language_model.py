@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridledger.llm import maxent
 from gridledger.llm.corpus import read_corpus
 from gridledger.llm.language_model import WEIGHTS, WORDS, score_documents, train_language_model
-from gridledger.llm.model_shards import Shard
+from gridledger.llm.model_shards import Layout, Shard
 from gridledger.llm.queries import language_model_scores
 from tests.llm.texts import ODD_DOCUMENTS, documents, prose, words
 
@@ -162,3 +162,48 @@ def test_copies_of_the_shards_score_a_large_corpus_alike(spark):
     docs = documents(spark, ((n, f"{prose(n % 2, 500)} " * 80) for n in range(20))).repartition(4)
     in_lanes, in_shares = (sorted(score_documents(docs, model, n).collect()) for n in (1, 2))
     np.testing.assert_allclose(in_lanes, in_shares, 1e-9)
+
+
+def test_rare_words_get_their_group_without_a_search_by_key(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    frequent = random.integers(2**62, size=maxent.UNITS - maxent.SHARED_UNITS)
+    rare = np.append(random.integers(2**62, size=5_000), frequent ^ 2**50)
+    counts = [(key, 50) for key in frequent.tolist()] + [(key, 1) for key in rare.tolist()]
+    layout = Layout(spark.createDataFrame(counts, "key long, count long"), None, 2**21)
+    search, searched = layout.softmax.words_of, []
+    assert list(layout.softmax.keys[layout.groups_of(frequent)]) == list(frequent)
+
+    def watched(keys):
+        searched.extend(keys)
+        return search(keys)
+
+    monkeypatch.setattr(layout.softmax, "words_of", watched)
+    found = layout.softmax.keys[layout.groups_of(rare)]
+    assert list(found) == [key % maxent.SHARED_UNITS - 2**63 for key in rare.tolist()]
+    assert len(searched) < len(rare) / 10
+
+
+@pytest.mark.parametrize("bits", [6, 16, 20])
+def test_contexts_are_the_hashes_of_earlier_words_of_the_same_text(bits):
+    keys, sizes = maxent.tokenize(pa.array(["a b c d e f", "", "g", "h i"]))
+    expected = []
+    for text in np.split(keys, sizes.cumsum()[:-1]):
+        for place in range(len(text)):
+            for distances in maxent.CONTEXTS:
+                hashed = 0
+                for d in distances:
+                    word = int(text[place - d]) if d <= place else maxent.START
+                    hashed = (hashed + word) * int(maxent.GOLDEN) % 2**64
+                expected.append(hashed >> 64 - bits)
+    contexts = maxent.contexts_of(keys, sizes, len(maxent.CONTEXTS) * 2**bits)
+    assert contexts.T.ravel().tolist() == expected
+
+
+def test_broken_encoding_is_scored_as_the_replacement_character(spark):
+    # The corrupted bytes are made up for the test.
+    rows = [(0, b"caf\xff au lait"), (1, "caf\ufffd au lait".encode())]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary")
+    docs = docs.withColumn("text", F.col("text").cast("string")).coalesce(1)
+    model = train_language_model(docs.where("doc_id = 0"), shares=1)
+    broken, replaced = sorted(score_documents(docs, model).collect())
+    assert broken[1:] == replaced[1:] and broken.n_known == 4
