@@ -11,9 +11,11 @@ The model grows with the vocabulary and the tokens, so it is a table that Spark
 their likelihoods. A task holds one shard at a time, and the tokens stream past it.
 """
 
+import gc
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import chain, groupby
 from typing import NamedTuple
 
@@ -25,7 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridledger.llm import counting, maxent
-from gridledger.llm.arrays import bounds_of, from_lists, regrouped, run_bounds, to_lists
+from gridledger.llm.arrays import (
+    bounds_of,
+    from_lists,
+    regrouped,
+    run_bounds,
+    text_chunks,
+    to_lists,
+)
 from gridledger.llm.corpus import whole_text
 from gridledger.llm.counting import BLOCK_BYTES
 from gridledger.llm.model_shards import (
@@ -37,7 +46,7 @@ from gridledger.llm.model_shards import (
     Tokens,
     reply_type,
 )
-from gridledger.sinks.scratch import materialize_result
+from gridledger.sinks.scratch import materialize, materialize_result
 
 SCORE_SCHEMA = "n_tokens long, n_known long, base_score double, score double"
 PIECE_SCHEMA, PIECE_ROWS = "shard long, kind long, place long, data binary", 2**12
@@ -107,10 +116,16 @@ def train_language_model(
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
     routes = counting.Routes(maxent.TOKEN_KEY_BITS, counting.shards_for(_as_stored(docs)))
     tallies = counting.tally(texts, _token_keys, routes)
-    totals = materialize_result(spark, lambda: counting.totals(tallies, routes))
-    listed = totals.select(F.inline(F.arrays_zip("keys", "counts"))).toDF(*WORD.names)
-    layout = Layout(listed, table_bits, shard_tokens)
-    words = _pieces(totals, partial(_word_pieces, layout))
+    layout = None
+
+    def dealt_words() -> DataFrame:
+        nonlocal layout
+        totals = materialize(counting.totals(tallies, routes))
+        listed = totals.select(F.inline(F.arrays_zip("keys", "counts"))).toDF(*WORD.names)
+        layout = Layout(listed, table_bits, shard_tokens)
+        return _pieces(totals, partial(_word_pieces, layout))
+
+    words = materialize_result(spark, dealt_words)
 
     def learn(shard: Shard, bundles: Iterator[list[Piece]]) -> Iterator[Piece]:
         for bundle in bundles:
@@ -163,10 +178,17 @@ def _share(texts: DataFrame, share: int, shares: int) -> DataFrame:
     return texts.where(F.pmod(F.xxhash64("text"), shares) == share)
 
 
+@cache
+def _freeze_imports() -> None:
+    """A worker collects garbage after every task. Spare it the walk through all its modules."""
+    gc.freeze()
+
+
 def _pieces(
     rows: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator[Piece]]
 ) -> DataFrame:
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_imports()
         for bundle in _bundles(make(batches)):
             yield pa.record_batch(dict(zip(Piece._fields, zip(*bundle))))
 
@@ -195,43 +217,52 @@ def _by_shard(shards: np.ndarray) -> np.ndarray:
 
 
 def _dealt(
-    columns: list[np.ndarray], fields: np.dtype, shards: np.ndarray, kind: int, place: int
-) -> Iterator[Piece]:
-    """A piece of records per shard, from `columns` that have the types of their `fields`."""
+    columns: list[np.ndarray], fields: np.dtype, shards: np.ndarray
+) -> Iterator[tuple[int, memoryview]]:
+    """Each shard with its records, from `columns` that have the types of their `fields`."""
     order = _by_shard(shards)
     # NumPy copies a field of several numbers much faster as plain bytes.
     plain = np.dtype([(name, np.void, fields[name].itemsize) for name in fields.names])
     items, shards = np.empty(len(order), plain), shards.take(order)
     for name, column in zip(fields.names, columns):
         items[name] = column.ravel().view(plain[name]).take(order)
-    bounds = run_bounds(shards).tolist()
-    for start, end in zip(bounds, bounds[1:]):
-        yield Piece(int(shards[start]), kind, place, items[start:end].tobytes())
+    data, bounds = items.view(np.uint8).data, run_bounds(shards)
+    edges = (bounds * plain.itemsize).tolist()
+    for shard, start, end in zip(shards.take(bounds[:-1]).tolist(), edges, edges[1:]):
+        yield shard, data[start:end]
 
 
 def _word_pieces(layout: Layout, totals: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
     for batch in totals:
         keys, counts = from_lists(batch["keys"])[0], from_lists(batch["counts"])[0]
         shards = layout.word_shards.take(layout.groups_of(keys))
-        yield from _dealt([keys, counts], WORD, shards, WORDS, 0)
+        for shard, data in _dealt([keys, counts], WORD, shards):
+            yield Piece(shard, WORDS, 0, bytes(data))
 
 
 def _token_pieces(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
     """Each block's tokens by shard. Rows with a `doc_id` expect answers, and so leave a memo."""
     first = TaskContext.get().partitionId() << 32
     for block, rows in enumerate(regrouped(batches, BLOCK_BYTES), first):
-        tokens = layout.tokens_of(rows["text"])
-        for picks_word in (False, True):
-            sent = [tokens.contexts, tokens.keys if picks_word else tokens.groups]
-            shards = layout.word_shards.take(tokens.groups) if picks_word else tokens.routes
-            yield from _dealt(sent, layout.token_type(picks_word), shards, TOKENS, block)
+        chunks, parts = [], defaultdict(list)
+        for chunk in text_chunks(rows["text"]):
+            chunks.append(tokens := layout.tokens_of(rows["text"][chunk]))
+            for picks_word in (False, True):
+                sent = [tokens.contexts, tokens.keys if picks_word else tokens.groups]
+                shards = layout.word_shards.take(tokens.groups) if picks_word else tokens.routes
+                for shard, data in _dealt(sent, layout.token_type(picks_word), shards):
+                    parts[shard].append(data)
+        for shard, own in parts.items():
+            yield Piece(shard, TOKENS, block, b"".join(own))
         if "doc_id" in rows.schema.names:
-            yield Piece(NO_SHARD - block, MEMO, block, _memo(rows["doc_id"], tokens))
+            yield Piece(NO_SHARD - block, MEMO, block, _memo(rows["doc_id"], chunks))
 
 
-def _memo(ids: pa.Array, tokens: Tokens) -> bytes:
-    bounds, sink = bounds_of(tokens.sizes), pa.BufferOutputStream()
-    groups, routes = to_lists(tokens.groups, bounds), to_lists(tokens.routes, bounds)
+def _memo(ids: pa.Array, chunks: list[Tokens]) -> bytes:
+    columns = zip(*((tokens.sizes, tokens.groups, tokens.routes) for tokens in chunks))
+    sizes, groups, routes = map(np.concatenate, columns)
+    bounds, sink = bounds_of(sizes), pa.BufferOutputStream()
+    groups, routes = to_lists(groups, bounds), to_lists(routes, bounds)
     memo = pa.record_batch({"doc_id": ids, "groups": groups, "routes": routes})
     with pa.ipc.new_stream(sink, memo.schema) as stream:
         stream.write(memo)

@@ -10,7 +10,7 @@ log-probabilities that its options have without context.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -44,6 +44,7 @@ BATCH_TOKENS = 4096
 # to matter has no more than the second.
 TOKENS_PER_ROW, TOKENS_PER_SMALL_ROW = 64, 4
 LEAST_ROWS, SMALL_ROWS = 2**16, 2**20
+HUGE_PAGE_BYTES = 2**21
 
 
 def tokenize(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,16 +125,22 @@ class Softmax:
         words = self.keys.get_indexer(keys)
         return np.where(words < 0, len(self.keys), words)
 
+    @cached_property
+    def _ways_up(self) -> np.ndarray:
+        """Column n has the branches from node n up to the root. The last is for `NO_BRANCH`."""
+        parents = np.insert(self._parents, len(self._parents), NO_BRANCH)
+        levels = [parents]
+        while (above := parents.take(levels[-1] >> WIDTH_BITS)).max() != NO_BRANCH:
+            levels.append(above)
+        return np.stack(levels)
+
     def choices(self, batch: Batch) -> Choices:
-        levels, tokens, above = [], np.arange(len(batch.branches)), batch.branches
-        while len(tokens):
-            if above.min() == NO_BRANCH:
-                going_on = np.flatnonzero(above != NO_BRANCH)
-                tokens, above = tokens.take(going_on), above.take(going_on)
-            levels.append((tokens, above))
-            above = self._parents.take(above >> WIDTH_BITS)
-        tokens, branches = map(np.concatenate, zip(*levels))
-        nodes = branches.astype(np.int64) >> WIDTH_BITS
+        above = self._ways_up.take(batch.branches >> WIDTH_BITS, axis=1)
+        levels = np.append(batch.branches, above)
+        tokens = np.flatnonzero(levels != NO_BRANCH)
+        branches = levels.take(tokens).astype(np.int64)
+        tokens -= tokens // len(batch.branches) * len(batch.branches)
+        nodes = branches >> WIDTH_BITS
         rows = batch.contexts.take(tokens, axis=1)
         rows ^= nodes & (batch.region - 1)
         answers = np.arange(0, WIDTH * len(nodes), WIDTH) + (branches & (WIDTH - 1))
@@ -241,14 +248,29 @@ def log10_likelihoods(softmax: Softmax, weights: np.ndarray, batch: Batch) -> np
     """For each token, the probability of its branch in its context."""
     choices = softmax.choices(batch)
     odds, totals = softmax.odds(weights, choices)
-    of_choices = np.log10(odds.take(choices.answers) / totals.astype(np.float64))
-    return np.bincount(choices.tokens, of_choices, len(batch.branches))
+    of_choices = np.log(odds.take(choices.answers) / totals.astype(np.float64))
+    return np.bincount(choices.tokens, of_choices, len(batch.branches)) / np.log(10)
+
 
+def zero_weights(n_rows: int) -> np.ndarray:
+    """A table that starts on a page, so that each row is one cache line and not parts of two."""
+    size = n_rows * WIDTH * np.float32().itemsize
+    memory = np.zeros(size + HUGE_PAGE_BYTES, np.uint8)
+    start = -memory.ctypes.data % HUGE_PAGE_BYTES
+    return memory[start : start + size].view(np.float32).reshape(n_rows, WIDTH)
 
-@cache
-def _pair_columns(bits: int) -> np.ndarray:
-    """For `2**bits` rows end to end, each pair of weights' place in its row."""
-    return np.tile(np.arange(WIDTH // 2), 2**bits)
+
+def _visit(visits: np.ndarray, rows: np.ndarray, rate: float) -> np.ndarray:
+    """Count these uses of rows, and return the size of the step for each."""
+    before = visits.take(rows)
+    np.add.at(visits, rows, visits.dtype.type(1))
+    now = (visits.take(rows) - before).astype(np.float32)
+    steps = before.astype(np.float32)
+    steps += now
+    steps *= 1 / BATCH_TOKENS
+    steps += 1
+    np.divide(rate, np.sqrt(steps, out=steps), out=steps)
+    return np.minimum(steps, np.divide(1, now, out=now), out=steps)
 
 
 def descend(
@@ -262,21 +284,12 @@ def descend(
     choices = softmax.choices(batch)
     errors, totals = softmax.odds(weights, choices)
     errors[choices.answers] -= totals
-    before = visits.take(choices.rows)
-    np.add.at(visits, choices.rows.ravel(), visits.dtype.type(1))
-    now = (visits.take(choices.rows) - before).astype(np.float32)
-    steps = before.astype(np.float32)
-    steps += now
-    steps *= 1 / BATCH_TOKENS
-    steps += 1
-    np.divide(rate, np.sqrt(steps, out=steps), out=steps)
-    np.minimum(steps, np.divide(1, now, out=now), out=steps)
-    steps /= -totals
-    # Seen as complex numbers, two weights are added at a time.
-    pairs, per_row = weights.view(np.complex64).ravel(), WIDTH // 2
-    columns = _pair_columns(len(totals).bit_length())[: len(totals) * per_row]
-    for rows, own_steps in zip(choices.rows, steps):
-        changes = np.einsum("co,c->co", errors.reshape(-1, WIDTH), own_steps)
-        cells = np.repeat(rows * per_row, per_row)
-        cells += columns
-        np.add.at(pairs, cells, changes.view(np.complex64).ravel())
+    # Seen as complex numbers, two weights are added at a time. Going column by column needs no
+    # index per weight, and the first column brings the rows into the cache for the others.
+    columns = list(weights.view(np.complex64).T)
+    errors = errors.view(np.complex64).reshape(-1, len(columns)).T.copy().view(np.float32)
+    for rows in choices.rows:
+        steps = _visit(visits, rows, rate) / -totals
+        each_twice = (steps * np.complex64(1 + 1j)).view(np.float32)
+        for column, own_errors in zip(columns, errors):
+            np.add.at(column, rows, (own_errors * each_twice).view(np.complex64))

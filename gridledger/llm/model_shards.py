@@ -10,6 +10,7 @@ Picking the group and picking the word within it share no weights, so they are s
 A larger corpus gets more shards, not larger ones.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm import maxent
-from gridledger.llm.arrays import bounds_of, sum_by_key, text_chunks
+from gridledger.llm.arrays import bounds_of, sum_by_key
 
 SHARD_TOKENS = 2**21
 # A word that would fill more than one of so many parts of a shard is frequent.
 SHARD_PARTS = 8
 NO_SHARD = -1
 # Groups are listed by the low bits of keys, in so many cells that few have a frequent word.
-LEAST_CELLS, UNDECIDED = 2**14, -1
+LEAST_CELLS = 2**14
 
 WORD = np.dtype([("key", np.int64), ("count", np.int64)])
 
@@ -82,6 +83,7 @@ class Layout:
         groups, masses = sum_by_key(self._group_keys(cells), masses)
         members = sum_by_key(np.append(groups, keys), np.append(masses - 1, counts))
         self.softmax = maxent.Softmax(*members, unseen_mass=0)
+        self._listed_keys = np.append(self.softmax.keys, -1)
 
         loads = np.maximum(masses, -(-shard_tokens // (maxent.UNITS - 1)))
         shards = bounds_of(loads)[:-1] // shard_tokens
@@ -110,15 +112,17 @@ class Layout:
 
     @cached_property
     def _cell_groups(self) -> np.ndarray:
+        """The group of each cell's frequent word, or else that of its other words."""
         cells, keys = np.arange(max(LEAST_CELLS, self._masks.max() + 1)), self.softmax.keys
         groups = self.softmax.words_of(self._group_keys(cells))
-        groups[keys[keys >= 0] % len(cells)] = UNDECIDED
+        groups[keys[keys >= 0] % len(cells)] = np.flatnonzero(keys >= 0)
         return groups
 
     def groups_of(self, keys: np.ndarray) -> np.ndarray:
         """Each word's group, as `softmax` numbers them."""
         groups = self._cell_groups.take(keys & (len(self._cell_groups) - 1))
-        undecided = np.flatnonzero(groups == UNDECIDED)
+        listed = self._listed_keys.take(groups)
+        undecided = np.flatnonzero((listed >= 0) & (listed != keys))
         groups[undecided] = found = self.softmax.words_of(keys.take(undecided))
         rare = undecided[found == len(self.softmax.keys)]
         groups[rare] = self.softmax.words_of(self._group_keys(keys.take(rare)))
@@ -131,20 +135,19 @@ class Layout:
         return np.dtype([("contexts", context, len(maxent.CONTEXTS)), ("target", target)])
 
     def tokens_of(self, texts: pa.Array) -> Tokens:
-        chunks = [self._tokens_of(texts[chunk]) for chunk in text_chunks(texts)]
-        return Tokens(*map(np.concatenate, zip(*chunks)))
-
-    def _tokens_of(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         (keys, sizes), fields = maxent.tokenize(texts), self.token_type(picks_word=False)
         groups = self.groups_of(keys)
         routes = self._routes(keys, sizes, groups).astype(self.word_shards.dtype)
         contexts = maxent.contexts_of(keys, sizes, self.n_rows).T
-        return sizes, keys, groups.astype(fields["target"]), routes, contexts
+        return Tokens(sizes, keys, groups.astype(fields["target"]), routes, contexts)
+
+    @cached_property
+    def _spread_of_start(self) -> int:
+        return self._spreads[self.groups_of(np.array([maxent.END]))].item()
 
     def _routes(self, keys: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> np.ndarray:
         """Shards by the word before. A frequent one has several, which earlier words choose from."""
-        (as_often_as_start,) = self._spreads[self.groups_of(np.array([maxent.END]))]
-        spreads = maxent.preceding(self._spreads.take(groups), sizes, as_often_as_start)
+        spreads = maxent.preceding(self._spreads.take(groups), sizes, self._spread_of_start)
         hashes = maxent.preceding((keys >> 32).astype(np.uint32), sizes, maxent.START)
         return (hashes[1] + (hashes[2] + hashes[3] % spreads[2]) % spreads[1]) % self.context_shards
 
@@ -169,17 +172,17 @@ class Shard:
             keys, counts = sum_by_key(own["key"], own["count"])
             _, groups = np.unique(layout.groups_of(keys), return_inverse=True)
             self._softmax = maxent.Softmax(keys, counts, groups)
-        self.weights = np.zeros((layout.n_rows, maxent.WIDTH), np.float32)
+        self.weights = maxent.zero_weights(layout.n_rows)
         if weights:
             self.weights[:] = np.frombuffer(weights, np.float16).reshape(self.weights.shape)
         self._visits = np.zeros(layout.n_rows, np.uint32)
 
-    def _read(self, data: bytes) -> tuple[np.ndarray, list[maxent.Batch]]:
+    def _read(self, data: bytes) -> tuple[np.ndarray, Iterator[maxent.Batch]]:
         tokens = np.frombuffer(data, self.token_type)
         targets = np.ascontiguousarray(tokens["target"])
         words = self._softmax.words_of(targets) if self.picks_word else targets
         branches = self._softmax.branches.take(words)
-        return words, list(maxent.in_batches(tokens["contexts"].T, branches, len(self.weights)))
+        return words, maxent.in_batches(tokens["contexts"].T, branches, len(self.weights))
 
     def learn(self, tokens: bytes, rate: float) -> None:
         # Narrow counters are kinder to the cache. They are widened long before they can overflow.

@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from random import Random
@@ -207,3 +208,36 @@ def test_broken_encoding_is_scored_as_the_replacement_character(spark):
     model = train_language_model(docs.where("doc_id = 0"), shares=1)
     broken, replaced = sorted(score_documents(docs, model).collect())
     assert broken[1:] == replaced[1:] and broken.n_known == 4
+
+
+def test_a_gradient_step_adds_every_change_without_an_index_per_weight():
+    random, rate = np.random.default_rng(0), 0.05
+    softmax = maxent.Softmax(np.arange(9_000), random.zipf(2, 9_000))
+    keys = random.zipf(1.2, maxent.BATCH_TOKENS) % 9_000
+    weights = random.normal(0, 0.5, (2**12, maxent.WIDTH)).astype(np.float32)
+    (batch,) = maxent.batches(keys, np.array([len(keys)]), softmax.branches[keys], len(weights))
+
+    choices = softmax.choices(batch)
+    odds, totals = softmax.odds(weights, choices)
+    errors = odds.reshape(-1, maxent.WIDTH) / totals[:, None]
+    errors.flat[choices.answers] -= 1
+    uses, expected = np.bincount(choices.rows.ravel(), None, len(weights)), weights.astype(float)
+    for rows in choices.rows:
+        steps = np.minimum(rate / np.sqrt(1 + uses[rows] / maxent.BATCH_TOKENS), 1 / uses[rows])
+        np.subtract.at(expected, rows, errors * steps[:, None])
+
+    visits = np.zeros(len(weights), np.uint32)
+    tracemalloc.start()
+    maxent.descend(softmax, weights, visits, batch, rate)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_allclose(weights, expected, atol=1e-5)
+    assert list(visits) == list(uses)
+    assert peak < 4 * odds.nbytes
+
+
+def test_words_are_dealt_to_their_shards_once_and_not_for_every_share(spark, capsys):
+    model = train_language_model(documents(spark, [(0, " ".join(words("rare", 500)))]), shares=0)
+    model.words.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert not model.words.isEmpty()
